@@ -1,25 +1,23 @@
 -- Every record with its text trimmed and its dates, numbers and flags read.
 -- uses: source_records, missing_spellings
-WITH trimmed AS (
-    SELECT
-        COLUMNS('^(record_id|loaded_at|file_name|line_no)$'),
-        CASE WHEN NOT list_contains(
-            (SELECT list(spelling) FROM missing_spellings WHERE kind = 'marker'),
-            COLUMNS(lambda c: c NOT IN ('record_id', 'loaded_at', 'file_name', 'line_no'))
-        ) THEN regexp_replace(
-            COLUMNS(lambda c: c NOT IN ('record_id', 'loaded_at', 'file_name', 'line_no')),
-            '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
-        ) END AS "\0"
+WITH with_spellings AS (
+    SELECT *,
+        (SELECT list(spelling) FROM missing_spellings WHERE kind = 'marker') AS markers,
+        (SELECT list(spelling) FROM missing_spellings WHERE kind = 'placeholder') AS placeholders
     FROM source_records
 ), texts AS (
     SELECT
         COLUMNS('^(record_id|loaded_at|file_name|line_no)$'),
-        CASE WHEN NOT list_contains(
-            (SELECT list(spelling) FROM missing_spellings WHERE kind = 'placeholder'),
-            COLUMNS(lambda c: c NOT IN ('record_id', 'loaded_at', 'file_name', 'line_no'))
-        ) THEN COLUMNS(lambda c: c NOT IN ('record_id', 'loaded_at', 'file_name', 'line_no'))
-        END AS "\0"
-    FROM trimmed
+        list_value(COLUMNS(lambda name: name NOT IN (
+            'record_id', 'loaded_at', 'file_name', 'line_no', 'markers', 'placeholders'
+        )))
+            .list_filter(lambda text: NOT list_contains(markers, text))
+            .list_transform(
+                lambda text: regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+            )
+            .list_filter(lambda text: NOT list_contains(placeholders, text))
+            .list_extract(1) AS "\0"
+    FROM with_spellings
 ), numbers AS (
     SELECT
         COLUMNS('^(record_id|loaded_at|file_name|line_no|airline|origin|dest|cancellation)'),
