@@ -1,24 +1,17 @@
-"""The delay classifiers: class-balanced MLlib models bundled with their preprocessing."""
+"""The delay models: a class-balanced classifier bundled with its preprocessing."""
 
 import math
 from dataclasses import dataclass
-from typing import ClassVar
-
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from pyspark.sql import DataFrame
 
 from gatelag.functions.sql import array, lookup
 from gatelag.operators.encoding import VECTOR, Encoder
 from gatelag.operators.features import id_column_of
+from gatelag.operators.forest import Forest, ForestSettings
 from gatelag.operators.frames import aggregate, fence, small_frame, with_columns
-from gatelag.schema import LOGISTIC_REGRESSION, RANDOM_FOREST, TARGET, classes_of
+from gatelag.operators.logistic import Logistic, LogisticSettings
+from gatelag.schema import TARGET, classes_of
 from gatelag.session import side_by_side
 from gatelag.sources.workspace import checkpoint
 
@@ -30,56 +23,6 @@ _FEW_TASKS = 8
 _FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 200_000
 
-
-@dataclass(frozen=True)
-class LogisticSettings:
-    """Multinomial regression: weighted log loss plus `penalty` / 2 times the squared weights."""
-
-    key: ClassVar[str] = LOGISTIC_REGRESSION
-    model_class: ClassVar[type] = LogisticRegressionModel
-
-    penalty: float = 1.0
-    max_iterations: int = 1000
-    tolerance: float = 1e-4
-
-    def estimator(self, row_count: int) -> LogisticRegression:
-        """MLlib averages the loss over the weights, which add up to the number of rows."""
-        return LogisticRegression(
-            family="multinomial",
-            regParam=self.penalty / row_count,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """A random forest. MLlib grows it level by level and allows a `max_depth` of up to 30."""
-
-    key: ClassVar[str] = RANDOM_FOREST
-    model_class: ClassVar[type] = RandomForestClassificationModel
-
-    trees: int = 300
-    max_depth: int = 10
-    min_rows_to_split: int = 5
-    min_rows_per_leaf: int = 2
-    max_bins: int = 32
-    seed: int = 42
-
-    def estimator(self, row_count: int) -> RandomForestClassifier:
-        """MLlib only has a minimum per leaf, so that is raised until both minimums hold."""
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=max(self.min_rows_per_leaf, math.ceil(self.min_rows_to_split / 2)),
-            featureSubsetStrategy="sqrt",
-            maxBins=self.max_bins,
-            seed=self.seed,
-            cacheNodeIds=True,
-        )
-
-
 Settings = LogisticSettings | ForestSettings
 STANDARD_MODELS = (LogisticSettings(), ForestSettings())
 
@@ -104,19 +47,14 @@ class DelayModel:
     target: str
     classes: list[int]
     encoder: Encoder
-    classifier: LogisticRegressionModel | RandomForestClassificationModel
+    classifier: Logistic | Forest
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add `prob_class_*`, `prediction_confidence` and `predicted_class` to every row.
 
         Ties go to the lowest class. A class that training never saw has probability 0.
         """
-        only_probabilities = {
-            self.classifier.rawPredictionCol: "",
-            self.classifier.predictionCol: "",
-        }
-        scored = self.classifier.transform(self.encoder.encode(flights), only_probabilities)
-        listed = fence(scored.withColumn("probability", vector_to_array(F.col("probability"))))
+        listed = fence(self.classifier.with_probabilities(flights, self.encoder))
         chances = {f"prob_class_{number}": "0D" for number in classes_of(self.target)}
         for at, number in enumerate(self.classes):
             chances[f"prob_class_{number}"] = f"probability[{at}]"
@@ -126,7 +64,7 @@ class DelayModel:
             **chances,
             prediction_confidence=best,
             predicted_class=f"array_position({array(chances.values())}, {best}) - 1",
-        ).drop(VECTOR, "probability")
+        ).drop("probability")
 
     def score_labelled(self, table: DataFrame) -> DataFrame:
         """Score rows of a training table, whose target becomes `actual_class`."""
@@ -147,7 +85,7 @@ class TrainingSet:
     def prepare(cls, table: DataFrame, target: str = TARGET) -> "TrainingSet":
         """Fit the preprocessing and the class weights on these rows, and apply both.
 
-        Bootstrap samples follow a row's partition and position. Both are derived from its id and
+        Bootstrap samples follow a row's partition and position. Both are derived from the row and
         the row count alone, so the same rows give the same model on any cluster.
         """
         balance, encoder = side_by_side(
@@ -163,7 +101,10 @@ class TrainingSet:
         labels = {number: float(at) for at, number in enumerate(classes)}
 
         id_column = id_column_of(table)
-        dealt = table.repartition(_task_count(row_count), id_column).sortWithinPartitions(id_column)
+        # Alike rows reach the same tree nodes, so next to each other they find those in the cache.
+        coarse_to_fine = sorted(encoder.categories, key=lambda name: len(encoder.categories[name]))
+        dealt = table.repartition(_task_count(row_count), id_column)
+        dealt = dealt.sortWithinPartitions(*coarse_to_fine, id_column)
         examples = encoder.encode(dealt).selectExpr(
             VECTOR, f"{lookup(target, labels)} AS label", f"{lookup(target, weights)} AS weight"
         )
@@ -171,14 +112,13 @@ class TrainingSet:
 
     def fit(self, settings: Settings) -> DelayModel:
         """Train one model on all of the rows."""
-        estimator = settings.estimator(self.row_count).setFeaturesCol(VECTOR).setWeightCol("weight")
-        classifier = estimator.fit(self.examples)
+        classifier = settings.fit(self.examples, self.row_count)
         return DelayModel(settings, self.target, self.classes, self.encoder, classifier)
 
 
 def logistic_coefficients(training: TrainingSet, settings: LogisticSettings) -> DataFrame:
     """Fit a logistic model and list its terms per class, with the objective that it reached."""
-    fitted = training.fit(settings).classifier
+    fitted = training.fit(settings).classifier.fitted
     summary = fitted.summary
     progress = (summary.objectiveHistory[-1] * training.row_count, summary.totalIterations)
     terms = [("intercept", None), *training.encoder.terms]
@@ -198,18 +138,6 @@ def logistic_coefficients(training: TrainingSet, settings: LogisticSettings) ->
     )
 
 
-def impurity_importance(spark: SparkSession, forest: DelayModel) -> DataFrame:
-    """Every encoded feature's share of a forest's Gini decrease, ranked from 1."""
-    shares = forest.classifier.featureImportances.toArray().tolist()
-    terms = zip(forest.encoder.terms, shares, strict=True)
-    ranked = sorted(terms, key=lambda entry: (-entry[1], entry[0]))
-    return small_frame(
-        spark,
-        ((*term, share, rank) for rank, (term, share) in enumerate(ranked, 1)),
-        "feature string, category string, importance double, importance_rank int",
-    )
-
-
 def _on_step(weight: float) -> float:
     return round(weight / _WEIGHT_STEP) * _WEIGHT_STEP
 

@@ -124,6 +124,11 @@ class Encoder:
         """The unencoded columns: numbers first, then categories."""
         return list(self.fills)
 
+    @property
+    def inputs(self) -> list[str]:
+        """An expression per feature: the number filled and standardised, or the category filled."""
+        return [*map(self._scaled, self.scales), *map(self._filled, self.categories)]
+
     @property
     def terms(self) -> list[tuple[str, str | None]]:
         """The feature and category behind each slot of the vector; numbers have no category."""

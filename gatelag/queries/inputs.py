@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.operators.classifiers import ForestSettings
 from gatelag.operators.cleaning import clean
 from gatelag.operators.features import model_ready
+from gatelag.operators.forest import ForestSettings
 from gatelag.operators.frames import spread
 from gatelag.plans.features import run_feature_build
 from gatelag.plans.layout import Layout

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.operators.classifiers import LogisticSettings, TrainingSet, logistic_coefficients
+from gatelag.operators.classifiers import TrainingSet, logistic_coefficients
 from gatelag.operators.features import model_ready
+from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.metrics import SUMMARY_SCORES
 from gatelag.operators.sampling import fit_split
 from gatelag.plans import experiments, explain, predict, stages, train

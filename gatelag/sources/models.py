@@ -4,8 +4,10 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
-from gatelag.operators.classifiers import DelayModel, ForestSettings, LogisticSettings
+from gatelag.operators.classifiers import DelayModel
 from gatelag.operators.encoding import Encoder
+from gatelag.operators.forest import ForestSettings
+from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.sampling import Split
 from gatelag.sources import storage
 
@@ -30,7 +32,7 @@ def save_model(spark: SparkSession, saved: SavedModel, location: str) -> None:
     """
     model, manifest = saved.model, storage.join(location, _MANIFEST)
     storage.write_json(spark, manifest, {})
-    model.classifier.write().overwrite().save(storage.join(location, _CLASSIFIER))
+    model.classifier.save(spark, storage.join(location, _CLASSIFIER))
     storage.write_json(
         spark,
         manifest,
@@ -61,6 +63,6 @@ def load_model(spark: SparkSession, location: str) -> SavedModel:
         target=manifest["target"],
         classes=manifest["classes"],
         encoder=Encoder(**manifest["encoder"]),
-        classifier=settings.model_class.load(storage.join(location, _CLASSIFIER)),
+        classifier=settings.load(spark, storage.join(location, _CLASSIFIER)),
     )
     return SavedModel(model, Split(**manifest["split"]))
