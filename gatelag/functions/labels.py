@@ -8,6 +8,36 @@ from gatelag.schema import LOGISTIC_REGRESSION, RANDOM_FOREST, SCHEDULE_COLUMNS
 CLASS_LABELS = {0: "<=15 min", 1: "16-60 min", 2: ">60 min"}
 MODEL_NAMES = {LOGISTIC_REGRESSION: "Logistic Regression", RANDOM_FOREST: "Random Forest"}
 
+# The headings under which the dashboard shows its columns.
+CAPTIONS = {
+    "model_name": "Model",
+    "accuracy": "Accuracy",
+    "f1_macro": "Macro F1",
+    "f1_weighted": "Weighted F1",
+    "precision_macro": "Precision Macro",
+    "recall_macro": "Recall Macro",
+    "metric": "Metric",
+    "score": "Score",
+    "class_label": "Delay Class",
+    "precision_score": "Precision",
+    "recall_score": "Recall",
+    "f1_score": "F1 Score",
+    "support": "Support",
+    "clean_feature": "Feature",
+    "importance": "Importance",
+    "airline": "Airline",
+    "origin": "Origin",
+    "dest": "Destination",
+    "departure_hour": "Departure Hour",
+    "flight_month": "Month",
+    "actual_label": "Actual Class",
+    "predicted_label": "Predicted Class",
+    "prob_class_0": "P(Class <=15)",
+    "prob_class_1": "P(Class 16-60)",
+    "prob_class_2": "P(Class >60)",
+    "confidence": "Confidence",
+}
+
 # Display names of the time features, by the name under which their importances are stored.
 _TIME_FEATURE_NAMES = {
     "CRS_DEP_TIME_MIN": "Scheduled Departure Time",

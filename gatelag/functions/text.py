@@ -36,11 +36,17 @@ MARKERS = (
 PLACEHOLDERS = ("", "NA", "N/A", "NULL", "NONE", "UNKNOWN", "nan", "NaN", "null")
 
 _AFTER_WORD_BREAK = r"(?<=[^\p{L} ])"
+_PLAIN_TITLE = r"\A(?:[A-Z]\p{Ll}*+(?!\p{L})|[ -@])*+\z"
 
 
 def trimmed(text: str) -> str:
-    """Text without white space at either end. Spark's `trim` would leave tabs in place."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """Text without white space at either end. Spark's `trim` would leave tabs in place.
+
+    Searching the list of spaces is slow, and needless if both ends are visible ASCII.
+    """
+    ends = f"{text}, substr({text}, -1)"
+    bare = f"least({ends}) >= '!' AND greatest({ends}) < '~'"
+    return f"if({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def is_blank(text: str) -> str:
@@ -72,17 +78,18 @@ def title_case(text: str) -> str:
     """Capitalise each run of letters: `o'hare/fort worth` becomes `O'Hare/Fort Worth`.
 
     `initcap` starts a word only after a space, so the text is cut after every other non-letter.
+    Most names are delivered in title case and are spared that.
     """
     pieces = f"split({text}, {literal(_AFTER_WORD_BREAK)})"
-    return f"array_join(transform({pieces}, piece -> initcap(piece)), '')"
+    recased = f"array_join(transform({pieces}, piece -> initcap(piece)), '')"
+    return f"if({text} RLIKE {literal(_PLAIN_TITLE)}, {text}, {recased})"
 
 
-def city_name(place: str) -> str:
-    """The part of `City, ST` before the first comma, in title case."""
-    return title_case(trimmed(f"substring_index({place}, ',', 1)"))
+def before_comma(text: str) -> str:
+    """The text up to its first comma; all of it without one."""
+    return f"substring_index({text}, ',', 1)"
 
 
-def state_code(place: str) -> str:
-    """The part of `City, ST` after the first comma, in upper case; null without a comma."""
-    comma = f"instr({place}, ',')"
-    return f"if({comma} > 0, upper({trimmed(f'substr({place}, {comma} + 1)')}), NULL)"
+def after_comma(text: str) -> str:
+    """The text after its first comma; null without one."""
+    return f"substr({text}, nullif(instr({text}, ','), 0) + 1)"

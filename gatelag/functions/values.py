@@ -38,5 +38,6 @@ def clipped(number: str, lower: float, upper: float) -> str:
 
 
 def _whole_match(text: str, pattern: str) -> str:
+    """Null rather than empty without a match: a failing `try_cast` costs an exception per row."""
     padded = rf"\A{_PADDING}({pattern}){_PADDING}\z"
-    return f"regexp_extract({text}, {literal(padded)}, 1)"
+    return f"nullif(regexp_extract({text}, {literal(padded)}, 1), '')"

@@ -31,6 +31,8 @@ REJECT_REASON = "reject_reason"
 SCHED_BLOCK = "sched_block"
 ACTUAL_BLOCK = "actual_block"
 
+_ROUTE_ENDS = ("origin", "dest")
+
 # A flight has a scheduled and an actual leg; their columns differ by this prefix.
 _LEG_PREFIXES = {SCHED_BLOCK: "crs_", ACTUAL_BLOCK: ""}
 
@@ -76,10 +78,13 @@ def assess(records: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """Every record in cleaned form, with a `reject_reason` that is null for the valid ones."""
     flights = _typed(lower_case_names(records).drop(*_DERIVED_COLUMNS))
     present = flights.columns
-    flights = with_columns(flights, **_outcome_rules(present), **_places(present))
+    places = _split_places(present)
+    flights = with_columns(flights, **_outcome_rules(present), **places)
     minutes = {f"{name}_min": clock.clock_minutes(name) for name in _among(CLOCK_COLUMNS, present)}
-    flights = with_columns(flights, **minutes)
-    flights = with_columns(flights, **_legs(present), **_clipped_measures(present, bounds))
+    flights = with_columns(flights, **minutes, **{name: text.trimmed(name) for name in places})
+    flights = with_columns(
+        flights, **_cased_places(present), **_legs(present), **_clipped_measures(present, bounds)
+    )
     flights = with_columns(flights, **{REJECT_REASON: _reject_reason(flights.columns)})
     return fence(flights.drop(*_REDUNDANT_COLUMNS))
 
@@ -137,16 +142,25 @@ def _outcome_rules(present: Collection[str]) -> dict[str, str]:
     return {name: rules[name] for name in _among(rules, present)}
 
 
-def _places(present: Collection[str]) -> dict[str, str]:
-    places = {}
-    for end in ("origin", "dest"):
-        place, name = f"{end}_city", f"{end}_city_name"
-        if place in present:
-            places[name] = text.city_name(place)
-            places[f"{end}_state"] = text.state_code(place)
-        elif name in present:
-            places[name] = text.title_case(name)
-    return places
+def _split_places(present: Collection[str]) -> dict[str, str]:
+    """Cut each `City, ST` in two."""
+    parts = {}
+    for end in _ROUTE_ENDS:
+        if f"{end}_city" in present:
+            parts[f"{end}_city_name"] = text.before_comma(f"{end}_city")
+            parts[f"{end}_state"] = text.after_comma(f"{end}_city")
+    return parts
+
+
+def _cased_places(present: Collection[str]) -> dict[str, str]:
+    """Cities go into title case. A state that came in a column of its own keeps its case."""
+    cased = {}
+    for end in _ROUTE_ENDS:
+        if _among([f"{end}_city", f"{end}_city_name"], present):
+            cased[f"{end}_city_name"] = text.title_case(f"{end}_city_name")
+        if f"{end}_city" in present:
+            cased[f"{end}_state"] = f"upper({end}_state)"
+    return cased
 
 
 def _legs(present: Collection[str]) -> dict[str, str]:

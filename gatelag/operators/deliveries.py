@@ -34,8 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     records = _records(filled, headers)
     accepted = with_columns(records, fields="if(array_size(fields) <= header_fields, fields, NULL)")
     picked = accepted.selectExpr(
-        "file_name",
-        "line_no",
+        *lines.drop("line_text").columns,
         f"if(fields IS NULL, '{MALFORMED}', '{OK}') AS status",
         *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(SOURCE_COLUMNS)),
         "line_text",

@@ -15,6 +15,7 @@ from gatelag.schema import classes_of
 
 REPEATS = 3
 TOP_FEATURES = 20
+CHARTED_FEATURES = 15
 
 _PERMUTATION_SCORES = "kind = 'permutation' AND score IS NOT NULL"
 _IMPURITY_SCORES = "kind = 'impurity' AND repeat_no = 1 AND score IS NOT NULL"
@@ -106,11 +107,33 @@ def top_impurities(scores: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
 
 def leading_features(scores: DataFrame) -> DataFrame:
     """Each run's `top_feature`: by permutation importance if it has any, else by impurity."""
+    standing = "struct(kind != 'permutation', -importance, feature)"
+    return aggregate(_importances(scores), ["run_id"], top_feature=f"min_by(feature, {standing})")
+
+
+def charted_features(scores: DataFrame, count: int = CHARTED_FEATURES) -> DataFrame:
+    """The bars of each run's importance chart, by permutation if it has any, else by impurity."""
+    order = [F.expr("kind != 'permutation'"), F.desc("importance"), "feature"]
+    leading = with_columns(
+        top_rows(_importances(scores), ["run_id"], order, count, "importance_rank"),
+        charted="first(kind) OVER (PARTITION BY run_id ORDER BY importance_rank)",
+    )
+    labels = f"{feature_label('feature')}, {encoded_feature_label('feature')}"
+    return leading.where("kind = charted").selectExpr(
+        "run_id",
+        "kind",
+        "importance_rank",
+        "feature",
+        f"if(kind = 'permutation', {labels}) AS clean_feature",
+        "importance",
+    )
+
+
+def _importances(scores: DataFrame) -> DataFrame:
+    """One `importance` per run, kind and feature. Means are rounded, so that equal ones tie."""
     stored = scores.where(f"({_PERMUTATION_SCORES}) OR ({_IMPURITY_SCORES})").distinct()
-    importances = aggregate(
+    return aggregate(
         stored,
         ["run_id", "kind", "feature"],
         importance="if(kind = 'permutation', round(avg(score), 9), max(score))",
     )
-    standing = "struct(kind != 'permutation', -importance, feature)"
-    return aggregate(importances, ["run_id"], top_feature=f"min_by(feature, {standing})")

@@ -19,6 +19,7 @@ from gatelag.operators.frames import (
 from gatelag.schema import (
     CLASS_LIMITS,
     FLAG_COLUMNS,
+    ID_COLUMNS,
     SCHEDULE_COLUMNS,
     SCHEDULE_FEATURES,
     SCHEDULE_LENGTHS,
@@ -26,8 +27,6 @@ from gatelag.schema import (
     TARGET,
 )
 
-ID_COLUMNS = ("flight_id", "record_id")
-
 # A flight is only learned from if it has all of these.
 REQUIRED_COLUMNS = ("dep_delay", "airline", "origin", "dest", *SCHEDULE_MINUTES, *SCHEDULE_LENGTHS)
 
@@ -75,7 +74,7 @@ class FeatureSet:
 
 
 def id_column_of(flights: DataFrame) -> str:
-    """The column that identifies a row, which splits and shuffles are derived from."""
+    """The column that identifies a row."""
     for name in ID_COLUMNS:
         if name in flights.columns:
             return name

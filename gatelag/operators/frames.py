@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatelag.functions.sql import column
+from gatelag.schema import ID_COLUMNS
 from gatelag.sources.workspace import checkpoint
 
 # A lookup of up to this many narrow rows is sent to every executor.
@@ -20,6 +21,7 @@ JOIN_SALTS = 64
 # Spark does not cut files into tasks smaller than its open cost, 4 MiB unless configured.
 _SMALLEST_FILE_SPLIT = 4 << 20
 _SMALLEST_WORTHWHILE_TASK = 128 << 10
+_ROW_IDS = (*ID_COLUMNS, "run_id", "file_name", "line_no")
 
 
 def with_columns(frame: DataFrame, /, **expressions: str) -> DataFrame:
@@ -76,7 +78,10 @@ def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame if sized_like is None else sized_like)
     tasks = min(cores, size // _SMALLEST_WORTHWHILE_TASK)
-    return frame.repartition(tasks) if tasks > 1 + size // _SMALLEST_FILE_SPLIT else frame
+    if tasks <= 1 + size // _SMALLEST_FILE_SPLIT:
+        return frame
+    # Dealing by an id spares the sort that makes a round-robin shuffle safe to repeat.
+    return frame.repartition(tasks, *(name for name in _ROW_IDS if name in frame.columns))
 
 
 def join_lookup(

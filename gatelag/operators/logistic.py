@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gatelag.operators.encoding import VECTOR, Encoder
 from gatelag.schema import LOGISTIC_REGRESSION
+from gatelag.sources import storage
 
 # An iteration does so little per row that a task with fewer rows is mostly scheduling.
 _FEWEST_ROWS_PER_TASK = 25_000
@@ -52,7 +53,8 @@ class Logistic:
     fitted: LogisticRegressionModel
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Store the coefficients in MLlib's format."""
+        """Store the coefficients in MLlib's format, in place of an earlier model."""
+        storage.require_replaceable(spark, location, signs=["metadata"])
         self.fitted.write().session(spark).overwrite().save(location)
 
     def with_probabilities(self, flights: DataFrame, encoder: Encoder) -> DataFrame:

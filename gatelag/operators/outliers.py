@@ -10,7 +10,8 @@ from gatelag.functions.text import typed_text
 from gatelag.functions.values import finite, parse_number
 from gatelag.operators.frames import aggregate, fence, value_counts, with_columns
 from gatelag.operators.quantiles import exact_quantiles
-from gatelag.operators.sampling import draw, quota_cutoffs
+from gatelag.operators.ranking import top_rows
+from gatelag.operators.sampling import draw, draw_covering
 from gatelag.schema import DURATION_MEASURES, MEASURES
 
 IQR_MULTIPLE = 3
@@ -60,23 +61,24 @@ def bounds_by_group(records: DataFrame, key: str) -> DataFrame:
 def sampled_bounds(
     records: DataFrame, id_column: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Bounds from a uniform sample, without replacement, of `size` numbers of each measure."""
-    measures = _measures_in(records)
-    cells = _as_text(records, [id_column]).unpivot([id_column], measures, "stratum", "value")
-    numbers = with_columns(
-        fence(_parsed(cells)).where("value IS NOT NULL"),
-        draw=draw("bounds", seed, "stratum", id_column),
-    )
-    cutoff = lookup("stratum", quota_cutoffs(numbers, f"least(n, {size})"))
-    marked = numbers.selectExpr(
-        "stratum AS column_name", f"if(draw <= {cutoff}, value, NULL) AS chosen"
-    )
+    """Bounds from a uniform sample, without replacement, of `size` numbers of each measure.
+
+    The sample is the numbers with the smallest draws. Once they are counted, it is known how small
+    those will be, so all but slightly more than `size` are passed over without being parsed.
+    """
+    numbers = _number_counts(records).where("value IS NOT NULL")
+    sizes = dict(aggregate(numbers, ["column_name"], n="sum(weight)").collect())
+    reach = lookup("column_name", {name: draw_covering(size, n) for name, n in sizes.items()})
+
+    drawn = _as_text(with_columns(records, draw=draw("bounds", seed, id_column)), ["draw"])
+    cells = drawn.unpivot(["draw"], _measures_in(records), "column_name", "value")
+    candidates = fence(_parsed(cells.where(f"draw <= {reach}"))).where("value IS NOT NULL")
     summary = aggregate(
-        marked,
+        top_rows(candidates, ["column_name"], ["draw", "value"], size, "place"),
         ["column_name"],
-        n="count(*)",
-        sample_size="count(chosen)",
-        **{name: f"percentile(chosen, {share})" for name, share in _QUARTILES.items()},
+        n=f"bigint({lookup('column_name', sizes)})",
+        sample_size="count(*)",
+        **{name: f"percentile(value, {share})" for name, share in _QUARTILES.items()},
     )
     return _with_bounds(summary)
 

@@ -16,7 +16,7 @@ def top_rows(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `name`.
 
-    Spark applies the limit in every task before the shuffle, so a hot group arrives thinned.
+    Spark applies a limit of up to 1,000 before the shuffle, so a hot group arrives thinned.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(name, place).where(f"{name} <= {count}")

@@ -3,16 +3,18 @@
 A report is one row, so ranking or counting within it is done on its arrays and needs no shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from gatelag.functions.labels import class_label, model_name
+from gatelag.functions.labels import CAPTIONS, class_label, model_name
 from gatelag.functions.sql import literal, rows
 from gatelag.operators.frames import aggregate, with_columns
 from gatelag.operators.metrics import SCORE_NAMES
-from gatelag.schema import DELAY_CLASSES
+from gatelag.schema import DELAY_CLASSES, MODEL_KEYS
 
-# The scores that the comparison chart shows, with their captions.
-HEADLINE_SCORES = {"accuracy": "Accuracy", "f1_macro": "Macro F1", "f1_weighted": "Weighted F1"}
+# The scores that the comparison chart shows.
+HEADLINE_SCORES = ("accuracy", "f1_macro", "f1_weighted")
 
 # A report's models by falling macro F1, those without one last, ties by key.
 _STANDINGS = """array_sort(transform(
@@ -45,8 +47,7 @@ def model_summary(reports: DataFrame) -> DataFrame:
 def headline_scores(reports: DataFrame) -> DataFrame:
     """One row per run, model and headline score, also where the score is absent."""
     scores = (
-        {"metric": literal(caption), "score": f"model.{score}"}
-        for score, caption in HEADLINE_SCORES.items()
+        {"metric": literal(CAPTIONS[score]), "score": f"model.{score}"} for score in HEADLINE_SCORES
     )
     return model_entries(reports).selectExpr("run_id", "model_key", "model_name", rows(scores))
 
@@ -69,6 +70,24 @@ def class_metrics(reports: DataFrame) -> DataFrame:
     )
 
 
+def class_pivot(reports: DataFrame, model_keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
+    """One row per run, metric and class with a column per model, if any of them has that score."""
+    cells = (
+        {
+            "metric": literal(name),
+            "delay_class": f"{number}L",
+            **{key: f"{key}.`{number}`.`{name}`" for key in model_keys},
+        }
+        for name in SCORE_NAMES.values()
+        for number in DELAY_CLASSES
+    )
+    by_model = {
+        key: f"report.metrics_summary[{literal(key)}].classification_report" for key in model_keys
+    }
+    pivot = with_columns(reports, **by_model).selectExpr("run_id", rows(cells))
+    return pivot.dropna(how="all", subset=list(model_keys))
+
+
 def class_support(reports: DataFrame) -> DataFrame:
     """Each run's test-set class sizes, with the number of its models that state each."""
     stated = class_metrics(reports).where("support IS NOT NULL")

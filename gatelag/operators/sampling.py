@@ -29,6 +29,15 @@ def draw(purpose: str, seed: int, *columns: str) -> str:
     return f"xxhash64({literal(purpose)}, {seed}, {', '.join(columns)})"
 
 
+def draw_covering(count: int, population: int) -> int:
+    """A limit that at least `count` of `population` draws stay within.
+
+    It leaves ten standard deviations to spare: falling short has a chance below 1 in 10**21.
+    """
+    expected = count + 10 * math.isqrt(count) + 110
+    return -(2**63) + min(2**64 - 1, 2**64 * expected // population)
+
+
 def quota_cutoffs(draws: DataFrame, quota: str) -> dict[Value, int]:
     """For each `stratum`, the `draw` up to which exactly its quota of rows lies.
 

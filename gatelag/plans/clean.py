@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.operators import deliveries
-from gatelag.operators.cleaning import KEEP_ALL, DropSwitches, lower_case_names
+from gatelag.operators.cleaning import KEEP_ALL, DropSwitches, lower_case_names, rejected
 from gatelag.operators.frames import spread
 from gatelag.operators.outliers import fit_bounds
 from gatelag.operators.quality import audited_cleaning
@@ -14,7 +14,7 @@ from gatelag.plans.layout import Layout
 from gatelag.session import side_by_side
 from gatelag.sources import storage
 from gatelag.sources.csv_files import read_lines
-from gatelag.sources.tables import read_table, write_table
+from gatelag.sources.tables import read_records, write_table
 
 
 def run_cleaning(
@@ -24,9 +24,10 @@ def run_cleaning(
     report: str,
     drop: DropSwitches = KEEP_ALL,
     file_format: str = "parquet",
+    source_format: str = "parquet",
 ) -> DataFrame:
-    """Clean the raw or already cleaned Parquet table at `source`, and return the written table."""
-    records = read_table(spark, source, "table of flight records")
+    """Clean the raw or already cleaned records at `source`, and return the written table."""
+    records = read_records(spark, source, source_format)
     storage.require_apart(spark, source, target)
     return clean_and_report(records, target, report, drop, file_format)
 
@@ -60,7 +61,7 @@ def run_cleaning_report(
     spark: SparkSession, source: str, report: str, drop: DropSwitches = KEEP_ALL
 ) -> None:
     """Write the report that `run_cleaning` would write, without the cost of the cleaned table."""
-    records = lower_case_names(read_table(spark, source, "table of flight records"))
+    records = lower_case_names(read_records(spark, source))
     bounds, counters = side_by_side(
         spark,
         lambda: fit_bounds(records),
@@ -69,6 +70,13 @@ def run_cleaning_report(
     storage.write_json(spark, report, counters | {"winsor_bounds": bounds})
 
 
+def run_quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write the records that cleaning removes, as delivered and with the reason, for correction."""
+    records = read_records(spark, source)
+    storage.require_apart(spark, source, target)
+    return write_table(rejected(spread(records)), target)
+
+
 def run_file_cleaning(
     spark: SparkSession,
     source: str,

@@ -23,6 +23,7 @@ def run_feature_build(spark: SparkSession, source: str, target: str) -> TableSha
     """Write the model-ready table for the cleaned flights at `source`, and report its shape."""
     table = model_ready(read_table(spark, source, "table of cleaned flights"))
     storage.require_apart(spark, source, target)
-    shape = TableShape(write_counted(table, target), len(table.columns))
+    _, row_count = write_counted(table, target)
+    shape = TableShape(row_count, len(table.columns))
     log.info("Wrote %d rows and %d columns to %s", *shape, target)
     return shape

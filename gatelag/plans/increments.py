@@ -37,34 +37,35 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
     """Upsert raw records into the table of one current row per flight, and return that table.
 
     Valid records are first added to the log `records`, which only ever grows; those without a
-    complete flight key stay in its partition `status=quarantined`. The months that the load touches
+    complete flight key stay in its partition `status=quarantined`. The years that the load touches
     are then rebuilt in `current` from the log. So the order of loads does not matter, and repeating
-    a load repairs whatever a stop left half done.
+    a load repairs whatever a stop left half done. Restatements reach up to two years back, so finer
+    partitions would all be touched as well.
     """
     spark = records.sparkSession
     log, current = storage.join(folder, "records"), storage.join(folder, "current")
     entries = with_columns(
         clean(spread(not_yet_stored(records, log, "record_id"))),
         status=f"if({HAS_FLIGHT_KEY}, 'merged', 'quarantined')",
-        flight_month=f"if({HAS_FLIGHT_KEY}, trunc(fl_date, 'month'), NULL)",
+        flight_year=f"if({HAS_FLIGHT_KEY}, year(fl_date), NULL)",
     )
-    writer = entries.hint("rebalance", "flight_month").write.mode("append")
-    writer.partitionBy("status", "flight_month").parquet(log)
+    writer = entries.hint("rebalance", "flight_year").write.mode("append")
+    writer.partitionBy("status", "flight_year").parquet(log)
 
     logged = spark.read.schema(entries.schema).parquet(log).drop("status")
-    flights = latest_versions(logged.where(_in_months_of(records)))
-    replace_partitions(flights.hint("rebalance", "flight_month"), current, "flight_month")
+    flights = latest_versions(logged.where(_in_years_of(records)))
+    replace_partitions(flights.hint("rebalance", "flight_year"), current, "flight_year")
     return spark.read.schema(flights.schema).parquet(current)
 
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """The valid records that `merge_load` could not match to a flight."""
     log = spark.read.parquet(storage.join(folder, "records"))
-    return log.where("status = 'quarantined'").drop("status", "flight_month")
+    return log.where("status = 'quarantined'").drop("status", "flight_year")
 
 
-def _in_months_of(records: DataFrame) -> str:
-    """A partition filter for the flight months of a load. The calendar limits their number."""
-    days = records.select("fl_date").distinct()
-    months = days.selectExpr(f"trunc({parse_date('fl_date')}, 'month')").distinct().collect()
-    return is_in("flight_month", [month for (month,) in months] or [None])
+def _in_years_of(records: DataFrame) -> str:
+    """A partition filter for the flight years of a load, of which there are at most 9,999."""
+    days = records.selectExpr("string(fl_date) AS day").distinct()
+    years = days.selectExpr(f"year({parse_date('day')})").distinct().collect()
+    return is_in("flight_year", [year for (year,) in years] or [None])

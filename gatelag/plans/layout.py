@@ -27,6 +27,10 @@ class Layout:
         """A small CSV table that goes with the reports."""
         return storage.join(self.root, "reports", name)
 
+    def view(self, name: str) -> str:
+        """A small CSV table that the dashboard draws as it is."""
+        return storage.join(self.root, "dashboard", name)
+
     def receipt(self, stage: str) -> str:
         """The note that a finished stage leaves of what it ran on."""
         return storage.join(self.root, "receipts", f"{stage}.json")

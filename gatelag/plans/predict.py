@@ -10,23 +10,29 @@ from gatelag.sources.tables import read_table, write_counted, write_table
 
 
 def run_dashboard_predictions(
-    spark: SparkSession, source: str, model_location: str, target: str, report: str
+    spark: SparkSession,
+    source: str,
+    model_location: str,
+    target: str,
+    report: str,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Score the rows of the model-ready table that the model held out, and publish them."""
     table = read_table(spark, source, "model-ready table")
     storage.require_apart(spark, source, target)
     saved = load_model(spark, model_location)
     scored = predictions.dashboard_table(saved.model, spread(saved.split.test(table)))
+    published, row_count = write_counted(scored, target, file_format)
     document = {
         "input_data": source,
         "model_path": model_location,
         "output_table": target,
-        "row_count": write_counted(scored, target),
+        "row_count": row_count,
         "column_count": len(scored.columns),
         "columns": scored.columns,
     }
     storage.write_json(spark, report, document)
-    return spark.read.schema(scored.schema).parquet(target)
+    return published
 
 
 def run_forecast(spark: SparkSession, source: str, model_location: str, target: str) -> DataFrame:

@@ -24,6 +24,9 @@ STANDARD_STAGES = ("clean", "features", "train", "predict")
 # Explaining scores every held-out flight dozens of times, so it only runs when asked for.
 ALL_STAGES = (*STANDARD_STAGES, "explain")
 
+# A table of records in either format, or a folder of CSV files whose headers may differ.
+SOURCE_FORMATS = ("parquet", "csv", "deliveries")
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -41,7 +44,7 @@ def run_stages(
     layout: Layout,
     names: Sequence[str] = STANDARD_STAGES,
     *,
-    from_csv: bool = False,
+    source_format: str = "parquet",
     drop: DropSwitches = KEEP_ALL,
     models: Sequence[Settings] = STANDARD_MODELS,
     force: bool = False,
@@ -54,7 +57,7 @@ def run_stages(
     unknown = set(names) - set(ALL_STAGES)
     if unknown:
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(ALL_STAGES)}")
-    chain = _chain(spark, source, layout, from_csv, drop, models)
+    chain = _chain(spark, source, layout, source_format, drop, models)
     return [
         name
         for name, stage in chain.items()
@@ -92,7 +95,7 @@ def _chain(
     spark: SparkSession,
     source: str,
     layout: Layout,
-    from_csv: bool,
+    source_format: str,
     drop: DropSwitches,
     models: Sequence[Settings],
 ) -> dict[str, Stage]:
@@ -100,12 +103,18 @@ def _chain(
     forest, dashboard_report = layout.model(RANDOM_FOREST), layout.report("dashboard")
 
     def clean() -> DataFrame:
-        if from_csv:
+        if source_format == "deliveries":
             return run_file_cleaning(spark, source, layout, drop, "parquet")
-        return run_cleaning(spark, source, cleaned, layout.report("cleaning"), drop)
+        report = layout.report("cleaning")
+        return run_cleaning(spark, source, cleaned, report, drop, source_format=source_format)
 
     return {
-        "clean": Stage(clean, [source], [cleaned, layout.report("cleaning")], drop),
+        "clean": Stage(
+            clean,
+            inputs=[source],
+            outputs=[cleaned, layout.report("cleaning")],
+            settings=(source_format, drop),
+        ),
         "features": Stage(lambda: run_feature_build(spark, cleaned, ready), [cleaned], [ready]),
         "train": Stage(
             lambda: run_training(spark, ready, layout, models),

@@ -3,3 +3,23 @@
 The folder holds the tables as `<name>.parquet`. A query that writes something does so in a new
 folder below `spark.checkpoint.dir`; use the jobs in `gatelag.plans` to choose the locations.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by its name: the public functions of the packages below this one."""
+    topics = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    return {
+        name: function
+        for topic in topics
+        for name, function in vars(importlib.import_module(topic)).items()
+        if inspect.isfunction(function) and function.__module__ == topic and name[0] != "_"
+    }

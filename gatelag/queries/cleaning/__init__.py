@@ -4,15 +4,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.operators import cleaning, network, quality
+from gatelag.operators import network, quality
 from gatelag.operators.cleaning import DropSwitches
-from gatelag.operators.frames import spread
 from gatelag.plans import increments
-from gatelag.plans.clean import run_cleaning, run_cleaning_report
+from gatelag.plans.clean import run_cleaning, run_cleaning_report, run_quarantine
 from gatelag.queries.inputs import new_project, table, table_path, valid_records
 from gatelag.schema import MEASURES
 from gatelag.sources.reports import ROW_COUNTERS, cleaning_report_lines, read_cleaning_report
-from gatelag.sources.tables import write_table
 
 # Records loaded before this day make a first table; the later ones are added to it.
 FIRST_INCREMENT = datetime.date(2023, 1, 1)
@@ -43,9 +41,12 @@ def clean_operated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to the raw records: rows, missing values and bounds, line by line."""
-    report = new_project(spark, "cleaning-report").report("cleaning")
-    run_cleaning_report(spark, table_path(data_dir, "flights_raw"), report)
-    return cleaning_report_lines(read_cleaning_report(spark, report))
+    return _report_lines(spark, table_path(data_dir, "flights_raw"))
+
+
+def reclean_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report for the half-cleaned extract, to show what a second cleaning still finds."""
+    return _report_lines(spark, table_path(data_dir, "flights_extract"))
 
 
 def missing_value_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,8 @@ def missing_value_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that cleaning removes, and return what is needed to correct them."""
-    rejected = cleaning.rejected(spread(table(spark, data_dir, "flights_raw")))
-    return write_table(rejected, new_project(spark, "rejected").table("rejected")).select(
+    target = new_project(spark, "rejected").table("rejected")
+    return run_quarantine(spark, table_path(data_dir, "flights_raw"), target).select(
         "record_id",
         "reason",
         *network.FLIGHT_KEY,
@@ -115,6 +116,12 @@ def schedule_block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.block_gaps(table(spark, data_dir, "flight_history"))
 
 
+def _report_lines(spark: SparkSession, source: str) -> DataFrame:
+    report = new_project(spark, "cleaning-report").report("cleaning")
+    run_cleaning_report(spark, source, report)
+    return cleaning_report_lines(read_cleaning_report(spark, report))
+
+
 def _loads(
     spark: SparkSession, data_dir: str, cutoff: datetime.date
 ) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,11 @@ def report_per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_views.class_metrics(_reports(spark, data_dir))
 
 
+def report_class_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's two standard models side by side, for the charts of precision, recall and F1."""
+    return report_views.class_pivot(_reports(spark, data_dir))
+
+
 def report_confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored confusion matrix as a labelled table."""
     return report_views.confusion_tables(_reports(spark, data_dir))
@@ -48,5 +53,10 @@ def top_impurity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.top_impurities(table(spark, data_dir, "feature_scores"))
 
 
+def importance_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen bars of each run's importance chart, from whichever kind of scores it kept."""
+    return explanation.charted_features(table(spark, data_dir, "feature_scores"))
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_training_reports(table(spark, data_dir, "training_reports"))

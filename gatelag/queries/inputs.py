@@ -10,7 +10,6 @@ from gatelag.plans.features import run_feature_build
 from gatelag.plans.layout import Layout
 from gatelag.plans.train import run_training
 from gatelag.schema import RANDOM_FOREST
-from gatelag.session import tune
 from gatelag.sources import storage, workspace
 from gatelag.sources.models import has_model
 from gatelag.sources.tables import is_complete, read_table
@@ -23,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
-    return read_table(tune(spark), table_path(data_dir, name), f"table {name}")
+    return read_table(spark, table_path(data_dir, name), f"table {name}")
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_project(spark: SparkSession, purpose: str) -> Layout:
     """Fresh output locations for one run of a query."""
-    return Layout(workspace.new_folder(tune(spark), purpose))
+    return Layout(workspace.new_folder(spark, purpose))
 
 
 def history_project(spark: SparkSession, data_dir: str) -> Layout:
@@ -47,7 +46,7 @@ def history_project(spark: SparkSession, data_dir: str) -> Layout:
     Its folder is named after the state of the history's files, so changed data gets new models.
     """
     history = table_path(data_dir, "flight_history")
-    storage.require(tune(spark), history, "table flight_history")
+    storage.require(spark, history, "table flight_history")
     name = f"history-{storage.fingerprint(spark, history)}"
     layout = Layout(storage.join(workspace.root(spark), name))
     if not is_complete(spark, layout.table("model_ready")):

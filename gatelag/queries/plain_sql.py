@@ -9,6 +9,12 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is an SQL file with this name. SQL cannot state a sample or a fitted model."""
+    return name in _FILES
 
 
 def statement(name: str) -> str:
@@ -37,5 +43,4 @@ def _gather(select: str, parts: dict[str, str]) -> None:
 
 
 def _read(name: str) -> str:
-    (file,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return file.read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")

@@ -38,6 +38,9 @@ SOURCE_COLUMNS = (
 # Where a record came from. Loading adds these, and cleaning never touches them.
 LINEAGE_COLUMNS = ("record_id", "loaded_at", "file_name", "line_no")
 
+# A table has one of these. Splits and shuffles are derived from it.
+ID_COLUMNS = ("flight_id", "record_id")
+
 DATE_COLUMN = "fl_date"
 FLAG_COLUMNS = ("cancelled", "diverted")
 TEXT_COLUMNS = (

@@ -1,4 +1,4 @@
-"""Creating and tuning the Spark session, and running independent jobs side by side."""
+"""Creating the Spark session, and running independent jobs side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,27 +8,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The JVM never compiles a method of more than 8,000 bytes to machine code, and a fused stage over
-# fifty columns is larger. With this limit Spark splits such a stage into small methods instead.
-TUNING = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def build_session(app_name: str = "gatelag", **settings: str) -> SparkSession:
-    """A tuned session. The master and the resources come from `spark-submit` or `settings`."""
+    """The running session, or a new one. Its resources come from `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName(app_name)
-    return tune(builder.config(map={"spark.ui.enabled": "false", **settings}).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the speed settings that the session's owner left open. None changes a result."""
-    _fill_in(spark, TUNING)
-    return spark
+    return builder.config(map={"spark.ui.enabled": "false", **settings}).getOrCreate()
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block of code, those of `settings` that the session leaves open."""
-    applied = _fill_in(spark, settings)
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -41,10 +33,3 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

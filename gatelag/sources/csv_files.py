@@ -8,7 +8,7 @@ from gatelag.sources.tables import write_table
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """`file_name`, `line_no` from 1 and `line_text` for a file, a folder or a glob pattern.
+    """`record_id`, `file_name`, `line_no` from 1 and `line_text` for a file, folder or pattern.
 
     A large file is read in many blocks at once. Each block counts its own lines and is then shifted
     by the lines of the blocks before it, so numbering needs neither a sort nor a shuffle of lines.
@@ -24,5 +24,5 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     so_far = "sum(size) OVER (PARTITION BY block.file ORDER BY block.start)"
     shifts = blocks.selectExpr("block", f"{so_far} - last AS shift")
     return join_lookup(lines, shifts, "block").selectExpr(
-        "block.file AS file_name", "place + shift AS line_no", "line_text"
+        "place AS record_id", "block.file AS file_name", "place + shift AS line_no", "line_text"
     )

@@ -1,6 +1,7 @@
 """Small files and folder checks on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,14 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The output {target} overlaps the input {source}")
 
 
+def require_replaceable(spark: SparkSession, location: str, signs: Sequence[str]) -> None:
+    """Fail unless a location is unused, or holds one of the `signs` of an earlier output."""
+    if not exists(spark, location) or any(exists(spark, join(location, sign)) for sign in signs):
+        return
+    if is_file(spark, location) or exists(spark, join(location, "*")):
+        raise FileExistsError(f"{location} holds something other than an earlier output")
+
+
 def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
     """Write one JSON document, replacing an earlier one. Doubles keep their full precision."""
     content = json.dumps(document, indent=2, ensure_ascii=False).encode()

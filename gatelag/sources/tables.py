@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatelag.schema import ID_COLUMNS
 from gatelag.sources import storage
 
 _CSV_DIALECT = {
@@ -17,6 +18,8 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+_CSV_INPUT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+
 # A folder with one of these in it was written, or was being written, by Spark.
 _SIGNS_OF_A_TABLE = ("_SUCCESS", "_temporary", "part-*")
 
@@ -27,6 +30,20 @@ def read_table(spark: SparkSession, location: str, what: str = "input") -> DataF
     return spark.read.parquet(location)
 
 
+def read_records(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """Flight records from a Parquet table, or as text from CSV files that share one header.
+
+    Records that have no id yet get a unique `record_id`. A CSV file with another header or a line
+    with another number of fields is an error; `csv_files.read_lines` is for such deliveries.
+    """
+    storage.require(spark, location, "table of flight records")
+    options = _CSV_INPUT if file_format == "csv" else {}
+    records = spark.read.load(location, file_format, **options)
+    if any(name.lower() in ID_COLUMNS for name in records.columns):
+        return records
+    return records.selectExpr("monotonically_increasing_id() AS record_id", "*")
+
+
 def read_optional_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one with the given schema if it is not there."""
     if storage.exists(spark, location):
@@ -53,7 +70,7 @@ def write_table(
     Only earlier output is replaced: a location that holds anything else is refused.
     """
     spark = frame.sparkSession
-    _require_replaceable(spark, location)
+    storage.require_replaceable(spark, location, _SIGNS_OF_A_TABLE)
     options = _CSV_DIALECT if file_format == "csv" else {}
     frame.write.save(location, file_format, "overwrite", partition, **options)
     if file_format == "csv":
@@ -63,11 +80,13 @@ def write_table(
     return stored.select(frame.columns) if partition else stored
 
 
-def write_counted(frame: DataFrame, location: str) -> int:
-    """Replace a Parquet table and return its number of rows, counted while writing."""
+def write_counted(
+    frame: DataFrame, location: str, file_format: str = "parquet"
+) -> tuple[DataFrame, int]:
+    """Like `write_table`, and also return the number of rows, counted while writing."""
     written = Observation()
-    write_table(frame.observe(written, F.expr("count(*) AS row_count")), location)
-    return written.get["row_count"]
+    observed = frame.observe(written, F.expr("count(*) AS row_count"))
+    return write_table(observed, location, file_format), written.get["row_count"]
 
 
 def not_yet_stored(rows: DataFrame, location: str, id_column: str) -> DataFrame:
@@ -119,12 +138,3 @@ def upsert(
         write_table(merged, staged)
         storage.write_json(spark, receipt, {"change_id": change_id})
     replace_partitions(reader.parquet(staged).hint("rebalance", partition), location, partition)
-
-
-def _require_replaceable(spark: SparkSession, location: str) -> None:
-    if not storage.exists(spark, location):
-        return
-    if any(storage.exists(spark, storage.join(location, sign)) for sign in _SIGNS_OF_A_TABLE):
-        return
-    if storage.is_file(spark, location) or storage.exists(spark, storage.join(location, "*")):
-        raise FileExistsError(f"{location} holds something other than an earlier output")
