@@ -118,15 +118,14 @@ class TrainingSet:
 
 def logistic_coefficients(training: TrainingSet, settings: LogisticSettings) -> DataFrame:
     """Fit a logistic model and list its terms per class, with the objective that it reached."""
-    fitted = training.fit(settings).classifier.fitted
-    summary = fitted.summary
-    progress = (summary.objectiveHistory[-1] * training.row_count, summary.totalIterations)
+    logistic = training.fit(settings).classifier
+    fitted = logistic.fitted
     terms = [("intercept", None), *training.encoder.terms]
     per_class = zip(
         training.classes, fitted.interceptVector, fitted.coefficientMatrix.toArray(), strict=True
     )
     records = (
-        (number, *term, float(weight), *progress)
+        (number, *term, float(weight), logistic.objective, logistic.iterations)
         for number, intercept, weights in per_class
         for term, weight in zip(terms, [intercept, *weights], strict=True)
     )

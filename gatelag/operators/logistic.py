@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatelag.operators.encoding import VECTOR, Encoder
 from gatelag.schema import LOGISTIC_REGRESSION
-from gatelag.sources import storage
+from gatelag.sources import storage, workspace
 
 # An iteration does so little per row that a task with fewer rows is mostly scheduling.
 _FEWEST_ROWS_PER_TASK = 25_000
@@ -38,8 +38,14 @@ class LogisticSettings:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        tasks = math.ceil(row_count / _FEWEST_ROWS_PER_TASK)
-        return Logistic(estimator.fit(examples.coalesce(tasks)))
+        fitted = estimator.fit(examples.coalesce(math.ceil(row_count / _FEWEST_ROWS_PER_TASK)))
+        summary = fitted.summary
+        if fitted.numClasses == 2:
+            # This kind of summary holds the session, which no task can be sent. Saving sheds it.
+            folder = workspace.new_folder(examples.sparkSession, "two-class-model")
+            fitted.save(folder)
+            fitted = LogisticRegressionModel.load(folder)
+        return Logistic(fitted, summary.objectiveHistory[-1] * row_count, summary.totalIterations)
 
     def load(self, spark: SparkSession, location: str) -> "Logistic":
         """The model that `Logistic.save` wrote."""
@@ -48,9 +54,11 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class Logistic:
-    """A fitted logistic regression."""
+    """A logistic regression and, unless it was loaded, how far its fitting got."""
 
     fitted: LogisticRegressionModel
+    objective: float | None = None
+    iterations: int | None = None
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the coefficients in MLlib's format, in place of an earlier model."""

@@ -39,7 +39,7 @@ def stream_daily_delay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's daily outcomes, corrected whenever late records arrive."""
     sink = _table_sink(spark, "daily_delay_mix")
     flights.start_daily_delay_mix(_raw_stream(spark, data_dir), sink).awaitTermination()
-    return spark.read.parquet(sink.target).drop("flight_year")
+    return spark.read.schema(flights.DAILY_MIX_SCHEMA).parquet(sink.target).drop("flight_year")
 
 
 def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = _table_sink(spark, "monthly_metrics")
     scored = read_stream(spark, table_path(data_dir, "scored_flights"), PREDICTION_SCHEMA)
     models.start_monthly_metrics(scored, sink).awaitTermination()
-    return spark.read.parquet(sink.target).drop("flight_year")
+    return spark.read.schema(models.MONTHLY_METRICS_SCHEMA).parquet(sink.target).drop("flight_year")
 
 
 def _table_sink(spark: SparkSession, name: str) -> Sink:

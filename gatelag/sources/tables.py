@@ -54,7 +54,8 @@ def read_optional_table(spark: SparkSession, location: str, schema: str) -> Data
 def read_csv_table(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """A table that `write_table` wrote as CSV, with empty text kept apart from null."""
     # An unquoted empty field is always null. Naming another null value leaves "" as empty text.
-    return spark.read.options(**_CSV_DIALECT, nullValue="\0").schema(schema).csv(location)
+    reader = spark.read.options(**_CSV_DIALECT, nullValue="\0", multiLine=True)
+    return reader.schema(schema).csv(location)
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:
@@ -123,18 +124,18 @@ def upsert(
 
     The new content of those partitions is first written to `staging`. If the job stops while they
     are being swapped in, repeating the same `change_id` publishes the staged rows again instead of
-    merging into a half-replaced table.
+    merging into a half-replaced table. `changes` is computed exactly once either way, which a
+    stateful stream insists on.
     """
     spark = changes.sparkSession
     reader = spark.read.schema(changes.schema)
-    staged, receipt = storage.join(staging, "rows"), storage.join(staging, "change.json")
-    if storage.read_json(spark, receipt) != {"change_id": change_id}:
-        merged = changes
-        if storage.exists(spark, location):
-            changes = write_table(changes, storage.join(staging, "changes"))
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
+    content = changes = write_table(changes, storage.join(staging, "changes"))
+    if storage.exists(spark, location):
+        staged, receipt = storage.join(staging, "rows"), storage.join(staging, "change.json")
+        if storage.read_json(spark, receipt) != {"change_id": change_id}:
+            touched = [value for (value,) in changes.select(partition).distinct().collect()]
             stored = reader.parquet(location).where(F.col(partition).isin(touched))
-            merged = changes.unionByName(stored.join(changes, list(keys), "left_anti"))
-        write_table(merged, staged)
-        storage.write_json(spark, receipt, {"change_id": change_id})
-    replace_partitions(reader.parquet(staged).hint("rebalance", partition), location, partition)
+            write_table(changes.unionByName(stored.join(changes, list(keys), "left_anti")), staged)
+            storage.write_json(spark, receipt, {"change_id": change_id})
+        content = reader.parquet(staged)
+    replace_partitions(content.hint("rebalance", partition), location, partition)

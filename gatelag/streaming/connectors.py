@@ -21,7 +21,8 @@ def read_stream(
     if storage.is_file(spark, location):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores an arriving file whose time stamp is a week behind the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(location)

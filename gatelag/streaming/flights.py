@@ -9,15 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gatelag.functions.flight import outcome_counts
 from gatelag.operators.cleaning import clean
 from gatelag.operators.delays import airport_days
 from gatelag.operators.features import model_ready
 from gatelag.operators.frames import with_columns
 from gatelag.operators.outliers import Bounds
 from gatelag.operators.quality import audited_cleaning
+from gatelag.schema import declare
 from gatelag.sources import storage
 from gatelag.streaming.connectors import Sink
 
+DAILY_MIX_SCHEMA = f"fl_date date, origin string, {declare(tuple(outcome_counts()), 'bigint')}"
+
 
 def start_cleaning(records: DataFrame, sink: Sink, fit: Callable[[], Bounds]) -> StreamingQuery:
     """Append cleaned flights. `fit` gives the bounds at the first start; restarts reuse them."""

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gatelag.operators.metrics import evaluate, judged
 from gatelag.operators.predictions import forecast
@@ -12,6 +13,11 @@ from gatelag.session import default_settings
 from gatelag.sources.models import has_model, load_model, save_model
 from gatelag.streaming.connectors import Sink
 
+MONTHLY_METRICS_SCHEMA = (
+    "model_key string, flight_month date, scored_rows bigint, correct bigint, accuracy double, "
+    "f1_macro double, f1_weighted double"
+)
+
 # State on local disk, with only its changes uploaded to the checkpoint after each batch.
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,15 +57,8 @@ def start_monthly_metrics(predictions: DataFrame, sink: Sink) -> StreamingQuery:
     )
     once = _thin_out_copies(narrow).dropDuplicates(["flight_id", "model_key"])
     keys = ["model_key", "flight_month"]
-    scores = evaluate(once, keys).selectExpr(
-        *keys,
-        "scored_rows",
-        "correct",
-        "accuracy",
-        "f1_macro",
-        "f1_weighted",
-        "year(flight_month) AS flight_year",
-    )
+    stored = StructType.fromDDL(MONTHLY_METRICS_SCHEMA).names
+    scores = evaluate(once, keys).selectExpr(*stored, "year(flight_month) AS flight_year")
     with default_settings(predictions.sparkSession, _DISK_BACKED_STATE):
         return sink.upsert(scores, keys, "flight_year")
 

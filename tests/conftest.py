@@ -5,6 +5,8 @@ import pytest
 
 from gatelag.session import build_session
 
+pytest.register_assert_rewrite("tests.by_hand", "tests.comparing")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
