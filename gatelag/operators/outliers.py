@@ -13,6 +13,7 @@ from gatelag.operators.quantiles import exact_quantiles
 from gatelag.operators.ranking import top_rows
 from gatelag.operators.sampling import draw, draw_covering
 from gatelag.schema import DURATION_MEASURES, MEASURES
+from gatelag.sources.workspace import checkpoint
 
 IQR_MULTIPLE = 3
 SAMPLE_SIZE = 33_333
@@ -51,7 +52,7 @@ def bounds_table(records: DataFrame) -> DataFrame:
 def bounds_by_group(records: DataFrame, key: str) -> DataFrame:
     """Bounds per value of a text column and measure, with the number of values outside them."""
     counts = with_columns(_number_counts(records, [key]), **{key: typed_text(key)})
-    counts = counts.where(f"{key} IS NOT NULL AND value IS NOT NULL")
+    counts = checkpoint(counts.where(f"{key} IS NOT NULL AND value IS NOT NULL"))
     group = [key, "column_name"]
     bounds = _with_bounds(exact_quantiles(counts, group, _QUARTILES))
     outside = total("if(value < lower_bound OR value > upper_bound, weight, 0)")

@@ -9,7 +9,7 @@ from gatelag.operators.frames import spread, with_columns
 from gatelag.operators.network import HAS_FLIGHT_KEY, latest_versions
 from gatelag.operators.outliers import fit_bounds
 from gatelag.sources import storage
-from gatelag.sources.tables import not_yet_stored, replace_partitions, write_table
+from gatelag.sources.tables import append_rows, not_yet_stored, replace_partitions, write_table
 
 # Readers of a table skip files whose name starts with an underscore.
 _BOUNDS_FILE = "_bounds.json"
@@ -29,7 +29,7 @@ def append_load(records: DataFrame, table: str) -> DataFrame:
     if bounds is None:
         raise FileNotFoundError(f"The base table or its bounds are missing: {table}")
     fresh = clean(spread(not_yet_stored(records, table, "record_id")), bounds)
-    with_columns(fresh, appended="true").write.mode("append").parquet(table)
+    append_rows(with_columns(fresh, appended="true"), table)
     return spark.read.parquet(table)
 
 
@@ -49,8 +49,7 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
         status=f"if({HAS_FLIGHT_KEY}, 'merged', 'quarantined')",
         flight_year=f"if({HAS_FLIGHT_KEY}, year(fl_date), NULL)",
     )
-    writer = entries.hint("rebalance", "flight_year").write.mode("append")
-    writer.partitionBy("status", "flight_year").parquet(log)
+    append_rows(entries.hint("rebalance", "flight_year"), log, "status", "flight_year")
 
     logged = spark.read.schema(entries.schema).parquet(log).drop("status")
     flights = latest_versions(logged.where(_in_years_of(records)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.operators import delays, outliers
 from gatelag.operators.cleaning import clean
+from gatelag.operators.frames import spread
 from gatelag.queries.inputs import table
 
 
@@ -25,7 +26,7 @@ def winsor_bounds_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsor_clipping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each measure clipping moves, and how that changes mean and maximum."""
     records = table(spark, data_dir, "flights_raw")
-    return outliers.clipping_summary(clean(records, outliers.fit_bounds(records)))
+    return outliers.clipping_summary(clean(spread(records), outliers.fit_bounds(records)))
 
 
 def departure_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet and CSV tables: reading them, replacing them, and extending them without doubling."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,6 +107,17 @@ def not_yet_stored(rows: DataFrame, location: str, id_column: str) -> DataFrame:
     return rows if nearby.count() == 0 else rows.join(nearby, id_column, "left_anti")
 
 
+def append_rows(frame: DataFrame, location: str, *partitions: str) -> None:
+    """Add rows to a Parquet table.
+
+    Hadoop publishes all finished task files that carry the job's attempt number, even those that a
+    killed job left behind. With a number of its own, this write publishes only its own.
+    """
+    attempt = secrets.randbits(31)
+    writer = frame.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    writer.parquet(location, partitionBy=list(partitions) or None)
+
+
 def replace_partitions(frame: DataFrame, location: str, partition: str) -> None:
     """Replace the partitions that the frame has rows for, and leave the others as they are."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

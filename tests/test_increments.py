@@ -1,10 +1,11 @@
 """Appending and merging loads: their order and their repetition must not matter."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from gatelag.plans import increments
 from tests.comparing import assert_same
-from tests.made_up import raw_table, record
+from tests.made_up import raw_table, record, write
 
 
 @pytest.fixture
@@ -32,6 +33,13 @@ def test_later_loads_use_the_first_bounds_and_add_no_row_twice(load, tmp_path):
     assert all(file.read_bytes() == content for file, content in base_files.items())
 
 
+def test_task_files_of_a_killed_append_are_not_published(load, tmp_path):
+    increments.write_base(load(record(1)), str(tmp_path))
+    left_behind = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / "part-00000.parquet"
+    write(pq.read_table(tmp_path), left_behind)
+    assert increments.append_load(load(record(2)), str(tmp_path)).count() == 2
+
+
 def test_appending_needs_a_base(load, tmp_path):
     with pytest.raises(FileNotFoundError, match="base table"):
         increments.append_load(load(record(1)), str(tmp_path))
