@@ -19,9 +19,10 @@ from gatelag.sources.workspace import checkpoint
 # between equally good splits does not depend on which task finishes first.
 _WEIGHT_STEP = 2.0**-24
 
-_FEW_TASKS = 8
-_FEWEST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 200_000
+# To grow a forest, MLlib spells out every slot of every row. This many make a block of 80 MB.
+_SLOTS_PER_TASK = 20_000_000
+# Every task sends statistics for the whole model in every pass, so smaller ones only cost.
+_FEWEST_ROWS_PER_TASK = 10_000
 
 Settings = LogisticSettings | ForestSettings
 STANDARD_MODELS = (LogisticSettings(), ForestSettings())
@@ -85,8 +86,8 @@ class TrainingSet:
     def prepare(cls, table: DataFrame, target: str = TARGET) -> "TrainingSet":
         """Fit the preprocessing and the class weights on these rows, and apply both.
 
-        Bootstrap samples follow a row's partition and position. Both are derived from the row and
-        the row count alone, so the same rows give the same model on any cluster.
+        Bootstrap samples follow a row's partition and position. Both are derived from the data
+        alone, so the same rows give the same model on any cluster.
         """
         balance, encoder = side_by_side(
             table.sparkSession,
@@ -101,10 +102,11 @@ class TrainingSet:
         labels = {number: float(at) for at, number in enumerate(classes)}
 
         id_column = id_column_of(table)
+        rows_per_task = max(_FEWEST_ROWS_PER_TASK, _SLOTS_PER_TASK // len(encoder.terms))
+        tasks = math.ceil(row_count / rows_per_task)
         # Alike rows reach the same tree nodes, so next to each other they find those in the cache.
         coarse_to_fine = sorted(encoder.categories, key=lambda name: len(encoder.categories[name]))
-        dealt = table.repartition(_task_count(row_count), id_column)
-        dealt = dealt.sortWithinPartitions(*coarse_to_fine, id_column)
+        dealt = table.repartition(tasks, id_column).sortWithinPartitions(*coarse_to_fine, id_column)
         examples = encoder.encode(dealt).selectExpr(
             VECTOR, f"{lookup(target, labels)} AS label", f"{lookup(target, weights)} AS weight"
         )
@@ -139,9 +141,3 @@ def logistic_coefficients(training: TrainingSet, settings: LogisticSettings) ->
 
 def _on_step(weight: float) -> float:
     return round(weight / _WEIGHT_STEP) * _WEIGHT_STEP
-
-
-def _task_count(row_count: int) -> int:
-    """Every task sends statistics for the whole model in every pass, so tiny tasks only cost."""
-    while_small = min(_FEW_TASKS, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
-    return max(while_small, math.ceil(row_count / _MOST_ROWS_PER_TASK))

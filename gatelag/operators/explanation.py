@@ -59,9 +59,9 @@ def permutation_importance(
         importance_std="stddev_pop(loss)",
     )
     # The window sees one row per feature of the model.
-    return summary.selectExpr(
+    return with_columns(summary, stored=stored_name("feature")).selectExpr(
         "feature",
-        f"{feature_label(stored_name('feature'))} AS clean_feature",
+        f"{feature_label('stored')} AS clean_feature",
         f"{baseline} AS baseline_f1",
         "drops",
         "importance_mean",

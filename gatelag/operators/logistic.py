@@ -1,6 +1,5 @@
 """The multinomial logistic regression, fitted and applied by MLlib."""
 
-import math
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,9 +12,6 @@ from gatelag.operators.encoding import VECTOR, Encoder
 from gatelag.schema import LOGISTIC_REGRESSION
 from gatelag.sources import storage, workspace
 
-# An iteration does so little per row that a task with fewer rows is mostly scheduling.
-_FEWEST_ROWS_PER_TASK = 25_000
-
 
 @dataclass(frozen=True)
 class LogisticSettings:
@@ -38,7 +34,7 @@ class LogisticSettings:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        fitted = estimator.fit(examples.coalesce(math.ceil(row_count / _FEWEST_ROWS_PER_TASK)))
+        fitted = estimator.fit(examples)
         summary = fitted.summary
         if fitted.numClasses == 2:
             # This kind of summary holds the session, which no task can be sent. Saving sheds it.

@@ -98,6 +98,13 @@ def test_the_same_rows_give_the_same_forest(table, split, forest):
     assert_same(again.score(table), forest.score(table))
 
 
+def test_groups_of_trees_make_one_forest_of_different_trees(training):
+    nodes = training.fit(ForestSettings(trees=101, max_depth=1)).classifier.nodes.to_pandas()
+    roots = nodes[nodes["node"] == 0]
+    assert list(roots["tree"]) == list(range(101))
+    assert roots["weights"].map(tuple).nunique() > 95
+
+
 def test_an_oversized_forest_is_refused(training, monkeypatch):
     monkeypatch.setattr(forests, "MAX_NODES", 3)
     with pytest.raises(ValueError, match="max_depth"):
