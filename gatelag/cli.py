@@ -44,6 +44,7 @@ _FOREST_OPTIONS = {
     "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "at most 30"},
 }
 _FORMAT_OPTION = {"--format": {"choices": _FORMATS, "default": "parquet", "help": "of the output"}}
+_SOURCE_FORMAT_OPTION = {"--source-format": {"choices": _FORMATS, "default": "parquet"}}
 _STREAM_LOCATIONS = {
     "source": "folder in which Parquet files arrive",
     "target": "what the stream keeps up to date",
@@ -114,7 +115,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 @_command(
-    {"--source-format": {"choices": _FORMATS, "default": "parquet"}},
+    _SOURCE_FORMAT_OPTION,
     _FORMAT_OPTION,
     _DROP_OPTIONS,
     source="raw or already cleaned flight records",
@@ -177,10 +178,10 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     increments.merge_load(read_table(spark, args.source, "load"), args.target)
 
 
-@_command(source="cleaned table", target="model-ready table")
+@_command(_SOURCE_FORMAT_OPTION, _FORMAT_OPTION, source="cleaned table", target="model-ready table")
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the training table from cleaned flights."""
-    run_feature_build(spark, args.source, args.target)
+    run_feature_build(spark, args.source, args.target, args.format, args.source_format)
 
 
 @_command(_FOREST_OPTIONS, source="model-ready table", project=_PROJECT)

@@ -78,8 +78,11 @@ def vocabulary(table: DataFrame, features: FeatureSet) -> DataFrame:
 
 
 def unseen_categories(new: DataFrame, known: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The categories of new flights that an encoding fitted on `known` would turn into zeros."""
-    counts = category_counts(new, features)
+    """The categories of new flights that an encoding fitted on `known` would turn into zeros.
+
+    Without the fence, Catalyst would join before counting and shuffle every flight by its category.
+    """
+    counts = fence(category_counts(new, features))
     unseen = counts.join(category_counts(known, features), ["feature", "category"], "left_anti")
     return with_columns(unseen, share=f"try_divide(flights, {new.count()})")
 

@@ -1,6 +1,7 @@
 """The cleaning jobs: for a table of records, and for delivered CSV files."""
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from gatelag.sources import storage
 from gatelag.sources.csv_files import read_lines
 from gatelag.sources.tables import read_records, write_table
 
+log = logging.getLogger(__name__)
+
 
 def run_cleaning(
     spark: SparkSession,
@@ -54,6 +57,7 @@ def clean_and_report(
     cleaned = write_table(run.cleaned(observed), target, file_format)
     document = json.loads(seen.get["report"]) | further_counters | {"winsor_bounds": bounds}
     storage.write_json(records.sparkSession, report, document)
+    log.info("Kept %(output_rows)d of %(input_rows)d records", document)
     return cleaned
 
 

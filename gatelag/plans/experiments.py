@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Row
 
 from gatelag.operators import metrics
 from gatelag.operators.classifiers import DelayModel, Settings, TrainingSet
+from gatelag.operators.encoding import unseen_categories
 from gatelag.operators.features import id_column_of, with_route
-from gatelag.operators.frames import aggregate, small_frame, spread
+from gatelag.operators.frames import small_frame, spread
 from gatelag.operators.sampling import fit_split
 from gatelag.schema import classes_of
 from gatelag.session import side_by_side
@@ -63,6 +64,5 @@ def try_route_feature(table: DataFrame, base: SavedModel) -> DataFrame:
 
 
 def _rows_on_unseen_routes(train: DataFrame, test: DataFrame) -> int:
-    flown = aggregate(test, ["route"], flights="count(*)")
-    unseen = flown.join(train.select("route").distinct(), "route", "left_anti")
+    unseen = unseen_categories(test, train, ["route"])
     return unseen.selectExpr("coalesce(sum(flights), 0)").first()[0]

@@ -5,9 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from gatelag.operators.cleaning import clean
 from gatelag.operators.features import model_ready
 from gatelag.sources import storage
-from gatelag.sources.tables import read_table, write_counted
+from gatelag.sources.tables import read_records, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -19,11 +20,21 @@ class TableShape(NamedTuple):
     columns: int
 
 
-def run_feature_build(spark: SparkSession, source: str, target: str) -> TableShape:
-    """Write the model-ready table for the cleaned flights at `source`, and report its shape."""
-    table = model_ready(read_table(spark, source, "table of cleaned flights"))
+def run_feature_build(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_format: str = "parquet",
+    source_format: str = "parquet",
+) -> TableShape:
+    """Write the model-ready table for the cleaned flights at `source`, and report its shape.
+
+    CSV keeps no types. Such flights get them back by being cleaned again, which removes no row.
+    """
+    flights = read_records(spark, source, source_format)
+    table = model_ready(clean(flights) if source_format == "csv" else flights)
     storage.require_apart(spark, source, target)
-    _, row_count = write_counted(table, target)
+    _, row_count = write_counted(table, target, file_format)
     shape = TableShape(row_count, len(table.columns))
     log.info("Wrote %d rows and %d columns to %s", *shape, target)
     return shape

@@ -49,11 +49,11 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
         status=f"if({HAS_FLIGHT_KEY}, 'merged', 'quarantined')",
         flight_year=f"if({HAS_FLIGHT_KEY}, year(fl_date), NULL)",
     )
-    append_rows(entries.hint("rebalance", "flight_year"), log, "status", "flight_year")
+    append_rows(entries, log, "status", "flight_year")
 
     logged = spark.read.schema(entries.schema).parquet(log).drop("status")
     flights = latest_versions(logged.where(_in_years_of(records)))
-    replace_partitions(flights.hint("rebalance", "flight_year"), current, "flight_year")
+    replace_partitions(flights, current, "flight_year")
     return spark.read.schema(flights.schema).parquet(current)
 
 

@@ -146,6 +146,7 @@ def _run_if_due(spark: SparkSession, name: str, stage: Stage, receipt: str, forc
     if intact and not force and storage.read_json(spark, receipt) == basis:
         log.info("The stage '%s' is up to date", name)
         return False
+    log.info("Running the stage '%s'", name)
     storage.write_json(spark, receipt, {})
     stage.run()
     storage.write_json(spark, receipt, basis)

@@ -55,8 +55,8 @@ _RAW_LAYOUT = pa.schema(
 _AWKWARD_TEXTS = (
     *(None, "", " ", "NA", " NA ", "None", " None", "none", "UNKNOWN", "Unknown", " #N/A"),
     *("15d", "1f", "0x1p3", "inf", "Infinity", "1e999", "1,204", ".", "\x0112", "١٢"),
-    *("7.", ".5", "+3", "-0", "-0.4", "1e2", "1E+2", "\t12\xa0", "\u2003-3\u3000", "1.9", "2"),
-    *("2400", "2400.5", "2401", "2359.5", "59.5", "100.5", "101.5", "1275", "1e15"),
+    *("7.", ".5", "+3", "-0", "-0.4", "1e2", "1E+2", "\t12\xa0", "\u2003-3\u3000"),
+    *("1.9", "2", "2400", "2400.5", "2401", "2359.5", "59.5", "100.5", "101.5", "1275", "1e15"),
     *("2020-02-30", "2020-2-3", "2020-01-08 10:00", "1582-10-10", "20200101", " 2021-01-03 "),
     *("o'hare/FORT worth, tx", "a,b,c", ",", " , ", "élan-ÉTOILE ,qc", "3rd st,\tny", "McAby, NA"),
     *("it's a \\ ${x} `y` \"z\"", "long " * 2_000),
@@ -141,7 +141,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         "flights_extract": _awkward_extract(),
         "flight_lines": _awkward_lines(),
         "flight_history": _awkward_flights(),
-        "upcoming_flights": [*_awkward_flights(), flight(-10**6, airline="New", origin="BBB")],
+        "upcoming_flights": [*_awkward_flights(), flight(-1_000, airline="New", origin="BBB")],
         "scored_flights": _awkward_predictions(),
         "training_reports": _awkward_reports(),
         "feature_scores": _awkward_scores(),
@@ -208,13 +208,14 @@ def _awkward_lines() -> list[dict]:
 
 def _awkward_flights() -> list[dict]:
     nullable = flight(0).keys() - {"flight_id", "cancelled", "diverted"}
+    names = ("", " ", "é", "\uffee", "𝒜", "a=b'${c}")
     changes = [
         *({name: None} for name in sorted(nullable)),
         *({"dep_delay": delay} for delay in (-0.0, 15.0, 15.01, 60.0, 60.5, 180.0, 180.5, 1e9)),
         *({"distance": miles} for miles in (-1.0, 499.9, 500.0, 1499.9, 1500.0)),
         *({"crs_dep_time_min": 60 * hour + past} for hour in range(24) for past in (0, 59)),
         *({"fl_date": datetime.date(2021, 1, day)} for day in range(1, 5)),
-        *({"airline": name, "origin": name} for name in ("", " ", "é", "\uffee", "𝒜", "a=b'${c}")),
+        *({"airline": name, "origin": name} for name in names),
         *({"cancelled": a, "diverted": b} for a, b in ((1, 1), (2, 0), (0, 2), (-1, 0))),
     ]
     return [flight(-at, **each) for at, each in enumerate(changes, 1)]

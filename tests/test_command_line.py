@@ -122,7 +122,7 @@ def test_deliveries_are_cleaned_to_csv_that_can_be_cleaned_again(project, raw_cs
     targets = (tmp_path / "again", tmp_path / "reports" / "again.json")
     gatelag("clean", first / "tables" / "cleaned", *targets, "--source-format", "csv")
     assert report(tmp_path, "again")["output_rows"] == report(first, "cleaning")["output_rows"]
-    gatelag("features", tmp_path / "again", tmp_path / "ready")
+    gatelag("features", first / "tables" / "cleaned", tmp_path / "ready", "--source-format", "csv")
     assert len(pq.read_table(tmp_path / "ready")) == report(project, "training")["dataset_shape"][0]
 
 

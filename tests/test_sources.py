@@ -1,6 +1,7 @@
 """Reading and writing files. All file content is made up for the test."""
 
 import gzip
+import tempfile
 
 import pytest
 
@@ -92,10 +93,9 @@ def test_missing_predictions_give_an_empty_view(spark, tmp_path):
     assert view.collect() == [] and "confidence" in view.columns
 
 
-def test_work_folders_lie_in_the_shared_folder(spark, tmp_path):
-    with default_settings(spark, {workspace.CHECKPOINT_SETTING: str(tmp_path)}):
-        shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
-        assert storage.is_within(spark, workspace.new_folder(spark, "test"), shared)
+def test_work_folders_lie_in_the_shared_folder_if_there_is_one(spark):
+    shared = spark.conf.get(workspace.CHECKPOINT_SETTING, tempfile.gettempdir())
+    assert storage.is_within(spark, workspace.new_folder(spark, "test"), shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():
