@@ -35,18 +35,19 @@ MARKERS = (
 # What people and upstream systems type for a value they don't know. Matched after trimming.
 PLACEHOLDERS = ("", "NA", "N/A", "NULL", "NONE", "UNKNOWN", "nan", "NaN", "null")
 
+_PADDED = r"(?s)\A(?:\p{IsWhite_Space}|.*+(?<=\p{IsWhite_Space}))"
 _AFTER_WORD_BREAK = r"(?<=[^\p{L} ])"
 _PLAIN_TITLE = r"\A(?:[A-Z]\p{Ll}*+(?!\p{L})|[ -@])*+\z"
 
 
 def trimmed(text: str) -> str:
-    """Text without white space at either end. Spark's `trim` would leave tabs in place.
+    """Text without white space at either end. Spark's `trim` would leave tabs in place."""
+    return f"if({_is_padded(text)}, {stripped(text)}, {text})"
 
-    Searching the list of spaces is slow, and needless if both ends are visible ASCII.
-    """
-    ends = f"{text}, substr({text}, -1)"
-    bare = f"least({ends}) >= '!' AND greatest({ends}) < '~'"
-    return f"if({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+
+def stripped(text: str) -> str:
+    """Like `trimmed`, for text that is known to be padded. On other text it is slower."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
 def is_blank(text: str) -> str:
@@ -71,7 +72,9 @@ def without_marker(text: str) -> str:
 
 def typed_text(text: str) -> str:
     """The text trimmed, or null if it is a marker or a placeholder."""
-    return f"if({is_marker(text)} OR {is_placeholder(text)}, NULL, {trimmed(text)})"
+    padded = f"if({is_in(stripped(text), PLACEHOLDERS)}, NULL, {stripped(text)})"
+    bare = f"if({is_in(text, MARKERS + PLACEHOLDERS)}, NULL, {text})"
+    return f"if({_is_padded(text)}, {padded}, {bare})"
 
 
 def title_case(text: str) -> str:
@@ -93,3 +96,7 @@ def before_comma(text: str) -> str:
 def after_comma(text: str) -> str:
     """The text after its first comma; null without one."""
     return f"substr({text}, nullif(instr({text}, ','), 0) + 1)"
+
+
+def _is_padded(text: str) -> str:
+    return f"{text} RLIKE {literal(_PADDED)}"

@@ -1,6 +1,7 @@
 """Strict reading of numbers, flags and dates. What cannot be read becomes null, never an error."""
 
 from gatelag.functions.sql import literal
+from gatelag.functions.text import stripped
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -38,6 +39,6 @@ def clipped(number: str, lower: float, upper: float) -> str:
 
 
 def _whole_match(text: str, pattern: str) -> str:
-    """Null rather than empty without a match: a failing `try_cast` costs an exception per row."""
-    padded = rf"\A{_PADDING}({pattern}){_PADDING}\z"
-    return f"nullif(regexp_extract({text}, {literal(padded)}, 1), '')"
+    """The trimmed text if it matches, else null: a failing `try_cast` costs an exception."""
+    bare, padded = (literal(rf"\A{margin}{pattern}{margin}\z") for margin in ("", _PADDING))
+    return f"if({text} RLIKE {bare}, {text}, if({text} RLIKE {padded}, {stripped(text)}, NULL))"
