@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gatelag.functions.sql import array, lookup
-from gatelag.operators.encoding import VECTOR, Encoder
+from gatelag.operators.encoding import VECTOR, Encoder, Examples
 from gatelag.operators.features import id_column_of
 from gatelag.operators.forest import Forest, ForestSettings
 from gatelag.operators.frames import aggregate, fence, small_frame, with_columns
@@ -78,9 +78,8 @@ class TrainingSet:
 
     target: str
     classes: list[int]
-    row_count: int
     encoder: Encoder
-    examples: DataFrame
+    examples: Examples
 
     @classmethod
     def prepare(cls, table: DataFrame, target: str = TARGET) -> "TrainingSet":
@@ -107,14 +106,14 @@ class TrainingSet:
         # Alike rows reach the same tree nodes, so next to each other they find those in the cache.
         coarse_to_fine = sorted(encoder.categories, key=lambda name: len(encoder.categories[name]))
         dealt = table.repartition(tasks, id_column).sortWithinPartitions(*coarse_to_fine, id_column)
-        examples = encoder.encode(dealt).selectExpr(
+        encoded = encoder.encode(dealt).selectExpr(
             VECTOR, f"{lookup(target, labels)} AS label", f"{lookup(target, weights)} AS weight"
         )
-        return cls(target, classes, row_count, encoder, checkpoint(examples))
+        return cls(target, classes, encoder, Examples(checkpoint(encoded), row_count, tasks))
 
     def fit(self, settings: Settings) -> DelayModel:
         """Train one model on all of the rows."""
-        classifier = settings.fit(self.examples, self.row_count)
+        classifier = settings.fit(self.examples)
         return DelayModel(settings, self.target, self.classes, self.encoder, classifier)
 
 
@@ -132,7 +131,7 @@ def logistic_coefficients(training: TrainingSet, settings: LogisticSettings) ->
         for term, weight in zip(terms, [intercept, *weights], strict=True)
     )
     return small_frame(
-        training.examples.sparkSession,
+        training.examples.rows.sparkSession,
         records,
         f"{training.target} bigint, feature string, category string, coefficient double, "
         "objective double, iterations int",

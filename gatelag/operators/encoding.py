@@ -87,6 +87,15 @@ def unseen_categories(new: DataFrame, known: DataFrame, features: Sequence[str])
     return with_columns(unseen, share=f"try_divide(flights, {new.count()})")
 
 
+@dataclass(frozen=True)
+class Examples:
+    """What a classifier learns from: stored rows of `encoded`, `label` and a mean `weight` of 1."""
+
+    rows: DataFrame
+    row_count: int
+    partitions: int
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Fitted preprocessing. It holds plain values only, so it is stored as JSON beside a model.

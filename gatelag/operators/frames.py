@@ -14,7 +14,7 @@ from gatelag.schema import ID_COLUMNS
 from gatelag.sources.workspace import checkpoint
 
 # A lookup of up to this many narrow rows is sent to every executor.
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 1_000_000
 # Beyond that, each key of the join is split this many ways.
 JOIN_SALTS = 64
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.operators.encoding import VECTOR, Encoder
+from gatelag.operators.encoding import VECTOR, Encoder, Examples
 from gatelag.schema import LOGISTIC_REGRESSION
 from gatelag.sources import storage, workspace
 
@@ -23,25 +23,26 @@ class LogisticSettings:
     max_iterations: int = 1000
     tolerance: float = 1e-4
 
-    def fit(self, examples: DataFrame, row_count: int) -> "Logistic":
-        """Fit on all examples. MLlib averages the loss over weights that add up to `row_count`."""
+    def fit(self, examples: Examples) -> "Logistic":
+        """Fit on all examples. MLlib averages the loss, so the penalty is averaged too."""
         estimator = LogisticRegression(
             featuresCol=VECTOR,
             weightCol="weight",
             family="multinomial",
-            regParam=self.penalty / row_count,
+            regParam=self.penalty / examples.row_count,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        fitted = estimator.fit(examples)
+        fitted = estimator.fit(examples.rows)
         summary = fitted.summary
         if fitted.numClasses == 2:
             # This kind of summary holds the session, which no task can be sent. Saving sheds it.
-            folder = workspace.new_folder(examples.sparkSession, "two-class-model")
+            folder = workspace.new_folder(examples.rows.sparkSession, "two-class-model")
             fitted.save(folder)
             fitted = LogisticRegressionModel.load(folder)
-        return Logistic(fitted, summary.objectiveHistory[-1] * row_count, summary.totalIterations)
+        objective = summary.objectiveHistory[-1] * examples.row_count
+        return Logistic(fitted, objective, summary.totalIterations)
 
     def load(self, spark: SparkSession, location: str) -> "Logistic":
         """The model that `Logistic.save` wrote."""
@@ -58,7 +59,7 @@ class Logistic:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the coefficients in MLlib's format, in place of an earlier model."""
-        storage.require_replaceable(spark, location, signs=["metadata"])
+        storage.require_replaceable(spark, location, "{data,metadata}")
         self.fitted.write().session(spark).overwrite().save(location)
 
     def with_probabilities(self, flights: DataFrame, encoder: Encoder) -> DataFrame:

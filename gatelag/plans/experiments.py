@@ -43,7 +43,7 @@ def try_route_feature(table: DataFrame, base: SavedModel) -> DataFrame:
     records = (
         (
             variant,
-            training.row_count,
+            training.examples.row_count,
             scores.scored_rows,
             len(model.encoder.terms),
             unseen,

@@ -8,6 +8,7 @@ from gatelag.operators.cleaning import clean
 from gatelag.operators.frames import spread, with_columns
 from gatelag.operators.network import HAS_FLIGHT_KEY, latest_versions
 from gatelag.operators.outliers import fit_bounds
+from gatelag.session import side_by_side
 from gatelag.sources import storage
 from gatelag.sources.tables import append_rows, not_yet_stored, replace_partitions, write_table
 
@@ -49,10 +50,14 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
         status=f"if({HAS_FLIGHT_KEY}, 'merged', 'quarantined')",
         flight_year=f"if({HAS_FLIGHT_KEY}, year(fl_date), NULL)",
     )
-    append_rows(entries, log, "status", "flight_year")
+    touched, _ = side_by_side(
+        spark,
+        lambda: _in_years_of(records),
+        lambda: append_rows(entries, log, "status", "flight_year"),
+    )
 
     logged = spark.read.schema(entries.schema).parquet(log).drop("status")
-    flights = latest_versions(logged.where(_in_years_of(records)))
+    flights = latest_versions(logged.where(touched))
     replace_partitions(flights, current, "flight_year")
     return spark.read.schema(flights.schema).parquet(current)
 

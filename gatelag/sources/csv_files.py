@@ -11,7 +11,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """`record_id`, `file_name`, `line_no` from 1 and `line_text` for a file, folder or pattern.
 
     A large file is read in many blocks at once. Each block counts its own lines and is then shifted
-    by the lines of the blocks before it, so numbering needs neither a sort nor a shuffle of lines.
+    by the lines of the blocks before it, so no file is sorted or gathered to number its lines.
     """
     storage.require(spark, location)
     scanned = spark.read.text(location).selectExpr(

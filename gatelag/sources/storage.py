@@ -1,7 +1,6 @@
 """Small files and folder checks on any file system that Spark can reach."""
 
 import json
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,8 +24,7 @@ def is_within(spark: SparkSession, location: str, folder: str) -> bool:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a location exists, or a glob pattern matches anything."""
-    file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return _match_count(spark, pattern) > 0
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -47,11 +45,10 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The output {target} overlaps the input {source}")
 
 
-def require_replaceable(spark: SparkSession, location: str, signs: Sequence[str]) -> None:
-    """Fail unless a location is unused, or holds one of the `signs` of an earlier output."""
-    if not exists(spark, location) or any(exists(spark, join(location, sign)) for sign in signs):
-        return
-    if is_file(spark, location) or exists(spark, join(location, "*")):
+def require_replaceable(spark: SparkSession, location: str, own_names: str) -> None:
+    """Fail unless all that is at a location matches `own_names`, a pattern for earlier output."""
+    entries = _match_count(spark, join(location, "*"))
+    if is_file(spark, location) or entries > _match_count(spark, join(location, own_names)):
         raise FileExistsError(f"{location} holds something other than an earlier output")
 
 
@@ -89,6 +86,11 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return files.selectExpr(digest).first()[0]
 
 
+def _match_count(spark: SparkSession, pattern: str) -> int:
+    file_system, path = _resolve(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -21,8 +21,8 @@ _CSV_DIALECT = {
 
 _CSV_INPUT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
-# A folder with one of these in it was written, or was being written, by Spark.
-_SIGNS_OF_A_TABLE = ("_SUCCESS", "_temporary", "part-*")
+# What a table's folder holds: data files, partitions, and the bookkeeping that readers skip.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 def read_table(spark: SparkSession, location: str, what: str = "input") -> DataFrame:
@@ -72,7 +72,7 @@ def write_table(
     Only earlier output is replaced: a location that holds anything else is refused.
     """
     spark = frame.sparkSession
-    storage.require_replaceable(spark, location, _SIGNS_OF_A_TABLE)
+    storage.require_replaceable(spark, location, _TABLE_ENTRIES)
     options = _CSV_DIALECT if file_format == "csv" else {}
     frame.write.save(location, file_format, "overwrite", partition, **options)
     if file_format == "csv":

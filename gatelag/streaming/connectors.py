@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gatelag.sources import storage
 from gatelag.sources.tables import upsert
 
-# A backlog is worked off in batches of about this size, which limits what a failure has to redo.
-BATCH_BYTES = 64 << 30
+# A backlog is worked off in batches, which limits what a failure has to redo. Their size follows
+# the cluster, but an application that is still waiting for its executors counts as this many cores.
+BATCH_BYTES_PER_CORE = 1 << 30
+_FEWEST_CORES = 64
 
 
 def read_stream(
@@ -25,7 +27,8 @@ def read_stream(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(location)
+    cores = max(_FEWEST_CORES, spark.sparkContext.defaultParallelism)
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE).parquet(location)
 
 
 @dataclass(frozen=True)

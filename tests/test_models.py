@@ -1,5 +1,7 @@
 """The classifiers on made-up flights, against plain NumPy and against MLlib's own scoring."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -70,7 +72,7 @@ def test_logistic_coefficients_reach_the_true_minimum(table, split, training):
 
 
 def test_the_flat_forest_agrees_with_mllib(spark, table, training):
-    grown = ForestSettings(trees=10, max_depth=30).estimator().fit(training.examples)
+    grown = ForestSettings(trees=10, max_depth=30).estimator().fit(training.examples.rows)
     flat = Forest.from_mllib(spark, grown, min_rows_to_split=0)
     model = DelayModel(SMALL_FOREST, TARGET, training.classes, training.encoder, flat)
     rows = table.replace("CCC", "never seen")
@@ -87,8 +89,8 @@ def test_the_flat_forest_agrees_with_mllib(spark, table, training):
 
 
 def test_no_split_or_leaf_is_smaller_than_allowed(training):
-    unweighted = training.examples.selectExpr(VECTOR, "label", "1D AS weight")
-    nodes = SMALL_FOREST.fit(unweighted, training.row_count).nodes.to_pandas()
+    unweighted = training.examples.rows.selectExpr(VECTOR, "label", "1D AS weight")
+    nodes = SMALL_FOREST.fit(replace(training.examples, rows=unweighted)).nodes.to_pandas()
     sizes, is_leaf = nodes["weights"].map(sum), nodes["left"] == nodes["node"]
     assert (sizes[is_leaf].min(), sizes[~is_leaf].min()) == (2, 5)
 

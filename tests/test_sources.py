@@ -50,6 +50,8 @@ def test_csv_tables_read_back_unchanged(spark, tmp_path):
 
 
 def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for _ in range(2):
+        tables.write_table(spark.range(3), str(tmp_path))
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")
     for location in (tmp_path, notes):
