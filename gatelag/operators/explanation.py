@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.functions.labels import encoded_feature_label, feature_label, stored_name
-from gatelag.functions.sql import literal, rows
+from gatelag.functions.sql import array, literal
 from gatelag.operators.classifiers import DelayModel
 from gatelag.operators.features import id_column_of
 from gatelag.operators.frames import aggregate, with_columns
@@ -28,28 +28,14 @@ def permutation_importance(
 
     `scored` holds the held-out rows with the model's predictions. It is read several times, so it
     should be stored rather than computed on demand.
-
-    The rows are shuffled once per repeat, not once per feature: a row meets one donor and tries the
-    donor's values one at a time. Where the two agree, the prediction is known and is not redone.
     """
-    id_column, features = id_column_of(scored), model.encoder.features
     classes = classes_of(model.target)
-    outcome = ["feature", "repeat_no", "actual_class", "predicted_class"]
-
-    unshuffled = scored.select(id_column, *features, "actual_class", "predicted_class")
-    baseline = literal(evaluate(unshuffled, classes=classes).select("f1_weighted").first()[0])
-
-    each_feature = ({"feature": literal(f), "same": f"donor.{f} <=> {f}"} for f in features)
-    paired = with_donors(unshuffled, id_column, features, repeats, seed)
-    trials = paired.selectExpr("*", rows(each_feature))
-    swapped = with_columns(
-        trials.where("NOT same"),
-        **{name: f"if(feature = {literal(name)}, donor.{name}, {name})" for name in features},
-    )
-    outcomes = model.score(swapped).select(outcome).union(trials.where("same").select(outcome))
-
-    losses = with_columns(
-        evaluate(outcomes, ["feature", "repeat_no"], classes), loss=f"{baseline} - f1_weighted"
+    baseline = literal(evaluate(scored, classes=classes).select("f1_weighted").first()[0])
+    outcomes = _shuffled_outcomes(model, scored, repeats, seed)
+    losses = evaluate(outcomes, ["feature_no", "repeat_no"], classes).selectExpr(
+        f"{array(map(literal, model.encoder.features))}[feature_no] AS feature",
+        "repeat_no",
+        f"{baseline} - f1_weighted AS loss",
     )
     summary = aggregate(
         losses,
@@ -70,6 +56,26 @@ def permutation_importance(
     )
 
 
+def _shuffled_outcomes(model: DelayModel, scored: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """Each row's actual and predicted class, per `repeat_no` and shuffled `feature_no`.
+
+    The rows are shuffled once per repeat, not once per feature: a row meets one donor and tries the
+    donor's values one at a time. Where the two agree, the prediction is known and is not redone.
+    """
+    id_column, features = id_column_of(scored), model.encoder.features
+    unshuffled = scored.select(id_column, *features, "actual_class", "predicted_class")
+    agreements = array(f"donor.{name} <=> {name}" for name in features)
+    trials = with_donors(unshuffled, id_column, features, repeats, seed).selectExpr(
+        "*", f"posexplode({agreements}) AS (feature_no, same)"
+    )
+    swaps = {
+        name: f"if(feature_no = {at}, donor.{name}, {name})" for at, name in enumerate(features)
+    }
+    rescored = model.score(with_columns(trials.where("NOT same"), **swaps))
+    outcome = ["feature_no", "repeat_no", "actual_class", "predicted_class"]
+    return rescored.select(outcome).union(trials.where("same").select(outcome))
+
+
 def summarise_permutations(scores: DataFrame) -> DataFrame:
     """Each run's stored permutation repeats as ranked importances with readable names."""
     repeats = scores.where(_PERMUTATION_SCORES).drop("kind").distinct()

@@ -20,7 +20,7 @@ MAX_STRATA = 1_000
 # Draws are counted in 2**14 equal bands; only one band per stratum is ever sorted.
 _BAND = "shiftright(draw, 50)"
 
-_ROWS_PER_CIRCLE = 256
+_ROWS_PER_CIRCLE = 32
 _ROWS_PER_SHUFFLE_TASK = 250_000
 
 
