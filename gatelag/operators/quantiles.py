@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from gatelag.operators.frames import aggregate, with_columns
 
-# Order-preserving buckets, each about 0.002% of its values wide. Their number depends on the range
+# Order-preserving buckets, each about 0.025% of its values wide. Their number depends on the range
 # of the values, not on how many rows there are.
-_BUCKET = "bigint(signum(value) * ceil(log1p(abs(value)) * 65536))"
+_BUCKET = "bigint(signum(value) * ceil(log1p(abs(value)) * 4096))"
 
 
 def exact_quantiles(
