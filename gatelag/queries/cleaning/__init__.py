@@ -17,21 +17,32 @@ FIRST_INCREMENT = datetime.date(2023, 1, 1)
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, cleaned flights, with clock minutes, event times and clipped measures."""
+    """The typed, cleaned flights, with clock minutes, event times and clipped measures.
+
+    Everything downstream starts from this table. It has a row per valid record, re-sent ones
+    included, and is written together with its JSON report.
+    """
     out = new_project(spark, "clean")
     source = table_path(data_dir, "flights_raw")
     return run_cleaning(spark, source, out.table("cleaned"), out.report("cleaning"))
 
 
 def reclean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An older, half-cleaned extract brought up to the current rules, with bounds of its own."""
+    """An older, half-cleaned extract brought up to the current rules, with bounds of its own.
+
+    It ends with the columns of `clean_flights`, so old and new data can be used together.
+    """
     out = new_project(spark, "reclean")
     source = table_path(data_dir, "flights_extract")
     return run_cleaning(spark, source, out.table("cleaned"), out.report("cleaning"))
 
 
 def clean_operated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write only the flights that flew as planned, and return the counters of what was removed."""
+    """Write only the flights that flew as planned, and return the counters of what was removed.
+
+    Such a table is all that modelling needs. The `dropped_*` counters add up the flags of all input
+    records, so a record can be in several counters of the one row.
+    """
     out = new_project(spark, "clean-operated")
     source, drop = table_path(data_dir, "flights_raw"), DropSwitches(cancelled=True, diverted=True)
     run_cleaning(spark, source, out.table("cleaned"), out.report("cleaning"), drop)
@@ -40,7 +51,11 @@ def clean_operated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning does to the raw records: rows, missing values and bounds, line by line."""
+    """What cleaning does to the raw records: rows, missing values and bounds, line by line.
+
+    A row is a `section`, a `name` and its `value`. Input rows less the two kinds of removed rows
+    are the output rows, which is how a run is signed off.
+    """
     return _report_lines(spark, table_path(data_dir, "flights_raw"))
 
 
@@ -50,12 +65,19 @@ def reclean_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each raw column, why its values are lost in typing."""
+    """For each raw column, why its values are lost in typing.
+
+    Every value counts once, under the first reason that applies or as usable. That tells a supplier
+    whether to fix gaps, spellings or clocks.
+    """
     return quality.missing_value_causes(table(spark, data_dir, "flights_raw"))
 
 
 def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that cleaning removes, and return what is needed to correct them."""
+    """Quarantine the records that cleaning removes, and return what is needed to correct them.
+
+    The values are the delivered text. Each record is either here or in `clean_flights`.
+    """
     target = new_project(spark, "rejected").table("rejected")
     return run_quarantine(spark, table_path(data_dir, "flights_raw"), target).select(
         "record_id",
@@ -71,14 +93,22 @@ def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaning outcomes and late arrivals per month of loading."""
+    """Cleaning outcomes and late arrivals per month of loading.
+
+    A sudden change shows when a feed went bad. A record is late if it is loaded more than 30 days
+    after its flight.
+    """
     return quality.monthly_load_quality(table(spark, data_dir, "flights_raw"))
 
 
 def append_new_loads(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = FIRST_INCREMENT
 ) -> DataFrame:
-    """The clipped measures of a cleaned table that later loads extended under frozen bounds."""
+    """The clipped measures of a cleaned table that later loads extended under frozen bounds.
+
+    Refitting the bounds would change rows that were already published. Records loaded before
+    `cutoff` make the base, and `appended` marks the others.
+    """
     base, later = _loads(spark, data_dir, cutoff)
     cleaned = new_project(spark, "append").table("cleaned")
     increments.write_base(base, cleaned)
@@ -90,7 +120,11 @@ def append_new_loads(
 def merge_restated_flights(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = FIRST_INCREMENT
 ) -> DataFrame:
-    """Each flight's current outcome, after later loads were merged into a first table."""
+    """Each flight's current outcome, after later loads were merged into a first table.
+
+    Unlike `clean_flights`, this counts a flight once. A flight is its date, airline code, number
+    and airports; its last loaded record wins whole, and `versions` says how many there were.
+    """
     base, later = _loads(spark, data_dir, cutoff)
     folder = new_project(spark, "merge").table("flights")
     increments.merge_load(base, folder)
@@ -107,12 +141,20 @@ def merge_restated_flights(
 
 
 def airport_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One city and state per airport, and how many spellings compete for it."""
+    """One city and state per airport, and how many spellings compete for it.
+
+    The commonest spelling among departures and arrivals wins, so reports can name an airport
+    consistently.
+    """
     return network.airport_directory(valid_records(spark, data_dir))
 
 
 def schedule_block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route, how the clock-based block time differs from the published duration."""
+    """Per route, how the clock-based block time differs from the published duration.
+
+    Both are model features. A route's usual gap is its time-zone difference, and flights with
+    another gap deserve a look.
+    """
     return network.block_gaps(table(spark, data_dir, "flight_history"))
 
 

@@ -8,53 +8,86 @@ from gatelag.sources.reports import parse_training_reports
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's best model, that model's scores, and the run's leading feature."""
+    """Each run's best model, that model's scores, and the run's leading feature.
+
+    Every run has a row, also one whose report is damaged, which `readable` points out.
+    """
     leading = explanation.leading_features(table(spark, data_dir, "feature_scores"))
     return report_views.overview(_reports(spark, data_dir), leading)
 
 
 def report_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of scores per run and model, ranked by macro F1."""
+    """One row of scores per run and model, ranked by macro F1.
+
+    The scores are those that the run stored. Like all views of the reports, it skips the unreadable
+    ones.
+    """
     return report_views.model_summary(_reports(spark, data_dir))
 
 
 def report_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline scores in the long form that the comparison chart takes."""
+    """The headline scores in the long form that the comparison chart takes.
+
+    Each run and model has three rows, even where a score is absent, so the bars line up.
+    """
     return report_views.headline_scores(_reports(spark, data_dir))
 
 
 def report_per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reported model's precision, recall, F1 and support per delay class."""
+    """Every reported model's precision, recall, F1 and support per delay class.
+
+    It lets the rare severe class be followed from run to run.
+    """
     return report_views.class_metrics(_reports(spark, data_dir))
 
 
 def report_class_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's two standard models side by side, for the charts of precision, recall and F1."""
+    """Each run's two standard models side by side, for the charts of precision, recall and F1.
+
+    A row is a run, a metric and a class for which at least one of the two has a score.
+    """
     return report_views.class_pivot(_reports(spark, data_dir))
 
 
 def report_confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored confusion matrix as a labelled table."""
+    """Every stored confusion matrix as a labelled table.
+
+    A row is an actual class with its three predicted counts, as a heat map takes them. Matrices of
+    another shape are skipped.
+    """
     return report_views.confusion_tables(_reports(spark, data_dir))
 
 
 def report_class_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's test-set class sizes, once however many models report them."""
+    """Each run's test-set class sizes, once however many models report them.
+
+    Two rows for one class mean that the run's models were not tested on the same flights.
+    """
     return report_views.class_support(_reports(spark, data_dir))
 
 
 def permutation_importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's permutation repeats as ranked importances with readable names."""
+    """Each run's permutation repeats as ranked importances with readable names.
+
+    The spread over the repeats tells whether a small importance is more than chance.
+    """
     return explanation.summarise_permutations(table(spark, data_dir, "feature_scores"))
 
 
 def top_impurity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's twenty most important encoded features, with readable names."""
+    """Each run's twenty most important encoded features, with readable names.
+
+    Single airports and airlines appear here, which permutation importance only sees as whole
+    columns.
+    """
     return explanation.top_impurities(table(spark, data_dir, "feature_scores"))
 
 
 def importance_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen bars of each run's importance chart, from whichever kind of scores it kept."""
+    """The fifteen bars of each run's importance chart, from whichever kind of scores it kept.
+
+    Permutation scores are preferred, and the two kinds are never mixed because their scales differ.
+    """
     return explanation.charted_features(table(spark, data_dir, "feature_scores"))
 
 

@@ -22,35 +22,60 @@ CHARTED_FEATURES = (
 
 
 def delay_mix_by_departure_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw records, how the mix of delay classes changes with the time of day."""
+    """From raw records, how the mix of delay classes changes with the time of day.
+
+    Delays build up over the day, which is the main pattern that the models learn. A bucket's shares
+    add up to 1.
+    """
     return delays.mix_by_departure_bucket(model_ready(valid_records(spark, data_dir)))
 
 
 def delay_mix_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of delay classes for each value of the calendar, clock and distance features."""
+    """The mix of delay classes for each value of the calendar, clock and distance features.
+
+    A feature whose values all have the same `late_share` has little to teach a model.
+    """
     return delays.mix_by_feature(training_table(spark, data_dir), CHARTED_FEATURES)
 
 
 def origin_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles and tails of the departure delay at each airport."""
+    """Estimated quartiles and tails of the departure delay at each airport.
+
+    A sketch of fixed size per airport replaces ranking, and is off by at most a thousandth of the
+    airport's operated flights.
+    """
     return delays.approximate_percentiles(table(spark, data_dir, "flight_history"))
 
 
 def airline_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's cancellations, diversions and delays, month by month."""
+    """Each airline's cancellations, diversions and delays, month by month.
+
+    Delay classes and means cover operated flights only, so cancellations stand beside them rather
+    than improving them unseen.
+    """
     return delays.airline_months(table(spark, data_dir, "flight_history"))
 
 
 def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departure delays per route, with each airport's routes ranked by severe delays."""
+    """Departure delays per route, with each airport's routes ranked by severe delays.
+
+    It says which routes an airport should work on first. The two directions are different routes.
+    """
     return delays.route_summary(table(spark, data_dir, "flight_history"))
 
 
 def cancellations_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw records, each month's cancellations by reason code."""
+    """From raw records, each month's cancellations by reason code.
+
+    The models leave cancelled flights out, so this is where disruptions by weather or carrier show.
+    """
     return delays.cancellations_by_cause(valid_records(spark, data_dir))
 
 
 def delay_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's delay minutes by the five reported causes."""
+    """Each airline's delay minutes by the five reported causes.
+
+    It separates what an airline could change from what it suffers. A flight may count under several
+    causes.
+    """
     return delays.cause_minutes(table(spark, data_dir, "flight_history"))

@@ -8,16 +8,28 @@ from gatelag.queries.inputs import new_project, table
 
 
 def ingest_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record line in the 32 source columns, or flagged as malformed."""
+    """Every record line in the 32 source columns, or flagged as malformed.
+
+    Fields are matched by each file's own header and stay text. Good lines are stored as a table,
+    and damaged ones with their text in a quarantine.
+    """
     target = new_project(spark, "ingest").table("ingested")
     return ingest_lines(table(spark, data_dir, "flight_lines"), target).drop("line_text")
 
 
 def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file checked against the source columns, with its good and bad lines counted."""
+    """Each file checked against the source columns, with its good and bad lines counted.
+
+    Run it before loading, to send a delivery back rather than fill absent columns with nulls. A
+    file without records has a row too.
+    """
     return audit_files(table(spark, data_dir, "flight_lines"))
 
 
 def clean_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all files as one cleaned CSV data set, whatever their headers."""
+    """The records of all files as one cleaned CSV data set, whatever their headers.
+
+    The outlier bounds are common to all files. `file_name` and `line_no` lead from each row back to
+    its source.
+    """
     return clean_lines(table(spark, data_dir, "flight_lines"), new_project(spark, "clean-files"))

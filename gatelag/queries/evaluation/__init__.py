@@ -14,27 +14,46 @@ from gatelag.sources.tables import read_optional_table
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's predictions counted by actual and predicted class."""
+    """Each model's predictions counted by actual and predicted class.
+
+    The nine cells per model, zeros included, show which classes it mixes up. Rows with an unknown
+    class are left out, here as in all scores.
+    """
     return metrics.confusion_cells(_model_scores(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's precision, recall, F1 and support per class, with accuracy and averages."""
+    """Each model's precision, recall, F1 and support per class, with accuracy and averages.
+
+    Overall accuracy hides how a model does on the rare classes; the class rows show it.
+    """
     return metrics.classification_report(_model_scores(spark, data_dir))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' summary scores, and which is best by macro F1."""
+    """The models' summary scores, and which is best by macro F1.
+
+    `majority_accuracy` is what always naming the commonest class would reach, the bar that accuracy
+    has to be read against.
+    """
     return metrics.compare(_model_scores(spark, data_dir))
 
 
 def per_class_metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two standard models side by side for each class and metric."""
+    """The two standard models side by side for each class and metric.
+
+    There are always nine rows, ready for a grouped bar chart. A model without predictions has
+    nulls.
+    """
     return metrics.pivot_models(_model_scores(spark, data_dir))
 
 
 def metrics_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's scores per departure airport, and how many severe delays it catches there."""
+    """Each model's scores per departure airport, and how many severe delays it catches there.
+
+    It shows where a forecast should not be relied on. Flights without an origin form a group of
+    their own.
+    """
     severe = DELAY_CLASSES[-1]
     scores = metrics.evaluate(table(spark, data_dir, "scored_flights"), ["model_key", "origin"])
     return scores.selectExpr(
@@ -50,7 +69,11 @@ def metrics_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the JSON metrics report for the dashboard, and return what reads back from it."""
+    """Write the JSON metrics report for the dashboard, and return what reads back from it.
+
+    The report has the layout of a training report, so predictions made elsewhere can be shown too.
+    There is a row per model.
+    """
     report = run_evaluation(table(spark, data_dir, "scored_flights"), new_project(spark, "metrics"))
     classes = [f"model.classification_report.`{number}`" for number in DELAY_CLASSES]
     return model_entries(read_training_reports(spark, report)).selectExpr(
@@ -62,7 +85,10 @@ def write_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored prediction with its model's name, class labels, correctness and confidence."""
+    """Every stored prediction with its model's name, class labels, correctness and confidence.
+
+    No row is dropped or merged. The confidence is the highest probability that the row has.
+    """
     return _labelled(spark, data_dir).selectExpr(
         "flight_id",
         "model_key",
@@ -77,12 +103,20 @@ def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confidence in twenty bins, and how often it is right in each."""
+    """Each model's confidence in twenty bins, and how often it is right in each.
+
+    Accuracy should rise with confidence; if it does not, the probabilities cannot be used to pick
+    flights to act on.
+    """
     return predictions.confidence_histogram(_labelled(spark, data_dir), ["model_key"])
 
 
 def most_confident_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's five most confident right and five most confident wrong predictions."""
+    """Each model's five most confident right and five most confident wrong predictions.
+
+    They make a model's strengths and blind spots concrete. A row that was written twice counts
+    once.
+    """
     shown = _labelled(spark, data_dir).select(
         "model_key",
         "flight_id",
@@ -97,7 +131,11 @@ def most_confident_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_explorer_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's right and wrong predictions for browsing; empty if none are stored yet."""
+    """The forest's right and wrong predictions for browsing; empty if none are stored yet.
+
+    Each flight appears once. `list_position` numbers either list from the most confident, so a page
+    of it is a range filter.
+    """
     stored = read_optional_table(spark, table_path(data_dir, "scored_flights"), PREDICTION_SCHEMA)
     return predictions.browsing_list(stored.where(f"model_key = '{RANDOM_FOREST}'"))
 

@@ -14,20 +14,31 @@ from gatelag.sources.tables import write_table
 
 
 def build_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table of the flight history: 25 features known before departure, and a class."""
+    """The training table of the flight history: 25 features known before departure, and a class.
+
+    It has a row per operated flight with a complete schedule and a known delay. No outcome is among
+    the features, so the scores of a model hold for future flights.
+    """
     target = new_project(spark, "features").table("model_ready")
     run_feature_build(spark, table_path(data_dir, "flight_history"), target)
     return spark.read.parquet(target)
 
 
 def raw_to_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table straight from raw records. It needs no bounds, so one pass is enough."""
+    """The training table straight from raw records. It needs no bounds, so one pass is enough.
+
+    Use it when the cleaned table itself is not wanted. Rows are identified by `record_id`.
+    """
     target = new_project(spark, "raw-features").table("model_ready")
     return write_table(features.model_ready(valid_records(spark, data_dir)), target)
 
 
 def four_class_route_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the experimental training table; return what it adds, the route and a fourth class."""
+    """Write the experimental training table; return what it adds, the route and a fourth class.
+
+    The fourth class sets delays of over three hours apart. The written table also has the 25
+    features.
+    """
     targets = (TARGET, FOUR_CLASS_TARGET)
     ready = features.model_ready(table(spark, data_dir, "flight_history"), targets)
     target = new_project(spark, "experimental-features").table("model_ready")
@@ -35,68 +46,109 @@ def four_class_route_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_ready_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight of the history, by the first rule that keeps it out of the training table."""
+    """Every flight of the history, by the first rule that keeps it out of the training table.
+
+    It explains the difference in size between the two tables. Each of the twelve steps has a row,
+    with the flights that remain after it.
+    """
     return features.funnel(table(spark, data_dir, "flight_history"))
 
 
 def feature_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The role, nulls and distinct values of each column of the training table."""
+    """The role, nulls and distinct values of each column of the training table.
+
+    Training treats strings as categories and all else as numbers, so a wrong type or an empty
+    column shows here first.
+    """
     return features.profile(training_table(spark, data_dir))
 
 
 def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many categories each candidate would encode to, the route and the date included."""
+    """About how many categories each candidate would encode to, the route and the date included.
+
+    Every category widens the model's input. The estimate says cheaply what a new feature would
+    cost.
+    """
     flights = features.complete_flights(table(spark, data_dir, "flight_history"))
     candidates = (*SCHEDULE_CATEGORIES, "fl_date", "route")
     return features.estimate_cardinality(features.with_route(flights), candidates)
 
 
 def upcoming_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 features of every scheduled flight, derived exactly as for training."""
+    """The 25 features of every scheduled flight, derived exactly as for training.
+
+    No flight is dropped: a missing input leaves its features null, and the indicators 0.
+    """
     schedule = table(spark, data_dir, "upcoming_flights")
     return features.with_features(schedule).select("flight_id", *FEATURES)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each training row is for training or testing: exactly a fifth per class tests."""
+    """Whether each training row is for training or testing: exactly a fifth per class tests.
+
+    The side follows from a hash of the flight's id, so every job finds the same held-out rows
+    without storing them.
+    """
     rows = training_table(spark, data_dir)
     split = sampling.fit_split(rows, "flight_id", TARGET)
     return rows.selectExpr("flight_id", TARGET, f"{split.name} AS split_name")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each delay class and the weight that balances it in training."""
+    """The size of each delay class and the weight that balances it in training.
+
+    Unweighted, a model would learn to call every flight punctual. Weighted, each class counts as
+    much as any other.
+    """
     return class_weights(training_table(spark, data_dir))
 
 
 def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric feature's median for filling gaps, and its mean and spread for scaling."""
+    """Each numeric feature's median for filling gaps, and its mean and spread for scaling.
+
+    Mean and spread are those of the filled column. `feature_no` is the feature's slot in the
+    model's input.
+    """
     rows = training_table(spark, data_dir)
     return encoding.numeric_statistics(rows, FeatureSet.of(rows).numeric)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each categorical feature's values, their slots in the encoding, and the commonest one."""
+    """Each categorical feature's values, their slots in the encoding, and the commonest one.
+
+    It is the key for reading coefficients and importances. The slots follow the numeric features
+    without gaps.
+    """
     rows = training_table(spark, data_dir)
     return encoding.vocabulary(rows, FeatureSet.of(rows))
 
 
 def impute_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the scheduled flights, with gaps filled from the history."""
+    """The features of the scheduled flights, with gaps filled from the history.
+
+    Numbers take the median and categories the commonest value. `filled_count` tells how much of a
+    flight's forecast rests on guesses.
+    """
     encoder = Encoder.fit(training_table(spark, data_dir))
     filled = encoder.impute(upcoming_flight_features(spark, data_dir))
     return filled.select("flight_id", *encoder.features, "filled_count")
 
 
 def encode_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled flights as a model sees them: standardised numbers and one-hot slots."""
+    """The scheduled flights as a model sees them: standardised numbers and one-hot slots.
+
+    All statistics come from the history. A category that it lacks sets no slot.
+    """
     encoder = Encoder.fit(training_table(spark, data_dir))
     encoded = encoder.encode_as_arrays(upcoming_flight_features(spark, data_dir))
     return encoded.select("flight_id", "scaled", "hot_slots", "width")
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airlines, airports and states of scheduled flights that the encoding does not know."""
+    """The airlines, airports and states of scheduled flights that the encoding does not know.
+
+    A model ignores them without complaint, so a growing `share` is the sign to train again.
+    """
     schedule, known = table(spark, data_dir, "upcoming_flights"), training_table(spark, data_dir)
     return encoding.unseen_categories(schedule, known, SCHEDULE_CATEGORIES)
 
@@ -104,7 +156,11 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def permute_feature_column(
     spark: SparkSession, data_dir: str, feature: str = "origin"
 ) -> DataFrame:
-    """One feature shuffled across the training table three times, with each value's donor."""
+    """One feature shuffled across the training table three times, with each value's donor.
+
+    This is the step behind permutation importance: the values keep their counts but lose their link
+    to the flights.
+    """
     rows = training_table(spark, data_dir).select("flight_id", feature)
     return sampling.with_donors(rows, "flight_id", [feature], REPEATS).selectExpr(
         "repeat_no",

@@ -21,7 +21,11 @@ from gatelag.sources.models import SavedModel, load_model, save_model
 
 
 def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the logistic model and the forest; return their held-out scores."""
+    """Train and save the logistic model and the forest; return their held-out scores.
+
+    There is a row per model, with its confusion matrix. The queries that need the forest use the
+    one saved here, and train it if this application has none for the data yet.
+    """
     layout = history_project(spark, data_dir)
     return train.run_training(spark, layout.table("model_ready"), layout).select(
         "model_key", "train_rows", "test_rows", *SUMMARY_SCORES, "confusion_matrix"
@@ -29,14 +33,21 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from raw records to dashboard predictions; return the rows per stage and both scores."""
+    """Go from raw records to dashboard predictions; return the rows per stage and both scores.
+
+    Each stage reads what the one before wrote, as `gatelag run` does.
+    """
     layout = new_project(spark, "all-stages")
     stages.run_stages(spark, table_path(data_dir, "flights_raw"), layout)
     return stages.summarise_run(spark, layout)
 
 
 def build_dashboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's predictions for its held-out flights, with labels and confidence."""
+    """The forest's predictions for its held-out flights, with labels and confidence.
+
+    Only flights that training never saw are scored, so the dashboard does not flatter the model.
+    The features are shown as they are, not encoded.
+    """
     ready, forest = saved_forest(spark, data_dir)
     out = new_project(spark, "predictions")
     return predict.run_dashboard_predictions(
@@ -45,40 +56,62 @@ def build_dashboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def score_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's forecast for every scheduled flight."""
+    """The forest's forecast for every scheduled flight.
+
+    Gaps are filled as in training and unknown categories are ignored, so no flight goes without a
+    forecast.
+    """
     _, forest = saved_forest(spark, data_dir)
     target = new_project(spark, "forecast").table("forecast")
     return predict.run_forecast(spark, table_path(data_dir, "upcoming_flights"), forest, target)
 
 
 def explain_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features ranked by how much weighted F1 the forest loses when each is shuffled."""
+    """The features ranked by how much weighted F1 the forest loses when each is shuffled.
+
+    Unlike impurity, this judges whole features on held-out flights. A negative loss means that the
+    feature did not help.
+    """
     ready, forest = saved_forest(spark, data_dir)
     return explain.run_explanation(spark, ready, forest, new_project(spark, "explanation"))
 
 
 def local_prediction_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's five most confident right and wrong predictions, with all their features."""
+    """The forest's five most confident right and wrong predictions, with all their features.
+
+    Confident mistakes show best what the model has misunderstood. Ties go to the smaller id.
+    """
     ready, forest = saved_forest(spark, data_dir)
     target = new_project(spark, "examples").export("prediction_examples")
     return explain.run_examples(spark, ready, forest, target)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded features ranked by how much the forest's splits on them reduce impurity."""
+    """The encoded features ranked by how much the forest's splits on them reduce impurity.
+
+    Each category has a row of its own, and the importances add up to 1. No flight has to be scored
+    for it.
+    """
     _, forest = saved_forest(spark, data_dir)
     target = new_project(spark, "importance").export("impurity_importance")
     return train.export_impurity_importance(spark, load_model(spark, forest).model, target)
 
 
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the logistic model when it is fitted on the whole training table."""
+    """The coefficients of the logistic model when it is fitted on the whole training table.
+
+    A row per class and term says in which direction that term moves the odds. Numbers are
+    standardised, so their sizes compare.
+    """
     training = TrainingSet.prepare(training_table(spark, data_dir))
     return logistic_coefficients(training, LogisticSettings())
 
 
 def logistic_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out predictions of a logistic model that was saved and then loaded again."""
+    """The held-out predictions of a logistic model that was saved and then loaded again.
+
+    They are what a later job would get from the stored model, preprocessing included.
+    """
     rows = training_table(spark, data_dir)
     split = fit_split(rows, "flight_id", TARGET)
     model = TrainingSet.prepare(split.train(rows)).fit(LogisticSettings())
@@ -91,12 +124,19 @@ def logistic_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def train_four_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic model's scores per class when delays of over three hours are a fourth class."""
+    """The logistic model's scores per class when delays of over three hours are a fourth class.
+
+    It tests whether the timetable says enough to tell the worst delays from the merely severe ones.
+    """
     rows = model_ready(table(spark, data_dir, "flight_history"), [FOUR_CLASS_TARGET])
     return experiments.try_target(rows, FOUR_CLASS_TARGET, LogisticSettings())
 
 
 def route_feature_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's held-out scores without and with the route as a feature."""
+    """The forest's held-out scores without and with the route as a feature.
+
+    Most routes are rare, so they may only add noise. Both variants share the split and the
+    settings, and `f1_macro_gain` gives the answer.
+    """
     ready, forest = saved_forest(spark, data_dir)
     return experiments.try_route_feature(spark.read.parquet(ready), load_model(spark, forest))

@@ -9,27 +9,44 @@ from gatelag.queries.inputs import table
 
 
 def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounds of the six measures, from their exact quartiles over all raw records."""
+    """The bounds of the six measures, from their exact quartiles over all raw records.
+
+    These are the bounds that cleaning clips to. A measure without any number has no row.
+    """
     return outliers.bounds_table(table(spark, data_dir, "flights_raw"))
 
 
 def winsor_bounds_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounds as estimated from a fixed-size random sample of each measure."""
+    """The bounds as estimated from a fixed-size random sample of each measure.
+
+    The sample holds 33,333 numbers, or all if there are fewer, and is the same in every run.
+    """
     return outliers.sampled_bounds(table(spark, data_dir, "flights_raw"), "record_id")
 
 
 def winsor_bounds_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounds per departure airport, and the number of values outside them."""
+    """The bounds per departure airport, and the number of values outside them.
+
+    A taxi time that is normal at a hub is extreme at a small field. There is a row per airport and
+    measure.
+    """
     return outliers.bounds_by_group(table(spark, data_dir, "flights_raw"), "origin")
 
 
 def winsor_clipping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values of each measure clipping moves, and how that changes mean and maximum."""
+    """How many values of each measure clipping moves, and how that changes mean and maximum.
+
+    It shows what is given up by using a `*_clean` column in place of the measured one.
+    """
     records = table(spark, data_dir, "flights_raw")
     return outliers.clipping_summary(clean(spread(records), outliers.fit_bounds(records)))
 
 
 def departure_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departure delays in quarter-hour bins, before and after clipping."""
+    """Departure delays in quarter-hour bins, before and after clipping.
+
+    Clipping folds the whole tail into one bin, which is why the models' target uses the unclipped
+    delay. The 27 bins end at -30 to 360 minutes.
+    """
     records = table(spark, data_dir, "flights_raw")
     return delays.distribution(clean(records, outliers.fit_bounds(records.select("dep_delay"))))

@@ -12,7 +12,11 @@ from gatelag.streaming.connectors import Sink, read_stream
 
 
 def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned flights, appended as records arrive, under bounds fitted beforehand."""
+    """The cleaned flights, appended as records arrive, under bounds fitted beforehand.
+
+    With fixed bounds each record is cleaned on its own, so the table equals `clean_flights` however
+    the records are batched.
+    """
     sink, records = _table_sink(spark, "cleaned"), _raw_stream(spark, data_dir)
     history = table(spark, data_dir, "flights_raw")
     flights.start_cleaning(records, sink, lambda: fit_bounds(history)).awaitTermination()
@@ -20,14 +24,20 @@ def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table, fed from arriving raw records."""
+    """The training table, fed from arriving raw records.
+
+    It keeps training data current without a batch rebuild, and ends equal to `raw_to_model_ready`.
+    """
     sink = _table_sink(spark, "model_ready")
     flights.start_model_ready(_raw_stream(spark, data_dir), sink).awaitTermination()
     return spark.read.parquet(sink.target)
 
 
 def stream_cleaning_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning report's counters, kept up to date while records arrive."""
+    """The cleaning report's counters, kept up to date while records arrive.
+
+    They are stored after every batch, so a failing feed is noticed before the next batch report.
+    """
     out = new_project(spark, "stream")
     sink = Sink(out.report("cleaning"), out.checkpoint("totals"))
     flights.start_cleaning_totals(_raw_stream(spark, data_dir), sink).awaitTermination()
@@ -36,14 +46,21 @@ def stream_cleaning_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_delay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's daily outcomes, corrected whenever late records arrive."""
+    """Each airport's daily outcomes, corrected whenever late records arrive.
+
+    A record counts for the day of its flight, however much later it comes. There is a row per day
+    and origin.
+    """
     sink = _table_sink(spark, "daily_delay_mix")
     flights.start_daily_delay_mix(_raw_stream(spark, data_dir), sink).awaitTermination()
     return spark.read.schema(flights.DAILY_MIX_SCHEMA).parquet(sink.target).drop("flight_year")
 
 
 def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved forest's forecast for scheduled flights, appended as they arrive."""
+    """The saved forest's forecast for scheduled flights, appended as they arrive.
+
+    The stream keeps the model of its first start, so its forecasts equal `score_upcoming_flights`.
+    """
     _, forest = saved_forest(spark, data_dir)
     sink = _table_sink(spark, "forecast")
     schedule = _stream(spark, data_dir, "upcoming_flights", SCHEDULE_SCHEMA)
@@ -52,7 +69,10 @@ def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy and F1 per flight month, kept up to date while predictions arrive."""
+    """Each model's accuracy and F1 per flight month, kept up to date while predictions arrive.
+
+    Falling scores show when a model has aged. A prediction that is delivered again counts once.
+    """
     sink = _table_sink(spark, "monthly_metrics")
     scored = read_stream(spark, table_path(data_dir, "scored_flights"), PREDICTION_SCHEMA)
     models.start_monthly_metrics(scored, sink).awaitTermination()
