@@ -103,7 +103,8 @@ def clipping_summary(cleaned: DataFrame) -> DataFrame:
 
 
 def _measures_in(frame: DataFrame) -> list[str]:
-    return [name for name in MEASURES if name in frame.columns]
+    present = {name.lower() for name in frame.columns}
+    return [name for name in MEASURES if name in present]
 
 
 def _number_counts(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

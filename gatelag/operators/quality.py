@@ -95,6 +95,7 @@ def monthly_load_quality(records: DataFrame) -> DataFrame:
 
 def missing_value_causes(records: DataFrame) -> DataFrame:
     """For each source column of text records, its values counted by what typing makes of them."""
+    records = cleaning.lower_case_names(records)
     names = [name for name in SOURCE_COLUMNS if name in records.columns]
     spellings = with_columns(value_counts(records, names), number=values.parse_number("value"))
     unreadable = (

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from gatelag.operators.cleaning import clean
+from gatelag.operators.cleaning import clean, lower_case_names
 from gatelag.operators.features import model_ready
 from gatelag.sources import storage
 from gatelag.sources.tables import read_records, write_counted
@@ -32,7 +32,7 @@ def run_feature_build(
     CSV keeps no types. Such flights get them back by being cleaned again, which removes no row.
     """
     flights = read_records(spark, source, source_format)
-    table = model_ready(clean(flights) if source_format == "csv" else flights)
+    table = model_ready(clean(flights) if source_format == "csv" else lower_case_names(flights))
     storage.require_apart(spark, source, target)
     _, row_count = write_counted(table, target, file_format)
     shape = TableShape(row_count, len(table.columns))

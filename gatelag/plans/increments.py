@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelag.functions.sql import is_in
 from gatelag.functions.values import parse_date
 from gatelag.operators.cleaning import clean
-from gatelag.operators.frames import spread, with_columns
+from gatelag.operators.frames import require_columns, spread, with_columns
 from gatelag.operators.network import HAS_FLIGHT_KEY, latest_versions
 from gatelag.operators.outliers import fit_bounds
 from gatelag.session import side_by_side
@@ -18,6 +18,7 @@ _BOUNDS_FILE = "_bounds.json"
 
 def write_base(records: DataFrame, table: str) -> None:
     """Start a growing cleaned table. Its outlier bounds are fitted now and stored with it."""
+    require_columns(records, ["record_id"])
     bounds = fit_bounds(records)
     write_table(with_columns(clean(spread(records), bounds), appended="false"), table)
     storage.write_json(records.sparkSession, storage.join(table, _BOUNDS_FILE), bounds)
@@ -25,6 +26,7 @@ def write_base(records: DataFrame, table: str) -> None:
 
 def append_load(records: DataFrame, table: str) -> DataFrame:
     """Clean the records that the table lacks with its stored bounds, append them, and return it."""
+    require_columns(records, ["record_id"])
     spark = records.sparkSession
     bounds = storage.read_json(spark, storage.join(table, _BOUNDS_FILE))
     if bounds is None:
@@ -43,6 +45,7 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
     a load repairs whatever a stop left half done. Restatements reach up to two years back, so finer
     partitions would all be touched as well.
     """
+    require_columns(records, ["record_id", "loaded_at"])
     spark = records.sparkSession
     log, current = storage.join(folder, "records"), storage.join(folder, "current")
     entries = with_columns(

@@ -97,6 +97,12 @@ def test_bounds_lie_three_ranges_beyond_the_quartiles(spark):
     assert "air_time" not in bounds
 
 
+def test_upper_case_names_are_cleaned_alike(spark):
+    records = raw_frame(spark, {}, {"dep_delay": "99"})
+    shouted = records.toDF(*map(str.upper, records.columns))
+    assert_same(clean(shouted, fit_bounds(shouted)), clean(records, fit_bounds(records)))
+
+
 def test_any_single_column_can_be_cleaned(spark):
     records = raw_frame(spark, {})
     for name in SOURCE_COLUMNS:

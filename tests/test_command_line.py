@@ -126,6 +126,16 @@ def test_deliveries_are_cleaned_to_csv_that_can_be_cleaned_again(project, raw_cs
     assert len(pq.read_table(tmp_path / "ready")) == report(project, "training")["dataset_shape"][0]
 
 
+def test_the_chain_can_start_from_deliveries(spark, project, raw_csv, tmp_path):
+    options = ["--source-format", "deliveries", "--stages", "clean", "features"]
+    gatelag("run", raw_csv.parent, tmp_path, *options)
+    found, expected = (
+        spark.read.parquet(str(folder / "tables" / "model_ready")).drop("record_id")
+        for folder in (tmp_path, project)
+    )
+    assert_same(found, expected)
+
+
 def test_a_schedule_is_forecast_alike_as_a_batch_and_as_a_stream(spark, project, data, tmp_path):
     schedule, model = data / "upcoming_flights.parquet", project / "models" / "logistic_regression"
     batch, stream = str(tmp_path / "batch"), str(tmp_path / "stream")

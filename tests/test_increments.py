@@ -45,6 +45,12 @@ def test_appending_needs_a_base(load, tmp_path):
         increments.append_load(load(record(1)), str(tmp_path))
 
 
+@pytest.mark.parametrize("job", ["write_base", "append_load", "merge_load"])
+def test_a_load_without_ids_is_refused(job, load, tmp_path):
+    with pytest.raises(ValueError, match="record_id"):
+        getattr(increments, job)(load(record(1)).drop("record_id"), str(tmp_path))
+
+
 FIRST = (record(5, "2021-03-05"), record(6, fl_date="2019-01-01"), record(7, origin="NA"))
 SECOND = (
     record(1, "2023-01-01", dep_delay="40"),
