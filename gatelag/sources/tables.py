@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatelag.functions.sql import column
 from gatelag.schema import ID_COLUMNS
 from gatelag.sources import storage
 
@@ -79,7 +80,7 @@ def write_table(
         stored = read_csv_table(spark, location, frame.schema)
     else:
         stored = spark.read.load(location, file_format, frame.schema)
-    return stored.select(frame.columns) if partition else stored
+    return stored.select(*map(column, frame.columns)) if partition else stored
 
 
 def write_counted(
