@@ -12,6 +12,7 @@ padded to eight bytes. The last level has no bitmap or directory.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -24,7 +25,7 @@ _BITS_PER_RANK = 64 * _WORDS_PER_RANK
 
 
 class Cursor:
-    """Reads arrays, each padded to eight bytes, one after the other from a buffer without copying."""
+    """Views arrays, each padded to eight bytes, one after the other in a buffer."""
 
     def __init__(self, buffer: bytes | memoryview) -> None:
         self._buffer, self._at = buffer, 0
@@ -63,7 +64,8 @@ class _Level:
         return self.bitmap.view(np.uint8)[places >> 3] >> (places & 7) & 1 == 1
 
     def goes_on_between(self, start: int, stop: int) -> np.ndarray:
-        bits = np.unpackbits(self.bitmap.view(np.uint8)[start >> 3 : stop + 7 >> 3], bitorder="little")
+        packed = self.bitmap.view(np.uint8)[start >> 3 : (stop + 7) >> 3]
+        bits = np.unpackbits(packed, bitorder="little")
         return bits[start & 7 :][: stop - start].view(bool)
 
     def ranks(self, places: np.ndarray) -> np.ndarray:
@@ -116,7 +118,7 @@ class AddressableCodes:
     def to_bytes(self) -> bytes:
         """The stored form."""
         shapes = [number for level in self.levels for number in (level.bits, level.length)]
-        parts = [part for each in self.levels for part in (each.chunks, each.bitmap, each.directory)]
+        parts = chain(*((level.chunks, level.bitmap, level.directory) for level in self.levels))
         return padded(np.array([len(self.levels), *shapes], "<u8"), *parts)
 
     def at(self, places: np.ndarray, depth: int = 0) -> np.ndarray:

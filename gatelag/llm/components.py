@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:
-    """Within a task, replace rows of (node, other) by at most one per node that connect the same."""
+    """Within a task, replace rows of (node, other) by one per node at most, connecting the same."""
     nodes, ends = np.unique(links, return_inverse=True)
     root = np.arange(len(nodes))
     while len(ends := ends[ends[:, 0] != ends[:, 1]]):

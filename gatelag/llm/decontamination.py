@@ -53,7 +53,7 @@ def find_contamination(
 ) -> DataFrame:
     """Report for every document which words lie in a window of a benchmark (`item_id`, `text`).
 
-    An item with fewer than `window_words` words is one window. Returns `doc_id`, `n_words`, `n_hit`,
+    An item of fewer than `window_words` words is one window. Returns `doc_id`, `n_words`, `n_hit`,
     the byte `spans` of the hits, and the `item_ids` as sorted strings.
 
     A null text, like an item without words, has no windows. An item without an id hits but is not

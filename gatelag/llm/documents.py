@@ -27,7 +27,8 @@ def pair_with_decisions(
     lists = aggregate(decisions, ["row_key"], choices=f"sort_array(collect_list({decision}))")
     keyed = documents.select(F.struct("*").alias("document"), F.expr(key))
     turn = "row_number() OVER (PARTITION BY row_key ORDER BY row_key) - 1"
-    paired = keyed.join(lists, "row_key").selectExpr("document", f"get(choices, {turn}) AS decision")
+    joined = keyed.join(lists, "row_key")
+    paired = joined.selectExpr("document", f"get(choices, {turn}) AS decision")
     return paired.where("decision IS NOT NULL")
 
 

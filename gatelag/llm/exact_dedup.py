@@ -110,7 +110,8 @@ def find_copies(
     )
     merged = heads.groupBy("key").applyInArrow(_resolve, _RESOLVED)
     members = spilled.selectExpr("row_key", "entry", "head AS page_head")
-    settled = members.join(merged.drop("row_key").withColumnRenamed("entry", "page_head"), "page_head")
+    merged = merged.drop("row_key").withColumnRenamed("entry", "page_head")
+    settled = members.join(merged, "page_head")
     result = [
         "row_key.doc_id",
         "keep_id",
@@ -218,7 +219,8 @@ def _resolve(entries: Batches) -> Batches:
 
 
 def _insert(batch: pa.RecordBatch, chains: dict[int, list[_Link]]) -> Iterable[_Link]:
-    columns = [batch["row_key"].field("doc_id"), *batch.select(["key", "entry", "copies", "content"])]
+    doc_ids = batch["row_key"].field("doc_id")
+    columns = [doc_ids, *batch.select(["key", "entry", "copies", "content"]).columns]
     for doc_id, key, entry, copies, content in zip(*(each.to_pylist() for each in columns)):
         place = (doc_id is None, doc_id, entry)
         link = next((link for link in chains[key] if link.content == content), None)

@@ -58,7 +58,8 @@ class LanguageModel:
         symbols = with_columns(vocabulary, word=f"if({common}, word, NULL)")
         weights = {END_TOKEN: 1}
         by_ending = np.ones(_ENDINGS)
-        for word, ending, weight in aggregate(symbols, ["word", "ending"], n="sum(n + 1)").collect():
+        by_symbol = aggregate(symbols, ["word", "ending"], n="sum(n + 1)")
+        for word, ending, weight in by_symbol.collect():
             if word is None:
                 by_ending[ending] += weight
             else:
@@ -115,7 +116,8 @@ class LanguageModel:
     def _commonest(self, limit: int) -> pa.Table:
         """Up to `limit` of the commonest words. N tokens have under sqrt(2 N) distinct counts."""
         short = self.vocabulary.where(_is_short())
-        by_count = aggregate(short, ["n"], words="count(*)").toArrow().sort_by([("n", "descending")])
+        by_count = aggregate(short, ["n"], words="count(*)").toArrow()
+        by_count = by_count.sort_by([("n", "descending")])
         too_many = np.cumsum(by_count["words"].to_numpy()) > limit
         least = by_count["n"].to_numpy()[too_many].max(initial=0)
         return short.where(f"n > {least}").toArrow().combine_chunks()
@@ -124,7 +126,7 @@ class LanguageModel:
 def _score_block(
     block: pa.RecordBatch, alphabet: pa.Array, tree: SuffixTree, commonest: pa.Table
 ) -> pa.RecordBatch:
-    """Per text: the counts of its common words, what contexts gain over none, and its other words."""
+    """Per text: the counts of its common words, what the contexts gain, and its other words."""
     distinct, codes, rows = _tokens(block["text"])
     symbols = _symbols(distinct, alphabet)[codes]
     gains = np.log10(tree.probabilities(symbols) / tree.root[symbols])

@@ -29,7 +29,7 @@ _ROW_KEY = row_key("source")
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix takes `budget_share` times the corpus's words, and no document over `max_epochs` times.
+    """A mix has `budget_share` times the corpus's words, and a document `max_epochs` times at most.
 
     `weights` maps sources to their weight, with 0 for any not named. Given as a sequence, the
     weights are dealt in turn to the sources in order of code point, null last.

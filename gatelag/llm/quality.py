@@ -121,7 +121,7 @@ class Resampler:
 def labelled_target(
     documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS
 ) -> tuple[DataFrame, float]:
-    """Target texts, and the share of the corpus that is like them, from labels (`doc_id`, `quality`).
+    """Target texts, and the share of the corpus like them, from labels (`doc_id`, `quality`).
 
     The target is a sample, by hash, of at most `max_documents` documents of quality 1. The share is
     theirs among all labelled documents, or 1 if there are none. Null labels are no labels, and of
@@ -146,7 +146,9 @@ def _bucket_counts(documents: DataFrame, bits: int) -> DataFrame:
     return documents.select("text").mapInArrow(count, "bucket bigint, n bigint")
 
 
-def _log_weights(texts: pa.Array, log_ratios: np.ndarray, settings: ResamplingSettings) -> np.ndarray:
+def _log_weights(
+    texts: pa.Array, log_ratios: np.ndarray, settings: ResamplingSettings
+) -> np.ndarray:
     buckets, rows = _ngrams(texts, settings.bucket_bits)
     counts = np.bincount(rows, minlength=len(texts))
     means = np.bincount(rows, log_ratios[buckets], len(texts)) / np.maximum(counts, 1)

@@ -117,7 +117,13 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     `grown_shard` is null: a layout that balances bytes promises nothing about an added shard.
     """
     return assign_shards(table(spark, data_dir, "documents"), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -154,7 +160,9 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and report each as it reads back from them.
 
     The tokenizer lies in `tokenizer_dir`, or else in the folder that `TOKENIZER_DIR` names.

@@ -51,7 +51,7 @@ class ShardSettings:
     dimensions: Sequence[str] = ("lang", "source", "n_chars")
 
     def __post_init__(self) -> None:
-        if not self.dimensions or self.target_bytes < 1 or (self.shards or 0) < 0 or self.shards == 0:
+        if not self.dimensions or (self.target_bytes if self.shards is None else self.shards) < 1:
             raise ValueError("Sharding needs a dimension, and a positive count or size of shards")
 
 
@@ -82,7 +82,7 @@ def assign_shards(documents: DataFrame, settings: ShardSettings = ShardSettings(
     hundredth of a shard may be cut through, where the balance demands it.
 
     A null text is empty. A null category is one more category; a null or NaN number is the lowest.
-    Repeated rows and null ids, which come first, each get a slot. With too few documents some shards
+    Repeated rows and null ids, which come first, each get a slot. With few documents some shards
     stay empty, and none give no rows. Other columns are not read.
     """
     axes = [f"axis_{at}" for at in range(len(settings.dimensions))]

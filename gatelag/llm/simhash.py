@@ -148,7 +148,7 @@ def _shard_pairs(batches: Batches, settings: SimHashSettings) -> Pairs:
     residents, guests = [nobody], [nobody]
 
     def visit() -> Pairs:
-        return pairs_between(np.concatenate(residents), np.concatenate(guests), settings.max_distance)
+        return pairs_between(*map(np.concatenate, (residents, guests)), settings.max_distance)
 
     for batch in batches:
         guest = batch["guest"].to_numpy(zero_copy_only=False)

@@ -69,7 +69,9 @@ class _Ranges:
     def __len__(self) -> int:
         return (len(self.splitters) + 1) * self.divisions
 
-    def cut(self, run: Suffixes, common: np.ndarray, earlier: bytes, lane: int, span: int) -> pa.Table:
+    def cut(
+        self, run: Suffixes, common: np.ndarray, earlier: bytes, lane: int, span: int
+    ) -> pa.Table:
         """Settle a run's repeats, and code what is left as one piece per `span` ranges.
 
         The repeats found so far travel on with the pieces, in equal shares.
@@ -175,8 +177,10 @@ def _merge_level(pieces: DataFrame, ranges: Broadcast, span: int, finer: int | N
         earlier = b"".join(received["repeats"].to_pylist())
         if finer:
             return ranges.value.cut(run, common, earlier, received["task"][0].as_py(), finer)
-        found = np.concatenate([np.frombuffer(earlier, REPEAT), anchoring.find_repeats(run, common)[0]])
-        return pa.table([found[name].copy() for name in REPEAT.names], [*_TEXT_KEY, "start", "stop"])
+        repeats, _ = anchoring.find_repeats(run, common)
+        found = np.concatenate([np.frombuffer(earlier, REPEAT), repeats])
+        columns = [found[name].copy() for name in REPEAT.names]
+        return pa.table(columns, [*_TEXT_KEY, "start", "stop"])
 
     tasks = math.ceil(len(ranges.value) / span) * span
     addressed = with_columns(pieces, task=f"int(part * {span} + lane % {span})")
@@ -224,7 +228,8 @@ def _fit_ranges(texts: DataFrame, settings: RepeatSettings) -> _Ranges:
     sampled = [as_strings(run.ahead[:, : anchoring.seed]) for run in runs]
     keys = np.unique(np.concatenate([np.zeros(1, f"S{anchoring.seed}"), *sampled]))
     between = math.ceil(count / divisions)
-    return _Ranges(anchoring, np.unique(keys[np.arange(1, between) * len(keys) // between]), divisions)
+    splitters = np.unique(keys[np.arange(1, between) * len(keys) // between])
+    return _Ranges(anchoring, splitters, divisions)
 
 
 def _excerpts(texts: DataFrame, width: int, stride: int) -> DataFrame:
@@ -233,4 +238,5 @@ def _excerpts(texts: DataFrame, width: int, stride: int) -> DataFrame:
     starts = f"if({first} < length(text), sequence({first}, length(text), {stride}L), NULL)"
     excerpt = f"substring(text, int(greatest(start, 0)) + 1, {width} + int(least(start, 0)))"
     placed = texts.selectExpr("*", f"explode({starts}) AS start")
-    return placed.selectExpr(*_TEXT_KEY, f"{excerpt} AS text").where(f"length(text) >= {width // 2}")
+    excerpts = placed.selectExpr(*_TEXT_KEY, f"{excerpt} AS text")
+    return excerpts.where(f"length(text) >= {width // 2}")

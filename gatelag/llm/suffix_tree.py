@@ -174,7 +174,8 @@ def _follower_counts(
         def summed() -> pa.RecordBatch:
             pairs, counts = np.unique(np.concatenate(held), return_counts=True)
             state, symbol = np.divmod(pairs, radix)
-            return pa.record_batch({"context": contexts.values[state], "symbol": symbol, "n": counts})
+            columns = [contexts.values[state], symbol, counts]
+            return pa.record_batch(columns, ["context", "symbol", "n"])
 
         for block in blocks(batches):
             symbols = spell(block["text"])

@@ -103,7 +103,8 @@ class Anchoring:
         # Most repeats are whole suffixes, which settles all their windows at once.
         members = np.argsort(age)
         extent = nearest[members].astype(np.int64) * self.length + farthest[members]
-        whole = are_later(members, kinds(members, self.reach, self.length) * self.length**2 + extent)
+        kind = kinds(members, self.reach, self.length) * self.length**2 + extent
+        whole = are_later(members, kind)
         copies, members = members[whole], members[~whole]
         found = [(copies, farthest[copies], nearest[copies])]
 

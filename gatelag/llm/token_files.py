@@ -48,7 +48,8 @@ class _TokenFile:
     def to_bytes(self) -> bytes:
         unnamed = self.doc_ids.is_null().to_numpy(zero_copy_only=False)
         doc_ids = self.doc_ids.fill_null(0).to_numpy().astype("<i8")
-        table = padded(np.array([len(doc_ids)], "<u8"), doc_ids, unnamed, self.offsets.astype("<u4"))
+        count = np.array([len(doc_ids)], "<u8")
+        table = padded(count, doc_ids, unnamed, self.offsets.astype("<u4"))
         return _MAGIC + table + self.codes.to_bytes()
 
 
@@ -60,7 +61,7 @@ def write_token_files(
     chunk_bits: Sequence[int] = CHUNK_BITS,
     file_text_bytes: int = FILE_TEXT_BYTES,
 ) -> DataFrame:
-    """Encode whole texts, end each with `end_id`, and write them in order of id; return the manifest.
+    """Encode whole texts, end each with `end_id`, write them in order of id; return the manifest.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library on the machine that starts the job.
     Writing again replaces the manifest, so earlier files no longer count.
@@ -81,7 +82,8 @@ def write_token_files(
             file = _TokenFile(block["doc_id"], offsets + np.arange(len(offsets)), codes)
             name = write_file(folder, number, ".dac", file.to_bytes())
             counts = {"documents": len(block), "tokens": len(ids)}
-            yield pa.RecordBatch.from_pylist([{"part": part, "number": number, "name": name, **counts}])
+            place = {"part": part, "number": number, "name": name}
+            yield pa.RecordBatch.from_pylist([place | counts])
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     by_id = F.asc_nulls_last("doc_id")

@@ -14,6 +14,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatelag.llm.blocks import BLOCK_BYTES, Batches, blocks
 from gatelag.llm.files import one_task_each, open_file, write_file
@@ -69,11 +70,12 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     manifest = storage.join(location, "manifest")
     if storage.exists(spark, manifest):
         folder = storage.qualified(spark, storage.join(location, "archives"))
-        files = read_table(spark, manifest).select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
+        path = F.concat(F.lit(f"{folder}/"), "name")
+        files = read_table(spark, manifest).select(path.alias("path"))
     else:
         storage.require(spark, location, "web archive")
         files = spark.read.format("binaryFile").load(location).select("path")
-    return one_task_each(files).mapInArrow(_read_files, "header string, block binary, damage string")
+    return one_task_each(files).mapInArrow(_read_files, from_arrow_schema(_RECORDS))
 
 
 def _read_files(batches: Batches) -> Batches:

@@ -22,7 +22,8 @@ def null_last(doc_id: int | None) -> float:
 def simhash(text: str | None, width: int = 4) -> int:
     found = words(text)
     starts = range(max(1, len(found) - width + 1) if found else 0)
-    bits = [f"{xxh64_intdigest(' '.join(found[at : at + width]).encode(), 42):064b}" for at in starts]
+    shingles = (" ".join(found[at : at + width]).encode() for at in starts)
+    bits = [f"{xxh64_intdigest(shingle, 42):064b}" for shingle in shingles]
     return int("0" + "".join("01"[2 * each.count("1") > len(bits)] for each in zip(*bits)), 2)
 
 
@@ -61,7 +62,7 @@ def contamination(text: str | None, items: list[tuple], width: int = 10) -> tupl
 
 
 def repeats(rows: list[tuple], length: int) -> dict[tuple, tuple]:
-    """For each (id, text), the spans covered by strings that also start earlier, and what is left."""
+    """For each (id, text), the spans covered by strings that also start earlier, and the rest."""
     seen, results = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: null_last(row[0])):
         data = (text or "").encode()

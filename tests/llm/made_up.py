@@ -14,7 +14,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "row_key document decision kept key size spans hits item_ids fingerprint root salt entry queue "
-    "weight position positions choices variant text_id log_weight uniform node _salt _range odd.name"
+    "weight position positions choices variant text_id log_weight uniform node _salt _range "
+    "odd.name"
 ).split()
 
 _SYLLABLES = "ka to mi ra sen lo ve du pé an or is ul ne shi bo".split()

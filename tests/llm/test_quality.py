@@ -41,7 +41,8 @@ def test_exactly_the_share_is_drawn_and_blanks_and_junk_go_first(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    corpus = spark.range(0, 40_000, 1, 2).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a', 'b') text")
+    letter = "if(id % 2 = 0, 'a', 'b') AS text"
+    corpus = spark.range(0, 40_000, 1, 2).selectExpr("id AS doc_id", letter)
     target = corpus.where("text = 'a' OR doc_id % 8 = 1")
     resampler = Resampler.fit(corpus, target, ResamplingSettings(bucket_bits=8, passage_ngrams=1))
     kept = Counter(row.log_weight for row in resampler.draw(corpus, 0.05).where("kept").collect())

@@ -73,7 +73,8 @@ def test_empty_tables_give_no_rows(query, empty_results, result_of):
 
 def test_queries_match_their_sql(result_of, folder):
     assert_same(result_of(queries.exact_copies), run_sql(queries.EXACT_COPIES_SQL, folder))
-    assert_same(result_of(queries.benchmark_overlap), run_sql(queries.BENCHMARK_OVERLAP_SQL, folder))
+    overlap = run_sql(queries.BENCHMARK_OVERLAP_SQL, folder)
+    assert_same(result_of(queries.benchmark_overlap), overlap)
 
 
 def test_fingerprints_are_spelled_in_hex(result_of, texts):
@@ -130,7 +131,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ids = {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stash(stage(spark, docs, str(tmp_path)), name)
-        ids[name] = Counter(row[0] for row in contents(docs.drop("shard", "slot"), given).elements())
+        rows = contents(docs.drop("shard", "slot"), given)
+        ids[name] = Counter(doc_id for doc_id, _ in rows.elements())
 
     assert ids["quality"].keys() >= {*range(60), 200, 201}
     assert not ids["quality"].keys() & {*range(100, 110), 9000, 9001}

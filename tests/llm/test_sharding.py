@@ -48,7 +48,7 @@ def test_leaves_reach_the_target_bytes_and_the_widest_dimension_is_cut(spark):
 
 def test_awkward_rows_each_get_a_slot_and_can_be_written(spark, tmp_path):
     given = documents(spark, awkward_rows())
-    odd = "CASE doc_id % 3 WHEN 0 THEN double('NaN') WHEN 1 THEN double('-inf') ELSE 1D END AS shard"
+    odd = "double(CASE doc_id % 3 WHEN 0 THEN 'NaN' WHEN 1 THEN '-inf' ELSE '1' END) AS shard"
     settings = ShardSettings(shards=3, dimensions=("lang", "source", "n_chars", "shard"))
     sharded = shard_documents(given.selectExpr("*", odd), settings)
     assert "Python" not in sharded._jdf.queryExecution().executedPlan().toString()

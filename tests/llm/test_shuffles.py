@@ -34,7 +34,7 @@ def test_group_values_equal_a_window(spark):
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     nodes = random.Random(1).sample(range(-500, 500), 80)
     chain, star, ring = nodes[:24], nodes[24:70], nodes[70:]
-    links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring)]
+    links = [*zip(chain, chain[1:]), *zip(star[:1] * len(star), star), *zip(ring, ring[1:] + ring)]
     roots = brute_force.components(nodes, links)
     expected = sorted((node, root) for node, root in roots.items() if node != root)
     found = connected_components(small_frame(spark, links * 2, "node bigint, other bigint"))

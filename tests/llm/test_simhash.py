@@ -27,7 +27,8 @@ def expected():
     prints = [brute_force.simhash(text) for _, text in ordered]
     roots, firsts = brute_force.components(prints, brute_force.close_pairs(prints, 4)), {}
     assert len(set(roots.values())) < len(roots) - 30
-    return [(row[0], bits, firsts.setdefault(roots[bits], row)) for row, bits in zip(ordered, prints)]
+    marked = zip(ordered, prints, strict=True)
+    return [(row[0], bits, firsts.setdefault(roots[bits], row)) for row, bits in marked]
 
 
 def clustered_points(count):
@@ -55,14 +56,16 @@ def test_every_pair_is_found_once_across_shards(spark):
     points = clustered_points(2500).view(np.int64).tolist()
     rows = small_frame(spark, zip(points * 2), "fingerprint bigint")
     found = close_pairs(rows, SimHashSettings(shard_size=200)).collect()
-    assert sorted(tuple(sorted(pair)) for pair in found) == sorted(brute_force.close_pairs(points, 4))
+    expected = brute_force.close_pairs(points, 4)
+    assert sorted(tuple(sorted(pair)) for pair in found) == sorted(expected)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 4, 9])
 def test_pruning_loses_no_pair(radius):
     points = clustered_points(1500)
     found = np.sort(np.concatenate(list(vantage_trees.pairs_within(points, radius))))
-    assert sorted(map(tuple, found.tolist())) == sorted(brute_force.close_pairs(points.tolist(), radius))
+    expected = brute_force.close_pairs(points.tolist(), radius)
+    assert sorted(map(tuple, found.tolist())) == sorted(expected)
 
 
 def test_pruning_spares_most_comparisons(monkeypatch):

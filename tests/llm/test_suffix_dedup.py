@@ -19,7 +19,7 @@ from tests.llm.made_up import awkward_rows, contents, documents, prose
 PASSAGE = prose(1, 80).replace("é", "e")
 ROWS = [
     *awkward_rows(),
-    *((at, f"{prose(at, 30)}{PASSAGE[at % 50 : 300 + at]}{prose(-at, 9)}") for at in range(10, 150)),
+    *((at, prose(at, 30) + PASSAGE[at % 50 : 300 + at] + prose(-at, 9)) for at in range(10, 150)),
     (5, PASSAGE),
     *((200 + size, f"#{size}#{PASSAGE[7 : 7 + size]}#") for size in (99, 100, 101)),
     (400, PASSAGE[:60]),
@@ -80,7 +80,7 @@ def test_merged_runs_are_sorted_and_show_every_repeat(texts, length, count):
 
 def test_avoiding_common_seeds_spreads_the_edges_of_a_shared_passage():
     chance = random.Random(0)
-    texts = [f"{chance.randbytes(60).hex()}{PASSAGE}{chance.randbytes(60).hex()}" for _ in range(300)]
+    texts = [chance.randbytes(60).hex() + PASSAGE + chance.randbytes(60).hex() for _ in range(300)]
     seeds = "".join(PASSAGE[at : at + 24] for at in range(len(PASSAGE) - 23)).encode()
 
     def largest_group_sent(anchoring):

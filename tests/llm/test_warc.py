@@ -61,24 +61,28 @@ def derived(records):
     rows = derive_records(records).collect()
     for header, block in rows:
         fields = dict(line.split(": ", 1) for line in header.split("\r\n")[1:])
-        assert (fields["WARC-Block-Digest"], fields["Content-Length"]) == (sha1(block), str(len(block)))
+        assert fields["WARC-Block-Digest"] == sha1(block)
+        assert fields["Content-Length"] == str(len(block))
         found[fields["WARC-Refers-To"][5:-1], fields["WARC-Type"]] = fields, block.decode()
     assert (len(rows), len({row.header for row in rows}), len(found)) == (11, 9, 9)
     return found
 
 
 def test_derived_records_are_linked_and_keep_headers_and_digests(derived):
-    (conversion, text), (metadata, content) = derived["page", "conversion"], derived["page", "metadata"]
+    conversion, text = derived["page", "conversion"]
+    metadata, content = derived["page", "metadata"]
     assert text == "A & B\nCafé open\nmore"
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert metadata["WARC-Record-ID"] != conversion["WARC-Record-ID"]
     for fields in (conversion, metadata):
         assert fields["WARC-Target-URI"] == "https://example.org/é"
         assert fields["WARC-Date"] == fields["WARC-Refers-To-Date"] == "2020-02-03T04:05:06Z"
         assert fields["WARC-Refers-To-Payload-Digest"] == sha1(HTML)
 
     described = json.loads(content)
-    assert [": ".join(pair) for pair in described["warc"]["headers"]] == RECORDS[0][0].split("\r\n")[1:]
-    assert described["http"]["headers"] == [["Content-Type", "text/html"], ["Vary", "a"], ["Vary", "b"]]
+    warc, http = (list(map(": ".join, described[part]["headers"])) for part in ("warc", "http"))
+    assert warc == RECORDS[0][0].split("\r\n")[1:]
+    assert http == ["Content-Type: text/html", "Vary: a", "Vary: b"]
     assert described["page"] == {"title": "A & B", "links": ["/x?a=1&b"]}
     assert described["digests"]["payload"]["verified"] is True
     assert described["digests"]["block"] == {
@@ -98,7 +102,8 @@ def test_odd_responses_have_defined_derivatives(derived):
 def test_archives_round_trip_and_are_plain_gzip(spark, records, tmp_path):
     write_archives(records.limit(1), str(tmp_path))
     names = [row.name for row in write_archives(records, str(tmp_path), 200).collect()]
-    stored = Counter((row.header, bytes(row.block)) for row in read_archives(spark, str(tmp_path)).collect())
+    rows = read_archives(spark, str(tmp_path)).collect()
+    stored = Counter((row.header, bytes(row.block)) for row in rows)
     assert stored == Counter((header, block or b"") for header, block in RECORDS)
     files = (gzip.decompress((tmp_path / "archives" / name).read_bytes()) for name in sorted(names))
     assert len(names) > 2 and b"".join(files) == b"".join(framed(*each) for each in RECORDS)
