@@ -21,14 +21,14 @@ def build_session(app_name: str = "gatelag", **settings: str) -> SparkSession:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the speed settings that the session's owner left open. None changes a result."""
-    _fill_in(spark, TUNING)
+    fill_in(spark, TUNING)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block of code, those of `settings` that the session leaves open."""
-    applied = _fill_in(spark, settings)
+    applied = fill_in(spark, settings)
     try:
         yield
     finally:
@@ -36,14 +36,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run independent Spark actions at once, so that one uses the cores another leaves idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply, for good, those of `settings` that the session leaves open, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

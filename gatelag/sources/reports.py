@@ -9,6 +9,7 @@ from gatelag.functions.sql import literal, rows
 from gatelag.operators.frames import fence, spread, with_columns
 from gatelag.operators.metrics import AVERAGES, SCORE_NAMES, SUMMARY_SCORES
 from gatelag.schema import DELAY_CLASSES, declare
+from gatelag.session import fill_in
 from gatelag.sources import storage
 
 ROW_COUNTERS = (
@@ -82,7 +83,11 @@ def parse_training_reports(texts: DataFrame) -> DataFrame:
     A value of the wrong type becomes null without harming its neighbours. Spark's JSON parsers
     ignore whatever follows the first value, so the text is parsed as the first item of a list whose
     second item must be the text's own hash.
+
+    Of a repeated key the last value counts. Spark reads that setting when the result is computed,
+    so it stays in the session.
     """
+    fill_in(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     seal = "xxhash64(report_json)"
     listed = with_columns(
         spread(texts), items=f"try_parse_json(concat('[', report_json, ',', {seal}, ']'))"

@@ -1,6 +1,7 @@
 """Small files and folder checks on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,10 +40,13 @@ def require(spark: SparkSession, location: str, what: str = "input") -> None:
         raise FileNotFoundError(f"The {what} is missing: {location}")
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Fail if writing `target` would replace `source` or add to it."""
-    if is_within(spark, source, target) or is_within(spark, target, source):
-        raise ValueError(f"The output {target} overlaps the input {source}")
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Fail if writing any target would replace or add to `source`, which may be a glob pattern."""
+    pattern = spark._jvm.org.apache.hadoop.fs.GlobPattern(qualified(spark, source))
+    for target in targets:
+        nested = is_within(spark, source, target) or is_within(spark, target, source)
+        if nested or pattern.matches(qualified(spark, target)):
+            raise ValueError(f"The output {target} overlaps the input {source}")
 
 
 def require_replaceable(spark: SparkSession, location: str, own_names: str) -> None:
@@ -53,14 +57,27 @@ def require_replaceable(spark: SparkSession, location: str, own_names: str) -> N
 
 
 def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
-    """Write one JSON document, replacing an earlier one. Doubles keep their full precision."""
+    """Write one JSON document, replacing an earlier one. Doubles keep their full precision.
+
+    It is written beside its place and then renamed, so no reader ever meets half of it.
+    """
     content = json.dumps(document, indent=2, ensure_ascii=False).encode()
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, True)
+    if file_system.isDirectory(path):
+        raise FileExistsError(f"{location} is a folder, not an earlier document")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(draft, path):
+        # Some file systems rename onto an existing file only when told to.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, options)
 
 
 def read_json(spark: SparkSession, location: str) -> dict[str, Any] | None:
