@@ -32,6 +32,14 @@ def flag(number: str) -> str:
     return f"coalesce(try_cast({number} AS bigint), 0L)"
 
 
+def converted(value: str, data_type: str) -> str:
+    """A value that a program stored, as the type that it had. A whole number may end in `.0`."""
+    if data_type == "bigint":
+        return f"try_cast(try_cast({value} AS decimal(38, 9)) AS bigint)"
+    cast = f"try_cast({value} AS {data_type})"
+    return finite(cast) if data_type == "double" else cast
+
+
 def clipped(number: str, lower: float, upper: float) -> str:
     """The number lowered to `upper`, then raised to `lower`; null stays null."""
     moved = f"greatest(least({number}, {literal(upper)}), {literal(lower)})"

@@ -36,12 +36,22 @@ _ROUTE_ENDS = ("origin", "dest")
 # A flight has a scheduled and an actual leg; their columns differ by this prefix.
 _LEG_PREFIXES = {SCHED_BLOCK: "crs_", ACTUAL_BLOCK: ""}
 
-_DERIVED_COLUMNS = (
-    *(f"{name}_min" for name in CLOCK_COLUMNS),
-    *(f"{prefix}{end}_dt" for prefix in _LEG_PREFIXES.values() for end in ("dep", "arr")),
-    *(f"{leg}_mins" for leg in _LEG_PREFIXES),
-    *(f"{name}_clean" for name in MEASURES),
-)
+_LEG_SOURCES = {
+    leg: (DATE_COLUMN, f"{prefix}dep_time", f"{prefix}arr_time")
+    for leg, prefix in _LEG_PREFIXES.items()
+}
+
+# Each derived column's type, and the source columns that it is computed from.
+_DERIVED_COLUMNS = {
+    **{f"{name}_min": ("bigint", (name,)) for name in CLOCK_COLUMNS},
+    **{
+        f"{prefix}{end}_dt": ("timestamp_ntz", _LEG_SOURCES[leg][:needed])
+        for leg, prefix in _LEG_PREFIXES.items()
+        for end, needed in (("dep", 2), ("arr", 3))
+    },
+    **{f"{leg}_mins": ("double", sources) for leg, sources in _LEG_SOURCES.items()},
+    **{f"{name}_clean": ("double", (name,)) for name in MEASURES},
+}
 
 # Source columns whose content the cleaned table holds in other columns.
 _REDUNDANT_COLUMNS = ("airline_dot", "origin_city", "dest_city")
@@ -75,8 +85,14 @@ def clean(
 
 
 def assess(records: DataFrame, bounds: Bounds | None = None) -> DataFrame:
-    """Every record in cleaned form, with a `reject_reason` that is null for the valid ones."""
-    flights = _typed(lower_case_names(records).drop(*_DERIVED_COLUMNS))
+    """Every record in cleaned form, with a `reject_reason` that is null for the valid ones.
+
+    A derived column in the input is computed anew if its sources are there, and otherwise kept.
+    """
+    records = lower_case_names(records)
+    given = set(records.columns)
+    outdated = [name for name, (_, sources) in _DERIVED_COLUMNS.items() if given >= set(sources)]
+    flights = _typed(records.drop(*outdated))
     present = flights.columns
     places = _split_places(present)
     flights = with_columns(flights, **_outcome_rules(present), **places)
@@ -116,6 +132,8 @@ def _typed(records: DataFrame) -> DataFrame:
         elif name in NUMBER_COLUMNS:
             read[name] = values.parse_number(name) if is_text else f"double({name})"
             checked[name] = values.flag(name) if name in FLAG_COLUMNS else values.finite(name)
+        elif name in _DERIVED_COLUMNS:
+            read[name] = values.converted(name, _DERIVED_COLUMNS[name][0])
         elif is_text and name not in LINEAGE_COLUMNS:
             read[name] = text.typed_text(column(name))
     return with_columns(with_columns(records, **read), **checked)
@@ -137,6 +155,11 @@ def _outcome_rules(present: Collection[str]) -> dict[str, str]:
         fillable = knows_outcome and name in CAUSE_COLUMNS
         value = f"coalesce({name}, if({operated()}, 0D, NULL))" if fillable else name
         rules[name] = f"if({never_arrived}, NULL, {value})"
+    for name, (_, sources) in _DERIVED_COLUMNS.items():
+        if _among(sources, ARRIVAL_OUTCOMES):
+            rules[name] = f"if({never_arrived}, NULL, {name})"
+        elif _among(sources, DEPARTURE_OUTCOMES):
+            rules[name] = f"if({never_left}, NULL, {name})"
     if "cancelled" in present:
         rules["cancellation_code"] = "if(cancelled = 0, NULL, cancellation_code)"
     return {name: rules[name] for name in _among(rules, present)}
