@@ -12,6 +12,7 @@ from gatelag.operators.metrics import evaluate
 from gatelag.operators.ranking import number_rows, top_rows
 from gatelag.operators.sampling import SEED, with_donors
 from gatelag.schema import classes_of
+from gatelag.sources.workspace import checkpoint
 
 REPEATS = 3
 TOP_FEATURES = 20
@@ -65,9 +66,8 @@ def _shuffled_outcomes(model: DelayModel, scored: DataFrame, repeats: int, seed:
     id_column, features = id_column_of(scored), model.encoder.features
     unshuffled = scored.select(id_column, *features, "actual_class", "predicted_class")
     agreements = array(f"donor.{name} <=> {name}" for name in features)
-    trials = with_donors(unshuffled, id_column, features, repeats, seed).selectExpr(
-        "*", f"posexplode({agreements}) AS (feature_no, same)"
-    )
+    paired = checkpoint(with_donors(unshuffled, id_column, features, repeats, seed))
+    trials = paired.selectExpr("*", f"posexplode({agreements}) AS (feature_no, same)")
     swaps = {
         name: f"if(feature_no = {at}, donor.{name}, {name})" for at, name in enumerate(features)
     }

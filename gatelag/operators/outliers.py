@@ -65,10 +65,14 @@ def sampled_bounds(
     """Bounds from a uniform sample, without replacement, of `size` numbers of each measure.
 
     The sample is the numbers with the smallest draws. Once they are counted, it is known how small
-    those will be, so all but slightly more than `size` are passed over without being parsed.
+    those will be, so all but slightly more than `size` are passed over before the shuffle.
     """
-    numbers = _number_counts(records).where("value IS NOT NULL")
-    sizes = dict(aggregate(numbers, ["column_name"], n="sum(weight)").collect())
+    counts = {
+        name: count_where(f"abs({parse_number(name)}) < double('Infinity')")
+        for name in _measures_in(records)
+    }
+    counted = aggregate(_as_text(records, []), **counts).first().asDict()
+    sizes = {name: n for name, n in counted.items() if n}
     reach = lookup("column_name", {name: draw_covering(size, n) for name, n in sizes.items()})
 
     drawn = _as_text(with_columns(records, draw=draw("bounds", seed, id_column)), ["draw"])

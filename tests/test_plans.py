@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gatelag.operators import frames, outliers
 from gatelag.queries import catalogue
 from gatelag.session import default_settings
 
@@ -51,6 +52,17 @@ def test_row_by_row_queries_do_not_shuffle(name, plan_of):
     assert not re.search("Exchange|Python", plan_of(name))
 
 
+@pytest.mark.parametrize(("size", "dealt_out"), [(2**10, False), (2**20, True), (2**40, False)])
+def test_only_mid_sized_input_is_dealt_out(size, dealt_out, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "estimated_bytes", lambda _: size)
+    assert ("Exchange" in plan_of("report_metrics_long")) == dealt_out
+
+
+def test_sampled_bounds_count_no_values(plan_of, monkeypatch):
+    monkeypatch.delattr(outliers, "value_counts")
+    assert plan_of("winsor_bounds_sampled").count("Exchange") == 1
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("balanced_class_weights", "formatted")
     assert "EqualTo(cancelled,0)" in plan and "IsNotNull(dep_delay)" in plan
