@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatelag.functions.sql import column
 from gatelag.operators.frames import aggregate, join_lookup, with_columns
+from gatelag.schema import ID_COLUMNS, LINEAGE_COLUMNS
 from gatelag.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -40,19 +42,60 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str)
     """Number all rows of each group 1, 2, ... without sorting a whole group in one task.
 
     The rows are cut into ranges and sorted there; a group's part of a range continues where its
-    earlier parts ended. The checkpoint pins the ranges, which Spark draws from a sample.
+    earlier parts ended.
     """
-    ranges = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    owner = f"struct({', '.join(keys) or 'true'})"
-    placed = checkpoint(
-        with_columns(
-            ranges,
-            _part=f"struct({owner} AS owner, spark_partition_id() AS slice)",
-            _place="monotonically_increasing_id()",
-        )
-    )
+    placed = _in_ranges(frame, keys, order)
     parts = aggregate(placed, ["_part"], _rows="count(*)", _last="max(_place)")
     so_far = "sum(_rows) OVER (PARTITION BY _part.owner ORDER BY _part.slice)"
     shifts = parts.selectExpr("_part", f"{so_far} - _last AS _shift")
     numbered = with_columns(join_lookup(placed, shifts, "_part"), **{name: "_place + _shift"})
     return numbered.drop("_part", "_place", "_shift")
+
+
+def running_sums(
+    frame: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    """Add each amount's sum up to and including a row, `*_so_far`, and over its group, `*_total`.
+
+    As in `number_rows`, no task sees more of a group than one range.
+    """
+    placed = _in_ranges(frame, keys, order)
+    parts = aggregate(placed, ["_part"], **{name: f"sum({name})" for name in amounts})
+    group = "PARTITION BY _part.owner"
+    in_turn = f"OVER ({group} ORDER BY _part.slice)"
+    earlier = {f"{name}_so_far": f"sum({name}) {in_turn} - {name}" for name in amounts}
+    totals = {f"{name}_total": f"sum({name}) OVER ({group})" for name in amounts}
+    joined = join_lookup(placed, with_columns(parts, **earlier, **totals).drop(*amounts), "_part")
+    within = "OVER (PARTITION BY _part ORDER BY _place)"
+    so_far = {f"{name}_so_far": f"{name}_so_far + sum({name}) {within}" for name in amounts}
+    return with_columns(joined, **so_far).drop("_part", "_place")
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give rows without an id a `record_id` that follows from their content alone.
+
+    It is a hash of the values and of the row's number among equal rows. So the same rows get the
+    same ids in any order, however they are spread over files, and on any cluster.
+    """
+    names = sorted(name.lower() for name in rows.columns)
+    if set(names) & set(ID_COLUMNS):
+        return rows
+    # A hash passes over nulls, so their places are hashed too.
+    cells = (f"{column(n)}, {column(n)} IS NULL" for n in names if n not in LINEAGE_COLUMNS)
+    content = f"xxhash64({', '.join(cells)})"
+    hashed = with_columns(rows, _content=content, _copy="monotonically_increasing_id()")
+    # Pinned, because a task that ran again might otherwise send its copies to other ranges.
+    numbered = number_rows(checkpoint(hashed), ["_content"], ["_copy"], "_number")
+    record_id = "xxhash64(_content, _number) AS record_id"
+    return numbered.selectExpr(record_id, *map(column, rows.columns))
+
+
+def _in_ranges(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows sorted, with their group's `_part` of a range and their `_place`.
+
+    The checkpoint pins the ranges, which Spark draws from a sample.
+    """
+    ranges = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    owner = f"struct({', '.join(keys) or 'true'})"
+    part = f"struct({owner} AS owner, spark_partition_id() AS slice)"
+    return checkpoint(with_columns(ranges, _part=part, _place="monotonically_increasing_id()"))

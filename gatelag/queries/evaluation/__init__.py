@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.functions.labels import model_name
 from gatelag.functions.sql import array
-from gatelag.operators import metrics, predictions
+from gatelag.operators import metrics, predictions, thresholds
 from gatelag.operators.report_views import model_entries
 from gatelag.plans.train import run_evaluation
 from gatelag.queries.inputs import new_project, table, table_path
@@ -140,6 +140,16 @@ def prediction_explorer_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.browsing_list(stored.where(f"model_key = '{RANDOM_FOREST}'"))
 
 
+def class_threshold_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model's probabilities single out each class, and the threshold of best F1.
+
+    A rare class is seldom the likeliest one, so a warning for it needs a threshold of its own.
+    Every distinct probability is tried, and tied rows count half in the ROC area.
+    """
+    curves = thresholds.threshold_curves(table(spark, data_dir, "scored_flights"))
+    return thresholds.summarise_curves(curves)
+
+
 def _model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate(table(spark, data_dir, "scored_flights"), ["model_key"])
 
