@@ -28,6 +28,7 @@ from gatelag.schema import PREDICTION_SCHEMA, RAW_SCHEMA, SCHEDULE_SCHEMA
 from gatelag.session import build_session
 from gatelag.sources import storage
 from gatelag.sources.csv_files import read_lines
+from gatelag.sources.flight_tables import read_records
 from gatelag.sources.tables import read_table, write_table
 from gatelag.streaming import flights, models
 from gatelag.streaming.connectors import Sink, read_stream
@@ -42,6 +43,11 @@ _DROP_OPTIONS = {
 _FOREST_OPTIONS = {
     "--trees": {"type": int, "default": ForestSettings.trees, "help": "size of the forest"},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "at most 30"},
+    "--max-rows": {
+        "type": int,
+        "default": ForestSettings.max_rows,
+        "help": "labelled rows that the forest learns from; more are sampled by class",
+    },
 }
 _FORMAT_OPTION = {"--format": {"choices": _FORMATS, "default": "parquet", "help": "of the output"}}
 _SOURCE_FORMAT_OPTION = {"--source-format": {"choices": _FORMATS, "default": "parquet"}}
@@ -95,6 +101,7 @@ def _command(*options: dict[str, dict[str, Any]], **locations: str) -> Callable[
         "--source-format": {"choices": stages.SOURCE_FORMATS, "default": "parquet"},
         "--force": {"action": "store_true", "help": "also redo stages that are up to date"},
     },
+    _FORMAT_OPTION,
     _DROP_OPTIONS,
     _FOREST_OPTIONS,
     source="raw flight records",
@@ -108,6 +115,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         Layout(args.project),
         args.stages,
         source_format=args.source_format,
+        table_format=args.format,
         drop=_switches(args),
         models=_models(args),
         force=args.force,
@@ -161,6 +169,7 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command(
     {"--start": {"action": "store_true", "help": "begin the table with this load and its bounds"}},
+    _SOURCE_FORMAT_OPTION,
     source="a load of raw flight records",
     target="growing cleaned table",
 )
@@ -168,14 +177,18 @@ def append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a load to a cleaned table, under the outlier bounds of its first load."""
     storage.require_apart(spark, args.source, args.target)
     store = increments.write_base if args.start else increments.append_load
-    store(read_table(spark, args.source, "load"), args.target)
+    store(read_records(spark, args.source, args.source_format), args.target)
 
 
-@_command(source="a load of raw flight records", target="folder of the merged flights")
+@_command(
+    _SOURCE_FORMAT_OPTION,
+    source="a load of raw flight records",
+    target="folder of the merged flights",
+)
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a load into the table with one current row per flight."""
     storage.require_apart(spark, args.source, args.target)
-    increments.merge_load(read_table(spark, args.source, "load"), args.target)
+    increments.merge_load(read_records(spark, args.source, args.source_format), args.target)
 
 
 @_command(_SOURCE_FORMAT_OPTION, _FORMAT_OPTION, source="cleaned table", target="model-ready table")
@@ -184,14 +197,16 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
     run_feature_build(spark, args.source, args.target, args.format, args.source_format)
 
 
-@_command(_FOREST_OPTIONS, source="model-ready table", project=_PROJECT)
+@_command(_SOURCE_FORMAT_OPTION, _FOREST_OPTIONS, source="model-ready table", project=_PROJECT)
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, save and evaluate the logistic model and the forest."""
-    scores = run_training(spark, args.source, Layout(args.project), _models(args))
+    layout = Layout(args.project)
+    scores = run_training(spark, args.source, layout, _models(args), args.source_format)
     scores.select("model_key", *SUMMARY_SCORES).show()
 
 
 @_command(
+    _SOURCE_FORMAT_OPTION,
     _FORMAT_OPTION,
     source="model-ready table that the model was trained on",
     model="saved model",
@@ -200,7 +215,9 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the flights that a model's training held out."""
-    run_dashboard_predictions(spark, args.source, args.model, args.target, args.report, args.format)
+    run_dashboard_predictions(
+        spark, args.source, args.model, args.target, args.report, args.format, args.source_format
+    )
 
 
 @_command(source="scheduled flights", model="saved model", target="forecast table")
@@ -211,13 +228,15 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command(
     {"--repeats": {"type": int, "default": REPEATS, "help": "shuffles per feature"}},
+    _SOURCE_FORMAT_OPTION,
     source="model-ready table that the model was trained on",
     model="saved model",
     project=_PROJECT,
 )
 def explain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the features by permutation importance, and pick example predictions."""
-    run_explanation(spark, args.source, args.model, Layout(args.project), args.repeats)
+    layout = Layout(args.project)
+    run_explanation(spark, args.source, args.model, layout, args.repeats, args.source_format)
 
 
 @_command(source="stored predictions of one or more models", project=_PROJECT)
@@ -251,6 +270,18 @@ def stream_records(spark: SparkSession, args: argparse.Namespace) -> None:
     starters[args.result]().awaitTermination()
 
 
+@_command(
+    _STREAM_OPTIONS,
+    **_STREAM_LOCATIONS | {"source": "folder in which CSV files arrive"},
+    quarantine="table of malformed lines",
+)
+def stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean CSV files as they are delivered, each by its own header."""
+    flights.start_folder_cleaning(
+        spark, args.source, _sink(args), args.quarantine, args.files_per_batch
+    ).awaitTermination()
+
+
 @_command(_STREAM_OPTIONS, model="saved model", **_STREAM_LOCATIONS)
 def stream_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast scheduled flights as they arrive."""
@@ -285,7 +316,7 @@ def _switches(args: argparse.Namespace) -> DropSwitches:
 
 
 def _models(args: argparse.Namespace) -> Sequence[Settings]:
-    return LogisticSettings(), ForestSettings(trees=args.trees, max_depth=args.max_depth)
+    return LogisticSettings(), ForestSettings(args.trees, args.max_depth, max_rows=args.max_rows)
 
 
 def _sink(args: argparse.Namespace) -> Sink:

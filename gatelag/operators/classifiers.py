@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame
 
 from gatelag.functions.sql import array, lookup
 from gatelag.operators.encoding import VECTOR, Encoder, Examples
-from gatelag.operators.features import id_column_of
+from gatelag.operators.features import FEATURES, id_column_of
 from gatelag.operators.forest import Forest, ForestSettings
 from gatelag.operators.frames import aggregate, fence, small_frame, with_columns
 from gatelag.operators.logistic import Logistic, LogisticSettings
+from gatelag.operators.sampling import sample_classes
 from gatelag.schema import TARGET, classes_of
 from gatelag.session import side_by_side
-from gatelag.sources.workspace import checkpoint
 
 # Weights are multiples of this step. Their sums are then exact in any order, and a forest's choice
 # between equally good splits does not depend on which task finishes first.
 _WEIGHT_STEP = 2.0**-24
 
-# To grow a forest, MLlib spells out every slot of every row. This many make a block of 80 MB.
-_SLOTS_PER_TASK = 20_000_000
-# Every task sends statistics for the whole model in every pass, so smaller ones only cost.
-_FEWEST_ROWS_PER_TASK = 10_000
-
 Settings = LogisticSettings | ForestSettings
 STANDARD_MODELS = (LogisticSettings(), ForestSettings())
 
@@ -74,46 +69,68 @@ class DelayModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows encoded and weighted once, for any number of models."""
+    """Labelled rows, and the preprocessing fitted on all of them, for any number of models."""
 
+    rows: DataFrame
     target: str
-    classes: list[int]
+    class_sizes: dict[int, int]
     encoder: Encoder
-    examples: Examples
 
     @classmethod
     def prepare(cls, table: DataFrame, target: str = TARGET) -> "TrainingSet":
-        """Fit the preprocessing and the class weights on these rows, and apply both.
-
-        Bootstrap samples follow a row's partition and position. Both are derived from the data
-        alone, so the same rows give the same model on any cluster.
-        """
-        balance, encoder = side_by_side(
+        """Count the classes and fit the preprocessing. Rows without a class are not learned."""
+        rows = table.where(f"{target} IS NOT NULL")
+        sizes, encoder = side_by_side(
             table.sparkSession,
-            lambda: sorted(class_weights(table, target).collect()),
-            lambda: Encoder.fit(table),
+            lambda: dict(sorted(aggregate(rows, [target], flights="count(*)").collect())),
+            lambda: Encoder.fit(rows),
         )
-        if len(balance) < 2:
+        if len(sizes) < 2:
             raise ValueError(f"Training needs at least two classes of {target}")
-        classes = [row[target] for row in balance]
-        row_count = sum(row.flights for row in balance)
-        weights = {row[target]: _on_step(row.class_weight) for row in balance}
-        labels = {number: float(at) for at, number in enumerate(classes)}
-
-        id_column = id_column_of(table)
-        rows_per_task = max(_FEWEST_ROWS_PER_TASK, _SLOTS_PER_TASK // len(encoder.terms))
-        tasks = math.ceil(row_count / rows_per_task)
+        return cls(rows, target, sizes, encoder)
+
+    @property
+    def classes(self) -> list[int]:
+        """The classes that occur, in order."""
+        return list(self.class_sizes)
+
+    @property
+    def row_count(self) -> int:
+        """The number of labelled rows."""
+        return sum(self.class_sizes.values())
+
+    def quotas(self, settings: Settings) -> dict[int, int]:
+        """How many rows of each class a model learns from: all, or a share of its `max_rows`."""
+        limit = min(settings.max_rows or self.row_count, self.row_count)
+        return {k: max(1, size * limit // self.row_count) for k, size in self.class_sizes.items()}
+
+    def examples(self, settings: Settings) -> Examples:
+        """The rows that a model learns from, encoded and weighted to balance the classes.
+
+        Bootstrap samples follow a row's partition and position. Both are derived from ids and the
+        standard features alone, so they are the same on any cluster and with any added feature.
+        """
+        rows, id_column, quotas = self.rows, id_column_of(self.rows), self.quotas(settings)
+        if quotas != self.class_sizes:
+            rows = sample_classes(rows, id_column, self.target, quotas)
+        count = sum(quotas.values())
+        weights = {k: _on_step(count / (size * len(quotas))) for k, size in quotas.items()}
+        labels = {k: float(at) for at, k in enumerate(quotas)}
+
         # Alike rows reach the same tree nodes, so next to each other they find those in the cache.
-        coarse_to_fine = sorted(encoder.categories, key=lambda name: len(encoder.categories[name]))
-        dealt = table.repartition(tasks, id_column).sortWithinPartitions(*coarse_to_fine, id_column)
-        encoded = encoder.encode(dealt).selectExpr(
-            VECTOR, f"{lookup(target, labels)} AS label", f"{lookup(target, weights)} AS weight"
+        widths = {name: len(values) for name, values in self.encoder.categories.items()}
+        coarse_to_fine = sorted((name for name in widths if name in FEATURES), key=widths.get)
+        dealt = rows.repartition(math.ceil(count / settings.rows_per_task), id_column)
+        encoded = self.encoder.encode(dealt.sortWithinPartitions(*coarse_to_fine, id_column))
+        weighted = with_columns(
+            encoded, label=lookup(self.target, labels), weight=lookup(self.target, weights)
         )
-        return cls(target, classes, encoder, Examples(checkpoint(encoded), row_count, tasks))
+        kept = weighted.select(id_column, VECTOR, "label", "weight")
+        return Examples(kept, count, len(self.encoder.terms))
 
     def fit(self, settings: Settings) -> DelayModel:
-        """Train one model on all of the rows."""
-        classifier = settings.fit(self.examples)
+        """Train one model."""
+        classifier = settings.fit(self.examples(settings))
         return DelayModel(settings, self.target, self.classes, self.encoder, classifier)
 
 
@@ -131,7 +148,7 @@ def logistic_coefficients(training: TrainingSet, settings: LogisticSettings) ->
         for term, weight in zip(terms, [intercept, *weights], strict=True)
     )
     return small_frame(
-        training.examples.rows.sparkSession,
+        training.rows.sparkSession,
         records,
         f"{training.target} bigint, feature string, category string, coefficient double, "
         "objective double, iterations int",

@@ -43,6 +43,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return fence(with_columns(plain, **{name: without_marker(name) for name in SOURCE_COLUMNS}))
 
 
+def good_records(parsed: DataFrame) -> DataFrame:
+    """The lines of `parse_lines` that are records, with their place and the source columns."""
+    return parsed.where(f"status = '{OK}'").drop("status", "line_text")
+
+
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The other lines of `parse_lines`, with their place and original text."""
+    return parsed.where(f"status = '{MALFORMED}'").select("file_name", "line_no", "line_text")
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: how its header differs from the source columns, and its lines by kind."""
     measured = with_columns(

@@ -27,6 +27,8 @@ VECTOR = "encoded"
 # rather than a feature, so fitting stops instead of dropping some.
 MAX_CATEGORIES = 1_000_000
 
+_COMMONEST = "min_by(category, struct(-flights, category))"
+
 
 def numeric_statistics(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact median, and its mean and population spread once nulls take the median.
@@ -68,8 +70,7 @@ def vocabulary(table: DataFrame, features: FeatureSet) -> DataFrame:
     counts = category_counts(table, features.categorical)
     position = lookup("feature", {name: at for at, name in enumerate(features.categorical)})
     numbered = number_rows(counts, [], [F.expr(position), "category"], "place")
-    commonest = "min_by(category, struct(-flights, category))"
-    one_mode_each = aggregate(numbered, ["feature"], commonest=commonest)
+    one_mode_each = aggregate(numbered, ["feature"], commonest=_COMMONEST)
     return numbered.join(F.broadcast(one_mode_each), "feature").selectExpr(
         *counts.columns,
         "category = commonest AS is_mode",
@@ -87,13 +88,34 @@ def unseen_categories(new: DataFrame, known: DataFrame, features: Sequence[str])
     return with_columns(unseen, share=f"try_divide(flights, {new.count()})")
 
 
+def impute(table: DataFrame, known: DataFrame) -> DataFrame:
+    """Fill each feature's gaps with its median or commonest category among the `known` rows.
+
+    Only that one value per feature is collected. Numbers become doubles, and `filled_count` counts
+    a row's filled gaps.
+    """
+    features = FeatureSet.of(known)
+    counts = category_counts(known, features.categorical)
+    medians, modes = side_by_side(
+        known.sparkSession,
+        numeric_statistics(known, features.numeric).select("feature", "median_value").collect,
+        aggregate(counts, ["feature"], mode=_COMMONEST).collect,
+    )
+    fills = {name: fill for name, fill in [*medians, *modes] if fill is not None}
+    return with_columns(
+        with_columns(table, **{name: f"double({name})" for name in features.numeric}),
+        **{name: f"coalesce({name}, {literal(fill)})" for name, fill in fills.items()},
+        filled_count=" + ".join(f"int({name} IS NULL)" for name in fills) or "0",
+    )
+
+
 @dataclass(frozen=True)
 class Examples:
-    """What a classifier learns from: stored rows of `encoded`, `label` and a mean `weight` of 1."""
+    """What a classifier learns from: rows of `encoded`, `label` and a mean `weight` of 1."""
 
     rows: DataFrame
     row_count: int
-    partitions: int
+    slots: int
 
 
 @dataclass(frozen=True)
@@ -147,12 +169,6 @@ class Encoder:
         one_hot = [(name, value) for name, values in self.categories.items() for value in values]
         return [(name, None) for name in self.scales] + one_hot
 
-    def impute(self, table: DataFrame) -> DataFrame:
-        """Fill each feature's gaps and count them in `filled_count`. Numbers become doubles."""
-        gaps = [f"int({name} IS NULL)" for name, fill in self.fills.items() if fill is not None]
-        filled = {name: self._filled(name) for name in self.fills}
-        return with_columns(table, **filled, filled_count=" + ".join(gaps) or "0")
-
     def encode(self, table: DataFrame) -> DataFrame:
         """Add the model input as the vector column `encoded`. Unknown categories set no slot."""
         scaled = {f"_scaled_{name}": self._scaled(name) for name in self.scales}

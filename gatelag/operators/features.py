@@ -49,6 +49,8 @@ DERIVED_FEATURES = {
     "distance_band": flight.distance_band("distance"),
 }
 
+DERIVED_CATEGORIES = ("dep_time_bucket", "season", "distance_band")
+
 # The date itself is no feature: a model would memorise single days.
 FEATURES = (*SCHEDULE_FEATURES, *DERIVED_FEATURES)
 
@@ -94,14 +96,15 @@ def complete_flights(flights: DataFrame) -> DataFrame:
 
 
 def model_ready(flights: DataFrame, targets: Sequence[str] = (TARGET,)) -> DataFrame:
-    """The training table: id, the 25 features and the targets of each complete flight.
+    """The training table: any id, the 25 features and the targets of each complete flight.
 
     Targets come from the unclipped delay, since clipping would erase the severe classes.
     """
     require_columns(flights, (*SCHEDULE_COLUMNS, *REQUIRED_COLUMNS))
     classes = [f"{flight.delay_class('dep_delay', target)} AS {target}" for target in targets]
     featured = with_features(complete_flights(flights))
-    return featured.selectExpr(id_column_of(flights), *FEATURES, *classes)
+    ids = [name for name in ID_COLUMNS if name in flights.columns]
+    return featured.selectExpr(*ids[:1], *FEATURES, *classes)
 
 
 def with_route(flights: DataFrame) -> DataFrame:

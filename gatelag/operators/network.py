@@ -56,16 +56,16 @@ def block_gaps(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(cleaned: DataFrame) -> DataFrame:
-    """One row per flight, from the record loaded last, with the number of its `versions`.
+def latest_versions(cleaned: DataFrame, flights: DataFrame) -> DataFrame:
+    """For each flight key among `flights`, the record loaded last and the number of `versions`.
 
-    An aggregate rather than a window picks it, so a flight that was sent again very often is
-    reduced before the shuffle.
+    The winners are picked on narrow rows, and by an aggregate rather than a window, so a flight
+    that was sent again very often is reduced before the shuffle.
     """
-    newest = aggregate(
-        cleaned,
+    winners = aggregate(
+        cleaned.join(flights.select(*FLIGHT_KEY), list(FLIGHT_KEY), "left_semi"),
         FLIGHT_KEY,
-        record="max_by(struct(*), struct(loaded_at, record_id))",
+        record_id="max(struct(loaded_at, record_id)).record_id",
         versions="count(*)",
     )
-    return newest.select("record.*", "versions")
+    return cleaned.join(winners.select("record_id", "versions"), "record_id")

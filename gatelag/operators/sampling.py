@@ -5,7 +5,7 @@ or partitioning of the rows, and a task that is run again makes the same choices
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,16 @@ def quota_cutoffs(draws: DataFrame, quota: str) -> dict[Value, int]:
     return dict(ranked.where(f"place = {place}").select("stratum", "draw").collect())
 
 
+def sample_classes(
+    rows: DataFrame, id_column: str, target: str, quotas: Mapping[int, int], seed: int = SEED
+) -> DataFrame:
+    """Exactly so many rows of each class, every row being as likely as any other of its class."""
+    drawn = draw("sample", seed, id_column)
+    draws = rows.selectExpr(f"{target} AS stratum", f"{drawn} AS draw")
+    cutoffs = quota_cutoffs(draws, lookup("stratum", quotas))
+    return rows.where(f"{drawn} <= {lookup(target, cutoffs)}")
+
+
 @dataclass(frozen=True)
 class Split:
     """A train/test split as a rule on a row's id and class, small enough to store with a model."""
@@ -96,7 +106,7 @@ def fit_split(
 ) -> Split:
     """Hold out exactly `share` of each class, rounded to the nearest row. Ids must be unique."""
     draws = rows.selectExpr(f"{target} AS stratum", f"{draw('split', seed, id_column)} AS draw")
-    cutoffs = quota_cutoffs(draws, f"bigint(round(n * {share}D))")
+    cutoffs = quota_cutoffs(draws.dropna(), f"bigint(round(n * {share}D))")
     return Split(id_column, target, seed, sorted(cutoffs.items()))
 
 

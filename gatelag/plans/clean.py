@@ -15,7 +15,8 @@ from gatelag.plans.layout import Layout
 from gatelag.session import side_by_side
 from gatelag.sources import storage
 from gatelag.sources.csv_files import read_lines
-from gatelag.sources.tables import read_records, write_table
+from gatelag.sources.flight_tables import read_records
+from gatelag.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean the raw or already cleaned records at `source`, and return the written table."""
     records = read_records(spark, source, source_format)
-    storage.require_apart(spark, source, target)
+    storage.require_apart(spark, source, target, report)
     return clean_and_report(records, target, report, drop, file_format)
 
 
@@ -66,6 +67,7 @@ def run_cleaning_report(
 ) -> None:
     """Write the report that `run_cleaning` would write, without the cost of the cleaned table."""
     records = lower_case_names(read_records(spark, source))
+    storage.require_apart(spark, source, report)
     bounds, counters = side_by_side(
         spark,
         lambda: fit_bounds(records),
@@ -90,7 +92,7 @@ def run_file_cleaning(
 ) -> DataFrame:
     """Clean the CSV files at `source` into one data set, and return that."""
     storage.require(spark, source, "folder of CSV files")
-    storage.require_apart(spark, source, layout.table(""))
+    storage.require_apart(spark, source, layout.table(""), layout.report("cleaning"))
     return clean_lines(read_lines(spark, source), layout, drop, file_format)
 
 
@@ -113,10 +115,10 @@ def clean_lines(
     """Ingest delivered lines, then clean the records of all files under common bounds."""
     ingested = ingest_lines(lines, layout.table("ingested"))
     return clean_and_report(
-        ingested.where(f"status = '{deliveries.OK}'").drop("status", "line_text"),
+        deliveries.good_records(ingested),
         layout.table("cleaned"),
         layout.report("cleaning"),
         drop,
         file_format,
-        malformed_lines=ingested.where(f"status = '{deliveries.MALFORMED}'").count(),
+        malformed_lines=deliveries.malformed_lines(ingested).count(),
     )

@@ -9,8 +9,9 @@ from gatelag.functions.labels import CAPTIONS
 from gatelag.operators import predictions, report_views
 from gatelag.operators.explanation import CHARTED_FEATURES
 from gatelag.plans.layout import Layout
-from gatelag.schema import PREDICTION_SCHEMA
+from gatelag.schema import MODEL_KEYS, PREDICTION_SCHEMA
 from gatelag.session import side_by_side
+from gatelag.sources import storage
 from gatelag.sources.reports import read_training_reports
 from gatelag.sources.tables import is_complete, read_csv_table, read_optional_table, write_table
 
@@ -55,8 +56,16 @@ def run_dashboard(
 
 def _top_features(spark: SparkSession, layout: Layout, count: int) -> DataFrame:
     for name, schema in _IMPORTANCE_EXPORTS.items():
-        if is_complete(spark, layout.export(name)):
+        outdated = name == "permutation_importance" and not _explains_current_model(spark, layout)
+        if is_complete(spark, layout.export(name)) and not outdated:
             stored = read_csv_table(spark, layout.export(name), schema)
             leading = stored.orderBy(F.desc("importance"), "clean_feature").limit(count)
             return leading.select("clean_feature", "importance")
     return spark.createDataFrame([], "clean_feature string, importance double")
+
+
+def _explains_current_model(spark: SparkSession, layout: Layout) -> bool:
+    """Whether the explanation is of one of the project's models as it is saved now."""
+    report = storage.read_json(spark, layout.report("explanation")) or {}
+    saved = (model for model in map(layout.model, MODEL_KEYS) if storage.exists(spark, model))
+    return report.get("model_fingerprint") in (storage.fingerprint(spark, model) for model in saved)

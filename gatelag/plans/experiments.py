@@ -1,5 +1,7 @@
 """Variations on the standard models, measured on held-out flights. Nothing is saved."""
 
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -8,11 +10,12 @@ from gatelag.operators import metrics
 from gatelag.operators.classifiers import DelayModel, Settings, TrainingSet
 from gatelag.operators.encoding import unseen_categories
 from gatelag.operators.features import id_column_of, with_route
-from gatelag.operators.frames import small_frame, spread
+from gatelag.operators.frames import aggregate, small_frame, spread
 from gatelag.operators.sampling import fit_split
-from gatelag.schema import classes_of
+from gatelag.schema import DELAY_CLASSES, TARGET, classes_of, declare
 from gatelag.session import side_by_side
-from gatelag.sources.models import SavedModel
+
+_BACKTEST_SCORES = ("accuracy", "recall_macro", "f1_macro", "f1_weighted")
 
 
 def try_target(table: DataFrame, target: str, settings: Settings) -> DataFrame:
@@ -24,26 +27,29 @@ def try_target(table: DataFrame, target: str, settings: Settings) -> DataFrame:
     return metrics.per_class(evaluated, classes=classes).withColumnRenamed("delay_class", target)
 
 
-def try_route_feature(table: DataFrame, base: SavedModel) -> DataFrame:
-    """Train `base` again, with its settings and split, plus the route; return a row per variant."""
-    spark = table.sparkSession
-    routed = with_route(table)
-    train, test = base.split.train(routed), base.split.test(routed)
-    training = TrainingSet.prepare(train, base.model.target)
-    variants = {"base": base.model, "with_route": training.fit(base.model.settings)}
+def try_route_feature(table: DataFrame, settings: Settings) -> DataFrame:
+    """Train a model without and with the route, and return a row per variant.
 
-    def measure(model: DelayModel) -> Row:
-        return metrics.evaluate(model.score_labelled(spread(test))).first()
+    Both get the same split, settings and order of rows, so only the route sets them apart.
+    """
+    spark = table.sparkSession
+    split = fit_split(table, id_column_of(table), TARGET)
+    train, test = split.train(with_route(table)), split.test(with_route(table))
+    training = TrainingSet.prepare(train)
+    variants = {
+        "base": TrainingSet.prepare(train.drop("route")).fit(settings),
+        "with_route": training.fit(settings),
+    }
 
     unseen, *measured = side_by_side(
         spark,
         lambda: _rows_on_unseen_routes(train, test),
-        *(partial(measure, model) for model in variants.values()),
+        *(partial(_measure, model, test) for model in variants.values()),
     )
     records = (
         (
             variant,
-            training.examples.row_count,
+            training.row_count,
             scores.scored_rows,
             len(model.encoder.terms),
             unseen,
@@ -63,6 +69,45 @@ def try_route_feature(table: DataFrame, base: SavedModel) -> DataFrame:
     )
 
 
+def backtest(table: DataFrame, models: Sequence[Settings]) -> DataFrame:
+    """Train on all years before a year and test on that year, for each year and model.
+
+    A year is tested once the years before it hold every class. Rows without a year are left out.
+    """
+    dated = table.where("year IS NOT NULL")
+    years: dict[int, Counter] = defaultdict(Counter)
+    for year, number, flights in aggregate(dated, ["year", TARGET], n="count(*)").collect():
+        years[year][number] = flights
+
+    def replay(training: TrainingSet, settings: Settings, year: int) -> tuple:
+        scores = _measure(training.fit(settings), dated.where(f"year = {year}"))
+        commonest = max(training.class_sizes, key=training.class_sizes.get)
+        hits, occurring = years[year][commonest], years[year].keys() | {commonest}
+        majority_f1 = 2 * hits / (hits + scores.scored_rows) / len(occurring)
+        sizes = (training.row_count, scores.scored_rows)
+        shown = (scores[name] for name in ("confusion_matrix", *_BACKTEST_SCORES))
+        return year, settings.key, *sizes, *shown, majority_f1
+
+    records, seen = [], set()
+    for year in sorted(years):
+        if seen >= set(DELAY_CLASSES):
+            training = TrainingSet.prepare(dated.where(f"year < {year}"))
+            replays = (partial(replay, training, settings, year) for settings in models)
+            records += side_by_side(table.sparkSession, *replays)
+        seen |= years[year].keys()
+    return small_frame(
+        table.sparkSession,
+        records,
+        "test_year bigint, model_key string, train_rows bigint, test_rows bigint, "
+        f"confusion_matrix array<array<bigint>>, {declare(_BACKTEST_SCORES, 'double')}, "
+        "majority_f1_macro double",
+    )
+
+
+def _measure(model: DelayModel, test: DataFrame) -> Row:
+    return metrics.evaluate(model.score_labelled(spread(test))).first()
+
+
 def _rows_on_unseen_routes(train: DataFrame, test: DataFrame) -> int:
     unseen = unseen_categories(test, train, ["route"])
     return unseen.selectExpr("coalesce(sum(flights), 0)").first()[0]

@@ -7,19 +7,26 @@ from gatelag.operators.frames import spread
 from gatelag.operators.predictions import confident_examples, dashboard_table
 from gatelag.plans.layout import Layout
 from gatelag.sources import storage
+from gatelag.sources.flight_tables import read_model_ready
 from gatelag.sources.models import load_model
-from gatelag.sources.tables import read_table, write_table
+from gatelag.sources.tables import write_table
 from gatelag.sources.workspace import checkpoint
 
 REPORTED_FEATURES = 10
 
 
 def run_explanation(
-    spark: SparkSession, source: str, model_location: str, layout: Layout, repeats: int = REPEATS
+    spark: SparkSession,
+    source: str,
+    model_location: str,
+    layout: Layout,
+    repeats: int = REPEATS,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Write permutation importances, example predictions and a report; return the importances."""
-    table = read_table(spark, source, "model-ready table")
+    table = read_model_ready(spark, source, source_format)
     saved = load_model(spark, model_location)
+    fingerprint = storage.fingerprint(spark, model_location)
     scored = checkpoint(dashboard_table(saved.model, spread(saved.split.test(table))))
 
     importance = checkpoint(permutation_importance(saved.model, scored, repeats))
@@ -31,6 +38,7 @@ def run_explanation(
     report = {
         "model_used": saved.model.settings.key,
         "model_path": model_location,
+        "model_fingerprint": fingerprint,
         "input_data": source,
         "method": "Permutation Feature Importance",
         "metric_used": "weighted_f1",
@@ -45,7 +53,7 @@ def run_explanation(
 
 def run_examples(spark: SparkSession, source: str, model_location: str, target: str) -> DataFrame:
     """Write and return only the example predictions, which is far cheaper than all of it."""
-    table = read_table(spark, source, "model-ready table")
+    table = read_model_ready(spark, source)
     saved = load_model(spark, model_location)
     return export_examples(dashboard_table(saved.model, spread(saved.split.test(table))), target)
 

@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from gatelag.operators.cleaning import clean, lower_case_names
 from gatelag.operators.features import model_ready
+from gatelag.operators.ranking import with_row_ids
 from gatelag.sources import storage
-from gatelag.sources.tables import read_records, write_counted
+from gatelag.sources.flight_tables import read_typed
+from gatelag.sources.tables import write_counted
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +30,13 @@ def run_feature_build(
 ) -> TableShape:
     """Write the model-ready table for the cleaned flights at `source`, and report its shape.
 
-    CSV keeps no types. Such flights get them back by being cleaned again, which removes no row.
+    Flights without ids get them from their features. CSV is written without these, since every
+    reader derives the same ones again.
     """
-    flights = read_records(spark, source, source_format)
-    table = model_ready(clean(flights) if source_format == "csv" else lower_case_names(flights))
+    table = model_ready(read_typed(spark, source, source_format, "table of cleaned flights"))
     storage.require_apart(spark, source, target)
+    if file_format != "csv":
+        table = with_row_ids(table)
     _, row_count = write_counted(table, target, file_format)
     shape = TableShape(row_count, len(table.columns))
     log.info("Wrote %d rows and %d columns to %s", *shape, target)

@@ -6,15 +6,17 @@ from gatelag.functions.sql import is_in
 from gatelag.functions.values import parse_date
 from gatelag.operators.cleaning import clean
 from gatelag.operators.frames import require_columns, spread, with_columns
-from gatelag.operators.network import HAS_FLIGHT_KEY, latest_versions
+from gatelag.operators.network import FLIGHT_KEY, HAS_FLIGHT_KEY, latest_versions
 from gatelag.operators.outliers import fit_bounds
 from gatelag.session import side_by_side
 from gatelag.sources import storage
-from gatelag.sources.tables import append_rows, not_yet_stored, replace_partitions, write_table
+from gatelag.sources.tables import append_rows, not_yet_stored, upsert, write_table
 
 # Readers of a table skip files whose name starts with an underscore.
 _BOUNDS_FILE = "_bounds.json"
 
+_MONTH = "flight_month"
+
 
 def write_base(records: DataFrame, table: str) -> None:
     """Start a growing cleaned table. Its outlier bounds are fitted now and stored with it."""
@@ -40,10 +42,9 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
     """Upsert raw records into the table of one current row per flight, and return that table.
 
     Valid records are first added to the log `records`, which only ever grows; those without a
-    complete flight key stay in its partition `status=quarantined`. The years that the load touches
-    are then rebuilt in `current` from the log. So the order of loads does not matter, and repeating
-    a load repairs whatever a stop left half done. Restatements reach up to two years back, so finer
-    partitions would all be touched as well.
+    complete flight key stay in its partition `status=quarantined`. Only the flights that the load
+    names are then looked up in the log, and only their months of `current` are rewritten. So the
+    order of loads does not matter, and repeating a load completes whatever a stop left half done.
     """
     require_columns(records, ["record_id", "loaded_at"])
     spark = records.sparkSession
@@ -51,28 +52,29 @@ def merge_load(records: DataFrame, folder: str) -> DataFrame:
     entries = with_columns(
         clean(spread(not_yet_stored(records, log, "record_id"))),
         status=f"if({HAS_FLIGHT_KEY}, 'merged', 'quarantined')",
-        flight_year=f"if({HAS_FLIGHT_KEY}, year(fl_date), NULL)",
+        flight_month=f"if({HAS_FLIGHT_KEY}, trunc(fl_date, 'month'), NULL)",
     )
     touched, _ = side_by_side(
         spark,
-        lambda: _in_years_of(records),
-        lambda: append_rows(entries, log, "status", "flight_year"),
+        lambda: _in_months_of(records),
+        lambda: append_rows(entries.hint("rebalance", _MONTH), log, "status", _MONTH),
     )
 
-    logged = spark.read.schema(entries.schema).parquet(log).drop("status")
-    flights = latest_versions(logged.where(touched))
-    replace_partitions(flights, current, "flight_year")
-    return spark.read.schema(flights.schema).parquet(current)
+    logged = spark.read.schema(entries.schema).parquet(log).where(touched).drop("status")
+    offered = logged.join(records.select("record_id"), "record_id", "left_semi")
+    changes = latest_versions(logged, offered)
+    upsert(changes, current, FLIGHT_KEY, _MONTH, storage.join(folder, "staging"))
+    return spark.read.schema(changes.schema).parquet(current)
 
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """The valid records that `merge_load` could not match to a flight."""
     log = spark.read.parquet(storage.join(folder, "records"))
-    return log.where("status = 'quarantined'").drop("status", "flight_year")
+    return log.where("status = 'quarantined'").drop("status", _MONTH)
 
 
-def _in_years_of(records: DataFrame) -> str:
-    """A partition filter for the flight years of a load, of which there are at most 9,999."""
+def _in_months_of(records: DataFrame) -> str:
+    """A partition filter for the flight months of a load. Dates have fewer than 120,000 months."""
     days = records.selectExpr("string(fl_date) AS day").distinct()
-    years = days.selectExpr(f"year({parse_date('day')})").distinct().collect()
-    return is_in("flight_year", [year for (year,) in years] or [None])
+    months = days.selectExpr(f"trunc({parse_date('day')}, 'month')").distinct().collect()
+    return is_in(_MONTH, [month for (month,) in months] or [None])

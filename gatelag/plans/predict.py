@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelag.operators import predictions
 from gatelag.operators.frames import spread
 from gatelag.sources import storage
+from gatelag.sources.flight_tables import read_model_ready
 from gatelag.sources.models import load_model
 from gatelag.sources.tables import read_table, write_counted, write_table
 
@@ -16,10 +17,12 @@ def run_dashboard_predictions(
     target: str,
     report: str,
     file_format: str = "parquet",
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Score the rows of the model-ready table that the model held out, and publish them."""
-    table = read_table(spark, source, "model-ready table")
-    storage.require_apart(spark, source, target)
+    for needed in (source, model_location):
+        storage.require_apart(spark, needed, target, report)
+    table = read_model_ready(spark, source, source_format)
     saved = load_model(spark, model_location)
     scored = predictions.dashboard_table(saved.model, spread(saved.split.test(table)))
     published, row_count = write_counted(scored, target, file_format)

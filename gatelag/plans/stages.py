@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.operators.classifiers import STANDARD_MODELS, Settings
 from gatelag.operators.cleaning import KEEP_ALL, DropSwitches
+from gatelag.operators.features import id_column_of
 from gatelag.operators.frames import small_frame
 from gatelag.plans.clean import run_cleaning, run_file_cleaning
 from gatelag.plans.explain import run_explanation
@@ -15,8 +16,9 @@ from gatelag.plans.features import run_feature_build
 from gatelag.plans.layout import Layout
 from gatelag.plans.predict import run_dashboard_predictions
 from gatelag.plans.train import run_training
-from gatelag.schema import MODEL_KEYS, RANDOM_FOREST
+from gatelag.schema import MODEL_KEYS, PROBABILITY_COLUMNS, RANDOM_FOREST
 from gatelag.sources import storage
+from gatelag.sources.flight_tables import read_model_ready, read_typed
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +47,7 @@ def run_stages(
     names: Sequence[str] = STANDARD_STAGES,
     *,
     source_format: str = "parquet",
+    table_format: str = "parquet",
     drop: DropSwitches = KEEP_ALL,
     models: Sequence[Settings] = STANDARD_MODELS,
     force: bool = False,
@@ -52,12 +55,13 @@ def run_stages(
     """Run the named stages in chain order, and return the names of those that had work to do.
 
     A finished stage leaves a receipt of its inputs and settings. It is skipped for as long as they
-    are unchanged and its outputs exist, unless `force` is set.
+    are unchanged and its outputs exist, unless `force` is set. The stages hand their tables on
+    in `table_format`.
     """
     unknown = set(names) - set(ALL_STAGES)
     if unknown:
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(ALL_STAGES)}")
-    chain = _chain(spark, source, layout, source_format, drop, models)
+    chain = _chain(spark, source, layout, source_format, table_format, drop, models)
     return [
         name
         for name, stage in chain.items()
@@ -91,44 +95,60 @@ def summarise_run(spark: SparkSession, layout: Layout) -> DataFrame:
     )
 
 
+def rows_with_predictions(spark: SparkSession, layout: Layout, table_format: str) -> DataFrame:
+    """A finished run's training table with each row's side of the split, and any prediction."""
+    table = read_model_ready(spark, layout.table("model_ready"), table_format)
+    predicted = read_typed(spark, layout.table("predictions"), table_format, "table of predictions")
+    id_column, outcome = id_column_of(table), ["predicted_class", *PROBABILITY_COLUMNS]
+    joined = table.join(predicted.select(id_column, *outcome), id_column, "left")
+    side = "if(predicted_class IS NULL, 'train', 'test') AS split_name"
+    return joined.selectExpr(*table.columns, side, *outcome)
+
+
 def _chain(
     spark: SparkSession,
     source: str,
     layout: Layout,
     source_format: str,
+    table_format: str,
     drop: DropSwitches,
     models: Sequence[Settings],
 ) -> dict[str, Stage]:
     cleaned, ready, scored = map(layout.table, ("cleaned", "model_ready", "predictions"))
     forest, dashboard_report = layout.model(RANDOM_FOREST), layout.report("dashboard")
+    formats = {"file_format": table_format, "source_format": table_format}
 
     def clean() -> DataFrame:
         if source_format == "deliveries":
-            return run_file_cleaning(spark, source, layout, drop, "parquet")
+            return run_file_cleaning(spark, source, layout, drop, table_format)
         report = layout.report("cleaning")
-        return run_cleaning(spark, source, cleaned, report, drop, source_format=source_format)
+        return run_cleaning(spark, source, cleaned, report, drop, table_format, source_format)
 
     return {
         "clean": Stage(
             clean,
             inputs=[source],
             outputs=[cleaned, layout.report("cleaning")],
-            settings=(source_format, drop),
+            settings=(source_format, table_format, drop),
+        ),
+        "features": Stage(
+            lambda: run_feature_build(spark, cleaned, ready, **formats), [cleaned], [ready]
         ),
-        "features": Stage(lambda: run_feature_build(spark, cleaned, ready), [cleaned], [ready]),
         "train": Stage(
-            lambda: run_training(spark, ready, layout, models),
+            lambda: run_training(spark, ready, layout, models, table_format),
             inputs=[ready],
             outputs=[layout.report("training"), *(layout.model(model.key) for model in models)],
             settings=tuple(models),
         ),
         "predict": Stage(
-            lambda: run_dashboard_predictions(spark, ready, forest, scored, dashboard_report),
+            lambda: run_dashboard_predictions(
+                spark, ready, forest, scored, dashboard_report, **formats
+            ),
             inputs=[ready, forest],
             outputs=[scored, dashboard_report],
         ),
         "explain": Stage(
-            lambda: run_explanation(spark, ready, forest, layout),
+            lambda: run_explanation(spark, ready, forest, layout, source_format=table_format),
             inputs=[ready, forest],
             outputs=[layout.report("explanation")],
         ),

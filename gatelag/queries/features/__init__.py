@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.operators import encoding, features, sampling
+from gatelag.operators import drift, encoding, features, sampling
 from gatelag.operators.classifiers import class_weights
 from gatelag.operators.encoding import Encoder
 from gatelag.operators.explanation import REPEATS
@@ -129,9 +129,10 @@ def impute_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     Numbers take the median and categories the commonest value. `filled_count` tells how much of a
     flight's forecast rests on guesses.
     """
-    encoder = Encoder.fit(training_table(spark, data_dir))
-    filled = encoder.impute(upcoming_flight_features(spark, data_dir))
-    return filled.select("flight_id", *encoder.features, "filled_count")
+    known = training_table(spark, data_dir)
+    kinds = FeatureSet.of(known)
+    filled = encoding.impute(upcoming_flight_features(spark, data_dir), known)
+    return filled.select("flight_id", *kinds.numeric, *kinds.categorical, "filled_count")
 
 
 def encode_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +154,16 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.unseen_categories(schedule, known, SCHEDULE_CATEGORIES)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the coming schedule has moved from the training table.
+
+    `drift` runs from 0 for equal distributions to 1 for disjoint ones, and `novel_share` is what
+    the models have never seen. High values of either call for retraining.
+    """
+    upcoming = upcoming_flight_features(spark, data_dir)
+    return drift.feature_drift(training_table(spark, data_dir), upcoming)
+
+
 def permute_feature_column(
     spark: SparkSession, data_dir: str, feature: str = "origin"
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.operators.classifiers import TrainingSet, logistic_coefficients
+from gatelag.operators.classifiers import STANDARD_MODELS, TrainingSet, logistic_coefficients
 from gatelag.operators.features import model_ready
+from gatelag.operators.forest import ForestSettings
 from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.metrics import SUMMARY_SCORES
 from gatelag.operators.sampling import fit_split
-from gatelag.plans import experiments, explain, predict, stages, train
+from gatelag.plans import clean, experiments, explain, predict, stages, train
 from gatelag.queries.inputs import (
     history_project,
     new_project,
@@ -42,6 +43,19 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.summarise_run(spark, layout)
 
 
+def run_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage on delivered CSV files, handing the tables on as CSV without any row id.
+
+    It returns the training table with each row's side of the split and, if held out, the forest's
+    prediction. Each stage recovers that split from the rows' content.
+    """
+    layout = new_project(spark, "csv-stages")
+    clean.clean_lines(table(spark, data_dir, "flight_lines"), layout, file_format="csv")
+    later = [name for name in stages.ALL_STAGES if name != "clean"]
+    stages.run_stages(spark, layout.table("cleaned"), layout, later, table_format="csv")
+    return stages.rows_with_predictions(spark, layout, "csv").drop("record_id")
+
+
 def build_dashboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's predictions for its held-out flights, with labels and confidence.
 
@@ -138,5 +152,13 @@ def route_feature_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     Most routes are rare, so they may only add noise. Both variants share the split and the
     settings, and `f1_macro_gain` gives the answer.
     """
-    ready, forest = saved_forest(spark, data_dir)
-    return experiments.try_route_feature(spark.read.parquet(ready), load_model(spark, forest))
+    return experiments.try_route_feature(training_table(spark, data_dir), ForestSettings())
+
+
+def backtest_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' scores on each year, when trained on all the years before it.
+
+    A random split lets a model learn from the very days that it is tested on. This shows what
+    yearly retraining would have achieved, beside always answering the commonest class.
+    """
+    return experiments.backtest(training_table(spark, data_dir), STANDARD_MODELS)

@@ -7,6 +7,7 @@ from gatelag.operators.outliers import fit_bounds
 from gatelag.queries.inputs import new_project, saved_forest, table, table_path
 from gatelag.schema import PREDICTION_SCHEMA, RAW_SCHEMA, SCHEDULE_SCHEMA
 from gatelag.sources.reports import cleaning_report_lines, read_cleaning_report
+from gatelag.sources.workspace import checkpoint
 from gatelag.streaming import flights, models
 from gatelag.streaming.connectors import Sink, read_stream
 
@@ -23,6 +24,24 @@ def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink.target)
 
 
+def stream_clean_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of delivered CSV files, cleaned file by file as they arrive.
+
+    A file arrives, whole, in the batch that first names it. The bounds are fitted on all files
+    beforehand, so the table ends equal to `clean_flight_files`.
+    """
+    out, lines = new_project(spark, "stream"), table(spark, data_dir, "flight_lines")
+    names = read_stream(spark, table_path(data_dir, "flight_lines"), "file_name string").distinct()
+    flights.start_file_cleaning(
+        names,
+        lambda arrived: lines.join(checkpoint(arrived), "file_name", "left_semi"),
+        Sink(out.table("cleaned"), out.checkpoint("files")),
+        out.table("quarantine"),
+        lambda: lines,
+    ).awaitTermination()
+    return spark.read.parquet(out.table("cleaned")).drop("batch")
+
+
 def stream_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, fed from arriving raw records.
 

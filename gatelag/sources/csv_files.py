@@ -8,21 +8,30 @@ from gatelag.sources.tables import write_table
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """`record_id`, `file_name`, `line_no` from 1 and `line_text` for a file, folder or pattern.
-
-    A large file is read in many blocks at once. Each block counts its own lines and is then shifted
-    by the lines of the blocks before it, so no file is sorted or gathered to number its lines.
-    """
+    """`file_name`, `line_no` from 1 and `line_text` for a file, folder or pattern."""
     storage.require(spark, location)
-    scanned = spark.read.text(location).selectExpr(
+    scanned = with_blocks(spark.read.text(location))
+    return number_lines(scanned, workspace.new_folder(spark, "lines"))
+
+
+def with_blocks(text_scan: DataFrame) -> DataFrame:
+    """Each `line_text` of a batch or streaming scan with the `block` of the file that it is in."""
+    return text_scan.selectExpr(
         "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS block",
-        "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    lines = write_table(scanned, workspace.new_folder(spark, "lines"))
+
+
+def number_lines(scanned: DataFrame, staging: str) -> DataFrame:
+    """Number the lines of `with_blocks` within their files. They are kept at `staging`.
+
+    A large file is read in many blocks at once. Each block counts its own lines and is then shifted
+    by the lines of the blocks before it, so no file is sorted or gathered to number its lines.
+    """
+    lines = write_table(scanned.selectExpr("*", "monotonically_increasing_id() AS place"), staging)
     blocks = aggregate(lines, ["block"], size="count(*)", last="max(place)")
     so_far = "sum(size) OVER (PARTITION BY block.file ORDER BY block.start)"
     shifts = blocks.selectExpr("block", f"{so_far} - last AS shift")
     return join_lookup(lines, shifts, "block").selectExpr(
-        "place AS record_id", "block.file AS file_name", "place + shift AS line_no", "line_text"
+        "block.file AS file_name", "place + shift AS line_no", "line_text"
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag.functions.sql import column
-from gatelag.schema import ID_COLUMNS
 from gatelag.sources import storage
 
 _CSV_DIALECT = {
@@ -20,8 +19,6 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-_CSV_INPUT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-
 # What a table's folder holds: data files, partitions, and the bookkeeping that readers skip.
 _TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
@@ -32,20 +29,6 @@ def read_table(spark: SparkSession, location: str, what: str = "input") -> DataF
     return spark.read.parquet(location)
 
 
-def read_records(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
-    """Flight records from a Parquet table, or as text from CSV files that share one header.
-
-    Records that have no id yet get a unique `record_id`. A CSV file with another header or a line
-    with another number of fields is an error; `csv_files.read_lines` is for such deliveries.
-    """
-    storage.require(spark, location, "table of flight records")
-    options = _CSV_INPUT if file_format == "csv" else {}
-    records = spark.read.load(location, file_format, **options)
-    if any(name.lower() in ID_COLUMNS for name in records.columns):
-        return records
-    return records.selectExpr("monotonically_increasing_id() AS record_id", "*")
-
-
 def read_optional_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one with the given schema if it is not there."""
     if storage.exists(spark, location):
@@ -126,29 +109,32 @@ def replace_partitions(frame: DataFrame, location: str, partition: str) -> None:
 
 
 def upsert(
-    changes: DataFrame,
-    location: str,
-    keys: Sequence[str],
-    partition: str,
-    staging: str,
-    change_id: int,
+    changes: DataFrame, location: str, keys: Sequence[str], partition: str, staging: str
 ) -> None:
     """Update and insert rows by key, rewriting only the partitions that they fall in.
 
     The new content of those partitions is first written to `staging`. If the job stops while they
-    are being swapped in, repeating the same `change_id` publishes the staged rows again instead of
-    merging into a half-replaced table. `changes` is computed exactly once either way, which a
-    stateful stream insists on.
+    are being swapped in, the next upsert completes that before it reads the table. `changes` is
+    computed exactly once, which a stateful stream insists on.
     """
     spark = changes.sparkSession
     reader = spark.read.schema(changes.schema)
-    content = changes = write_table(changes, storage.join(staging, "changes"))
-    if storage.exists(spark, location):
-        staged, receipt = storage.join(staging, "rows"), storage.join(staging, "change.json")
-        if storage.read_json(spark, receipt) != {"change_id": change_id}:
-            touched = [value for (value,) in changes.select(partition).distinct().collect()]
-            stored = reader.parquet(location).where(F.col(partition).isin(touched))
-            write_table(changes.unionByName(stored.join(changes, list(keys), "left_anti")), staged)
-            storage.write_json(spark, receipt, {"change_id": change_id})
-        content = reader.parquet(staged)
-    replace_partitions(content.hint("rebalance", partition), location, partition)
+    fresh, carried, receipt = (
+        storage.join(staging, name) for name in ("changes", "carried", "receipt.json")
+    )
+
+    def publish(rows: DataFrame) -> None:
+        replace_partitions(rows.hint("rebalance", partition), location, partition)
+        storage.write_json(spark, receipt, {})
+
+    if storage.read_json(spark, receipt):
+        publish(reader.parquet(fresh, carried))
+    if not storage.exists(spark, location):
+        publish(changes)
+        return
+    changes = write_table(changes, fresh)
+    touched = [value for (value,) in changes.select(partition).distinct().collect()]
+    stored = reader.parquet(location).where(F.col(partition).isin(touched))
+    write_table(stored.join(changes, list(keys), "left_anti"), carried)
+    storage.write_json(spark, receipt, {"unpublished": True})
+    publish(reader.parquet(fresh, carried))

@@ -16,19 +16,23 @@ _FEWEST_CORES = 64
 
 
 def read_stream(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that are at a location or arrive there, against a declared schema."""
+    """The files that are at a location or arrive there, against a declared schema."""
     storage.require(spark, location, "source of the stream")
     if storage.is_file(spark, location):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
     # By default Spark ignores an arriving file whose time stamp is a week behind the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(location)
     cores = max(_FEWEST_CORES, spark.sparkContext.defaultParallelism)
-    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE).parquet(location)
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE).load(location)
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,11 @@ class Sink:
     checkpoint: str
     interval: str | None = None
 
+    @property
+    def staging(self) -> str:
+        """A place for what one batch needs, which the next one writes over."""
+        return storage.join(self.checkpoint, "staging")
+
     def pinned(self, name: str) -> str:
         """A place for something that has to stay the same across restarts."""
         return storage.join(self.checkpoint, "pinned", name)
@@ -53,10 +62,9 @@ class Sink:
 
     def upsert(self, aggregates: DataFrame, keys: Sequence[str], partition: str) -> StreamingQuery:
         """Keep a Parquet table equal to a streaming aggregate by writing the changed groups."""
-        staging = storage.join(self.checkpoint, "staging")
 
-        def store(changes: DataFrame, batch_id: int) -> None:
-            upsert(changes, self.target, keys, partition, staging, batch_id)
+        def store(changes: DataFrame, _batch_id: int) -> None:
+            upsert(changes, self.target, keys, partition, self.staging)
 
         return self.each_batch(aggregates, "update", store)
 

@@ -6,33 +6,78 @@ Records arrive up to years late and all of them count, so none of these streams
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gatelag.functions.flight import outcome_counts
 from gatelag.operators.cleaning import clean
 from gatelag.operators.delays import airport_days
+from gatelag.operators.deliveries import good_records, malformed_lines, parse_lines
 from gatelag.operators.features import model_ready
 from gatelag.operators.frames import with_columns
-from gatelag.operators.outliers import Bounds
+from gatelag.operators.outliers import Bounds, fit_bounds
 from gatelag.operators.quality import audited_cleaning
 from gatelag.schema import declare
 from gatelag.sources import storage
-from gatelag.streaming.connectors import Sink
+from gatelag.sources.csv_files import number_lines, read_lines, with_blocks
+from gatelag.sources.tables import write_table
+from gatelag.streaming.connectors import Sink, read_stream
 
 DAILY_MIX_SCHEMA = f"fl_date date, origin string, {declare(tuple(outcome_counts()), 'bigint')}"
 
 
 def start_cleaning(records: DataFrame, sink: Sink, fit: Callable[[], Bounds]) -> StreamingQuery:
     """Append cleaned flights. `fit` gives the bounds at the first start; restarts reuse them."""
-    spark = records.sparkSession
-    bounds = storage.read_json(spark, sink.pinned("bounds.json"))
-    if bounds is None:
-        bounds = fit()
-        storage.write_json(spark, sink.pinned("bounds.json"), bounds)
+    bounds = _pinned_bounds(records.sparkSession, sink, fit)
     return sink.append(clean(records.drop("loaded_at"), bounds))
 
 
+def start_folder_cleaning(
+    spark: SparkSession,
+    source: str,
+    sink: Sink,
+    quarantine: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Clean CSV files as they arrive in a folder, under the bounds of those there at first."""
+    storage.require_apart(spark, source, sink.target, sink.checkpoint, quarantine)
+    return start_file_cleaning(
+        with_blocks(read_stream(spark, source, "value string", files_per_batch, "text")),
+        lambda scanned: number_lines(scanned, storage.join(sink.staging, "lines")),
+        sink,
+        quarantine,
+        lambda: read_lines(spark, source),
+    )
+
+
+def start_file_cleaning(
+    arrivals: DataFrame,
+    lines_of: Callable[[DataFrame], DataFrame],
+    sink: Sink,
+    quarantine: str,
+    first_lines: Callable[[], DataFrame],
+) -> StreamingQuery:
+    """Append the cleaned records of delivered files, and set their malformed lines aside.
+
+    `lines_of` gives the numbered lines of the whole files in a batch of `arrivals`. The bounds are
+    fitted on `first_lines` at the first start. Each batch has a partition `batch` of both tables to
+    itself, so repeating one after a stop doubles nothing.
+    """
+
+    def fit() -> Bounds:
+        return fit_bounds(good_records(parse_lines(first_lines())))
+
+    bounds = _pinned_bounds(arrivals.sparkSession, sink, fit)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parsed = write_table(parse_lines(lines_of(batch)), storage.join(sink.staging, "parsed"))
+        own = f"batch={batch_id}"
+        write_table(malformed_lines(parsed), storage.join(quarantine, own))
+        write_table(clean(good_records(parsed), bounds), storage.join(sink.target, own))
+
+    return sink.each_batch(arrivals, "append", store)
+
+
 def start_model_ready(records: DataFrame, sink: Sink) -> StreamingQuery:
     """Append the complete flights, with their features and target, to the training table."""
     return sink.append(model_ready(clean(records)))
@@ -53,3 +98,11 @@ def start_daily_delay_mix(records: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each airport's daily outcomes up to date. The state is a row per airport and day."""
     days = with_columns(airport_days(clean(records)), flight_year="year(fl_date)")
     return sink.upsert(days, ["fl_date", "origin"], "flight_year")
+
+
+def _pinned_bounds(spark: SparkSession, sink: Sink, fit: Callable[[], Bounds]) -> Bounds:
+    bounds = storage.read_json(spark, sink.pinned("bounds.json"))
+    if bounds is None:
+        bounds = fit()
+        storage.write_json(spark, sink.pinned("bounds.json"), bounds)
+    return bounds

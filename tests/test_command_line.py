@@ -54,7 +54,7 @@ def project(spark, raw_csv, tmp_path_factory):
 
 
 def test_csv_input_is_cleaned_like_the_loaded_table(spark, project, data):
-    cleaned = spark.read.parquet(str(project / "tables" / "cleaned")).drop("record_id")
+    cleaned = spark.read.parquet(str(project / "tables" / "cleaned"))
     assert_same(cleaned, run_sql(plain_sql.statement("clean_flights"), data).drop("record_id"))
 
 
@@ -63,7 +63,7 @@ def test_the_reports_of_a_run_agree(project):
     assert training["dataset_shape"] == [training["train_rows"] + training["test_rows"], 26]
     assert (len(training["categorical_columns"]), len(training["numeric_columns"])) == (9, 16)
     assert (dashboard["row_count"], dashboard["column_count"]) == (training["test_rows"], 35)
-    assert training["metrics_summary"]["random_forest"]["settings"]["max_depth"] == 10
+    assert training["metrics_summary"]["random_forest"]["settings"]["max_depth"] == 30
     assert len(report(project, "explanation")["top_10_features"]) == 10
     assert len(csv_rows(project / "reports" / "per_class_metrics")) == 6
 
@@ -91,6 +91,42 @@ def test_the_dashboard_needs_only_a_trained_project(project, tmp_path):
     assert len(csv_rows(tmp_path / "dashboard" / "top_features")) == 15
 
 
+def test_csv_stages_recover_one_split_and_retraining_outdates_the_explanation(project, tmp_path):
+    ready, forest = tmp_path / "ready", tmp_path / "models" / "random_forest"
+    as_csv, small = ["--source-format", "csv"], ["--trees", 2, "--max-depth", 3]
+    gatelag("features", project / "tables" / "cleaned", ready, "--format", "csv")
+    assert len(csv_rows(ready)[0]) == 26
+    gatelag("train", ready, tmp_path, *as_csv, *small, "--max-rows", 200)
+    gatelag("predict", ready, forest, tmp_path / "scored", tmp_path / "scored.json", *as_csv)
+    gatelag("explain", ready, forest, tmp_path, *as_csv, "--repeats", 1)
+
+    bounded, whole = report(tmp_path, "training"), report(project, "training")
+    assert 197 < bounded["metrics_summary"]["random_forest"]["fitted_rows"] <= 200
+    assert all(bounded[name] == whole[name] for name in ("train_rows", "test_rows"))
+    tables = map(pq.read_table, (tmp_path / "scored", project / "tables" / "predictions"))
+    assert_same(*(table.select(range(27)) for table in tables))
+
+    narrow = ["record_id", "dep_hour", "season", "delay_class_3"]
+    stored = pq.read_table(project / "tables" / "model_ready")
+    pq.write_table(stored.select(narrow).replace_schema_metadata(), tmp_path / "narrow")
+    gatelag("train", tmp_path / "narrow", tmp_path, *small)
+    gatelag("dashboard", tmp_path)
+    shown = {row["Feature"] for row in csv_rows(tmp_path / "dashboard" / "top_features")}
+    seasons = ("Winter", "Spring", "Summer", "Fall")
+    assert shown == {"Departure Hour", *(f"Season: {name}" for name in seasons)}
+
+
+@pytest.mark.parametrize("source", ["raw.csv", "*.csv"])
+@pytest.mark.parametrize("command", [["clean"], ["predict", "model"]])
+def test_a_report_never_replaces_the_input(tmp_path, command, source, capsys):
+    raw = tmp_path / "raw.csv"
+    raw.write_text("origin\nAAA\n")
+    with pytest.raises(SystemExit):
+        arguments = [tmp_path / source, *command[1:], tmp_path / "out", raw]
+        gatelag(command[0], *arguments, "--source-format", "csv")
+    assert "overlaps" in capsys.readouterr().err and raw.read_text() == "origin\nAAA\n"
+
+
 def test_a_stopped_run_resumes_and_a_changed_input_is_redone(spark, data, tmp_path, monkeypatch):
     source = tmp_path / "raw.parquet"
     records = pq.read_table(data / "flights_raw.parquet")
@@ -130,8 +166,7 @@ def test_the_chain_can_start_from_deliveries(spark, project, raw_csv, tmp_path):
     options = ["--source-format", "deliveries", "--stages", "clean", "features"]
     gatelag("run", raw_csv.parent, tmp_path, *options)
     found, expected = (
-        spark.read.parquet(str(folder / "tables" / "model_ready")).drop("record_id")
-        for folder in (tmp_path, project)
+        spark.read.parquet(str(folder / "tables" / "model_ready")) for folder in (tmp_path, project)
     )
     assert_same(found, expected)
 

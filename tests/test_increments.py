@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatelag.plans import increments
+from gatelag.sources import tables
 from tests.comparing import assert_same
 from tests.made_up import raw_table, record, write
 
@@ -80,7 +81,22 @@ def test_repeating_a_stopped_merge_completes_it(load, tmp_path, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(increments, "replace_partitions", stop)
+        patch.setattr(tables, "replace_partitions", stop)
         increments.merge_load(load(*SECOND), str(tmp_path))
     merged = increments.merge_load(load(*SECOND), str(tmp_path))
     assert sorted(merged.select("record_id", "versions").collect()) == [(2, 2), (4, 1)]
+
+
+def test_a_small_load_rewrites_only_the_months_of_its_flights(load, tmp_path):
+    def files():
+        return {file: file.read_bytes() for file in (tmp_path / "current").glob("*/*.parquet")}
+
+    days = ("2021-02-28", "2021-03-04", "2021-03-31", "2021-04-01")
+    first = (record(at, fl_date=day) for at, day in enumerate(days))
+    increments.merge_load(load(*first), str(tmp_path))
+    before = files()
+    merged = increments.merge_load(load(record(9, "2022-01-01", dep_delay="77")), str(tmp_path))
+    changed = {file.parent.name for file, _ in before.items() ^ files().items()}
+    assert len(before) == 3 and changed == {"flight_month=2021-03-01"}
+    found = sorted(merged.select("record_id", "dep_delay", "versions").collect())
+    assert found == [(0, 5, 1), (2, 5, 1), (3, 5, 1), (9, 77, 2)]

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from gatelag.functions.text import MARKERS
+from gatelag.operators.features import FEATURES, model_ready
 from gatelag.operators.metrics import SUMMARY_SCORES
-from gatelag.queries import features, learning, streams
-from gatelag.schema import LOGISTIC_REGRESSION, RANDOM_FOREST, TARGET
+from gatelag.queries import deliveries, features, learning, streams
+from gatelag.schema import LOGISTIC_REGRESSION, PROBABILITY_COLUMNS, RANDOM_FOREST, TARGET
 from tests import by_hand
 from tests.comparing import assert_same
 
@@ -117,3 +119,16 @@ def test_the_whole_chain_accounts_for_its_rows(run):
     assert summary.input_rows > summary.cleaned_rows > summary.model_ready_rows == sizes.sum()
     assert summary.scored_rows == summary.test_rows == sum(round(size / 5) for size in sizes)
     assert min(summary.logistic_f1_macro, summary.forest_f1_macro) > by_hand.majority_f1(sizes)
+
+
+def test_the_csv_chain_keeps_every_row_and_predicts_a_fifth_of_each_class(run):
+    found = run(learning.run_csv_stages).toArrow()
+    cleaned = run(deliveries.clean_flight_files).replace(list(MARKERS), None)
+    assert_same(found.select([*FEATURES, TARGET]), model_ready(cleaned))
+    rows = found.to_pandas()
+    test, train = rows[rows["split_name"] == "test"], rows[rows["split_name"] == "train"]
+    assert list(np.bincount(test[TARGET])) == [round(n / 5) for n in np.bincount(rows[TARGET])]
+    chances = test[list(PROBABILITY_COLUMNS)].to_numpy()
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+    assert (test["predicted_class"] == chances.argmax(axis=1)).all()
+    assert train[["predicted_class", *PROBABILITY_COLUMNS]].isna().all(axis=None)

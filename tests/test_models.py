@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gatelag.operators import encoding, explanation
 from gatelag.operators import forest as forests
 from gatelag.operators.classifiers import DelayModel, TrainingSet, logistic_coefficients
 from gatelag.operators.encoding import VECTOR
@@ -15,6 +16,7 @@ from gatelag.operators.forest import Forest, ForestSettings
 from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.predictions import browsing_list, dashboard_table, forecast
 from gatelag.operators.sampling import fit_split, with_donors
+from gatelag.plans import experiments
 from gatelag.schema import PROBABILITY_COLUMNS, TARGET
 from gatelag.sources.models import SavedModel, load_model, save_model
 from tests import by_hand, made_up
@@ -72,7 +74,7 @@ def test_logistic_coefficients_reach_the_true_minimum(table, split, training):
 
 
 def test_the_flat_forest_agrees_with_mllib(spark, table, training):
-    grown = ForestSettings(trees=10, max_depth=30).estimator().fit(training.examples.rows)
+    grown = ForestSettings(trees=10).estimator().fit(training.examples(SMALL_FOREST).rows)
     flat = Forest.from_mllib(spark, grown, min_rows_to_split=0)
     model = DelayModel(SMALL_FOREST, TARGET, training.classes, training.encoder, flat)
     rows = table.replace("CCC", "never seen")
@@ -89,8 +91,9 @@ def test_the_flat_forest_agrees_with_mllib(spark, table, training):
 
 
 def test_no_split_or_leaf_is_smaller_than_allowed(training):
-    unweighted = training.examples.rows.selectExpr(VECTOR, "label", "1D AS weight")
-    nodes = SMALL_FOREST.fit(replace(training.examples, rows=unweighted)).nodes.to_pandas()
+    examples = training.examples(SMALL_FOREST)
+    unweighted = examples.rows.selectExpr(VECTOR, "label", "1D AS weight")
+    nodes = SMALL_FOREST.fit(replace(examples, rows=unweighted)).nodes.to_pandas()
     sizes, is_leaf = nodes["weights"].map(sum), nodes["left"] == nodes["node"]
     assert (sizes[is_leaf].min(), sizes[~is_leaf].min()) == (2, 5)
 
@@ -113,6 +116,78 @@ def test_an_oversized_forest_is_refused(training, monkeypatch):
         training.fit(ForestSettings(trees=2, max_depth=2))
 
 
+def test_the_node_limit_holds_for_the_whole_forest_and_the_standard_bound(training, monkeypatch):
+    assert ForestSettings.trees * ForestSettings.max_rows <= forests.MAX_NODES
+    monkeypatch.setattr(forests, "MAX_NODES", 10)
+    with pytest.raises(ValueError, match="max_rows"):
+        training.fit(ForestSettings(trees=4, max_depth=1, trees_per_group=2))
+
+
+def test_seeds_do_not_depend_on_the_size_of_the_data(training, monkeypatch):
+    estimator, groups = ForestSettings.estimator, []
+
+    def noting(settings):
+        groups.append((settings.seed, settings.trees))
+        return estimator(settings)
+
+    monkeypatch.setattr(ForestSettings, "estimator", noting)
+    for rows_per_task in (10_000, 100):
+        monkeypatch.setattr(ForestSettings, "rows_per_task", rows_per_task)
+        training.fit(ForestSettings(trees=60, max_depth=1))
+    assert sorted(groups[:2]) == sorted(groups[2:]) == [(42, 50), (92, 10)]
+
+
+def test_a_bounded_forest_learns_from_a_repeatable_sample_of_each_class(table, split, training):
+    bounded = ForestSettings(max_rows=training.row_count // 4)
+    sample = training.examples(bounded).rows.drop(VECTOR).toPandas()
+    by_class = sample.groupby("label")["weight"]
+    assert list(by_class.size()) == [size // 4 for size in training.class_sizes.values()]
+    assert list(by_class.sum()) == pytest.approx([len(sample) / 3] * 3)
+    again = replace(training, rows=split.train(table.repartition(5, "dest"))).examples(bounded)
+    assert again.rows.drop(VECTOR).toPandas().equals(sample)
+    assert training.examples(LogisticSettings()).rows.count() == training.row_count
+
+
+def test_the_route_experiment_fits_both_forests_on_equally_placed_rows(table, monkeypatch):
+    fit, fits = ForestSettings.fit, []
+
+    def noting(settings, examples):
+        placed = examples.rows.selectExpr("flight_id", "monotonically_increasing_id()").collect()
+        fits.append((examples.slots, settings, placed))
+        return fit(settings, examples)
+
+    monkeypatch.setattr(ForestSettings, "fit", noting)
+    monkeypatch.setattr(ForestSettings, "rows_per_task", 500)
+    experiments.try_route_feature(table, ForestSettings(trees=2, max_depth=2))
+    base, with_route = fits
+    assert base[0] < with_route[0] and base[1:] == with_route[1:]
+
+
+def test_a_backtest_learns_only_from_earlier_years(table):
+    settings = ForestSettings(trees=5, max_depth=4)
+    rows = table.where(f"year IS NULL OR year > 2020 OR {TARGET} < 2")
+    (found,) = experiments.backtest(rows, [settings]).collect()
+    train, test = rows.where("year < 2022"), rows.where("year = 2022")
+    scored = TrainingSet.prepare(train).fit(settings).score_labelled(test).toPandas()
+    assert found[:4] == (2022, "random_forest", train.count(), len(scored))
+    assert found.confusion_matrix == by_hand.confusion_matrix(scored).tolist()
+    assert found.f1_macro == pytest.approx(by_hand.scores(scored)["f1_macro"])
+    guessed = scored.assign(predicted_class=train.toPandas()[TARGET].mode()[0])
+    assert found.majority_f1_macro == pytest.approx(by_hand.scores(guessed)["f1_macro"])
+
+
+def test_filling_gaps_collects_no_vocabulary(table, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 1)
+    filled = encoding.impute(table, table).toPandas()
+    assert filled.notna().all(axis=None) and filled["filled_count"].any()
+
+
+def test_donors_are_shuffled_once_before_the_trials(forest, table, split, capsys):
+    scored = dashboard_table(forest, split.test(table))
+    explanation._shuffled_outcomes(forest, scored, 1, 0).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_models_learn_the_planted_pattern(model, table, split):
     scored = model.score_labelled(split.test(table)).toPandas()
     assert by_hand.scores(scored)["recall_macro"] > 0.6

@@ -7,10 +7,12 @@ import pytest
 
 from gatelag.operators.deliveries import parse_lines
 from gatelag.operators.frames import small_frame
+from gatelag.operators.sampling import fit_split
 from gatelag.queries.evaluation import prediction_explorer_view
 from gatelag.session import default_settings
 from gatelag.sources import storage, tables, workspace
 from gatelag.sources.csv_files import read_lines
+from gatelag.sources.flight_tables import read_model_ready, read_records, read_typed
 from tests.comparing import assert_same
 
 
@@ -20,7 +22,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_lines(spark, str(tmp_path))
     found = lines.collect()
-    assert len({line.record_id for line in found}) == 3_005
+    assert len({line[:2] for line in found}) == 3_005
     assert all(line.line_text == f"{line.file_name[-5:]} {line.line_no}" for line in found)
 
 
@@ -39,7 +41,42 @@ def test_plain_csv_input_refuses_a_file_with_another_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("origin,dest\nAAA,BBB\n")
     (tmp_path / "b.csv").write_text("dest,origin\nAAA,BBB\n")
     with pytest.raises(Exception, match="header does not conform"):
-        tables.read_records(spark, str(tmp_path), "csv").collect()
+        read_records(spark, str(tmp_path), "csv").collect()
+
+
+def test_plain_csv_input_pads_short_lines_and_refuses_long_ones(spark, tmp_path):
+    (tmp_path / "short.csv").write_text('RECORD_ID,origin,dest\n1,AAA,BBB\n2,"A,A"\n3\n')
+    found = read_records(spark, str(tmp_path / "short.csv"), "csv")
+    assert found.collect() == [(1, "AAA", "BBB"), (2, "A,A", None), (3, None, None)]
+    assert found.count() == 3
+    (tmp_path / "long.csv").write_text("origin,dest\nAAA,BBB,CCC\n")
+    with pytest.raises(Exception, match="Too many fields"):
+        read_records(spark, str(tmp_path / "long.csv"), "csv").collect()
+
+
+def test_handed_on_csv_gets_its_types_back_and_loses_only_markers(spark, tmp_path):
+    lines = ["ORIGIN,dep_hour,distance,flight_id", " NONE,7.0,1e2,9007199254740993", '"",NA,inf,']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    found = read_typed(spark, str(tmp_path), "csv", "table").collect()
+    assert found == [(" NONE", 7, 100.0, 9007199254740993), (None, None, None, None)]
+
+
+def test_rows_without_ids_are_split_alike_in_any_layout(spark, tmp_path):
+    lines = [f"A{n % 150},,{n % 3}" for n in range(900)] + [f",A{n},{n % 3}" for n in range(100)]
+
+    def held_out(name, files, split_bytes):
+        (tmp_path / name).mkdir()
+        for at, own in enumerate(files):
+            text = "\n".join(["origin,dest,delay_class_3", *own])
+            (tmp_path / name / f"{at}.csv").write_text(text)
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = read_model_ready(spark, str(tmp_path / name), "csv")
+        assert table.select("record_id").distinct().count() == len(lines)
+        return sorted(fit_split(table, "record_id", "delay_class_3").test(table).collect())
+
+    whole = held_out("whole", [lines], "1m")
+    assert len(whole) == 201
+    assert held_out("dealt", [lines[::-1][at::4] for at in range(4)], "1k") == whole
 
 
 def test_csv_tables_read_back_unchanged(spark, tmp_path):
@@ -65,6 +102,10 @@ def test_json_documents_are_replaced_and_a_cut_one_counts_as_absent(spark, tmp_p
     storage.write_json(spark, location, {"a": "a much longer document"})
     storage.write_json(spark, location, {"é": 0.1 + 0.2})
     assert storage.read_json(spark, location) == {"é": 0.1 + 0.2}
+    assert [file.name for file in (tmp_path / "deep").glob("[!.]*")] == ["report.json"]
+    with open(location, encoding="utf-8") as reader:
+        storage.write_json(spark, location, {})
+        assert "é" in reader.read()
     (tmp_path / "cut.json").write_text('{"a": ')
     assert storage.read_json(spark, str(tmp_path / "cut.json")) is None
 
@@ -72,20 +113,20 @@ def test_json_documents_are_replaced_and_a_cut_one_counts_as_absent(spark, tmp_p
 def test_an_upsert_stopped_while_publishing_loses_nothing(spark, tmp_path, monkeypatch):
     table = tmp_path / "table"
 
-    def upsert(change_id, *rows):
+    def upsert(*rows):
         changes = small_frame(spark, rows, "id int, value string, part int")
-        tables.upsert(changes, str(table), ["id"], "part", str(tmp_path / "staging"), change_id)
+        tables.upsert(changes, str(table), ["id"], "part", str(tmp_path / "staging"))
 
     def stop_half_way(*_):
         for file in table.glob("part=1/*.parquet"):
             file.unlink()
         raise InterruptedError
 
-    upsert(0, (1, "old", 1), (2, "kept", 1), (3, "elsewhere", 2))
+    upsert((1, "old", 1), (2, "kept", 1), (3, "elsewhere", 2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "replace_partitions", stop_half_way)
-        upsert(1, (1, "new", 1), (4, "added", 1))
-    upsert(1, (1, "new", 1), (4, "added", 1))
+        upsert((1, "new", 1), (4, "added", 1))
+    upsert((4, "added", 1))
     stored = dict(spark.read.parquet(str(table)).select("id", "value").collect())
     assert stored == {1: "new", 2: "kept", 3: "elsewhere", 4: "added"}
 

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gatelag.cli import main
 from gatelag.operators.classifiers import TrainingSet
 from gatelag.operators.cleaning import clean
 from gatelag.operators.delays import airport_days
+from gatelag.operators.deliveries import good_records, parse_lines
 from gatelag.operators.features import model_ready
 from gatelag.operators.forest import ForestSettings
 from gatelag.operators.predictions import forecast
@@ -17,6 +19,7 @@ from gatelag.operators.quality import audited_cleaning
 from gatelag.operators.sampling import Split
 from gatelag.queries import plain_sql
 from gatelag.schema import PREDICTION_SCHEMA, RAW_SCHEMA, SCHEDULE_SCHEMA, TARGET
+from gatelag.sources.csv_files import read_lines
 from gatelag.sources.models import SavedModel, save_model
 from gatelag.streaming import flights, models
 from gatelag.streaming.connectors import Sink, read_stream
@@ -68,6 +71,29 @@ def test_cleaning_keeps_its_first_bounds(spark, interrupted, records):
     assert_same(spark.read.parquet(target), clean(whole.drop("loaded_at"), first))
 
 
+def test_arriving_csv_files_end_like_the_batch(spark, tmp_path):
+    inbox, out, progress, aside = (tmp_path / name for name in ("in", "out", "progress", "aside"))
+    inbox.mkdir()
+
+    def deliver(**files):
+        for name, text in files.items():
+            (inbox / f"{name}.csv").write_text(text)
+        main(["stream-files", *map(str, (inbox, out, progress, aside)), "--files-per-batch", "1"])
+
+    # The files and their damaged line are made up for the test.
+    deliver(a="ORIGIN,dep_delay\nAAA,1\n\nBBB\nAAA,1\n", b='dep_delay,dest\n3,CCC\n"cut\n3\n')
+    for note in (progress / "progress" / "commits").glob("*1*"):
+        note.unlink()
+    deliver(c="dep_delay\n500\n", d="origin\n")
+
+    records = good_records(parse_lines(read_lines(spark, str(inbox))))
+    expected = clean(records, {"dep_delay": {"lower": -5.0, "upper": 9.0}}).toArrow()
+    assert len(expected) == 6
+    assert_same(spark.read.parquet(str(out)).drop("batch"), expected)
+    (line,) = spark.read.parquet(str(aside)).collect()
+    assert (line.file_name[-5:], line.line_no, line.line_text) == ("b.csv", 3, '"cut')
+
+
 def test_the_training_table_gets_each_flight_once(spark, interrupted, records):
     whole, target = interrupted(records, RAW_SCHEMA, flights.start_model_ready)
     assert_same(spark.read.parquet(target), model_ready(clean(whole)))
