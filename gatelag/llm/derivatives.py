@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gatelag.llm.blocks import Batches, blocks
 from gatelag.llm.warc import field
-from gatelag.llm.web_pages import Page, Response, first_value, parse_fields
+from gatelag.llm.web_pages import Page, Response, by_name, parse_fields
 
 _MARKUP_TYPES = ("text/html", "application/xhtml+xml", "")
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -47,21 +47,25 @@ def derive_records(records: DataFrame, created: str | None = None) -> DataFrame:
 
 def digest(content: bytes) -> str:
     """A digest as WARC headers usually spell it."""
-    return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+    return _spelled(hashlib.sha1(content).digest())
+
+
+def _spelled(sha1: bytes) -> str:
+    return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
 def _derive(header: str, block: bytes, created: str | None) -> Iterator[dict]:
     version, fields = parse_fields(header)
-    response = Response.parse(block)
+    named, response = by_name(fields), Response.parse(block)
     digests = {
-        "block": _checked(block, first_value(fields, "warc-block-digest")),
-        "payload": _checked(response.payload, first_value(fields, "warc-payload-digest")),
+        "block": _checked(block, named["warc-block-digest"]),
+        "payload": _checked(response.payload, named["warc-payload-digest"]),
     }
-    source_id = first_value(fields, "warc-record-id") or f"<urn:{digests['block']['computed']}>"
-    date = first_value(fields, "warc-date")
+    source_id = named["warc-record-id"] or f"<urn:{digests['block']['computed']}>"
+    date = named["warc-date"]
     links = {
         "WARC-Date": created or date or _UNKNOWN_DATE,
-        "WARC-Target-URI": first_value(fields, "warc-target-uri"),
+        "WARC-Target-URI": named["warc-target-uri"],
         "WARC-Refers-To": source_id,
         "WARC-Refers-To-Date": date,
         **{
@@ -76,8 +80,9 @@ def _derive(header: str, block: bytes, created: str | None) -> Iterator[dict]:
 
     page = _page(response)
     if page:
-        yield _record("conversion", record_id("conversion"), links, "text/plain", page.text)
-        links["WARC-Concurrent-To"] = record_id("conversion")
+        text_id = record_id("conversion")
+        yield _record("conversion", text_id, links, "text/plain", page.text)
+        links["WARC-Concurrent-To"] = text_id
     description = {
         "warc": {"version": version, "headers": fields},
         "http": {"status_line": response.status_line, "headers": response.headers},
@@ -90,7 +95,7 @@ def _derive(header: str, block: bytes, created: str | None) -> Iterator[dict]:
 
 
 def _page(response: Response) -> Page | None:
-    media_type = first_value(response.headers, "content-type").partition(";")[0].strip().lower()
+    media_type = response.named["content-type"].partition(";")[0].strip().lower()
     is_markup = media_type in _MARKUP_TYPES
     text = response.decoded() if is_markup or media_type == "text/plain" else None
     if text is None:
@@ -101,13 +106,13 @@ def _page(response: Response) -> Page | None:
 def _checked(content: bytes, declared: str) -> dict:
     """A computed digest beside the declared one. `verified` is null if that cannot be checked."""
     algorithm, _, value = declared.lower().partition(":")
-    verified = None
+    sha1, verified = hashlib.sha1(content).digest(), None
     if (algorithm := algorithm.replace("-", "")) in ("md5", "sha1", "sha256", "sha512"):
-        actual = hashlib.new(algorithm, content).digest()
+        actual = sha1 if algorithm == "sha1" else hashlib.new(algorithm, content).digest()
         verified = value == actual.hex() or (
             value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
         )
-    return {"computed": digest(content), "declared": declared or None, "verified": verified}
+    return {"computed": _spelled(sha1), "declared": declared or None, "verified": verified}
 
 
 def _record(kind: str, record_id: str, links: dict[str, str], media_type: str, text: str) -> dict:

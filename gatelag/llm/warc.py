@@ -4,7 +4,6 @@ A record is a row with its `header`, which is the version line and the named fie
 were written, and its `block` of content.
 """
 
-import gzip
 import io
 import re
 import zlib
@@ -95,7 +94,7 @@ def _read_file(path: str) -> Iterator[dict]:
     with open_file(path) as file:
         stream = io.BufferedReader(file)
         if stream.peek(2).startswith(_GZIP_MAGIC):
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            stream = io.BufferedReader(_GzipMembers(stream))
         try:
             while header := _next_header(stream):
                 length = _CONTENT_LENGTH.search(header)
@@ -105,10 +104,33 @@ def _read_file(path: str) -> Iterator[dict]:
                 if len(block) < int(length[1]):
                     raise EOFError("the last record is cut short")
                 yield {"header": header.decode(errors="replace"), "block": block}
-        except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
+        except (ValueError, EOFError, zlib.error) as error:
             yield {"damage": f"{path}: {error}"}
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of gzip members in a row. `GzipFile` takes twice as long over small ones."""
+
+    def __init__(self, compressed: BinaryIO) -> None:
+        self._compressed, self._pending, self._member = compressed, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while pending := self._pending or self._compressed.read(io.DEFAULT_BUFFER_SIZE):
+            member = self._member or zlib.decompressobj(_GZIP_FRAMING)
+            content = member.decompress(pending, len(target))
+            self._pending = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+            if content:
+                target[: len(content)] = content
+                return len(content)
+        if self._member:
+            raise EOFError("the last gzip member is cut short")
+        return 0
+
+
 def _next_header(stream: BinaryIO) -> bytes:
     """The lines up to the next blank one, after any blank ones; nothing at the end of the file."""
     header = bytearray()

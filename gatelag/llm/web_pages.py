@@ -4,6 +4,7 @@ import codecs
 import html
 import re
 import zlib
+from collections import defaultdict
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ MAX_PAYLOAD_BYTES = 256 << 20
 Fields = list[tuple[str, str]]
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_FOLD = re.compile(r"\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
@@ -28,7 +29,7 @@ _HIDDEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)(?![\w-]).*?(?:</\1\s*>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCK_ELEMENTS})(?![\w-]){_ATTRIBUTES}>?", re.IGNORECASE)
+_BLOCK_TAG = re.compile(rf"</?+(?ai:{_BLOCK_ELEMENTS})(?![\w-]){_ATTRIBUTES}>?")
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}>?")
 _TITLE = re.compile(rf"<title(?![\w-]){_ATTRIBUTES}>?([^<]*)", re.IGNORECASE)
 _ANCHOR = re.compile(rf"<a(\s{_ATTRIBUTES})", re.IGNORECASE)
@@ -41,30 +42,31 @@ class Response:
 
     status_line: str
     headers: Fields
+    named: dict[str, str]
     payload: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "Response":
         """Split a response, and join the chunks of its payload."""
         if not content.startswith(b"HTTP/"):
-            return cls("", [], content)
+            return cls("", [], by_name([]), content)
         head, *rest = _HEAD_END.split(content, 1)
         status_line, headers = parse_fields(head.decode("latin-1"))
-        body = b"".join(rest)
-        chunked = "chunked" in first_value(headers, "transfer-encoding").lower()
-        return cls(status_line, headers, _unchunked(body) if chunked else body)
+        body, named = b"".join(rest), by_name(headers)
+        chunked = "chunked" in named["transfer-encoding"].lower()
+        return cls(status_line, headers, named, _unchunked(body) if chunked else body)
 
     def decoded(self) -> str | None:
         """The payload as text, or None if its compression is unknown or broken.
 
         The character set is that of a byte order mark, the headers or the markup, or else UTF-8.
         """
-        body = _inflated(self.payload, first_value(self.headers, "content-encoding").lower())
+        body = _inflated(self.payload, self.named["content-encoding"].lower())
         if body is None:
             return None
         if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
             return body.decode("utf-16", "replace")
-        hints = f"{first_value(self.headers, 'content-type')} {body[:1024].decode('latin-1')}"
+        hints = f"{self.named['content-type']} {body[:1024].decode('latin-1')}"
         if (named := _CHARSET.search(hints)) and not body.startswith(codecs.BOM_UTF8):
             with suppress(LookupError, ValueError):
                 return body.decode(named[1], "replace")
@@ -95,18 +97,20 @@ class Page:
 
 def parse_fields(head: str) -> tuple[str, Fields]:
     """The first line of an HTTP or WARC header, and its fields in order, repeats included."""
-    first, *lines = _FOLD.sub(" ", head).split("\n")
+    first, *lines = _FOLD.sub(" ", head.replace("\r", "")).split("\n")
     pairs = (line.partition(":") for line in lines)
     return first.strip(), [(name.strip(), value.strip()) for name, colon, value in pairs if colon]
 
 
-def first_value(fields: Fields, name: str) -> str:
-    """The first value of a field whose name, in lower case, is `name`; empty if there is none."""
-    return next((value for found, value in fields if found.lower() == name), "")
+def by_name(fields: Fields) -> dict[str, str]:
+    """Each field's first value under its lower-case name. An absent field gives empty text."""
+    return defaultdict(str, {name.lower(): value for name, value in reversed(fields)})
 
 
 def _plain(markup_free: str) -> str:
-    return " ".join(html.unescape(markup_free).split())
+    """Text with its entities resolved and single spaces, which most lines have already."""
+    text = html.unescape(markup_free)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unchunked(body: bytes) -> bytes:
