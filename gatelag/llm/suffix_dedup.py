@@ -159,7 +159,8 @@ def _sort_and_compare(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
             lane = zlib.crc32(suffixes.origins[:1].tobytes())
             yield from ranges.value.cut(*sort_run(suffixes), b"", lane, widest).to_batches()
 
-    pieces = texts.mapInArrow(make_runs, _PIECES)
+    # A task that runs again must make the same pieces, in whatever order its rows arrive.
+    pieces = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(make_runs, _PIECES)
     for level in reversed(range(levels)):
         pieces = _merge_level(pieces, ranges, fan**level, fan ** (level - 1) if level else None)
     return pieces
