@@ -6,7 +6,7 @@ a context is a symbol of its own. The other words share one symbol per ending, w
 counts plus one decide, leaving one count for unknown words.
 
 The vocabulary is counted exactly and stays a distributed table. Its commonest words are broadcast,
-which also takes every hot key out of the join that looks up the rest.
+and a join looks up the rest, salting any that is frequent in the scored texts all the same.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from gatelag.llm.blocks import Batches, blocks, bytes_of, lists_of, split_words
 from gatelag.llm.documents import TEXT
-from gatelag.llm.shuffles import broadcast_model, stash
+from gatelag.llm.shuffles import broadcast_model, join_skewed, stash
 from gatelag.llm.suffix_tree import SuffixTree, TreeSettings, fit_tree
 from gatelag.operators.frames import aggregate, with_columns
 
@@ -97,7 +97,7 @@ class LanguageModel:
         scored = stash(with_columns(scored, entry="monotonically_increasing_id()"), "scored")
         others = scored.selectExpr("entry", "explode(other_words) AS word")
         looked_up = aggregate(
-            others.join(self.vocabulary, "word"),
+            join_skewed(others, self.vocabulary, ["word"]),
             ["entry"],
             more_known="count(*)",
             more_log_counts="sum(log10(n + 1))",

@@ -13,6 +13,8 @@ from gatelag.session import default_settings
 from gatelag.sources.workspace import checkpoint, new_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Bounds both the hot keys of a join and the ways that each is split.
+_MOST_SALTS = 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,6 +46,29 @@ def constant_array(numbers: Iterable[float], kind: str = "bigint") -> str:
     return f"from_json('{json.dumps(list(numbers))}', 'array<{kind}>')"
 
 
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether two rows agree in a column, if only by both being null."""
+    return aggregate(rows, [key], n="count(*)").where("n > 1").count() > 0
+
+
+def join_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table of any size with one row per key, where a key may have most of the `rows`.
+
+    A first pass sketches which keys may hold more than a task's share. Their rows are salted by the
+    task that they come from, and the table's are copied for every salt. No result depends on the
+    sketch. The keys must not be null.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    hashed = f"xxhash64({', '.join(keys)})"
+    frequent = rows.selectExpr(f"{hashed} AS key").freqItems(["key"], 1 / salts).first()[0]
+    hot = f"{hashed} IN ({', '.join(f'{key}L' for key in frequent)})" if frequent else "false"
+    salted = with_columns(rows, _salt=f"if({hot}, spark_partition_id() % {salts}, 0)")
+    copies = with_columns(table, _salt=f"explode(sequence(0, if({hot}, {salts - 1}, 0)))")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_values(
     rows: DataFrame, key: str, salt_by: str, /, **values: tuple[str, str]
 ) -> DataFrame:

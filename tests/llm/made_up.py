@@ -18,6 +18,12 @@ CLASHING = (
     "odd.name"
 ).split()
 
+# Small tables would otherwise be broadcast, or merged into a single task.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SYLLABLES = "ka to mi ra sen lo ve du pé an or is ul ne shi bo".split()
 
 Row = tuple[int | None, str | None] | tuple[int | None, str | None, str | None]

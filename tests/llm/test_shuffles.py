@@ -1,6 +1,7 @@
 """Running totals, group values, components and the helpers for blocks."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -8,10 +9,12 @@ import pyarrow as pa
 
 from gatelag.llm.blocks import blocks, bytes_of, split_words, word_starts
 from gatelag.llm.components import connected_components, spanning_stars
-from gatelag.llm.shuffles import with_group_values, with_totals_before
+from gatelag.llm.shuffles import join_skewed, with_group_values, with_totals_before
 from gatelag.llm.spans import merge_spans
 from gatelag.operators.frames import small_frame
+from gatelag.session import default_settings
 from tests.llm import brute_force
+from tests.llm.made_up import AS_IF_LARGE
 
 
 def test_totals_run_on_across_ranges(spark):
@@ -31,6 +34,16 @@ def test_group_values_equal_a_window(spark):
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
+def test_a_skewed_join_equals_a_plain_one_and_splits_its_hot_key(spark):
+    rows = spark.range(0, 6000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    table = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    with default_settings(spark, AS_IF_LARGE):
+        joined = join_skewed(rows, table, ["key"], "left")
+        found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:3] for row in found) == Counter(rows.join(table, "key", "left").collect())
+    assert max(Counter(row.task for row in found).values()) < 2000
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     nodes = random.Random(1).sample(range(-500, 500), 80)
     chain, star, ring = nodes[:24], nodes[24:70], nodes[70:]
