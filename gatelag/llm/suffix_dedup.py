@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from gatelag.llm.blocks import Batches, blocks, bytes_of
 from gatelag.llm.documents import TEXT_BYTES
-from gatelag.llm.shuffles import broadcast_model, shuffle_partitions, stash
+from gatelag.llm.shuffles import (
+    broadcast_model,
+    has_repeats,
+    join_skewed,
+    shuffle_partitions,
+    stash,
+)
 from gatelag.llm.spans import SPANS_TYPE, without_spans
 from gatelag.llm.suffix_runs import Suffixes, as_strings, front_code, merge_runs, sort_run
 from gatelag.llm.suffix_windows import REPEAT, Anchoring
@@ -38,7 +44,7 @@ _MAX_SAMPLED_RANGES = 1024
 
 _TEXT_KEY = ["text_id", "variant"]
 _PIECES = "part int, lane bigint, run binary, repeats binary"
-_REPEATS = "text_id bigint, variant int, start int, stop int"
+_REPEATS = "text_id bigint, variant bigint, start int, stop int"
 
 
 @dataclass(frozen=True)
@@ -133,7 +139,10 @@ def drop_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings
 
 def _with_spans(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Every row as the struct `document`, beside the maximal `spans` of its repeats."""
-    key = [f"coalesce(doc_id, {2**63 - 1}L) AS text_id", f"hash({TEXT_BYTES}) AS variant"]
+    text_id = f"coalesce(doc_id, {2**63 - 1}L) AS text_id"
+    # Every suffix carries its text's key, and a hash would not compress. Unique ids need none.
+    ambiguous = has_repeats(documents.selectExpr(text_id), "text_id")
+    key = [text_id, f"xxhash64({TEXT_BYTES}) AS variant" if ambiguous else "0L AS variant"]
     texts = documents.selectExpr(*key, f"{TEXT_BYTES} AS text")
     repeats = stash(_sort_and_compare(texts, settings), "repeats")
 
@@ -143,7 +152,8 @@ def _with_spans(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
     chained = with_columns(opening, start=f"max(opens) OVER ({in_order})")
     maximal = aggregate(chained, [*_TEXT_KEY, "start"], stop="max(stop)")
     spans = aggregate(maximal, _TEXT_KEY, spans="sort_array(collect_list(struct(start, stop)))")
-    joined = documents.selectExpr("struct(*) AS document", *key).join(spans, _TEXT_KEY, "left")
+    keyed = documents.selectExpr("struct(*) AS document", *key)
+    joined = join_skewed(keyed, spans, _TEXT_KEY, "left")
     return joined.selectExpr("document", f"coalesce(spans, CAST(array() AS {SPANS_TYPE})) AS spans")
 
 
@@ -155,7 +165,7 @@ def _sort_and_compare(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     ranges, widest = broadcast_model(texts.sparkSession, fitted), fan ** (levels - 1)
 
     def make_runs(batches: Batches) -> Batches:
-        for suffixes in _runs(batches, ranges.value.anchoring, settings.run_suffixes):
+        for suffixes in _runs(_each_once(batches), ranges.value.anchoring, settings.run_suffixes):
             lane = zlib.crc32(suffixes.origins[:1].tobytes())
             yield from ranges.value.cut(*sort_run(suffixes), b"", lane, widest).to_batches()
 
@@ -189,6 +199,16 @@ def _merge_level(pieces: DataFrame, ranges: Broadcast, span: int, finer: int | N
     return dealt.applyInArrow(merge, _PIECES if finer else _REPEATS)
 
 
+def _each_once(batches: Batches) -> Batches:
+    """Sorted texts without the repeats of a row, whose suffixes would never settle each other."""
+    last = None
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy() for name in _TEXT_KEY])
+        new = np.append(tuple(keys[0]) != last, (keys[1:] != keys[:-1]).any(axis=1))
+        last = tuple(keys[-1])
+        yield batch if new.all() else batch.filter(new)
+
+
 def _runs(batches: Batches, anchoring: Anchoring, size: int) -> Iterator[Suffixes]:
     """A task's suffixes in groups of about `size`. A long text may span any number of them."""
     held, count = [], 0

@@ -18,7 +18,7 @@ from gatelag.llm.blocks import offsets_of
 ORIGIN = np.dtype(
     [
         ("doc_id", "<i8"),
-        ("variant", "<i4"),
+        ("variant", "<i8"),
         ("offset", "<i4"),
         ("nearest", "<i2"),
         ("farthest", "<i2"),

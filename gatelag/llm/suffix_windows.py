@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from gatelag.llm.spans import merge_spans
 from gatelag.llm.suffix_runs import ORIGIN, Suffixes, as_strings, common_prefixes, leading
 
-REPEAT = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("stop", "<i4")])
+REPEAT = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
 _LONGEST_SEED = 24
 _WINDOWS_PER_STEP = 1 << 16

@@ -90,3 +90,11 @@ def test_avoiding_common_seeds_spreads_the_edges_of_a_shared_passage():
 
     assert largest_group_sent(Anchoring(100)) > 200
     assert largest_group_sent(Anchoring(100).avoiding(np.frombuffer(seeds, np.uint8))) < 40
+
+
+def test_texts_without_ids_are_told_apart_where_a_short_hash_would_confuse_them(spark):
+    many = spark.range(400_000).selectExpr("repeat(sha2(string(id), 256), 1 + id % 2 * 3) AS text")
+    alike = many.selectExpr("text", "count(*) OVER (PARTITION BY hash(binary(text))) AS n")
+    rows = [(None, row.text) for row in alike.where("n > 1").collect()]
+    found = find_repeats(documents(spark, rows)).collect()
+    assert {(row.n_bytes, len(row.kept)) for row in found} == {(64, 64), (256, 64)}
