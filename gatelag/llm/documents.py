@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.operators.frames import aggregate
+from gatelag.llm.shuffles import has_repeats, join_skewed
+from gatelag.operators.frames import aggregate, with_columns
+from gatelag.operators.ranking import number_rows, top_rows
+from gatelag.sources.workspace import checkpoint
 
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 
+# Up to so many repeats of a row meet their decisions in one task.
+_LISTED_REPEATS = 64
+
 
 def row_key(*columns: str) -> str:
     """SQL for the column `row_key`, equal for rows that agree in id, text and these columns.
@@ -17,21 +23,55 @@ def row_key(*columns: str) -> str:
     return f"struct(doc_id, xxhash64({', '.join(['text', *columns])}) AS content) AS row_key"
 
 
+def with_occurrences(rows: DataFrame) -> DataFrame:
+    """Compute rows once, and number those of each `row_key` from 1 as `occurrence`.
+
+    The two together name a row however the input is partitioned, so hashes of them spread the
+    repeats of one row as they spread different rows.
+    """
+    pinned = checkpoint(with_columns(rows, arrival="monotonically_increasing_id()"))
+    if has_repeats(pinned, "row_key"):
+        return number_rows(pinned, ["row_key"], ["arrival"], "occurrence").drop("arrival")
+    return with_columns(pinned, occurrence="1L").drop("arrival")
+
+
 def pair_with_decisions(
     documents: DataFrame, key: str, decisions: DataFrame, decision: str
 ) -> DataFrame:
-    """Give each decision to one document with its `row_key`; documents left without one go.
+    """Give every document one of the `decisions`, of which each `row_key` has one per `occurrence`.
 
-    Returns the `decision` and the struct `document`, in which no column's name can clash.
+    Returns the `decision` and the struct `document`, in which no column's name can clash. Texts are
+    shuffled once, but for rows with very many repeats, which are first numbered across tasks.
     """
-    lists = aggregate(decisions, ["row_key"], choices=f"sort_array(collect_list({decision}))")
-    keyed = documents.select(F.struct("*").alias("document"), F.expr(key))
-    turn = "row_number() OVER (PARTITION BY row_key ORDER BY row_key) - 1"
-    joined = keyed.join(lists, "row_key")
-    paired = joined.selectExpr("document", f"get(choices, {turn}) AS decision")
-    return paired.where("decision IS NOT NULL")
+    keyed = _keyed(documents, key)
+    decided = checkpoint(decisions.selectExpr("row_key", "occurrence", f"{decision} AS decision"))
+    crowds = decided.where(f"occurrence = {_LISTED_REPEATS + 1}")
+    if crowds.count() == 0:
+        return _pair_in_turn(keyed, decided)
+
+    marks = crowds.selectExpr("row_key", "true AS crowded")
+    keyed, decided = (join_skewed(side, marks, ["row_key"], "left") for side in (keyed, decided))
+    few = _pair_in_turn(keyed.where("crowded IS NULL"), decided.where("crowded IS NULL"))
+    numbered = with_occurrences(keyed.where("crowded"))
+    many = numbered.join(decided.where("crowded"), ["row_key", "occurrence"])
+    return few.union(many.select("document", "decision"))
 
 
 def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One document, with all its columns, for each `row_key` in `chosen`."""
-    return pair_with_decisions(documents, row_key(), chosen, "true").select("document.*")
+    """One document, with all its columns, for each of the distinct `row_key`s in `chosen`.
+
+    A task sends on just one of a row's repeats.
+    """
+    single = top_rows(_keyed(documents, row_key()), ["row_key"], ["row_key"], 1, "turn")
+    # Catalyst would move a semi-join ahead of that thinning.
+    return single.join(chosen.select("row_key"), "row_key").select("document.*")
+
+
+def _keyed(documents: DataFrame, key: str) -> DataFrame:
+    return documents.select(F.struct("*").alias("document"), F.expr(key))
+
+
+def _pair_in_turn(keyed: DataFrame, decided: DataFrame) -> DataFrame:
+    lists = aggregate(decided, ["row_key"], choices="sort_array(collect_list(decision))")
+    turn = "row_number() OVER (PARTITION BY row_key ORDER BY row_key) - 1"
+    return keyed.join(lists, "row_key").selectExpr("document", f"get(choices, {turn}) AS decision")

@@ -155,14 +155,16 @@ def build_index(
     overflow = with_columns(keys.where(crowded), pages=f"ceil(load / {capacity})").selectExpr(
         "key", "pages", f"sum(pages) OVER (PARTITION BY {bucket} ORDER BY key) AS last_page"
     )
+    # Repeats of one row differ in nothing but the task that they come from.
+    salted = with_columns(entries, salt="bigint(hash(row_key)) + spark_partition_id()")
     placed = with_columns(
-        join_lookup(entries, overflow, "key", salt_by="row_key"),
+        join_lookup(salted, overflow, "key", salt_by="salt"),
         bucket=bucket,
-        page="coalesce(last_page - pmod(xxhash64(row_key), pages), 0)",
+        page="coalesce(last_page - pmod(salt, pages), 0)",
     )
     dealt = placed.repartitionById(tasks, F.expr(f"int((bucket + page) % {tasks})"))
     stored = with_columns(
-        dealt.drop("pages", "last_page"),
+        dealt.drop("salt", "pages", "last_page"),
         entry="monotonically_increasing_id()",
         overflow="page > 0",
         copies="1L",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gatelag.llm.blocks import bytes_of, text_blocks, word_starts
-from gatelag.llm.documents import pair_with_decisions, row_key
+from gatelag.llm.documents import pair_with_decisions, row_key, with_occurrences
 from gatelag.llm.shuffles import constant_array, with_totals_before
 from gatelag.operators.frames import aggregate, join_lookup, small_frame, with_columns
 from gatelag.sources.workspace import checkpoint
@@ -53,8 +53,8 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
 
     Returns a row per document: `doc_id`, its `size` in words between ASCII white space, its
     source's `source_size` and `target`, the words `taken`, `source`, its `positions` in the mix,
-    counted from 0, and `row_key`. Documents are taken whole, the last one if at least half fits.
-    The same rows give the same mix however they are partitioned.
+    counted from 0, `row_key` and `occurrence`. Documents are taken whole, the last one if at least
+    half fits. The same rows give the same mix however they are partitioned.
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken.
     Repeated rows and null ids are queued like any other. Equal finish times go by source. No
@@ -62,7 +62,8 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
     """
     size = F.arrow_udf(_word_counts, LongType())("text")
     sized = documents.select(F.expr(_ROW_KEY), F.expr(_QUEUE), size.alias("size"))
-    sized = checkpoint(with_columns(sized, draw=f"xxhash64({settings.seed}, row_key)"))
+    draw = f"xxhash64({settings.seed}, row_key, occurrence)"
+    sized = with_columns(with_occurrences(sized), draw=draw)
     sources = checkpoint(_weighed_sources(sized, settings.weights))
     totals = aggregate(sources, words="sum(source_size)", weight="sum(weight)").first()
     budget = settings.budget_share * (totals.words or 0)
@@ -81,7 +82,7 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
     fits = f"finish IS NOT NULL AND mixed_before + size / 2 <= {float(budget)!r}D"
     per_document = aggregate(
         mixed,
-        ["entry", "row_key", "queue", "size", "source_size", "weight"],
+        ["entry", "row_key", "occurrence", "queue", "size", "source_size", "weight"],
         positions=f"sort_array(collect_list(position) FILTER (WHERE {fits}))",
     )
     return per_document.selectExpr(
@@ -93,6 +94,7 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
         "queue.source",
         "positions",
         "row_key",
+        "occurrence",
     )
 
 
@@ -103,8 +105,7 @@ def mix_documents(
 
     Its place in the mix is put in `position_column`, replacing such a column, unless that is None.
     """
-    taken = plan_mix(documents, settings).where("taken > 0")
-    paired = pair_with_decisions(documents, _ROW_KEY, taken, "positions")
+    paired = pair_with_decisions(documents, _ROW_KEY, plan_mix(documents, settings), "positions")
     repeated = paired.selectExpr("document", "explode(decision) AS position")
     document = F.col("document")
     if position_column:

@@ -81,8 +81,9 @@ class Resampler:
         """
         if not 0 <= share <= 1:
             raise ValueError(f"The share to keep must lie between 0 and 1, not {share}")
-        keyed = checkpoint(self._keyed(documents).drop("document"))
-        ranked = number_rows(keyed, [], [F.desc("gumbel_key"), "doc_id"], "draw_rank")
+        keyed = self._keyed(documents).drop("document")
+        keyed = checkpoint(with_columns(keyed, arrival="monotonically_increasing_id()"))
+        ranked = number_rows(keyed, [], [F.desc("gumbel_key"), "doc_id", "arrival"], "draw_rank")
         kept = f"draw_rank <= {round(share * keyed.count())} AS kept"
         return ranked.selectExpr("doc_id", kept, "log_weight", "gumbel_key", "draw_rank")
 
@@ -127,7 +128,8 @@ def labelled_target(
     theirs among all labelled documents, or 1 if there are none. Null labels are no labels, and of
     several labels for a document the lowest counts.
     """
-    known = labels.where("quality IS NOT NULL").join(documents.select("doc_id"), "doc_id", "semi")
+    ids = documents.select("doc_id").distinct()
+    known = labels.select("doc_id", "quality").where("quality IS NOT NULL").join(ids, "doc_id")
     verdicts = checkpoint(aggregate(known, ["doc_id"], good="min(int(quality = 1))"))
     share = aggregate(verdicts, share="coalesce(avg(good), 1D)").first().share
     good = verdicts.where("good = 1").select("doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from gatelag.functions.sql import column
-from gatelag.llm.documents import TEXT_BYTES, pair_with_decisions, row_key
+from gatelag.llm.documents import TEXT_BYTES, pair_with_decisions, row_key, with_occurrences
 from gatelag.llm.shuffles import constant_array, with_group_values
 from gatelag.operators.frames import aggregate, with_columns
 from gatelag.operators.ranking import number_rows
@@ -37,6 +37,9 @@ _NO_CUT = 1 << (_COORDINATE_BITS + _TEXT_BITS + _COPY_BITS)
 _WHOLE_GROUP_SHARE, _CUT_PRECISION = 0.01, 0.001
 _BINS_PER_PASS, _FEWEST_BINS_PER_NODE = 1 << 14, 16
 
+_ROW = ("row_key", "occurrence")
+_ROW_HASH = f"xxhash64({', '.join(_ROW)})"
+
 
 @dataclass(frozen=True)
 class ShardSettings:
@@ -77,9 +80,9 @@ class _Search:
 def assign_shards(documents: DataFrame, settings: ShardSettings = ShardSettings()) -> DataFrame:
     """Give every document a `shard` from 0, and a `slot` in it, gapless from 0 in order of id.
 
-    Also returns `doc_id`, `size` (the text's UTF-8 bytes plus `RECORD_BYTES`), `text_crc32` and
-    `row_key`. Equal texts are one point of the tree and share a shard. Only a group of more than a
-    hundredth of a shard may be cut through, where the balance demands it.
+    Also returns `doc_id`, `size` (the text's UTF-8 bytes plus `RECORD_BYTES`), `text_crc32`,
+    `row_key` and `occurrence`. Equal texts are one point of the tree and share a shard. Only a
+    group of more than a hundredth of a shard may be cut through, where the balance demands it.
 
     A null text is empty. A null category is one more category; a null or NaN number is the lowest.
     Repeated rows and null ids, which come first, each get a slot. With few documents some shards
@@ -87,7 +90,7 @@ def assign_shards(documents: DataFrame, settings: ShardSettings = ShardSettings(
     """
     axes = [f"axis_{at}" for at in range(len(settings.dimensions))]
     fields = documents.selectExpr(*map(column, settings.dimensions)).schema
-    rows = checkpoint(
+    rows = with_occurrences(
         documents.selectExpr(
             _row_key(settings),
             f"length({TEXT_BYTES}) + {RECORD_BYTES}L AS size",
@@ -105,19 +108,19 @@ def assign_shards(documents: DataFrame, settings: ShardSettings = ShardSettings(
     shard_bytes = whole.total / shards
 
     shared = {f"group_{axis}": ("min", axis) for axis in axes}
-    grouped = with_group_values(rows, "text_hash", "row_key", group_size=("sum", "size"), **shared)
+    grouped = with_group_values(rows, "text_hash", _ROW_HASH, group_size=("sum", "size"), **shared)
     tie = _tie_break(f"group_size > {shard_bytes * _WHOLE_GROUP_SHARE}D")
     positions = ", ".join(f"{_scaled(f'group_{axis}', *whole[axis])} | {tie}" for axis in axes)
     points = checkpoint(
-        grouped.selectExpr("row_key", "size", "text_crc32", f"array({positions}) AS positions")
+        grouped.selectExpr(*_ROW, "size", "text_crc32", f"array({positions}) AS positions")
     )
 
     nodes = _grow(points, len(axes), shards, shard_bytes * _CUT_PRECISION)
     shard = f"{constant_array((node.shards[0] for node in nodes), 'int')}[node]"
     placed = _with_node(points, nodes).selectExpr(
-        "row_key.doc_id", "size", "text_crc32", f"{shard} AS shard", "row_key"
+        "row_key.doc_id", "size", "text_crc32", f"{shard} AS shard", *_ROW
     )
-    return with_columns(number_rows(placed, ["shard"], ["row_key"], "slot"), slot="slot - 1")
+    return with_columns(number_rows(placed, ["shard"], _ROW, "slot"), slot="slot - 1")
 
 
 def shard_documents(documents: DataFrame, settings: ShardSettings = ShardSettings()) -> DataFrame:
@@ -235,7 +238,7 @@ def _scaled(axis: str, low: float | None, high: float | None) -> str:
 
 def _tie_break(divisible: str) -> str:
     text = f"shiftleft(shiftrightunsigned(text_hash, {64 - _TEXT_BITS}), {_COPY_BITS})"
-    return f"{text} | pmod(if({divisible}, xxhash64(row_key), text_hash), {1 << _COPY_BITS})"
+    return f"{text} | pmod(if({divisible}, {_ROW_HASH}, text_hash), {1 << _COPY_BITS})"
 
 
 def _row_key(settings: ShardSettings) -> str:

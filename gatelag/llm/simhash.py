@@ -61,7 +61,7 @@ def find_near_copies(
         texts.select(
             "row_key",
             fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint"),
-            F.expr(f"pmod(xxhash64(row_key), {salts}) AS salt"),
+            F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {salts}) AS salt"),
         )
     )
     roots = connected_components(checkpoint(_search(rows, settings, _contracted)))

@@ -67,7 +67,8 @@ def write_token_files(
     Writing again replaces the manifest, so earlier files no longer count.
 
     A null text is empty and becomes its end id alone. Null ids come last. Rows that share an id are
-    all written, ordered by text. No documents give an empty manifest. Other columns are not read.
+    all written, ordered by a hash of their text. No documents give an empty manifest. Other columns
+    are not read.
     """
     spark = documents.sparkSession
     folder = _folder(spark, location)
@@ -85,9 +86,12 @@ def write_token_files(
             place = {"part": part, "number": number, "name": name}
             yield pa.RecordBatch.from_pylist([place | counts])
 
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    texts = documents.selectExpr(
+        "bigint(doc_id) AS doc_id", f"{TEXT} AS text", "spark_partition_id() AS origin"
+    ).withColumn("content", F.xxhash64("text"))
+    # Ranges can thus part the rows of one id, and even the repeats of one row.
+    order = [F.asc_nulls_last("doc_id"), "content", "origin"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     listing = "part bigint, number bigint, name string, documents bigint, tokens bigint"
     written = checkpoint(ordered.mapInArrow(write, listing))
     manifest = with_totals_before(written, ["part", "number"], first_token="tokens")

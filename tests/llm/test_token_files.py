@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from gatelag.llm.addressable_codes import AddressableCodes, Cursor
 from gatelag.llm.token_files import read_documents, read_tokens, write_token_files
@@ -27,6 +28,10 @@ def plain_ids(texts, file):
     return [encoding.ids for encoding in encodings]
 
 
+def signed_hash(text):
+    return int.from_bytes(xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     parts = [*" \n\t\r\x0b\x1c\x85    　'.,!<|_1é€語😀Z", "  ", "'s", "ll"]
@@ -57,7 +62,7 @@ def test_small_ids_take_less_room():
 
 def test_files_read_back_in_order_and_at_random(spark, tmp_path):
     rows = [*awkward_rows(), *((at, prose(at, 100)) for at in range(200, 0, -1))]
-    ordered = sorted(rows, key=lambda row: (null_last(row[0]), row[1] or ""))
+    ordered = sorted(rows, key=lambda row: (null_last(row[0]), signed_hash(row[1])))
     lists = [[*ids, 7] for ids in plain_ids([row[1] or "" for row in ordered], tokenizer_file())]
     location = str(tmp_path / "token files")
     write_token_files(documents(spark, [(1, None)]), location, tokenizer_file(), 7)
