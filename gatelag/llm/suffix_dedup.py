@@ -52,12 +52,13 @@ class RepeatSettings:
     """Passages of `min_bytes` or more count as repeats. The rest shapes the sort, not the result.
 
     A task holds about `run_suffixes` suffixes, at under 1 kB each while it works on them, and
-    merges about `fan_in` runs at most.
+    merges about `fan_in` runs at most. A lower one takes less time per level, as the pieces are
+    larger, but every further level shuffles all suffixes again.
     """
 
     min_bytes: int = 100
     run_suffixes: int = 160_000
-    fan_in: int = 1024
+    fan_in: int = 8192
 
     def __post_init__(self) -> None:
         if not 2 <= self.min_bytes <= 1000 or self.run_suffixes < 1 or self.fan_in < 2:
