@@ -12,11 +12,17 @@ from pyspark.sql import SparkSession
 # fifty columns is larger. With this limit Spark splits such a stage into small methods instead.
 TUNING = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# These can only be chosen before Spark starts. A checkpoint goes once no frame refers to it.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "gatelag", **settings: str) -> SparkSession:
     """A tuned session. The master and the resources come from `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName(app_name)
-    return tune(builder.config(map={"spark.ui.enabled": "false", **settings}).getOrCreate())
+    return tune(builder.config(map={**_AT_START, **settings}).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,6 +58,18 @@ def require_replaceable(spark: SparkSession, location: str, own_names: str) -> N
         raise FileExistsError(f"{location} holds something other than an earlier output")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name for one block of code, and remove just that afterwards."""
+    location = join(parent, f"scratch-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
     """Write one JSON document, replacing an earlier one. Doubles keep their full precision.
 

@@ -1,7 +1,9 @@
 """Reading and writing files. All file content is made up for the test."""
 
+import gc
 import gzip
 import tempfile
+import time
 
 import pytest
 
@@ -141,6 +143,29 @@ def test_work_folders_lie_in_the_shared_folder_if_there_is_one(spark):
     assert storage.is_within(spark, workspace.new_folder(spark, "test"), shared)
 
 
+def test_a_temporary_folder_goes_even_after_an_error_and_takes_nothing_else(spark, tmp_path):
+    (tmp_path / "neighbour").write_text("stays")
+    with pytest.raises(KeyError), storage.temporary_folder(spark, str(tmp_path)) as folder:
+        storage.write_json(spark, storage.join(folder, "inner", "draft.json"), {})
+        raise KeyError
+    assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
+
+
+def test_a_checkpoint_is_released_once_no_frame_needs_it(spark):
+    def location_of(frame):
+        return frame._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+    derived = workspace.checkpoint(spark.range(5)).where("id > 2")
+    unused = location_of(workspace.checkpoint(spark.range(5)))
+    deadline = time.monotonic() + 60
+    while storage.exists(spark, unused) and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert not storage.exists(spark, unused)
+    assert derived.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.local_folder("yarn")
