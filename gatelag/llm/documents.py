@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatelag.llm.shuffles import has_repeats, join_skewed
 from gatelag.operators.frames import aggregate, with_columns
-from gatelag.operators.ranking import number_rows, top_rows
+from gatelag.operators.ranking import top_rows
 from gatelag.sources.workspace import checkpoint
 
 TEXT = "coalesce(text, '')"
@@ -27,12 +27,19 @@ def with_occurrences(rows: DataFrame) -> DataFrame:
     """Compute rows once, and number those of each `row_key` from 1 as `occurrence`.
 
     The two together name a row however the input is partitioned, so hashes of them spread the
-    repeats of one row as they spread different rows.
+    repeats of one row as they spread different rows. The repeats that one task read are numbered on
+    their own, going on from the count of the tasks before it.
     """
-    pinned = checkpoint(with_columns(rows, arrival="monotonically_increasing_id()"))
-    if has_repeats(pinned, "row_key"):
-        return number_rows(pinned, ["row_key"], ["arrival"], "occurrence").drop("arrival")
-    return with_columns(pinned, occurrence="1L").drop("arrival")
+    origin = {"_task": "spark_partition_id()", "_arrival": "monotonically_increasing_id()"}
+    pinned, cell = checkpoint(with_columns(rows, **origin)), ["row_key", "_task"]
+    if not has_repeats(pinned, "row_key"):
+        return with_columns(pinned, occurrence="1L").drop(*origin)
+    before = "sum(n) OVER (PARTITION BY row_key ORDER BY _task) - n AS _before"
+    starts = aggregate(pinned, cell, n="count(*)").selectExpr(*cell, before)
+    within = "row_number() OVER (PARTITION BY row_key, _task ORDER BY _arrival)"
+    joined = pinned.join(starts.hint("merge"), cell)
+    numbered = with_columns(joined, occurrence=f"_before + {within}")
+    return checkpoint(numbered.drop(*origin, "_before"))
 
 
 def pair_with_decisions(
