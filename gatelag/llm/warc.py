@@ -8,6 +8,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,9 +23,11 @@ from gatelag.sources.tables import read_table, write_table
 
 # A file is closed once it holds about this much content, before compression.
 FILE_BYTES = 64 << 20
+# A row of Spark holds less than 2 GiB, header included.
+MAX_BLOCK_BYTES = 2000 << 20
 
 _RECORDS = pa.schema({"header": pa.string(), "block": pa.binary(), "damage": pa.string()})
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
+_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
 _LONGEST_HEADER = 1 << 20
 _GZIP_MAGIC, _GZIP_FRAMING, _GZIP_LEVEL = b"\x1f\x8b", 31, 1
 
@@ -60,11 +63,14 @@ def write_archives(records: DataFrame, location: str, file_bytes: int = FILE_BYT
     return write_table(written, storage.join(location, "manifest"))
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, max_block_bytes: int = MAX_BLOCK_BYTES
+) -> DataFrame:
     """The records of `write_archives`, or of any plain or gzipped WARC files in a folder or glob.
 
     Each file is streamed by a task. Where a file is cut short or broken, its records up to there
-    are returned, and then one row with no header that describes the `damage`.
+    are returned, and then one row with no header that describes the `damage`. Such a row also
+    stands for a record of more than `max_block_bytes`, after which reading goes on.
     """
     manifest = storage.join(location, "manifest")
     if storage.exists(spark, manifest):
@@ -74,13 +80,14 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     else:
         storage.require(spark, location, "web archive")
         files = spark.read.format("binaryFile").load(location).select("path")
-    return one_task_each(files).mapInArrow(_read_files, from_arrow_schema(_RECORDS))
+    read = partial(_read_files, max_block_bytes=max_block_bytes)
+    return one_task_each(files).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _read_files(batches: Batches) -> Batches:
+def _read_files(batches: Batches, max_block_bytes: int) -> Batches:
     held, size = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        for record in _read_file(path):
+        for record in _read_file(path, max_block_bytes):
             held.append(record)
             size += sum(map(len, record.values()))
             if size >= BLOCK_BYTES:
@@ -90,7 +97,7 @@ def _read_files(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 
-def _read_file(path: str) -> Iterator[dict]:
+def _read_file(path: str, max_block_bytes: int) -> Iterator[dict]:
     with open_file(path) as file:
         stream = io.BufferedReader(file)
         if stream.peek(2).startswith(_GZIP_MAGIC):
@@ -100,14 +107,25 @@ def _read_file(path: str) -> Iterator[dict]:
                 length = _CONTENT_LENGTH.search(header)
                 if not header.startswith(b"WARC/") or not length:
                     raise ValueError("a record lacks its version or its length")
-                block = stream.read(int(length[1]))
-                if len(block) < int(length[1]):
-                    raise EOFError("the last record is cut short")
-                yield {"header": header.decode(errors="replace"), "block": block}
+                fields, size = header.decode(errors="replace"), int(length[1])
+                if size <= max_block_bytes:
+                    yield {"header": fields, "block": b"".join(_pieces(stream, size))}
+                else:
+                    skipped = sum(map(len, _pieces(stream, size)))
+                    yield {"damage": f"{path}: a record of {skipped} bytes is too long: {fields}"}
         except (ValueError, EOFError, zlib.error) as error:
             yield {"damage": f"{path}: {error}"}
 
 
+def _pieces(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """The next `size` bytes a piece at a time, so that a false size reserves no memory."""
+    while size:
+        if not (piece := stream.read(min(size, BLOCK_BYTES))):
+            raise EOFError("the last record is cut short")
+        size -= len(piece)
+        yield piece
+
+
 class _GzipMembers(io.RawIOBase):
     """The content of gzip members in a row. `GzipFile` takes twice as long over small ones."""
 

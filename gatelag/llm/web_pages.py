@@ -5,6 +5,7 @@ import html
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -18,6 +19,19 @@ _FOLD = re.compile(r"\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
+# Character sets that browsers read as a wider one, because pages that name them mean that.
+_WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
+# Python has codecs of these names, but no page is written in them.
+_NOT_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
+
 # The elements that start a new line of text.
 _BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|header|"
@@ -34,6 +48,8 @@ _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}>?")
 _TITLE = re.compile(rf"<title(?![\w-]){_ATTRIBUTES}>?([^<]*)", re.IGNORECASE)
 _ANCHOR = re.compile(rf"<a(\s{_ATTRIBUTES})", re.IGNORECASE)
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
+# Eight digits are beyond Unicode already, so further ones change nothing.
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -66,10 +82,10 @@ class Response:
             return None
         if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
             return body.decode("utf-16", "replace")
-        hints = f"{self.named['content-type']} {body[:1024].decode('latin-1')}"
-        if (named := _CHARSET.search(hints)) and not body.startswith(codecs.BOM_UTF8):
-            with suppress(LookupError, ValueError):
-                return body.decode(named[1], "replace")
+        if not body.startswith(codecs.BOM_UTF8):
+            for charset in _charsets(self.named["content-type"], body):
+                with suppress(LookupError, ValueError):
+                    return body.decode(charset, "replace")
         return body.decode("utf-8-sig", "replace")
 
 
@@ -91,7 +107,7 @@ class Page:
         return cls(
             "\n".join(filter(None, map(_plain, filter(None, lines)))),
             _plain(title[1]) if title else None,
-            [html.unescape(target[target.lastindex]) for target in targets],
+            [_unescaped(target[target.lastindex]) for target in targets],
         )
 
 
@@ -107,9 +123,32 @@ def by_name(fields: Fields) -> dict[str, str]:
     return defaultdict(str, {name.lower(): value for name, value in reversed(fields)})
 
 
+def _charsets(content_type: str, body: bytes) -> Iterator[str]:
+    """The codec that the headers name, and then the one that the markup names."""
+    if in_headers := _codec(content_type):
+        yield in_headers
+    # Markup that can be read byte by byte is not in UTF-16 or UTF-32, whatever it says.
+    in_markup = _codec(body[:1024].decode("latin-1"))
+    if in_markup and not in_markup.startswith(("utf-16", "utf-32")):
+        yield in_markup
+
+
+def _codec(hint: str) -> str | None:
+    if label := _CHARSET.search(hint):
+        with suppress(LookupError):
+            name = codecs.lookup(label[1]).name
+            return None if name in _NOT_CHARSETS else _WIDER_CHARSETS.get(name, name)
+    return None
+
+
+def _unescaped(text: str) -> str:
+    """Like `html.unescape`, which alone would fail on a number of thousands of digits."""
+    return html.unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _plain(markup_free: str) -> str:
     """Text with its entities resolved and single spaces, which most lines have already."""
-    text = html.unescape(markup_free)
+    text = _unescaped(markup_free)
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 

@@ -121,6 +121,17 @@ def test_foreign_files_are_read_up_to_any_damage(spark, tmp_path):
     assert all((row.header is None) == (row.damage is not None) for row in rows)
 
 
+def test_a_record_too_long_to_hold_is_reported_and_the_next_is_read(spark, tmp_path):
+    page, _, long = (framed(*each) for each in RECORDS[:3])
+    # The last length is false on purpose.
+    false = framed(f"WARC/1.0\r\nContent-Length: {10**17}", b"short")
+    (tmp_path / "crawl.warc").write_bytes(long + page + false)
+    too_long, read, cut = read_archives(spark, str(tmp_path), max_block_bytes=1000).collect()
+    assert too_long.header is None and "<urn:long>" in too_long.damage
+    assert (read.header, read.block) == RECORDS[0]
+    assert cut.damage.endswith("cut short")
+
+
 @pytest.mark.parametrize(
     ("headers", "body", "text"),
     [
@@ -131,6 +142,13 @@ def test_foreign_files_are_read_up_to_any_damage(spark, tmp_path):
         (b"Content-Type: text/html;\r\n charset=latin-1", b"\xe9", "é"),
         (b"Content-Type: text/html", b"<meta charset='cp1252'>\x80", "<meta charset='cp1252'>€"),
         (b"Content-Type: text/html; charset=nonsense", b"\xc3\xa9\xff", "é�"),
+        (b"Content-Type: text/html; charset=nonsense", b"charset=koi8-r \xc1", "charset=koi8-r а"),
+        (b"Content-Type: text/html; charset=ISO-8859-1", b"\x93\xe9\x94", "“é”"),
+        (b"Content-Type: text/html; charset=gb2312", "體".encode("gbk"), "體"),
+        (b"Content-Type: text/html; charset=utf-16le", b"a\x00", "a"),
+        (b"Content-Type: text/html", b"<meta charset=utf-16>\xc3\xa9", "<meta charset=utf-16>é"),
+        (b"Content-Type: text/html; charset=unicode_escape", b"a\\nb", "a\\nb"),
+        (b"Content-Type: text/html; charset=base64", b"abcd", "abcd"),
     ],
 )
 def test_payloads_are_decoded(headers, body, text):
@@ -144,8 +162,9 @@ def test_payloads_are_decoded(headers, body, text):
         ('<p title="x > y">1 < 2<br>&lt;p&gt;', "1 < 2\n<p>"),
         ("kept<script>never closed", "kept"),
         ("kept" + "<a href='" * 50_000, "kept"),
+        (f"<a href='&#{'7' * 5000};'>&#{'0' * 5000}65;&#{'9' * 5000};&#233;", "A�é"),
     ],
-    ids=["hidden", "brackets", "open script", "open tags"],
+    ids=["hidden", "brackets", "open script", "open tags", "endless entities"],
 )
 def test_text_is_taken_from_broken_markup(markup, text):
     assert Page.parse(markup).text == text
