@@ -1,12 +1,11 @@
 """Scoring texts with a variable-order language model that is learned from the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. A probabilistic suffix tree predicts each token's symbol. A word that is frequent enough to be
-a context is a symbol of its own. The other words share one symbol per ending, within which their
-counts plus one decide, leaving one count for unknown words.
+text. A probabilistic suffix tree predicts each token. Every word is a symbol of its own, named by a
+64-bit hash of all its bytes. Without a context the words' counts plus one decide, leaving one count
+for unknown words.
 
-The vocabulary is counted exactly and stays a distributed table. Its commonest words are broadcast,
-and a join looks up the rest, salting any that is frequent in the scored texts all the same.
+The vocabulary and the tree are counted exactly and stay distributed tables.
 """
 
 from dataclasses import dataclass
@@ -14,69 +13,49 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
-from gatelag.llm.blocks import Batches, blocks, bytes_of, lists_of, split_words
+from gatelag.llm.blocks import Batches, blocks, split_words
 from gatelag.llm.documents import TEXT
-from gatelag.llm.shuffles import broadcast_model, join_skewed, stash
-from gatelag.llm.suffix_tree import SuffixTree, TreeSettings, fit_tree
-from gatelag.operators.frames import aggregate, with_columns
+from gatelag.llm.shuffles import stash
+from gatelag.llm.suffix_tree import END_SYMBOL, SPELLED, SuffixTree, TreeSettings, fit_tree, spelled
+from gatelag.llm.tree_scoring import BROADCAST_COUNTS, map_probabilities
+from gatelag.operators.frames import aggregate
 
 # No word can be spelled like this, as words are in lower case.
 END_TOKEN = "END"
-# At most this many words, of up to so many bytes each, are broadcast with their counts.
-BROADCAST_WORDS, _LONGEST_BROADCAST_WORD = 300_000, 64
 
-_ENDINGS = 251
 _WORDS_HELD = 1 << 20
-_SCORING_BLOCK_BYTES = 4 << 20
-_SCORED = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_gain double, "
-    "other_words array<string>"
-)
+_SPELLED_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A `vocabulary` (`word`, `n`) of so many tokens and words, and a tree over an `alphabet`."""
+    """A `vocabulary` (`word`, `symbol`, `n`) of so many tokens and words, and a tree over it."""
 
     vocabulary: DataFrame
     token_count: int
     word_count: int
-    alphabet: pa.Array
     tree: SuffixTree
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> "LanguageModel":
         """Learn from every token of every row. A null text is empty; repeated rows count again."""
         texts = documents.selectExpr(f"{TEXT} AS text")
-        partial = texts.mapInArrow(_count_words, "word string, ending bigint, n bigint")
-        vocabulary = stash(aggregate(partial, ["word", "ending"], n="sum(n)"), "vocabulary")
+        partial = texts.mapInArrow(_count_words, "word string, symbol bigint, n bigint")
+        vocabulary = stash(aggregate(partial, ["word", "symbol"], n="sum(n)"), "vocabulary")
         tokens, words = aggregate(vocabulary, n="coalesce(sum(n), 0)", words="count(*)").first()
 
-        common = f"n >= {settings.least_count(tokens)} AND {_is_short()} OR word = '{END_TOKEN}'"
-        symbols = with_columns(vocabulary, word=f"if({common}, word, NULL)")
-        weights = {END_TOKEN: 1}
-        by_ending = np.ones(_ENDINGS)
-        by_symbol = aggregate(symbols, ["word", "ending"], n="sum(n + 1)")
-        for word, ending, weight in by_symbol.collect():
-            if word is None:
-                by_ending[ending] += weight
-            else:
-                weights[word] = weight
-        named = [END_TOKEN, *sorted(weights.keys() - {END_TOKEN})]
-        root = np.concatenate([[weights[word] for word in named], by_ending])
-        alphabet = pa.array(named)
-
-        def spell(texts: pa.Array) -> np.ndarray:
-            distinct, codes, _ = _tokens(texts)
-            return _symbols(distinct, alphabet)[codes]
-
-        tree = fit_tree(texts, spell, root / root.sum(), tokens, settings)
-        return cls(vocabulary.drop("ending"), tokens, words, alphabet, tree)
-
-    def score(self, documents: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-        """Score whole texts. `broadcast_words` changes the plan and not the result.
+        def spell_blocks(batches: Batches) -> Batches:
+            for block in blocks(batches, size=_SPELLED_BLOCK_BYTES):
+                yield pa.record_batch(spell(block["text"]))
+
+        symbols = stash(texts.mapInArrow(spell_blocks, SPELLED), "training-symbols")
+        return cls(vocabulary, tokens, words, fit_tree(symbols, vocabulary, tokens, settings))
+
+    def score(self, documents: DataFrame, broadcast_counts: int = BROADCAST_COUNTS) -> DataFrame:
+        """Score whole texts. `broadcast_counts` changes the plan and not the result.
 
         Returns a row per document: `doc_id`, `n_tokens`, the `n_known` of them that training saw,
         the log10 probability under the model as `score`, and under an add-one unigram model as
@@ -85,63 +64,48 @@ class LanguageModel:
         A null or blank text is just its end token. Every row gets its own result, also with a null
         or repeated id. No documents give no rows. Other columns are not read.
         """
-        commonest = self._commonest(broadcast_words)
-        model = broadcast_model(documents.sparkSession, (self.alphabet, self.tree, commonest))
-
-        def score_blocks(batches: Batches) -> Batches:
-            for block in blocks(batches, size=_SCORING_BLOCK_BYTES):
-                yield _score_block(block, *model.value)
+        unigram_total = self.token_count + self.word_count + 1
+        # Even a model of nothing tells the end token from an unknown word.
+        root_weight = max(2, unigram_total)
+
+        def spell_blocks(batches: Batches) -> Batches:
+            for block in blocks(batches, size=_SPELLED_BLOCK_BYTES):
+                ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
+                yield pa.record_batch({**spell(block["text"]), "doc_ids": ids})
+
+        def by_text(
+            block: pa.Table, symbols: np.ndarray, counts: np.ndarray, chances: np.ndarray
+        ) -> pa.Table:
+            ends = symbols == END_SYMBOL
+            rows = np.cumsum(ends) - ends
+            return pa.table(
+                {
+                    "doc_id": pc.list_flatten(block["doc_ids"]),
+                    "n_tokens": np.bincount(rows),
+                    "n_known": np.bincount(rows, counts > 0).astype(np.int64),
+                    "base_score": np.bincount(rows, np.log10((counts + 1) / unigram_total)),
+                    "score": np.bincount(rows, np.log10(chances)),
+                }
+            )
 
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-        scored = texts.mapInArrow(score_blocks, _SCORED)
-        scored = stash(with_columns(scored, entry="monotonically_increasing_id()"), "scored")
-        others = scored.selectExpr("entry", "explode(other_words) AS word")
-        looked_up = aggregate(
-            join_skewed(others, self.vocabulary, ["word"]),
-            ["entry"],
-            more_known="count(*)",
-            more_log_counts="sum(log10(n + 1))",
-        )
-        log_counts = "log_counts + coalesce(more_log_counts, 0D)"
-        unigram_total = self.token_count + self.word_count + 1
-        model_total = max(1, self.token_count + self.word_count) + _ENDINGS
-        return scored.join(looked_up, "entry", "left").selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_known + coalesce(more_known, 0) AS n_known",
-            f"{log_counts} - n_tokens * log10({unigram_total}D) AS base_score",
-            f"{log_counts} + log_gain - n_tokens * log10({model_total}D) AS score",
-        )
+        symbols = texts.mapInArrow(spell_blocks, f"{SPELLED}, doc_ids array<bigint>")
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        return map_probabilities(symbols, self.tree, root_weight, by_text, schema, broadcast_counts)
+
 
-    def _commonest(self, limit: int) -> pa.Table:
-        """Up to `limit` of the commonest words. N tokens have under sqrt(2 N) distinct counts."""
-        short = self.vocabulary.where(_is_short())
-        by_count = aggregate(short, ["n"], words="count(*)").toArrow()
-        by_count = by_count.sort_by([("n", "descending")])
-        too_many = np.cumsum(by_count["words"].to_numpy()) > limit
-        least = by_count["n"].to_numpy()[too_many].max(initial=0)
-        return short.where(f"n > {least}").toArrow().combine_chunks()
-
-
-def _score_block(
-    block: pa.RecordBatch, alphabet: pa.Array, tree: SuffixTree, commonest: pa.Table
-) -> pa.RecordBatch:
-    """Per text: the counts of its common words, what the contexts gain, and its other words."""
-    distinct, codes, rows = _tokens(block["text"])
-    symbols = _symbols(distinct, alphabet)[codes]
-    gains = np.log10(tree.probabilities(symbols) / tree.root[symbols])
-    counts = commonest["n"].take(pc.index_in(distinct, commonest["word"])).fill_null(0).to_numpy()
-    other = (counts == 0)[codes]
-    return pa.record_batch(
-        {
-            "doc_id": block["doc_id"],
-            "n_tokens": np.bincount(rows),
-            "n_known": np.bincount(rows[~other], minlength=len(block)),
-            "log_counts": np.bincount(rows, np.log10(counts + 1)[codes]),
-            "log_gain": np.bincount(rows, gains),
-            "other_words": lists_of(distinct.take(codes[other]), rows[other], len(block)),
-        }
-    )
+def spell(texts: pa.Array) -> dict[str, list]:
+    """A block of texts as one `SPELLED` row."""
+    distinct, codes = _tokens(texts)
+    return spelled(word_symbols(distinct), codes)
+
+
+def word_symbols(words: pa.Array) -> np.ndarray:
+    """Each word's symbol. Only the end token has `END_SYMBOL`."""
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+    is_end = pc.equal(words, END_TOKEN).to_numpy(zero_copy_only=False)
+    return np.where(is_end, END_SYMBOL, np.maximum(hashes, 1).view(np.int64))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -152,11 +116,11 @@ def _count_words(batches: Batches) -> Batches:
         coded = words.dictionary_encode()
         sums = np.bincount(coded.indices, counts).astype(np.int64)
         return pa.record_batch(
-            {"word": coded.dictionary, "ending": _endings(coded.dictionary), "n": sums}
+            {"word": coded.dictionary, "symbol": word_symbols(coded.dictionary), "n": sums}
         )
 
     for block in blocks(batches):
-        distinct, codes, _ = _tokens(block["text"])
+        distinct, codes = _tokens(block["text"])
         held.append(pa.StructArray.from_arrays([distinct, np.bincount(codes)], ["word", "n"]))
         if sum(map(len, held)) >= _WORDS_HELD:
             yield summed()
@@ -165,25 +129,9 @@ def _count_words(batches: Batches) -> Batches:
         yield summed()
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of a block, each token's place among them, and each token's row."""
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct tokens of a block, and each token's place among them."""
     lowered = pc.ascii_lower(texts.cast(pa.string()))
-    tokens, rows = split_words(pc.binary_join_element_wise(lowered, END_TOKEN, " "))
+    tokens, _ = split_words(pc.binary_join_element_wise(lowered, END_TOKEN, " "))
     coded = tokens.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), rows
-
-
-def _symbols(words: pa.Array, alphabet: pa.Array) -> np.ndarray:
-    own = pc.index_in(words, alphabet).fill_null(-1).to_numpy()
-    return np.where(own >= 0, own, len(alphabet) + _endings(words))
-
-
-def _endings(words: pa.Array) -> np.ndarray:
-    """A small hash of each word's last two bytes, which hint at its language and kind."""
-    data, offsets = bytes_of(words)
-    last = offsets[1:] - 1
-    return (data[last].astype(np.int64) * 31 + data[np.maximum(last - 1, offsets[:-1])]) % _ENDINGS
-
-
-def _is_short() -> str:
-    return f"octet_length(word) <= {_LONGEST_BROADCAST_WORD}"
+    return coded.dictionary, coded.indices.to_numpy()

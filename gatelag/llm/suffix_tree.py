@@ -1,119 +1,123 @@
-"""A probabilistic suffix tree over numbered symbols (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree over 64-bit symbols (Ron, Singer and Tishby, 1996).
 
-A context is the few symbols before a position. It is coded as a number with one digit per symbol,
-the nearest first, so dropping the last digit gives its parent: the context without its oldest
-symbol. The empty context is 0. Symbol 0 ends a text, and also stands before its first symbol.
+A context is the few symbols before a position. It is named by a 64-bit hash of its oldest symbol
+and its parent: the context without that symbol. The empty context is 0. Symbol 0 ends a text, and
+also stands before its first symbol.
+
+The tree grows with the corpus, so it is learned and kept as distributed tables. Texts come as
+`SPELLED` rows, each a block of whole texts.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.llm.blocks import Batches, blocks
-from gatelag.llm.shuffles import stash
-from gatelag.operators.frames import aggregate, small_frame, with_columns
+from gatelag.llm.blocks import Batches
+from gatelag.llm.buckets import PIECES, bucket_count, deal, unpack
+from gatelag.llm.shuffles import join_skewed, stash
+from gatelag.operators.frames import aggregate
 
 END_SYMBOL = 0
+SPELLED = "size bigint, alphabet binary, codes binary"
 
 # A context's counts are smoothed with its parent's distribution, weighted as one of these numbers
 # of observations: the one that predicts best.
 _PRIOR_WEIGHTS = (1, 8, 64, 512, 4096, 32768)
-_PAIRS_HELD = 1 << 22
+# A large corpus is shuffled in waves, each of which frees its disk space for the next.
+_MOST_WAVES, _LEAST_WAVE_SYMBOLS = 3, 1 << 24
+_COUNTS = ("context", "parent", "symbol", "n", "total")
 
 Steps = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
-Spelling = Callable[[pa.Array], np.ndarray]
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """What the tree retains. The shares are of all training symbols, which bounds its size.
+    """What the tree retains.
+
+    A context of up to `max_depth` symbols is a candidate if it occurs `min_count` times. It is
+    retained if its next-symbol distribution diverges from its parent's by `min_divergence` nats,
+    and by `min_evidence` over all its occurrences.
 
-    A context of up to `max_depth` symbols is a candidate if it has `min_share` and `min_count`, so
-    there are at most 1 / `min_share` per depth. It is retained if its next-symbol distribution
-    diverges from its parent's by `min_divergence` nats, and by `min_evidence` over all its
-    occurrences. A follower with less than `min_follower_share` gives its count to the smoothing,
-    which leaves at most the inverse of that per depth.
+    Contexts with `hot_share` of all symbols are counted by many tasks, which changes no result.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-4
     min_count: int = 4
     min_divergence: float = 0.01
     min_evidence: float = 8.0
     min_follower_share: float = 5e-7
-
-    def least_count(self, total: int) -> float:
-        """How often a context must occur among so many symbols."""
-        return max(self.min_count, self.min_share * total)
+    hot_share: float = 1e-4
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The retained contexts and their smoothed next-symbol distributions.
+    """The retained `contexts` (`context`, `total`, `prior`) and how often symbols follow them.
 
-    After a context, a symbol has its `own` probability, if the pair is among the `followers`, plus
-    the context's `inherited` share of its probability after the parent. `root` ends that chain.
+    After a context, a symbol has the probability (n + prior * p) / (total + prior), where p is its
+    probability after the parent. The `followers` (`context`, `symbol`, `n`) also cover the empty
+    context, and candidates that were not retained.
     """
 
-    root: np.ndarray
     max_depth: int
-    contexts: pd.Index
-    inherited: np.ndarray
-    followers: pd.Index
-    own: np.ndarray
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol of whole texts, after its longest retained context."""
-        radix, chances = len(self.root) + 1, self.root[symbols]
-        for at, _, state in _descend(symbols, radix, self.max_depth, self.contexts.get_indexer):
-            pair = self.followers.get_indexer(state * radix + symbols[at])
-            chances[at] *= self.inherited[state]
-            chances[at[pair >= 0]] += self.own[pair[pair >= 0]]
-        return chances
-
-
-def fit_tree(
-    texts: DataFrame, spell: Spelling, root: np.ndarray, total: int, settings: TreeSettings
-) -> SuffixTree:
-    """Learn a tree from all `texts`, which `spell` turns into `total` symbols.
-
-    One pass finds the contexts that may be frequent, and another counts their followers exactly.
-    `root` is the distribution of the symbols after the empty context.
-    """
-    spark, radix = texts.sparkSession, len(root) + 1
-    if radix**settings.max_depth >= 2**63:
-        raise ValueError(f"Contexts of {settings.max_depth} of {len(root):,} symbols are too long")
-    candidates = _candidates(texts, spell, radix, total, settings)
-    counts = _follower_counts(texts, spell, radix, candidates, settings.max_depth)
-    counts = stash(counts.where(f"total >= {settings.least_count(total)}"), "followers")
-    tested = _divergences(counts, radix).toArrow().to_pandas().set_index("context").sort_index()
-
-    needed = np.maximum(settings.min_divergence, settings.min_evidence / tested.total)
-    passed = tested.index[tested.divergence >= needed].to_numpy()
-    suffixes = np.concatenate([passed // radix**up for up in range(settings.max_depth + 1)])
-    nodes = tested[tested.index.isin(suffixes)]
-    retained = small_frame(spark, zip(nodes.index), "context bigint")
-    listed = counts.where(f"n >= {settings.min_follower_share * total}D")
-    pairs = listed.join(F.broadcast(retained), "context").select("context", "symbol", "n").toArrow()
-
-    context, symbol, count = (column.to_numpy() for column in pairs.columns)
-    state = nodes.index.get_indexer(context)
-    weight = (nodes.total + nodes.prior).to_numpy()
-    inherited = (weight - np.bincount(state, count, len(nodes))) / weight
-    followers = pd.Index(state * radix + symbol)
-    return SuffixTree(
-        root, settings.max_depth, nodes.index, inherited, followers, count / weight[state]
-    )
+    contexts: DataFrame
+    followers: DataFrame
+
 
+def fit_tree(texts: DataFrame, root: DataFrame, total: int, settings: TreeSettings) -> SuffixTree:
+    """Learn a tree from spelled `texts` of `total` symbols, which `root` (`symbol`, `n`) counts.
 
-def _descend(
-    symbols: np.ndarray, radix: int, depth: int, find: Callable[[np.ndarray], np.ndarray]
-) -> Steps:
+    The few hot contexts form a trunk. Each branch off it is rare, and is counted whole in one task.
+    """
+    trunk = texts.sparkSession.sparkContext.broadcast(_trunk(texts, total, settings))
+    in_trunk = _trunk_counts(texts, trunk, total, settings)
+    counts = in_trunk.unionByName(_branch_counts(texts, trunk, total, settings))
+    root = root.selectExpr("0L AS context", "symbol", "n", f"{total}L AS total")
+    followers = counts.drop("parent").unionByName(root)
+    tested = stash(_divergences(counts, followers), "tested-contexts")
+
+    needed = f"greatest({settings.min_divergence}D, {settings.min_evidence}D / total)"
+    levels = [tested.where(f"divergence >= {needed}")]
+    for _ in range(1, settings.max_depth):
+        parents = levels[-1].selectExpr("parent AS context").distinct()
+        levels.append(tested.join(parents, "context", "semi"))
+    retained = reduce(DataFrame.unionByName, levels).select("context", "total", "prior").distinct()
+    followers = followers.where(f"context = 0 OR n >= {settings.min_follower_share * total}D")
+    return SuffixTree(settings.max_depth, stash(retained, "contexts"), followers.drop("total"))
+
+
+def spelled(alphabet: np.ndarray, codes: np.ndarray) -> dict[str, list]:
+    """The `SPELLED` row for the symbols `alphabet[codes]`. Like bytes lie together to pack well."""
+    planes = codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+    return {"size": [len(codes)], "alphabet": [alphabet.tobytes()], "codes": [planes.tobytes()]}
+
+
+def symbol_blocks(batches: Batches) -> Iterator[np.ndarray]:
+    """The symbols of each `SPELLED` row."""
+    for batch in batches:
+        for alphabet, codes in zip(batch["alphabet"], batch["codes"], strict=True):
+            planes = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1)
+            places = np.column_stack(list(planes)).view(np.int32).ravel()
+            yield np.frombuffer(alphabet.as_py(), np.int64)[places]
+
+
+def extended(contexts: np.ndarray, oldest: np.ndarray) -> np.ndarray:
+    """The contexts with one more symbol before them, mixed as in SplitMix64."""
+    mixed = (contexts.view(np.uint64) + 2) * 0x9E3779B97F4A7C15 + oldest.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    mixed ^= mixed >> 31
+    return mixed.view(np.int64)
+
+
+def descend(symbols: np.ndarray, depth: int, find: Callable[[np.ndarray], np.ndarray]) -> Steps:
     """Lengthen all positions' contexts for as long as `find` gives them a number that is not -1.
 
     Yields, for each length, the positions that got so far, their contexts and those numbers.
@@ -121,7 +125,7 @@ def _descend(
     at, context = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
     for back in range(1, depth + 1):
         oldest = symbols[at - back]
-        context = context * radix + oldest + 1
+        context = extended(context, oldest)
         found = find(context)
         known = np.flatnonzero(found >= 0)
         yield at[known], context[known], found[known]
@@ -129,26 +133,23 @@ def _descend(
         at, context = at[going_on], context[going_on]
 
 
-def _candidates(
-    texts: DataFrame, spell: Spelling, radix: int, total: int, settings: TreeSettings
-) -> pd.Index:
-    """The empty context, all contexts with `min_share`, and some with at least half of it.
+def _trunk(texts: DataFrame, total: int, settings: TreeSettings) -> pd.Index:
+    """All contexts with `hot_share`, and some with at least half of it.
 
     A block reports only what has half that share in it. What goes unreported thus sums to less than
     half the share, and a frequent context is left with more than the other half.
     """
-    share = settings.min_share / 2
+    share = settings.hot_share / 2
 
     def report(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            symbols = spell(block["text"])
+        for symbols in symbol_blocks(batches):
             least = share * len(symbols)
 
             def frequent(contexts: np.ndarray, least: float = least) -> np.ndarray:
                 kinds = pd.factorize(contexts)[0]
                 return np.where(np.bincount(kinds)[kinds] >= least, kinds, -1)
 
-            for _, contexts, kinds in _descend(symbols, radix, settings.max_depth, frequent):
+            for _, contexts, kinds in descend(symbols, settings.max_depth, frequent):
                 counts = np.bincount(kinds)
                 named = np.zeros_like(counts)
                 named[kinds] = contexts
@@ -156,65 +157,125 @@ def _candidates(
 
     reported = texts.mapInArrow(report, "context bigint, n bigint")
     found = aggregate(reported, ["context"], n="sum(n)").where(f"n >= {share * total}D").toArrow()
-    return pd.Index(np.append(0, found["context"].to_numpy()))
+    return pd.Index(found["context"].to_numpy())
 
 
-def _follower_counts(
-    texts: DataFrame, spell: Spelling, radix: int, candidates: pd.Index, depth: int
+def _trunk_counts(
+    texts: DataFrame, trunk: Broadcast, total: int, settings: TreeSettings
 ) -> DataFrame:
-    """How often (`n`) each `symbol` follows each candidate `context`, and the context's `total`.
+    """How often (`n`) each `symbol` follows each hot `context`, with its `parent` and `total`."""
+    buckets = bucket_count(texts.sparkSession, total)
 
-    Tasks count a position for its longest context only. Shorter ones inherit after the shuffle.
+    def count(batches: Batches) -> Batches:
+        for symbols in symbol_blocks(batches):
+            parents, found = np.zeros_like(symbols), []
+            for at, context, _ in descend(symbols, settings.max_depth, trunk.value.get_indexer):
+                pairs, one = _pairs(context, symbols[at])
+                found.append([context[one], parents[at[one]], symbols[at[one]], np.bincount(pairs)])
+                parents[at] = context
+            context, parent, symbol, n = np.hstack(found)
+            yield deal(extended(context, symbol) % buckets, [context, parent, symbol, n])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        context, parent, symbol, n = unpack(bucket["piece"], 4)
+        pairs, one = _pairs(context, symbol)
+        sums = np.bincount(pairs, n).astype(np.int64)
+        return pa.table([context[one], parent[one], symbol[one], sums], _COUNTS[:-1])
+
+    dealt = texts.mapInArrow(count, PIECES).groupBy("bucket")
+    counts = stash(dealt.applyInArrow(add_up, _integers(_COUNTS[:-1])), "trunk-followers")
+    totals = aggregate(counts, ["context"], total="sum(n)").where(f"total >= {settings.min_count}")
+    return counts.join(F.broadcast(stash(totals, "trunk-totals")), "context")
+
+
+def _branch_counts(
+    texts: DataFrame, trunk: Broadcast, total: int, settings: TreeSettings
+) -> DataFrame:
+    """The same for all other contexts. A position goes to its shortest context that is not hot."""
+    buckets, depth = bucket_count(texts.sparkSession, total), settings.max_depth
+    waves = max(1, min(_MOST_WAVES, total // _LEAST_WAVE_SYMBOLS))
+
+    def branch_off(batches: Batches, wave: int) -> Batches:
+        for symbols in symbol_blocks(batches):
+            parents, back = np.zeros_like(symbols), np.ones_like(symbols)
+            for at, context, _ in descend(symbols, depth, trunk.value.get_indexer):
+                parents[at] = context
+                back[at] += np.where(symbols[at - back[at]] == END_SYMBOL, depth, 1)
+            at = np.flatnonzero(back <= depth)
+            bucket = extended(parents[at], symbols[at - back[at]]) % buckets
+            due = bucket % waves == wave
+            at, back = at[due], back[at[due]]
+            older = [
+                np.where(back + step <= depth, symbols.take(at - back - step, mode="wrap"), 0)
+                for step in range(depth)
+            ]
+            yield deal(bucket[due], [parents[at], symbols[at], depth - back, *older])
+
+    def count(bucket: pa.Table) -> pa.Table:
+        positions = unpack(bucket["piece"], 3 + depth)
+        return pa.Table.from_batches(_count_branches(positions, settings.min_count))
+
+    def run(wave: int) -> DataFrame:
+        dealt = texts.mapInArrow(partial(branch_off, wave=wave), PIECES).groupBy("bucket")
+        return stash(dealt.applyInArrow(count, _integers(_COUNTS)), "branch-followers")
+
+    return reduce(DataFrame.unionByName, map(run, range(waves)))
+
+
+def _count_branches(positions: np.ndarray, min_count: int) -> Batches:
+    """The followers of the candidates in whole branches, level by level.
+
+    If no symbol follows a context twice, it predicts none of its own observations. Neither it nor a
+    longer context can then have a positive divergence, so they need not be listed.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(candidates)
+    parent, symbols, steps_left, *older = positions
+    at = np.arange(len(symbols))
+    for step, oldest in enumerate(older):
+        context = extended(parent, oldest[at])
+        kinds = pd.factorize(context)[0]
+        totals = np.bincount(kinds)
+        enough = np.flatnonzero(totals[kinds] >= min_count)
+        at, context, parent, kinds = at[enough], context[enough], parent[enough], kinds[enough]
 
-    def count(batches: Batches) -> Batches:
-        contexts, held = shared.value, []
-
-        def summed() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-            state, symbol = np.divmod(pairs, radix)
-            columns = [contexts.values[state], symbol, counts]
-            return pa.record_batch(columns, ["context", "symbol", "n"])
-
-        for block in blocks(batches):
-            symbols = spell(block["text"])
-            longest = np.zeros(len(symbols), np.int64)
-            for at, _, state in _descend(symbols, radix, depth, contexts.get_indexer):
-                longest[at] = state
-            held.append(longest * radix + symbols)
-            if sum(map(len, held)) >= _PAIRS_HELD:
-                yield summed()
-                held = []
-        if held:
-            yield summed()
-
-    keys = ["context", "symbol"]
-    partial = texts.mapInArrow(count, "context bigint, symbol bigint, n bigint")
-    suffixes = ", ".join(f"context div {radix**up}L" for up in range(depth + 1))
-    inherited = with_columns(
-        aggregate(partial, keys, n="sum(n)"), context=f"explode(array_distinct(array({suffixes})))"
-    )
-    # A context has one row per symbol, however often it occurs.
-    whole = aggregate(inherited, keys, n="sum(n)")
-    return with_columns(whole, total="sum(n) OVER (PARTITION BY context)")
+        pairs, one = _pairs(context, symbols[at])
+        n = np.bincount(pairs)
+        repeats = np.bincount(kinds[one[n > 1]], minlength=len(totals))[kinds] > 0
+        one = one[repeats[one]]
+        one = one[np.argsort(kinds[one])]
+        columns = [context[one], parent[one], symbols[at[one]], n[pairs[one]], totals[kinds[one]]]
+        yield pa.record_batch(columns, _COUNTS)
+
+        going_on = repeats & (steps_left[at] > step) & (oldest[at] != END_SYMBOL)
+        at, parent = at[going_on], context[going_on]
+
+
+def _pairs(contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's number among the distinct pairs, and one entry for each such number."""
+    pairs, distinct = pd.factorize(extended(contexts, symbols))
+    one = np.empty(len(distinct), np.int64)
+    one[pairs] = np.arange(len(pairs))
+    return pairs, one
+
+
+def _integers(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
 
 
-def _divergences(counts: DataFrame, radix: int) -> DataFrame:
-    """Each context's `total`, its best `prior` weight, and its `divergence` from its parent.
+def _divergences(counts: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each context's `total`, its best `prior` weight, and its `divergence` from its `parent`.
 
     This is the Kullback-Leibler divergence with every observation left out of the counts that
     predict it. The plain estimate would find that any context with few observations diverges.
+    A follower seen once adds the same whatever the parent says of it, so it needs no join.
     """
-    parents = counts.selectExpr(
-        "context AS parent", "symbol", "greatest(n - 1, 1e-9D) / greatest(total - 1, 1) AS usual"
+    parents = followers.where("n > 1").selectExpr(
+        "context AS parent", "symbol", "(n - 1) / (total - 1) AS usual"
     )
-    children = with_columns(counts.where("context > 0"), parent=f"context div {radix}")
     trials = ", ".join(
-        f"struct(round(sum(n / total * ln(((n - 1) / usual + {prior}) / (total - 1 + {prior}))), 9)"
-        f" AS divergence, {prior} AS prior)"
+        f"struct(round(sum(n * ln(1 + (n - 1) / usual / {prior})) / total"
+        f" + ln({prior} / (total - 1 + {prior})), 9) AS divergence, {prior}L AS prior)"
         for prior in _PRIOR_WEIGHTS
     )
-    compared = children.join(parents, ["parent", "symbol"])
-    best = aggregate(compared, ["context", "total"], best=f"greatest({trials})")
-    return best.select("context", "total", "best.*")
+    compared = join_skewed(counts.where("n > 1"), parents, ["parent", "symbol"])
+    best = aggregate(compared, ["context", "parent", "total"], best=f"greatest({trials})")
+    return best.select("context", "parent", "total", "best.*")

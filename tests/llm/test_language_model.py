@@ -2,12 +2,15 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gatelag.llm.language_model import LanguageModel
+from gatelag.llm import suffix_tree, tree_scoring
+from gatelag.llm.language_model import LanguageModel, word_symbols
+from gatelag.llm.suffix_tree import SPELLED, TreeSettings, extended, spelled
 from tests.llm import brute_force
 from tests.llm.made_up import awkward_rows, documents
 
@@ -26,14 +29,69 @@ def model(spark):
     return LanguageModel.fit(documents(spark, TRAINING))
 
 
-def symbols_of(model, text):
-    return [model.alphabet.to_pylist().index(word) for word in text.split()]
+def symbols_of(text):
+    return word_symbols(pa.array(text.split(), pa.string()))
 
 
 def is_retained(model, context):
-    radix = len(model.tree.root) + 1
-    digits = (symbol + 1 for symbol in symbols_of(model, context))
-    return sum(digit * radix**at for at, digit in enumerate(digits)) in model.tree.contexts
+    name = np.zeros(1, np.int64)
+    for symbol in symbols_of(context)[::-1]:
+        name = extended(name, np.array([symbol]))
+    return model.tree.contexts.where(f"context = {name[0]}L").count() == 1
+
+
+def probabilities(spark, model, symbols):
+    texts = spark.createDataFrame(pa.table(spelled(symbols, np.arange(len(symbols)))), SPELLED)
+    weight = model.token_count + model.word_count + 1
+    found = tree_scoring.map_probabilities(
+        texts, model.tree, weight, lambda *given: pa.table({"p": given[-1]}), "p double"
+    )
+    return found.toArrow()["p"].to_numpy()
+
+
+def plain_scores(training, texts):
+    """The scores under a tree that is built word by word from dictionaries."""
+
+    def positions(text):
+        tokens = [None, *brute_force.words(text), None]
+        for at in range(1, len(tokens)):
+            yield tuple(tokens[max(0, at - 4) : at][::-1]), tokens[at]
+
+    after, priors, retained = defaultdict(Counter), {}, set()
+    for text, copies in Counter(training).items():
+        for context, token in positions(text):
+            for length in range(len(context) + 1):
+                after[context[:length]][token] += copies
+    totals = {context: counts.total() for context, counts in after.items()}
+
+    def divergence(context, prior):
+        total, parent, found = totals[context], context[:-1], 0
+        for token, n in after[context].items():
+            usual = max(after[parent][token] - 1, 1e-9) / (totals[parent] - 1)
+            found += n / total * math.log(((n - 1) / usual + prior) / (total - 1 + prior))
+        return round(found, 9), prior
+
+    for context, total in totals.items():
+        if context and total >= 4:
+            best, priors[context] = max(divergence(context, 8**power) for power in range(6))
+            if best >= max(0.01, 8 / total):
+                retained.update(context[: length + 1] for length in range(len(context)))
+
+    def chance(context, token):
+        if not context:
+            return (after[()][token] + 1) / (totals[()] + len(after[()]) + 1)
+        usual = chance(context[:-1], token)
+        if context not in retained:
+            return usual
+        prior = priors[context]
+        return (after[context][token] + prior * usual) / (totals[context] + prior)
+
+    return [sum(math.log10(chance(*each)) for each in positions(text)) for text in texts]
+
+
+def scores_of(spark, model, texts, *limit):
+    scored = model.score(documents(spark, list(enumerate(texts))), *limit)
+    return [row.score for row in sorted(scored.collect())]
 
 
 def test_counts_are_exact_whether_words_are_broadcast_or_joined(spark, model):
@@ -57,10 +115,10 @@ def test_only_contexts_that_tell_more_than_their_suffix_are_retained(model):
 
 
 @pytest.mark.parametrize("context", ["", "heads", "left of the", "road road the"])
-def test_every_state_has_a_proper_distribution(model, context):
-    before = symbols_of(model, context)
-    texts = np.array([[*before, symbol, 0] for symbol in range(len(model.tree.root))])
-    chances = model.tree.probabilities(texts.ravel()).reshape(texts.shape)[:, -2]
+def test_every_state_has_a_proper_distribution(spark, model, context):
+    alphabet = [*(row.symbol for row in model.vocabulary.collect()), *symbols_of("never-seen")]
+    texts = np.array([[*symbols_of(context), symbol, 0] for symbol in alphabet])
+    chances = probabilities(spark, model, texts.ravel()).reshape(texts.shape)[:, -2]
     assert chances.min() > 0 and chances.sum() == pytest.approx(1)
 
 
@@ -68,7 +126,7 @@ def test_held_out_text_beats_the_base_and_text_that_breaks_the_long_rule(spark,
     text = sentence(1000)
     rows = [(1, text), (2, text.replace("road", "river"))]
     right, wrong = sorted(model.score(documents(spark, rows)).collect())
-    chances = model.tree.probabilities(np.array([*symbols_of(model, text), 0]))
+    chances = probabilities(spark, model, np.array([*symbols_of(text), 0]))
     assert right.score == pytest.approx(np.log10(chances).sum())
     assert right.score > right.base_score / 2
     assert right.score > wrong.score + 2 * text.count("road") > wrong.score
@@ -78,3 +136,17 @@ def test_a_model_of_nothing_still_scores(spark):
     empty = LanguageModel.fit(documents(spark, []))
     (row,) = empty.score(documents(spark, [(1, "two words")])).collect()
     assert row[:4] == (1, 3, 0, 0.0) and -math.inf < row.score < 0
+
+
+@pytest.mark.parametrize("hot_share", [TreeSettings().hot_share, 0.05])
+def test_rare_words_and_contexts_count_in_a_large_corpus(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(suffix_tree, "_LEAST_WAVE_SYMBOLS", 50_000)
+    # Five occurrences are a very small share here, and all these words end alike.
+    rare = [f"ask{at}ing of the tell{at}ing" for at in range(200)] * 5
+    training = [*map(sentence, range(2_000)), *rare, *(row[1] for row in awkward_rows())]
+    rows = documents(spark, list(enumerate(training)))
+    model = LanguageModel.fit(rows, TreeSettings(hot_share=hot_share))
+    texts = ["ask1ing of the tell1ing", "ask1ing of the tell2ing", sentence(-1), *training[1_950:]]
+    scores = scores_of(spark, model, texts)
+    assert model.token_count > 100_000 and scores[0] > scores[1] + 2
+    assert scores == pytest.approx(plain_scores(training, texts), rel=1e-9)
