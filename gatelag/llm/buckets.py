@@ -1,19 +1,23 @@
 """Shuffling columns of numbers in packed pieces, where a Spark row for each would cost too much."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.llm.blocks import offsets_of
-from gatelag.llm.shuffles import shuffle_partitions
+from gatelag.llm.shuffles import shuffle_partitions, stash
 
 PIECES = "bucket bigint, piece binary"
 
 # A task holds one bucket of about this many entries at a time.
 _BUCKET_ENTRIES = 1 << 20
+_MOST_WAVES, _LEAST_WAVE_ENTRIES = 3, 1 << 23
+# Numbers below this take three bytes. It stands in for any other, which is listed in full.
+_WIDE = (1 << 24) - 1
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
@@ -21,15 +25,35 @@ def bucket_count(spark: SparkSession, entries: int) -> int:
     return max(shuffle_partitions(spark), -(-entries // _BUCKET_ENTRIES))
 
 
+def stash_in_waves(
+    part: Callable[[int, int], DataFrame], entries: int, purpose: str, within: str | None = None
+) -> DataFrame:
+    """All of `part(wave, waves)`. Each wave frees the disk space of its shuffles for the next."""
+    waves = max(1, min(_MOST_WAVES, entries // _LEAST_WAVE_ENTRIES))
+    parts = (stash(part(wave, waves), f"{purpose}-{wave}", within) for wave in range(waves))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Equally long columns of integers as one piece."""
-    return zstandard.compress(np.asarray(columns, np.int64).tobytes(), 1)
+    """Equally long columns of integers as one piece. Like bytes lie together to compress well."""
+    values = np.asarray(columns, np.int64).ravel()
+    codes = np.minimum(values.view(np.uint64), _WIDE).astype("<u4")
+    planes = codes.view(np.uint8).reshape(-1, 4).T[:3]
+    packer, packed = zstandard.ZstdCompressor(1).compressobj(), [len(values).to_bytes(8)]
+    for part in (*planes, values[codes == _WIDE]):
+        packed += [packer.compress(part.tobytes()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*packed, packer.flush()])
 
 
-def unpack_each(pieces: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+def unpack_each(pieces: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
     """The `width` columns of one piece after the other."""
-    for piece in pieces:
-        yield np.frombuffer(zstandard.decompress(piece.as_py()), np.int64).reshape(width, -1)
+    unpacker = zstandard.ZstdDecompressor()
+    for piece in (piece.as_py() for piece in pieces):
+        size, content = int.from_bytes(piece[:8]), unpacker.decompressobj().decompress(piece[8:])
+        low, middle, high = np.frombuffer(content, np.uint8, 3 * size).reshape(3, size)
+        values = (high.astype(np.int32) << 16 | middle.astype(np.int32) << 8 | low).astype(np.int64)
+        values[values == _WIDE] = np.frombuffer(content[3 * size :], np.int64)
+        yield values.reshape(width, -1)
 
 
 def unpack(pieces: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Scoring texts with a variable-order language model that is learned from the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. A probabilistic suffix tree predicts each token. Every word is a symbol of its own, named by a
-64-bit hash of all its bytes. Without a context the words' counts plus one decide, leaving one count
-for unknown words.
+text. A probabilistic suffix tree predicts each token. Every word is a symbol of its own: its rank
+if it is common, which takes less space, and otherwise a 64-bit hash of all its bytes. Without a
+context the words' counts plus one decide, leaving one count for unknown words.
 
 The vocabulary and the tree are counted exactly and stay distributed tables.
 """
@@ -11,6 +11,7 @@ The vocabulary and the tree are counted exactly and stay distributed tables.
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -20,39 +21,57 @@ from gatelag.llm.blocks import Batches, blocks, split_words
 from gatelag.llm.documents import TEXT
 from gatelag.llm.shuffles import stash
 from gatelag.llm.suffix_tree import END_SYMBOL, SPELLED, SuffixTree, TreeSettings, fit_tree, spelled
-from gatelag.llm.tree_scoring import BROADCAST_COUNTS, map_probabilities
+from gatelag.llm.tree_scoring import BROADCAST_COUNTS, highest_counts, map_probabilities
 from gatelag.operators.frames import aggregate
+from gatelag.sources import storage, workspace
 
 # No word can be spelled like this, as words are in lower case.
 END_TOKEN = "END"
 
+_MOST_RANKED_WORDS = 1_000_000
 _WORDS_HELD = 1 << 20
 _SPELLED_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A `vocabulary` (`word`, `symbol`, `n`) of so many tokens and words, and a tree over it."""
+    """A `vocabulary` (`word`, `hash`, `n`) of so many tokens and words, and a tree over it.
+
+    `ranked` lists the hashes of the words whose symbol is their rank.
+    """
 
     vocabulary: DataFrame
     token_count: int
     word_count: int
+    ranked: pd.Index
     tree: SuffixTree
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> "LanguageModel":
         """Learn from every token of every row. A null text is empty; repeated rows count again."""
-        texts = documents.selectExpr(f"{TEXT} AS text")
-        partial = texts.mapInArrow(_count_words, "word string, symbol bigint, n bigint")
-        vocabulary = stash(aggregate(partial, ["word", "symbol"], n="sum(n)"), "vocabulary")
+        spark, texts = documents.sparkSession, documents.selectExpr(f"{TEXT} AS text")
+        partial = texts.mapInArrow(_count_words, "word string, hash bigint, n bigint")
+        vocabulary = stash(aggregate(partial, ["word", "hash"], n="sum(n)"), "vocabulary")
         tokens, words = aggregate(vocabulary, n="coalesce(sum(n), 0)", words="count(*)").first()
 
+        common = highest_counts(vocabulary.drop("word"), _MOST_RANKED_WORDS)
+        common = common.sort_by([("n", "descending"), ("hash", "ascending")])
+        ranked = pd.Index(np.append(_hashes(pa.array([END_TOKEN])), common["hash"])).unique()
+        shared = spark.sparkContext.broadcast(ranked)
+
+        def spell_words(batches: Batches) -> Batches:
+            for batch in batches:
+                symbols = word_symbols(batch["word"], shared.value)
+                yield pa.record_batch({"symbol": symbols, "n": batch["n"]})
+
         def spell_blocks(batches: Batches) -> Batches:
             for block in blocks(batches, size=_SPELLED_BLOCK_BYTES):
-                yield pa.record_batch(spell(block["text"]))
+                yield pa.record_batch(_spell(block["text"], shared.value))
 
-        symbols = stash(texts.mapInArrow(spell_blocks, SPELLED), "training-symbols")
-        return cls(vocabulary, tokens, words, fit_tree(symbols, vocabulary, tokens, settings))
+        root = stash(vocabulary.mapInArrow(spell_words, "symbol bigint, n bigint"), "root-counts")
+        with storage.temporary_folder(spark, workspace.root(spark)) as folder:
+            symbols = stash(texts.mapInArrow(spell_blocks, SPELLED), "symbols", folder)
+            return cls(vocabulary, tokens, words, ranked, fit_tree(symbols, root, tokens, settings))
 
     def score(self, documents: DataFrame, broadcast_counts: int = BROADCAST_COUNTS) -> DataFrame:
         """Score whole texts. `broadcast_counts` changes the plan and not the result.
@@ -67,11 +86,12 @@ class LanguageModel:
         unigram_total = self.token_count + self.word_count + 1
         # Even a model of nothing tells the end token from an unknown word.
         root_weight = max(2, unigram_total)
+        shared = documents.sparkSession.sparkContext.broadcast(self.ranked)
 
         def spell_blocks(batches: Batches) -> Batches:
             for block in blocks(batches, size=_SPELLED_BLOCK_BYTES):
                 ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
-                yield pa.record_batch({**spell(block["text"]), "doc_ids": ids})
+                yield pa.record_batch({**_spell(block["text"], shared.value), "doc_ids": ids})
 
         def by_text(
             block: pa.Table, symbols: np.ndarray, counts: np.ndarray, chances: np.ndarray
@@ -94,18 +114,21 @@ class LanguageModel:
         return map_probabilities(symbols, self.tree, root_weight, by_text, schema, broadcast_counts)
 
 
-def spell(texts: pa.Array) -> dict[str, list]:
-    """A block of texts as one `SPELLED` row."""
-    distinct, codes = _tokens(texts)
-    return spelled(word_symbols(distinct), codes)
+def word_symbols(words: pa.Array, ranked: pd.Index) -> np.ndarray:
+    """Each word's symbol. The end token is ranked first, which gives it `END_SYMBOL`."""
+    hashes = _hashes(words)
+    ranks = ranked.get_indexer(hashes)
+    return np.where(ranks >= 0, ranks, hashes)
 
 
-def word_symbols(words: pa.Array) -> np.ndarray:
-    """Each word's symbol. Only the end token has `END_SYMBOL`."""
+def _hashes(words: pa.Array) -> np.ndarray:
     encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
-    is_end = pc.equal(words, END_TOKEN).to_numpy(zero_copy_only=False)
-    return np.where(is_end, END_SYMBOL, np.maximum(hashes, 1).view(np.int64))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words)).view(np.int64)
+
+
+def _spell(texts: pa.Array, ranked: pd.Index) -> dict[str, list]:
+    distinct, codes = _tokens(texts)
+    return spelled(word_symbols(distinct, ranked)[codes])
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -116,7 +139,7 @@ def _count_words(batches: Batches) -> Batches:
         coded = words.dictionary_encode()
         sums = np.bincount(coded.indices, counts).astype(np.int64)
         return pa.record_batch(
-            {"word": coded.dictionary, "symbol": word_symbols(coded.dictionary), "n": sums}
+            {"word": coded.dictionary, "hash": _hashes(coded.dictionary), "n": sums}
         )
 
     for block in blocks(batches):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatelag.operators.frames import aggregate, with_columns
 from gatelag.session import default_settings
+from gatelag.sources import storage
 from gatelag.sources.workspace import checkpoint, new_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -22,10 +23,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stash(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a large interim result to the shared folder, and free the shuffles that led to it."""
+def stash(frame: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+    """Write a large interim result to the shared folder, and free the shuffles that led to it.
+
+    A result that is needed only for a while can be put `within` a temporary folder.
+    """
     spark = frame.sparkSession
-    location = new_folder(spark, purpose)
+    location = storage.join(within, purpose) if within else new_folder(spark, purpose)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         frame.write.parquet(location, compression="zstd")
     return spark.read.schema(frame.schema).parquet(location)

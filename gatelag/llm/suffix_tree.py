@@ -10,7 +10,7 @@ The tree grows with the corpus, so it is learned and kept as distributed tables.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,18 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.llm.blocks import Batches
-from gatelag.llm.buckets import PIECES, bucket_count, deal, unpack
+from gatelag.llm.buckets import PIECES, bucket_count, deal, pack, stash_in_waves, unpack
 from gatelag.llm.shuffles import join_skewed, stash
 from gatelag.operators.frames import aggregate
+from gatelag.sources import storage, workspace
 
 END_SYMBOL = 0
-SPELLED = "size bigint, alphabet binary, codes binary"
+SPELLED = "size bigint, symbols binary"
 
 # A context's counts are smoothed with its parent's distribution, weighted as one of these numbers
 # of observations: the one that predicts best.
 _PRIOR_WEIGHTS = (1, 8, 64, 512, 4096, 32768)
-# A large corpus is shuffled in waves, each of which frees its disk space for the next.
-_MOST_WAVES, _LEAST_WAVE_SYMBOLS = 3, 1 << 24
 _COUNTS = ("context", "parent", "symbol", "n", "total")
 
 Steps = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -43,7 +42,7 @@ class TreeSettings:
 
     A context of up to `max_depth` symbols is a candidate if it occurs `min_count` times. It is
     retained if its next-symbol distribution diverges from its parent's by `min_divergence` nats,
-    and by `min_evidence` over all its occurrences.
+    and by `min_evidence` over all its occurrences. It then keeps the counts of all its followers.
 
     Contexts with `hot_share` of all symbols are counted by many tasks, which changes no result.
     """
@@ -52,7 +51,6 @@ class TreeSettings:
     min_count: int = 4
     min_divergence: float = 0.01
     min_evidence: float = 8.0
-    min_follower_share: float = 5e-7
     hot_share: float = 1e-4
 
 
@@ -75,36 +73,33 @@ def fit_tree(texts: DataFrame, root: DataFrame, total: int, settings: TreeSettin
 
     The few hot contexts form a trunk. Each branch off it is rare, and is counted whole in one task.
     """
-    trunk = texts.sparkSession.sparkContext.broadcast(_trunk(texts, total, settings))
+    spark = texts.sparkSession
+    trunk = spark.sparkContext.broadcast(_trunk(texts, total, settings))
     in_trunk = _trunk_counts(texts, trunk, total, settings)
     counts = in_trunk.unionByName(_branch_counts(texts, trunk, total, settings))
     root = root.selectExpr("0L AS context", "symbol", "n", f"{total}L AS total")
     followers = counts.drop("parent").unionByName(root)
-    tested = stash(_divergences(counts, followers), "tested-contexts")
 
-    needed = f"greatest({settings.min_divergence}D, {settings.min_evidence}D / total)"
-    levels = [tested.where(f"divergence >= {needed}")]
-    for _ in range(1, settings.max_depth):
-        parents = levels[-1].selectExpr("parent AS context").distinct()
-        levels.append(tested.join(parents, "context", "semi"))
-    retained = reduce(DataFrame.unionByName, levels).select("context", "total", "prior").distinct()
-    followers = followers.where(f"context = 0 OR n >= {settings.min_follower_share * total}D")
-    return SuffixTree(settings.max_depth, stash(retained, "contexts"), followers.drop("total"))
+    def test(wave: int, waves: int) -> DataFrame:
+        children = counts.where(f"pmod(parent, {waves}) = {wave}")
+        return _divergences(children, followers.where(f"pmod(context, {waves}) = {wave}"))
+
+    with storage.temporary_folder(spark, workspace.root(spark)) as folder:
+        tested = stash_in_waves(test, total, "tested-contexts", folder)
+        contexts = stash(_retained(tested, settings), "contexts")
+    return SuffixTree(settings.max_depth, contexts, followers.drop("total"))
 
 
-def spelled(alphabet: np.ndarray, codes: np.ndarray) -> dict[str, list]:
-    """The `SPELLED` row for the symbols `alphabet[codes]`. Like bytes lie together to pack well."""
-    planes = codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T
-    return {"size": [len(codes)], "alphabet": [alphabet.tobytes()], "codes": [planes.tobytes()]}
+def spelled(symbols: np.ndarray) -> dict[str, list]:
+    """The symbols of whole texts as one `SPELLED` row."""
+    return {"size": [len(symbols)], "symbols": [pack([symbols])]}
 
 
 def symbol_blocks(batches: Batches) -> Iterator[np.ndarray]:
     """The symbols of each `SPELLED` row."""
     for batch in batches:
-        for alphabet, codes in zip(batch["alphabet"], batch["codes"], strict=True):
-            planes = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1)
-            places = np.column_stack(list(planes)).view(np.int32).ravel()
-            yield np.frombuffer(alphabet.as_py(), np.int64)[places]
+        for row in range(len(batch)):
+            yield unpack(batch["symbols"][row : row + 1], 1)[0]
 
 
 def extended(contexts: np.ndarray, oldest: np.ndarray) -> np.ndarray:
@@ -193,33 +188,34 @@ def _branch_counts(
 ) -> DataFrame:
     """The same for all other contexts. A position goes to its shortest context that is not hot."""
     buckets, depth = bucket_count(texts.sparkSession, total), settings.max_depth
-    waves = max(1, min(_MOST_WAVES, total // _LEAST_WAVE_SYMBOLS))
 
-    def branch_off(batches: Batches, wave: int) -> Batches:
+    def branch_off(batches: Batches, wave: int, waves: int) -> Batches:
+        names = np.append(0, trunk.value)
         for symbols in symbol_blocks(batches):
-            parents, back = np.zeros_like(symbols), np.ones_like(symbols)
-            for at, context, _ in descend(symbols, depth, trunk.value.get_indexer):
-                parents[at] = context
+            states, back = np.zeros_like(symbols), np.ones_like(symbols)
+            for at, _, state in descend(symbols, depth, trunk.value.get_indexer):
+                states[at] = state + 1
                 back[at] += np.where(symbols[at - back[at]] == END_SYMBOL, depth, 1)
             at = np.flatnonzero(back <= depth)
-            bucket = extended(parents[at], symbols[at - back[at]]) % buckets
+            bucket = extended(names[states[at]], symbols[at - back[at]]) % buckets
             due = bucket % waves == wave
             at, back = at[due], back[at[due]]
             older = [
                 np.where(back + step <= depth, symbols.take(at - back - step, mode="wrap"), 0)
                 for step in range(depth)
             ]
-            yield deal(bucket[due], [parents[at], symbols[at], depth - back, *older])
+            yield deal(bucket[due], [states[at], symbols[at], depth - back, *older])
 
     def count(bucket: pa.Table) -> pa.Table:
         positions = unpack(bucket["piece"], 3 + depth)
+        positions[0] = np.append(0, trunk.value)[positions[0]]
         return pa.Table.from_batches(_count_branches(positions, settings.min_count))
 
-    def run(wave: int) -> DataFrame:
-        dealt = texts.mapInArrow(partial(branch_off, wave=wave), PIECES).groupBy("bucket")
-        return stash(dealt.applyInArrow(count, _integers(_COUNTS)), "branch-followers")
+    def run(wave: int, waves: int) -> DataFrame:
+        dealt = texts.mapInArrow(lambda batches: branch_off(batches, wave, waves), PIECES)
+        return dealt.groupBy("bucket").applyInArrow(count, _integers(_COUNTS))
 
-    return reduce(DataFrame.unionByName, map(run, range(waves)))
+    return stash_in_waves(run, total, "branch-followers")
 
 
 def _count_branches(positions: np.ndarray, min_count: int) -> Batches:
@@ -279,3 +275,13 @@ def _divergences(counts: DataFrame, followers: DataFrame) -> DataFrame:
     compared = join_skewed(counts.where("n > 1"), parents, ["parent", "symbol"])
     best = aggregate(compared, ["context", "parent", "total"], best=f"greatest({trials})")
     return best.select("context", "parent", "total", "best.*")
+
+
+def _retained(tested: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The contexts that diverge enough, and all their suffixes."""
+    needed = f"greatest({settings.min_divergence}D, {settings.min_evidence}D / total)"
+    levels = [tested.where(f"divergence >= {needed}")]
+    for _ in range(1, settings.max_depth):
+        parents = levels[-1].selectExpr("parent AS context").distinct()
+        levels.append(tested.join(parents, "context", "semi"))
+    return reduce(DataFrame.unionByName, levels).select("context", "total", "prior").distinct()

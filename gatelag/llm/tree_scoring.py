@@ -14,12 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gatelag.llm.blocks import Batches, offsets_of
-from gatelag.llm.buckets import PIECES, bucket_count, deal, dealing_order, pack, unpack, unpack_each
+from gatelag.llm.buckets import (
+    PIECES,
+    bucket_count,
+    deal,
+    dealing_order,
+    pack,
+    stash_in_waves,
+    unpack,
+    unpack_each,
+)
 from gatelag.llm.shuffles import broadcast_model, stash
 from gatelag.llm.suffix_tree import SuffixTree, descend, extended, symbol_blocks
 from gatelag.operators.frames import aggregate, with_columns
 
-# At most this many counts are broadcast.
+# The counts of at most this many followers, and of as many contexts, are broadcast.
 BROADCAST_COUNTS = 300_000
 # With more contexts than cells, the sieve lets more needless questions through.
 _MOST_SIEVE_CELLS = 1 << 22
@@ -76,36 +85,44 @@ def map_probabilities(
     texts = stash(with_columns(texts, block="monotonically_increasing_id()"), "scored-symbols")
     size = aggregate(texts, size="coalesce(sum(size), 0)").first()[0]
     buckets = bucket_count(spark, size + tree.followers.count())
-    shared = broadcast_model(
-        spark, (_Sieve.of(tree.contexts), _commonest(tree.followers, broadcast_counts))
-    )
-
-    def deal_contexts(batches: Batches) -> Batches:
-        for context, total, prior in _columns(batches):
-            keys = np.concatenate([context, ~context])
-            yield deal(keys % buckets, [keys, np.concatenate([total, prior])])
-
-    def deal_followers(batches: Batches) -> Batches:
-        sieve, _ = shared.value
-        for context, symbol, n in _columns(batches):
-            needed = (context == 0) | (sieve.find(context) >= 0)
-            keys = _follower_keys(context[needed], symbol[needed])
-            yield deal(keys % buckets, [keys, n[needed]])
-
-    def ask(batches: Batches) -> Batches:
-        sieve, commonest = shared.value
-        for batch in batches:
-            for block, symbols in zip(batch["block"], symbol_blocks([batch]), strict=True):
-                keys = pd.unique(np.concatenate(_questions(symbols, depth, sieve)[1]))
-                keys = keys[commonest.of(keys) == 0]
-                pieces = deal(keys % buckets, [keys])
-                yield pieces.append_column("block", pa.repeat(block, len(pieces)))
+    shared = broadcast_model(spark, (_Sieve.of(tree.contexts), _commonest(tree, broadcast_counts)))
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         numbers = _Numbers(*unpack(held["piece"], 2))
         found = [pack([numbers.of(keys)]) for (keys,) in unpack_each(asked["piece"], 1)]
         return asked.drop_columns("piece").append_column("piece", pa.array(found, pa.binary()))
 
+    def look_up(wave: int, waves: int) -> DataFrame:
+        def deal_due(*columns: np.ndarray) -> pa.RecordBatch:
+            bucket = columns[0] % buckets
+            due = bucket % waves == wave
+            return deal(bucket[due], [column[due] for column in columns])
+
+        def deal_contexts(batches: Batches) -> Batches:
+            for context, total, prior in _columns(batches):
+                yield deal_due(np.append(context, ~context), np.append(total, prior))
+
+        def deal_followers(batches: Batches) -> Batches:
+            sieve, _ = shared.value
+            for context, symbol, n in _columns(batches):
+                needed = (context == 0) | (sieve.find(context) >= 0)
+                yield deal_due(_follower_keys(context[needed], symbol[needed]), n[needed])
+
+        def ask(batches: Batches) -> Batches:
+            sieve, commonest = shared.value
+            for batch in batches:
+                for block, symbols in zip(batch["block"], symbol_blocks([batch]), strict=True):
+                    keys = np.concatenate(_questions(symbols, depth, sieve)[1])
+                    keys = pd.unique(keys[keys % buckets % waves == wave])
+                    pieces = deal_due(keys[commonest.of(keys) == 0])
+                    yield pieces.append_column("block", pa.repeat(block, len(pieces)))
+
+        of_block = f"{PIECES}, block bigint"
+        held = tree.contexts.mapInArrow(deal_contexts, PIECES)
+        held = held.unionByName(tree.followers.mapInArrow(deal_followers, PIECES))
+        met = texts.mapInArrow(ask, of_block).groupBy("bucket").cogroup(held.groupBy("bucket"))
+        return met.applyInArrow(answer, of_block)
+
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         sieve, commonest = shared.value
         (symbols,) = symbol_blocks(block.to_batches())
@@ -124,14 +141,19 @@ def map_probabilities(
             chances[at] = (n[kept] + prior * chances[at]) / (total[kept] + prior)
         return summarise(block, symbols, counts, chances)
 
-    of_block = f"{PIECES}, block bigint"
-    held = tree.contexts.mapInArrow(deal_contexts, PIECES)
-    held = held.unionByName(tree.followers.mapInArrow(deal_followers, PIECES))
-    met = texts.mapInArrow(ask, of_block).groupBy("bucket").cogroup(held.groupBy("bucket"))
-    answers = stash(met.applyInArrow(answer, of_block), "looked-up-counts")
+    answers = stash_in_waves(look_up, size, "looked-up-counts")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def highest_counts(counts: DataFrame, limit: int) -> pa.Table:
+    """Up to `limit` rows with the highest `n`. Counts that sum to N have under sqrt(2 N) values."""
+    by_count = aggregate(counts, ["n"], entries="count(*)").toArrow()
+    by_count = by_count.sort_by([("n", "descending")])
+    too_many = np.cumsum(by_count["entries"].to_numpy()) > limit
+    least = by_count["n"].to_numpy()[too_many].max(initial=0)
+    return counts.where(f"n > {least}").toArrow()
+
+
 def _questions(
     symbols: np.ndarray, depth: int, sieve: _Sieve
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -150,15 +172,12 @@ def _follower_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return extended(~contexts, symbols)
 
 
-def _commonest(followers: DataFrame, limit: int) -> _Numbers:
-    """Up to `limit` of the highest counts. Counts that sum to N have under sqrt(2 N) values."""
-    by_count = aggregate(followers, ["n"], pairs="count(*)").toArrow()
-    by_count = by_count.sort_by([("n", "descending")])
-    too_many = np.cumsum(by_count["pairs"].to_numpy()) > limit
-    least = by_count["n"].to_numpy()[too_many].max(initial=0)
-    found = followers.where(f"n > {least}").toArrow()
-    context, symbol, n = (column.to_numpy() for column in found.columns)
-    return _Numbers(_follower_keys(context, symbol), n)
+def _commonest(tree: SuffixTree, limit: int) -> _Numbers:
+    context, symbol, n = map(np.asarray, highest_counts(tree.followers, limit).columns)
+    by_total = tree.contexts.withColumnRenamed("total", "n")
+    name, total, prior = map(np.asarray, highest_counts(by_total, limit).columns)
+    keys = np.concatenate([_follower_keys(context, symbol), name, ~name])
+    return _Numbers(keys, np.concatenate([n, total, prior]))
 
 
 def _columns(batches: Batches, rows: int = 1 << 20) -> Iterator[list[np.ndarray]]:

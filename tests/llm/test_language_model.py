@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatelag.llm import suffix_tree, tree_scoring
+from gatelag.llm import buckets, language_model, tree_scoring
 from gatelag.llm.language_model import LanguageModel, word_symbols
 from gatelag.llm.suffix_tree import SPELLED, TreeSettings, extended, spelled
 from tests.llm import brute_force
@@ -29,19 +29,19 @@ def model(spark):
     return LanguageModel.fit(documents(spark, TRAINING))
 
 
-def symbols_of(text):
-    return word_symbols(pa.array(text.split(), pa.string()))
+def symbols_of(model, text):
+    return word_symbols(pa.array(text.split(), pa.string()), model.ranked)
 
 
 def is_retained(model, context):
     name = np.zeros(1, np.int64)
-    for symbol in symbols_of(context)[::-1]:
+    for symbol in symbols_of(model, context)[::-1]:
         name = extended(name, np.array([symbol]))
     return model.tree.contexts.where(f"context = {name[0]}L").count() == 1
 
 
 def probabilities(spark, model, symbols):
-    texts = spark.createDataFrame(pa.table(spelled(symbols, np.arange(len(symbols)))), SPELLED)
+    texts = spark.createDataFrame(pa.table(spelled(symbols)), SPELLED)
     weight = model.token_count + model.word_count + 1
     found = tree_scoring.map_probabilities(
         texts, model.tree, weight, lambda *given: pa.table({"p": given[-1]}), "p double"
@@ -116,8 +116,9 @@ def test_only_contexts_that_tell_more_than_their_suffix_are_retained(model):
 
 @pytest.mark.parametrize("context", ["", "heads", "left of the", "road road the"])
 def test_every_state_has_a_proper_distribution(spark, model, context):
-    alphabet = [*(row.symbol for row in model.vocabulary.collect()), *symbols_of("never-seen")]
-    texts = np.array([[*symbols_of(context), symbol, 0] for symbol in alphabet])
+    words = [row.word for row in model.vocabulary.collect()]
+    alphabet = word_symbols(pa.array([*words, "never-seen"]), model.ranked)
+    texts = np.array([[*symbols_of(model, context), symbol, 0] for symbol in alphabet])
     chances = probabilities(spark, model, texts.ravel()).reshape(texts.shape)[:, -2]
     assert chances.min() > 0 and chances.sum() == pytest.approx(1)
 
@@ -126,7 +127,7 @@ def test_held_out_text_beats_the_base_and_text_that_breaks_the_long_rule(spark,
     text = sentence(1000)
     rows = [(1, text), (2, text.replace("road", "river"))]
     right, wrong = sorted(model.score(documents(spark, rows)).collect())
-    chances = probabilities(spark, model, np.array([*symbols_of(text), 0]))
+    chances = probabilities(spark, model, np.array([*symbols_of(model, text), 0]))
     assert right.score == pytest.approx(np.log10(chances).sum())
     assert right.score > right.base_score / 2
     assert right.score > wrong.score + 2 * text.count("road") > wrong.score
@@ -140,7 +141,8 @@ def test_a_model_of_nothing_still_scores(spark):
 
 @pytest.mark.parametrize("hot_share", [TreeSettings().hot_share, 0.05])
 def test_rare_words_and_contexts_count_in_a_large_corpus(spark, monkeypatch, hot_share):
-    monkeypatch.setattr(suffix_tree, "_LEAST_WAVE_SYMBOLS", 50_000)
+    monkeypatch.setattr(buckets, "_LEAST_WAVE_ENTRIES", 50_000)
+    monkeypatch.setattr(language_model, "_MOST_RANKED_WORDS", 5)
     # Five occurrences are a very small share here, and all these words end alike.
     rare = [f"ask{at}ing of the tell{at}ing" for at in range(200)] * 5
     training = [*map(sentence, range(2_000)), *rare, *(row[1] for row in awkward_rows())]
@@ -150,3 +152,14 @@ def test_rare_words_and_contexts_count_in_a_large_corpus(spark, monkeypatch, hot
     scores = scores_of(spark, model, texts)
     assert model.token_count > 100_000 and scores[0] > scores[1] + 2
     assert scores == pytest.approx(plain_scores(training, texts), rel=1e-9)
+
+
+def test_a_follower_seen_once_counts_however_little_is_broadcast(spark, monkeypatch):
+    training = [*["heads tails " * 500] * 2_100, *["left road"] * 20, "left river", "lake"]
+    model = LanguageModel.fit(documents(spark, list(enumerate(training))))
+    texts = ["left river", "left lake", "heads tails never-seen left road"]
+    scores = scores_of(spark, model, texts)
+    assert model.token_count > 2_000_000 and scores[0] > scores[1] + 2
+    assert scores == pytest.approx(plain_scores(training, texts), rel=1e-9)
+    monkeypatch.setattr(tree_scoring, "_MOST_SIEVE_CELLS", 1)
+    assert all(scores_of(spark, model, texts, limit) == scores for limit in (0, 12))
