@@ -9,15 +9,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gatelag.llm.blocks import Batches, blocks
-from gatelag.llm.warc import field
-from gatelag.llm.web_pages import Page, Response, by_name, parse_fields
+from gatelag.llm.blocks import BLOCK_BYTES, Batches, blocks
+from gatelag.llm.warc import MAX_BLOCK_BYTES, field
+from gatelag.llm.web_pages import NotConvertible, Page, Response, by_name, parse_fields
 
 _MARKUP_TYPES = ("text/html", "application/xhtml+xml", "")
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def derive_records(records: DataFrame, created: str | None = None) -> DataFrame:
+def derive_records(
+    records: DataFrame, created: str | None = None, max_block_bytes: int = MAX_BLOCK_BYTES
+) -> DataFrame:
     """Turn each response into a `metadata` record and, if it is text, a `conversion` record.
 
     Both name the response in `WARC-Refers-To`, and the metadata names the conversion in
@@ -26,6 +28,10 @@ def derive_records(records: DataFrame, created: str | None = None) -> DataFrame:
     links. The conversion is the whole text in UTF-8. Each has its own `WARC-Block-Digest`, and the
     response's digests as `WARC-Refers-To-Block-Digest` and `WARC-Refers-To-Payload-Digest`.
 
+    Payloads in gzip, deflate, br and zstd are inflated. Without a conversion, the metadata's
+    `conversion_skipped` says why: the payload is not text, its encoding is unknown or broken, or it
+    inflates beyond `max_block_bytes`, the limit that `read_archives` has for a record.
+
     The records are dated `created`, or like their response. Their ids follow from its id, date and
     content, so a rerun or a repeated row gives the same records. Nothing is shuffled.
 
@@ -37,8 +43,17 @@ def derive_records(records: DataFrame, created: str | None = None) -> DataFrame:
     def derive(batches: Batches) -> Batches:
         for batch in blocks(batches, "block"):
             responses = zip(batch["header"].to_pylist(), batch["block"].to_pylist(), strict=True)
-            derived = [each for response in responses for each in _derive(*response, created)]
-            yield pa.RecordBatch.from_pylist(derived)
+            derived, held = [], 0
+            for response in responses:
+                for record in _derive(*response, created, max_block_bytes):
+                    derived.append(record)
+                    held += len(record["block"])
+                # Small responses may inflate to large texts, which must not pile up.
+                if held >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(derived)
+                    derived, held = [], 0
+            if derived:
+                yield pa.RecordBatch.from_pylist(derived)
 
     responses = records.where(f"lower({field('WARC-Type')}) = 'response'")
     content = responses.selectExpr("header", "coalesce(block, X'') AS block")
@@ -54,7 +69,7 @@ def _spelled(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
-def _derive(header: str, block: bytes, created: str | None) -> Iterator[dict]:
+def _derive(header: str, block: bytes, created: str | None, max_bytes: int) -> Iterator[dict]:
     version, fields = parse_fields(header)
     named, response = by_name(fields), Response.parse(block)
     digests = {
@@ -78,7 +93,10 @@ def _derive(header: str, block: bytes, created: str | None) -> Iterator[dict]:
         name = f"{kind} {source_id} {date} {digests['block']['computed']}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
-    page = _page(response)
+    try:
+        page, skipped = _page(response, max_bytes), {}
+    except NotConvertible as reason:
+        page, skipped = None, {"conversion_skipped": str(reason)}
     if page:
         text_id = record_id("conversion")
         yield _record("conversion", text_id, links, "text/plain", page.text)
@@ -89,17 +107,18 @@ def _derive(header: str, block: bytes, created: str | None) -> Iterator[dict]:
         "digests": digests,
         "payload_bytes": len(response.payload),
         "page": page and {"title": page.title, "links": page.links},
+        **skipped,
     }
     content = json.dumps(description, separators=(",", ":"))
     yield _record("metadata", record_id("metadata"), links, "application/json", content)
 
 
-def _page(response: Response) -> Page | None:
+def _page(response: Response, max_bytes: int) -> Page:
     media_type = response.named["content-type"].partition(";")[0].strip().lower()
     is_markup = media_type in _MARKUP_TYPES
-    text = response.decoded() if is_markup or media_type == "text/plain" else None
-    if text is None:
-        return None
+    if not is_markup and media_type != "text/plain":
+        raise NotConvertible(f"not HTML or plain text: {media_type}")
+    text = response.text(max_bytes)
     return Page.parse(text) if is_markup else Page(text, None, [])
 
 

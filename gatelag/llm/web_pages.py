@@ -9,11 +9,15 @@ from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 
-# A payload that inflates beyond this is reported as unreadable rather than held in memory.
-MAX_PAYLOAD_BYTES = 256 << 20
+import pyarrow as pa
+
+from gatelag.llm.warc import MAX_BLOCK_BYTES
 
 Fields = list[tuple[str, str]]
 
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_INFLATED_AT_ONCE = 1 << 20
+
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)(?:;[^\n]*)?\r?\n")
@@ -52,6 +56,10 @@ _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECAS
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class NotConvertible(ValueError):
+    """A payload cannot be turned into text. The message says why."""
+
+
 @dataclass(frozen=True)
 class Response:
     """An HTTP response. Content without a status line is all payload."""
@@ -73,13 +81,20 @@ class Response:
         return cls(status_line, headers, named, _unchunked(body) if chunked else body)
 
     def decoded(self) -> str | None:
-        """The payload as text, or None if its compression is unknown or broken.
+        """The payload's `text`, or None if it has none."""
+        with suppress(NotConvertible):
+            return self.text()
+        return None
+
+    def text(self, max_bytes: int = MAX_BLOCK_BYTES) -> str:
+        """The payload as text.
 
         The character set is that of a byte order mark, the headers or the markup, or else UTF-8.
+        Raises `NotConvertible` if the compression is unknown, broken or inflates past `max_bytes`.
         """
-        body = _inflated(self.payload, self.named["content-encoding"].lower())
-        if body is None:
-            return None
+        body = self.payload
+        for encoding in reversed(self.named["content-encoding"].lower().split(",")):
+            body = _inflated(body, encoding.strip(), max_bytes)
         if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
             return body.decode("utf-16", "replace")
         if not body.startswith(codecs.BOM_UTF8):
@@ -161,14 +176,39 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def _inflated(body: bytes, encoding: str) -> bytes | None:
+def _inflated(body: bytes, encoding: str, max_bytes: int) -> bytes:
     if encoding in ("", "identity"):
         return body
     if encoding in ("gzip", "x-gzip", "deflate"):
         # With a gzip or zlib frame, or with none.
-        for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-            with suppress(zlib.error):
-                inflater = zlib.decompressobj(framing)
-                inflated = inflater.decompress(body, MAX_PAYLOAD_BYTES)
-                return None if inflater.unconsumed_tail else inflated
-    return None
+        readings = [_zlib_parts(body, bits) for bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS)]
+    elif encoding in _ARROW_CODECS:
+        readings = [_arrow_parts(body, _ARROW_CODECS[encoding])]
+    else:
+        raise NotConvertible(f"unknown content encoding: {encoding}")
+    for reading in readings:
+        with suppress(zlib.error, OSError):
+            parts, size = [], 0
+            for part in reading:
+                if (size := size + len(part)) > max_bytes:
+                    raise NotConvertible(f"the payload inflates to over {max_bytes} bytes")
+                parts.append(part)
+            return b"".join(parts)
+    raise NotConvertible(f"broken content encoding: {encoding}")
+
+
+def _zlib_parts(body: bytes, framing: int) -> Iterator[bytes]:
+    """The content of all gzip members. A stream that was cut short gives what it has."""
+    while True:
+        inflater = zlib.decompressobj(framing)
+        while not inflater.eof and (part := inflater.decompress(body, _INFLATED_AT_ONCE)):
+            yield part
+            body = inflater.unconsumed_tail
+        if not (body := inflater.unused_data).startswith(b"\x1f\x8b"):
+            return
+
+
+def _arrow_parts(body: bytes, codec: str) -> Iterator[bytes]:
+    with pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+        while part := stream.read(_INFLATED_AT_ONCE):
+            yield part

@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gatelag.llm.derivatives import derive_records
@@ -168,3 +169,43 @@ def test_payloads_are_decoded(headers, body, text):
 )
 def test_text_is_taken_from_broken_markup(markup, text):
     assert Page.parse(markup).text == text
+
+
+def test_compressed_pages_are_converted_or_say_why_not(spark):
+    def encoded(name, encoding, body):
+        head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {encoding}\r\n\r\n"
+        return record(name, head.encode() + body)
+
+    def packed(content, codec):
+        return pa.compress(content, codec, asbytes=True)
+
+    limit = 3 << 20
+    codecs = {"gzip": "gzip", "br": "brotli", "zstd": "zstd"}
+    fitting, too_long = (HTML.rjust(size) for size in (limit, limit + 1))
+    rows = [
+        *(encoded(name, name, packed(fitting, codec)) for name, codec in codecs.items()),
+        *(encoded(f"long-{name}", name, packed(too_long, codec)) for name, codec in codecs.items()),
+        # Deliberately corrupted payloads, made up for the test.
+        *(encoded(f"broken-{name}", name, b"\xff" * 20) for name in codecs),
+        encoded("twice", "gzip, br", packed(packed(HTML, "gzip"), "brotli")),
+        encoded("members", "gzip", packed(HTML[:9], "gzip") + packed(HTML[9:], "gzip")),
+        encoded("frames", "zstd", packed(HTML[:9], "zstd") + packed(HTML[9:], "zstd")),
+        encoded("odd", "rot13", HTML),
+        RECORDS[1],
+    ]
+    responses = small_frame(spark, rows, "header string, block binary")
+    texts, reasons = {}, {}
+    for header, block in derive_records(responses, max_block_bytes=limit).collect():
+        fields = dict(line.split(": ", 1) for line in header.split("\r\n")[1:])
+        name = fields["WARC-Refers-To"][5:-1]
+        if fields["WARC-Type"] == "conversion":
+            texts[name] = block.decode()
+        elif reason := json.loads(block).get("conversion_skipped"):
+            reasons[name] = reason
+    assert texts == dict.fromkeys([*codecs, "twice", "members", "frames"], "A & B\nCafé open\nmore")
+    assert reasons == {
+        **{f"long-{name}": f"the payload inflates to over {limit} bytes" for name in codecs},
+        **{f"broken-{name}": f"broken content encoding: {name}" for name in codecs},
+        "odd": "unknown content encoding: rot13",
+        "image": "not HTML or plain text: image/png",
+    }
