@@ -108,7 +108,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     _, forest = saved_forest(spark, data_dir)
     target = new_project(spark, "importance").export("impurity_importance")
-    return train.export_impurity_importance(spark, load_model(spark, forest).model, target)
+    return train.export_impurity_importance(spark, forest, target)
 
 
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

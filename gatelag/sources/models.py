@@ -2,11 +2,11 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.operators.classifiers import DelayModel
 from gatelag.operators.encoding import Encoder
-from gatelag.operators.forest import ForestSettings
+from gatelag.operators.forest import ForestSettings, read_nodes
 from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.sampling import Split
 from gatelag.sources import storage
@@ -54,9 +54,7 @@ def has_model(spark: SparkSession, location: str) -> bool:
 
 def load_model(spark: SparkSession, location: str) -> SavedModel:
     """The model that `save_model` wrote."""
-    manifest = storage.read_json(spark, storage.join(location, _MANIFEST))
-    if not manifest:
-        raise FileNotFoundError(f"The saved model is missing: {location}")
+    manifest = _read_manifest(spark, location)
     settings = _SETTINGS_BY_KEY[manifest["model_key"]](**manifest["settings"])
     model = DelayModel(
         settings=settings,
@@ -66,3 +64,18 @@ def load_model(spark: SparkSession, location: str) -> SavedModel:
         classifier=settings.load(spark, storage.join(location, _CLASSIFIER)),
     )
     return SavedModel(model, Split(**manifest["split"]))
+
+
+def read_forest(spark: SparkSession, location: str) -> tuple[DataFrame, Encoder]:
+    """A saved forest's nodes, which stay a distributed table, and its preprocessing."""
+    manifest = _read_manifest(spark, location)
+    if manifest["model_key"] != ForestSettings.key:
+        raise ValueError(f"The saved model is not a forest: {location}")
+    return read_nodes(spark, storage.join(location, _CLASSIFIER)), Encoder(**manifest["encoder"])
+
+
+def _read_manifest(spark: SparkSession, location: str) -> dict:
+    manifest = storage.read_json(spark, storage.join(location, _MANIFEST))
+    if not manifest:
+        raise FileNotFoundError(f"The saved model is missing: {location}")
+    return manifest

@@ -17,6 +17,7 @@ from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.predictions import browsing_list, dashboard_table, forecast
 from gatelag.operators.sampling import fit_split, with_donors
 from gatelag.plans import experiments
+from gatelag.queries import learning
 from gatelag.schema import PROBABILITY_COLUMNS, TARGET
 from gatelag.sources.models import SavedModel, load_model, save_model
 from tests import by_hand, made_up
@@ -84,12 +85,25 @@ def test_the_flat_forest_agrees_with_mllib(spark, table, training):
         [vector.toArray() for (vector,) in expected.select("probability").collect()],
         atol=1e-12,
     )
-    shares = {row[:2]: row.importance for row in flat.importances(spark, model.encoder).collect()}
+    ranked = forests.impurity_importances(spark.createDataFrame(flat.nodes), model.encoder)
+    shares = {row[:2]: row.importance for row in ranked.collect()}
     np.testing.assert_allclose(
         [shares[term] for term in model.encoder.terms], grown.featureImportances.toArray()
     )
 
 
+def test_importances_are_found_without_gathering_the_nodes(
+    spark, forest, split, tmp_path, monkeypatch
+):
+    save_model(spark, SavedModel(forest, split), str(tmp_path))
+    monkeypatch.setattr(learning, "saved_forest", lambda *_: (None, str(tmp_path)))
+    monkeypatch.setattr(forests, "MAX_NODES", 0)
+    ranked = learning.forest_feature_importance(spark, "unused").collect()
+    assert [row.importance_rank - 1 for row in ranked] == list(range(len(forest.encoder.terms)))
+    assert ranked == sorted(ranked, key=lambda row: (-row.importance, row[:2]))
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+
+
 def test_no_split_or_leaf_is_smaller_than_allowed(training):
     examples = training.examples(SMALL_FOREST)
     unweighted = examples.rows.selectExpr(VECTOR, "label", "1D AS weight")
