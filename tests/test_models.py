@@ -112,6 +112,56 @@ def test_no_split_or_leaf_is_smaller_than_allowed(training):
     assert (sizes[is_leaf].min(), sizes[~is_leaf].min()) == (2, 5)
 
 
+def test_a_deep_forest_takes_no_more_jobs_than_a_shallow_one(spark, training):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "growing a forest")
+        training.fit(ForestSettings(trees=4, max_depth=depth))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs(30) <= jobs(1) + 2
+
+
+def test_every_node_holds_the_rows_that_its_path_selects(training):
+    examples = training.examples(SMALL_FOREST)
+    rows = examples.rows.collect()
+    vectors = np.array([row[VECTOR].toArray() for row in rows])
+    draws = np.random.default_rng([42, 0]).poisson(1, len(rows))
+    weights = np.array([np.eye(3)[int(row.label)] * row.weight for row in rows]) * draws[:, None]
+
+    def impurity(members):
+        sums = weights[members].sum(axis=0)
+        return sums.sum() - (sums**2).sum() / sums.sum()
+
+    nodes, members = ForestSettings(trees=1).fit(examples).nodes.to_pylist(), {0: draws > 0}
+    for node in nodes:
+        here = members[node["node"]]
+        assert node["weights"] == pytest.approx(weights[here].sum(axis=0))
+        if node["left"] != node["node"]:
+            low = vectors[:, node["slot"]] <= node["threshold"]
+            members[node["left"]], members[node["right"]] = here & low, here & ~low
+            decrease = impurity(here) - impurity(here & low) - impurity(here & ~low)
+            assert 0 < node["gain"] == pytest.approx(decrease / weights[here].sum())
+    assert len(members) == len(nodes) > 20
+
+
+def test_too_many_rows_for_a_task_give_a_like_forest_by_mllib(table, split, training, monkeypatch):
+    settings = ForestSettings(trees=100, max_depth=5)
+    by_tree = training.fit(settings)
+    monkeypatch.setattr(forests, "MAX_ROWS_PER_TREE_TASK", 10)
+    monkeypatch.delattr(forests, "grow_trees")
+    by_level = training.fit(settings)
+    one, other = (probabilities(model.score(split.test(table))) for model in (by_tree, by_level))
+    assert np.abs(one - other).mean() < 0.03
+    assert len(by_tree.classifier.nodes) == pytest.approx(len(by_level.classifier.nodes), rel=0.15)
+
+
+def test_a_loaded_forest_can_be_saved_in_its_own_place(spark, forest, split, tmp_path):
+    save_model(spark, SavedModel(forest, split), str(tmp_path))
+    save_model(spark, load_model(spark, str(tmp_path)), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).model.classifier.nodes == forest.classifier.nodes
+
+
 def test_the_same_rows_give_the_same_forest(table, split, forest):
     again = TrainingSet.prepare(split.train(table.repartition(5, "dest"))).fit(SMALL_FOREST)
     assert_same(again.score(table), forest.score(table))
