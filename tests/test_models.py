@@ -252,6 +252,13 @@ def test_donors_are_shuffled_once_before_the_trials(forest, table, split, capsys
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_forest_meets_a_row_and_its_donor_once_for_all_features(forest, table, split, capsys):
+    scored = dashboard_table(forest, split.test(table))
+    explanation._shuffled_outcomes(forest, scored, 1, 0).explain()
+    _, below_voting = capsys.readouterr().out.split("ArrowEvalPython")
+    assert "Generate" not in below_voting
+
+
 def test_models_learn_the_planted_pattern(model, table, split):
     scored = model.score_labelled(split.test(table)).toPandas()
     assert by_hand.scores(scored)["recall_macro"] > 0.6
