@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gatelag.functions.sql import all_of, count_where, rows, total
-from gatelag.operators.frames import aggregate
+from gatelag.functions.sql import all_of, count_where, literal, rows, total
+from gatelag.operators.frames import aggregate, fence, with_columns
+from gatelag.operators.sieve import Sieve, key_hash
 
 FLIGHT_KEY = ("fl_date", "airline_code", "fl_number", "origin", "dest")
 HAS_FLIGHT_KEY = all_of(f"{name} IS NOT NULL" for name in FLIGHT_KEY)
@@ -56,16 +57,45 @@ def block_gaps(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(cleaned: DataFrame, flights: DataFrame) -> DataFrame:
-    """For each flight key among `flights`, the record loaded last and the number of `versions`.
+def latest_versions(cleaned: DataFrame, load: DataFrame, partition: str) -> DataFrame:
+    """For each flight with a record in `load`, the record loaded last and the number of `versions`.
 
-    The winners are picked on narrow rows, and by an aggregate rather than a window, so a flight
-    that was sent again very often is reduced before the shuffle.
+    A flight's only record needs no comparison and stays in the task that read it. The other winners
+    are shuffled, and gathered by `partition` again. They are picked on narrow rows, and by an
+    aggregate rather than a window, so a flight that was sent very often is reduced early.
     """
+
+    def in_load(records: DataFrame) -> DataFrame:
+        return records.join(load.select("record_id"), "record_id", "left_semi")
+
+    # A record's time suggests whether it is of the load. Where that misleads, the sieve catches it.
+    timely = _loaded_during(load)
+    marks = with_columns(cleaned, hash=key_hash(FLIGHT_KEY), timely=timely)
+    marks = marks.select("record_id", "hash", "timely")
+    flights = aggregate(
+        marks.unionByName(in_load(fence(marks)).drop("timely"), allowMissingColumns=True),
+        ["hash"],
+        named="bool_or(timely IS NULL)",
+        suggested="bool_or(timely)",
+        records="count(timely)",
+    )
+    sieve = Sieve.of(flights.where("named != suggested OR named AND records > 1"))
+    contested, single = sieve.split(cleaned, FLIGHT_KEY)
+
     winners = aggregate(
-        cleaned.join(flights.select(*FLIGHT_KEY), list(FLIGHT_KEY), "left_semi"),
+        contested.join(in_load(contested).select(*FLIGHT_KEY), list(FLIGHT_KEY), "left_semi"),
         FLIGHT_KEY,
         record_id="max(struct(loaded_at, record_id)).record_id",
         versions="count(*)",
     )
-    return cleaned.join(winners.select("record_id", "versions"), "record_id")
+    picked = contested.join(winners.select("record_id", "versions"), "record_id")
+    alone = with_columns(single.where(timely), versions="1L")
+    return picked.hint("rebalance", partition).unionByName(alone)
+
+
+def _loaded_during(load: DataFrame) -> str:
+    """Whether a record was loaded between the first and the last one of a load."""
+    times = load.select("loaded_at")
+    ends = times.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
+    first, last = (f"try_cast({literal(end)} AS {times.dtypes[0][1]})" for end in ends)
+    return f"coalesce(loaded_at BETWEEN {first} AND {last}, false)"

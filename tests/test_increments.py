@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from gatelag.operators import sieve
 from gatelag.plans import increments
+from gatelag.session import default_settings
 from gatelag.sources import tables
 from tests.comparing import assert_same
 from tests.made_up import raw_table, record, write
@@ -100,3 +102,45 @@ def test_a_small_load_rewrites_only_the_months_of_its_flights(load, tmp_path):
     assert len(before) == 3 and changed == {"flight_month=2021-03-01"}
     found = sorted(merged.select("record_id", "dep_delay", "versions").collect())
     assert found == [(0, 5, 1), (2, 5, 1), (3, 5, 1), (9, 77, 2)]
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_whole_records_are_shuffled_only_on_their_way_into_the_log(spark, load, tmp_path):
+    count, width = 400, 20_000
+    # Made-up padding that does not compress, so that whole records outweigh all keys.
+    digests = f"transform(sequence(1, {width // 32}), n -> sha2(concat(record_id, '-', n), 256))"
+    padding = f"unhex(array_join({digests}, '')) AS padding"
+    first = [record(at, fl_number=str(at)) for at in range(count)]
+    later = [record(count, "2023-01-01", fl_number="7")]
+    before = shuffled_bytes(spark)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for each in (first, later):
+            padded = load(*each).selectExpr("*", padding)
+            stored = tables.write_table(padded.coalesce(1), str(tmp_path / f"load-{len(each)}"))
+            merged = increments.merge_load(stored, str(tmp_path / "merged"))
+    assert shuffled_bytes(spark) - before < 2.5 * count * width
+    assert merged.count() == count
+    assert merged.where("versions > 1").select("record_id").collect() == [(count,)]
+
+
+@pytest.mark.parametrize("cells", [1, sieve.CELLS])
+def test_loads_that_overlap_in_time_merge_alike_with_any_sieve(cells, load, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "CELLS", cells)
+    sent = [(f"2022-01-{at * 7 % 28 + 1:02}", at, at % 90) for at in range(120)]
+    for part in (sent[::4] + sent[1::4], sent[2::4] + sent[3::4]):
+        records = (record(at, day, fl_number=str(number)) for day, at, number in part)
+        merged = increments.merge_load(load(*records), str(tmp_path))
+    expected = [(max(sent[number::90])[1], len(sent[number::90])) for number in range(90)]
+    assert sorted(merged.select("record_id", "versions").collect()) == sorted(expected)
+
+
+def test_a_month_of_many_small_files_is_compacted(load, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MOST_SMALL_FILES", 1)
+    for at in range(3):
+        merged = increments.merge_load(load(record(at, fl_number=str(at))), str(tmp_path))
+    assert merged.count() == 3 and len(list((tmp_path / "current").glob("*/*.parquet"))) == 1
