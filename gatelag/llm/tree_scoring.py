@@ -7,6 +7,7 @@ A broadcast sieve spares it most questions about contexts that were not retained
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ BROADCAST_COUNTS = 300_000
 _MOST_SIEVE_CELLS = 1 << 22
 
 Summary = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
+# Positions in a block, with a key or a number for each.
+Lists = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,9 @@ def map_probabilities(
             sieve, commonest = shared.value
             for batch in batches:
                 for block, symbols in zip(batch["block"], symbol_blocks([batch]), strict=True):
-                    keys = np.concatenate(_questions(symbols, depth, sieve)[1])
-                    keys = pd.unique(keys[keys % buckets % waves == wave])
+                    lists = _questions(symbols, depth, sieve)
+                    due = (keys[keys % buckets % waves == wave] for _, keys in lists)
+                    keys = np.concatenate([pd.unique(keys) for keys in due])
                     pieces = deal_due(keys[commonest.of(keys) == 0])
                     yield pieces.append_column("block", pa.repeat(block, len(pieces)))
 
@@ -126,16 +130,18 @@ def map_probabilities(
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         sieve, commonest = shared.value
         (symbols,) = symbol_blocks(block.to_batches())
-        reached, questions = _questions(symbols, depth, sieve)
-        places, keys = pd.factorize(np.concatenate(questions))
-        numbers = commonest.of(keys)
-        asked = np.flatnonzero(numbers == 0)
         (answered,) = unpack(answers.sort_by("bucket")["piece"], 1)
-        numbers[asked[dealing_order(keys[asked] % buckets)]] = answered
 
-        counts, *found = np.split(numbers[places], offsets_of(list(map(len, questions)))[1:-1])
+        def numbers_of(keys: np.ndarray) -> np.ndarray:
+            numbers = commonest.of(keys)
+            asked = np.flatnonzero(numbers == 0)
+            numbers[asked[dealing_order(keys[asked] % buckets)]] = answered
+            return numbers
+
+        found = _answered(_questions(symbols, depth, sieve), numbers_of)
+        _, counts = next(found)
         chances = (counts + 1) / root_weight
-        for at, total, prior, n in zip(reached, found[::3], found[1::3], found[2::3], strict=True):
+        for (at, total), (_, prior), (_, n) in batched(found, 3):
             kept = np.flatnonzero(total)
             at, prior = at[kept], prior[kept]
             chances[at] = (n[kept] + prior * chances[at]) / (total[kept] + prior)
@@ -154,18 +160,28 @@ def highest_counts(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(f"n > {least}").toArrow()
 
 
-def _questions(
-    symbols: np.ndarray, depth: int, sieve: _Sieve
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The positions that may have a context of each length, and the keys that they need.
+def _questions(symbols: np.ndarray, depth: int, sieve: _Sieve) -> Lists:
+    """The keys that a block needs, one list at a time, as together they are many times its size.
 
     Those of the symbols' counts come first, and then for each length total, prior and follower.
     """
-    reached, keys = [], [_follower_keys(np.zeros_like(symbols), symbols)]
+    yield np.arange(len(symbols)), _follower_keys(np.zeros_like(symbols), symbols)
     for at, context, _ in descend(symbols, depth, sieve.find):
-        reached.append(at)
-        keys += [context, ~context, _follower_keys(context, symbols[at])]
-    return reached, keys
+        yield at, context
+        yield at, ~context
+        yield at, _follower_keys(context, symbols[at])
+
+
+def _answered(questions: Lists, numbers_of: Callable[[np.ndarray], np.ndarray]) -> Lists:
+    """The lists with numbers for keys. `numbers_of` gets each list's distinct keys, end to end."""
+    waiting, keys = [], []
+    for at, asked in questions:
+        places, distinct = pd.factorize(asked, size_hint=1 << 16)
+        waiting.append((at, places.astype(np.min_scalar_type(len(distinct)))))
+        keys.append(distinct)
+    bounds, keys = offsets_of(list(map(len, keys)))[1:-1], np.concatenate(keys)
+    for (at, places), numbers in zip(waiting, np.split(numbers_of(keys), bounds), strict=True):
+        yield at, numbers[places]
 
 
 def _follower_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:

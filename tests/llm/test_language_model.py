@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,3 +164,13 @@ def test_a_follower_seen_once_counts_however_little_is_broadcast(spark, monkeypa
     assert scores == pytest.approx(plain_scores(training, texts), rel=1e-9)
     monkeypatch.setattr(tree_scoring, "_MOST_SIEVE_CELLS", 1)
     assert all(scores_of(spark, model, texts, limit) == scores for limit in (0, 12))
+
+
+def test_a_block_never_holds_all_its_keys_at_once():
+    symbols = np.append(np.random.default_rng(0).integers(1, 9, 300_000), 0)
+    questions = tree_scoring._questions(symbols, 4, tree_scoring._Sieve(np.array([-1])))
+    tracemalloc.start()
+    all_keys = sum(found.nbytes for _, found in tree_scoring._answered(questions, np.negative))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all_keys > 12 * symbols.nbytes and peak < 2 * all_keys
