@@ -8,7 +8,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.llm.blocks import offsets_of
+from gatelag.llm.blocks import bytes_of, offsets_of, texts_of
 from gatelag.llm.shuffles import shuffle_partitions, stash
 
 PIECES = "bucket bigint, piece binary"
@@ -25,12 +25,15 @@ def bucket_count(spark: SparkSession, entries: int) -> int:
     return max(shuffle_partitions(spark), -(-entries // _BUCKET_ENTRIES))
 
 
-def stash_in_waves(
-    part: Callable[[int, int], DataFrame], entries: int, purpose: str, within: str | None = None
-) -> DataFrame:
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each 64-bit hash. Scaling its upper half is far cheaper than a division."""
+    return ((hashes.view(np.uint64) >> 32) * buckets >> 32).view(np.int64)
+
+
+def stash_in_waves(part: Callable[[int, int], DataFrame], entries: int, purpose: str) -> DataFrame:
     """All of `part(wave, waves)`. Each wave frees the disk space of its shuffles for the next."""
     waves = max(1, min(_MOST_WAVES, entries // _LEAST_WAVE_ENTRIES))
-    parts = (stash(part(wave, waves), f"{purpose}-{wave}", within) for wave in range(waves))
+    parts = (stash(part(wave, waves), f"{purpose}-{wave}") for wave in range(waves))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -73,3 +76,22 @@ def deal(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     used = np.flatnonzero(sizes)
     pieces = [pack(ordered[:, bounds[bucket] : bounds[bucket + 1]]) for bucket in used]
     return pa.record_batch({"bucket": used, "piece": pa.array(pieces, pa.binary())})
+
+
+def deal_keys(keys: np.ndarray, buckets: int, numbers: np.ndarray | None = None) -> pa.RecordBatch:
+    """Each `bucket` with its hashed `keys`, which do not compress, and a `piece` of any numbers."""
+    bucket = bucket_of(keys, buckets)
+    order, sizes = dealing_order(bucket), np.bincount(bucket)
+    used = np.flatnonzero(sizes)
+    bounds = offsets_of(sizes[used])
+    columns = {"bucket": used, "keys": texts_of(keys[order], 8 * bounds).view(pa.binary())}
+    if numbers is not None:
+        parts = np.split(numbers[order], bounds)[1:-1]
+        columns["piece"] = pa.array([pack([part]) for part in parts], pa.binary())
+    return pa.record_batch(columns)
+
+
+def keys_of(dealt: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of rows from `deal_keys` end to end, and the rows' offsets in them."""
+    data, offsets = bytes_of(dealt["keys"].combine_chunks())
+    return data.view(np.int64), offsets // 8

@@ -65,7 +65,7 @@ class LanguageModel:
                 yield pa.record_batch({"symbol": symbols, "n": batch["n"]})
 
         def spell_blocks(batches: Batches) -> Batches:
-            for block in blocks(batches, size=_SPELLED_BLOCK_BYTES):
+            for block in _text_blocks(batches):
                 yield pa.record_batch(_spell(block["text"], shared.value))
 
         root = stash(vocabulary.mapInArrow(spell_words, "symbol bigint, n bigint"), "root-counts")
@@ -89,7 +89,7 @@ class LanguageModel:
         shared = documents.sparkSession.sparkContext.broadcast(self.ranked)
 
         def spell_blocks(batches: Batches) -> Batches:
-            for block in blocks(batches, size=_SPELLED_BLOCK_BYTES):
+            for block in _text_blocks(batches):
                 ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
                 yield pa.record_batch({**_spell(block["text"], shared.value), "doc_ids": ids})
 
@@ -121,6 +121,12 @@ def word_symbols(words: pa.Array, ranked: pd.Index) -> np.ndarray:
     return np.where(ranks >= 0, ranks, hashes)
 
 
+def _text_blocks(batches: Batches) -> Batches:
+    """A task's blocks. Arrow's memory is then given back, as the worker's next tasks use NumPy."""
+    yield from blocks(batches, size=_SPELLED_BLOCK_BYTES)
+    pa.default_memory_pool().release_unused()
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words)).view(np.int64)
@@ -142,7 +148,7 @@ def _count_words(batches: Batches) -> Batches:
             {"word": coded.dictionary, "hash": _hashes(coded.dictionary), "n": sums}
         )
 
-    for block in blocks(batches):
+    for block in _text_blocks(batches):
         distinct, codes = _tokens(block["text"])
         held.append(pa.StructArray.from_arrays([distinct, np.bincount(codes)], ["word", "n"]))
         if sum(map(len, held)) >= _WORDS_HELD:

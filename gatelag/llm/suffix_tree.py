@@ -10,7 +10,7 @@ The tree grows with the corpus, so it is learned and kept as distributed tables.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.llm.blocks import Batches
-from gatelag.llm.buckets import PIECES, bucket_count, deal, pack, stash_in_waves, unpack
+from gatelag.llm.buckets import PIECES, bucket_count, bucket_of, deal, dealing_order, pack, unpack
 from gatelag.llm.shuffles import join_skewed, stash
-from gatelag.operators.frames import aggregate
+from gatelag.operators.frames import aggregate, small_frame, with_columns
 from gatelag.sources import storage, workspace
 
 END_SYMBOL = 0
@@ -32,6 +32,9 @@ SPELLED = "size bigint, symbols binary"
 # of observations: the one that predicts best.
 _PRIOR_WEIGHTS = (1, 8, 64, 512, 4096, 32768)
 _COUNTS = ("context", "parent", "symbol", "n", "total")
+# `prior` is 0 until a context is tested, and `is_suffix` is 1 if a longer one is retained.
+_BRANCHES = (*_COUNTS, "prior", "is_suffix")
+_PACKED = "size bigint, piece binary"
 
 Steps = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -59,35 +62,74 @@ class SuffixTree:
     """The retained `contexts` (`context`, `total`, `prior`) and how often symbols follow them.
 
     After a context, a symbol has the probability (n + prior * p) / (total + prior), where p is its
-    probability after the parent. The `followers` (`context`, `symbol`, `n`) also cover the empty
-    context, and candidates that were not retained.
+    probability after the parent. The `followers` are pieces (`size`, `piece`) of the columns
+    `context`, `symbol` and `n`. They also cover the empty context, and some candidates that were
+    not retained. `repeated` has them as plain rows, but may leave out those seen once.
     """
 
     max_depth: int
     contexts: DataFrame
     followers: DataFrame
+    repeated: DataFrame
+
+
+class _Level(NamedTuple):
+    """Followers of equally deep contexts in some branches.
+
+    Each has its context's place in `totals` as `kind`, and the parent's chance for it as `usual`.
+    """
+
+    context: np.ndarray
+    parent: np.ndarray
+    symbol: np.ndarray
+    n: np.ndarray
+    usual: np.ndarray
+    kind: np.ndarray
+    totals: np.ndarray
 
 
 def fit_tree(texts: DataFrame, root: DataFrame, total: int, settings: TreeSettings) -> SuffixTree:
     """Learn a tree from spelled `texts` of `total` symbols, which `root` (`symbol`, `n`) counts.
 
-    The few hot contexts form a trunk. Each branch off it is rare, and is counted whole in one task.
+    The few hot contexts form a trunk. Each branch off it is rare, and is counted and pruned in one
+    task. Only the trunk and the first context of a branch have to meet their parents in a join.
     """
     spark = texts.sparkSession
     trunk = spark.sparkContext.broadcast(_trunk(texts, total, settings))
-    in_trunk = _trunk_counts(texts, trunk, total, settings)
-    counts = in_trunk.unionByName(_branch_counts(texts, trunk, total, settings))
+    in_trunk, parents = _trunk_counts(texts, trunk, total, settings)
+    branches, packed = _branch_counts(texts, trunk, total, settings)
     root = root.selectExpr("0L AS context", "symbol", "n", f"{total}L AS total")
-    followers = counts.drop("parent").unionByName(root)
-
-    def test(wave: int, waves: int) -> DataFrame:
-        children = counts.where(f"pmod(parent, {waves}) = {wave}")
-        return _divergences(children, followers.where(f"pmod(context, {waves}) = {wave}"))
+    hot = in_trunk.drop("parent").unionByName(root)
+    untested = with_columns(in_trunk, prior="0L", is_suffix="0L").unionByName(branches)
 
     with storage.temporary_folder(spark, workspace.root(spark)) as folder:
-        tested = stash_in_waves(test, total, "tested-contexts", folder)
-        contexts = stash(_retained(tested, settings), "contexts")
-    return SuffixTree(settings.max_depth, contexts, followers.drop("total"))
+        tested = stash(_divergences(untested.where("prior = 0"), hot), "tested-contexts", folder)
+        near = _retained(tested, parents, settings)
+        far = branches.where("prior > 0").select(near.columns).distinct()
+        contexts = stash(near.unionByName(far), "contexts")
+
+    def pack_rows(batches: Batches) -> Batches:
+        for columns in column_blocks(batches):
+            order = dealing_order(pd.factorize(columns[0])[0])
+            piece = pack([column[order] for column in columns])
+            yield pa.record_batch({"size": [len(order)], "piece": [piece]})
+
+    hot = hot.drop("total")
+    followers = stash(hot.mapInArrow(pack_rows, _PACKED), "hot-followers").unionByName(packed)
+    repeated = branches.select(hot.columns).unionByName(hot)
+    return SuffixTree(settings.max_depth, contexts, followers, repeated)
+
+
+def column_blocks(batches: Batches, rows: int = 1 << 19) -> Iterator[list[np.ndarray]]:
+    """The columns of about so many rows at a time, which makes for fewer and larger pieces."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield [column.to_numpy() for column in pa.concat_batches(held).columns]
+            held = []
+    if held:
+        yield [column.to_numpy() for column in pa.concat_batches(held).columns]
 
 
 def spelled(symbols: np.ndarray) -> dict[str, list]:
@@ -157,8 +199,11 @@ def _trunk(texts: DataFrame, total: int, settings: TreeSettings) -> pd.Index:
 
 def _trunk_counts(
     texts: DataFrame, trunk: Broadcast, total: int, settings: TreeSettings
-) -> DataFrame:
-    """How often (`n`) each `symbol` follows each hot `context`, with its `parent` and `total`."""
+) -> tuple[DataFrame, dict[int, int]]:
+    """How often (`n`) each `symbol` follows each hot `context`, with its `parent` and `total`.
+
+    The parents are also returned by context.
+    """
     buckets = bucket_count(texts.sparkSession, total)
 
     def count(batches: Batches) -> Batches:
@@ -169,7 +214,7 @@ def _trunk_counts(
                 found.append([context[one], parents[at[one]], symbols[at[one]], np.bincount(pairs)])
                 parents[at] = context
             context, parent, symbol, n = np.hstack(found)
-            yield deal(extended(context, symbol) % buckets, [context, parent, symbol, n])
+            yield deal(bucket_of(extended(context, symbol), buckets), [context, parent, symbol, n])
 
     def add_up(bucket: pa.Table) -> pa.Table:
         context, parent, symbol, n = unpack(bucket["piece"], 4)
@@ -179,17 +224,22 @@ def _trunk_counts(
 
     dealt = texts.mapInArrow(count, PIECES).groupBy("bucket")
     counts = stash(dealt.applyInArrow(add_up, _integers(_COUNTS[:-1])), "trunk-followers")
-    totals = aggregate(counts, ["context"], total="sum(n)").where(f"total >= {settings.min_count}")
-    return counts.join(F.broadcast(stash(totals, "trunk-totals")), "context")
+    totals = aggregate(counts, ["context", "parent"], total="sum(n)")
+    totals = stash(totals.where(f"total >= {settings.min_count}"), "trunk-totals")
+    parents = dict(totals.drop("total").collect())
+    return counts.join(F.broadcast(totals.drop("parent")), "context"), parents
 
 
 def _branch_counts(
     texts: DataFrame, trunk: Broadcast, total: int, settings: TreeSettings
-) -> DataFrame:
-    """The same for all other contexts. A position goes to its shortest context that is not hot."""
+) -> tuple[DataFrame, DataFrame]:
+    """The followers off the trunk: the repeated ones as `_BRANCHES`, and all of them `_PACKED`.
+
+    A position goes to its shortest context that is not hot.
+    """
     buckets, depth = bucket_count(texts.sparkSession, total), settings.max_depth
 
-    def branch_off(batches: Batches, wave: int, waves: int) -> Batches:
+    def branch_off(batches: Batches) -> Batches:
         names = np.append(0, trunk.value)
         for symbols in symbol_blocks(batches):
             states, back = np.zeros_like(symbols), np.ones_like(symbols)
@@ -197,52 +247,85 @@ def _branch_counts(
                 states[at] = state + 1
                 back[at] += np.where(symbols[at - back[at]] == END_SYMBOL, depth, 1)
             at = np.flatnonzero(back <= depth)
-            bucket = extended(names[states[at]], symbols[at - back[at]]) % buckets
-            due = bucket % waves == wave
-            at, back = at[due], back[at[due]]
+            back = back[at]
             older = [
                 np.where(back + step <= depth, symbols.take(at - back - step, mode="wrap"), 0)
                 for step in range(depth)
             ]
-            yield deal(bucket[due], [states[at], symbols[at], depth - back, *older])
+            bucket = bucket_of(extended(names[states[at]], older[0]), buckets)
+            yield deal(bucket, [states[at], symbols[at], depth - back, *older])
 
     def count(bucket: pa.Table) -> pa.Table:
         positions = unpack(bucket["piece"], 3 + depth)
         positions[0] = np.append(0, trunk.value)[positions[0]]
-        return pa.Table.from_batches(_count_branches(positions, settings.min_count))
+        kept = pa.Table.from_batches(_pruned(list(_count_branches(positions, settings)), settings))
+        piece = pack([kept[name].to_numpy() for name in ("context", "symbol", "n")])
+        packed = pa.table({"size": [len(kept)], "piece": [piece]})
+        repeated = kept.filter(kept["n"].to_numpy() > 1)
+        return pa.concat_tables([repeated, packed], promote_options="default")
 
-    def run(wave: int, waves: int) -> DataFrame:
-        dealt = texts.mapInArrow(lambda batches: branch_off(batches, wave, waves), PIECES)
-        return dealt.groupBy("bucket").applyInArrow(count, _integers(_COUNTS))
+    dealt = texts.mapInArrow(branch_off, PIECES).groupBy("bucket")
+    both = stash(dealt.applyInArrow(count, f"{_integers(_BRANCHES)}, {_PACKED}"), "branches")
+    return both.where("n > 1").select(*_BRANCHES), both.where("size > 0").drop(*_BRANCHES)
 
-    return stash_in_waves(run, total, "branch-followers")
 
-
-def _count_branches(positions: np.ndarray, min_count: int) -> Batches:
+def _count_branches(positions: np.ndarray, settings: TreeSettings) -> Iterator[_Level]:
     """The followers of the candidates in whole branches, level by level.
 
     If no symbol follows a context twice, it predicts none of its own observations. Neither it nor a
-    longer context can then have a positive divergence, so they need not be listed.
+    longer context can then have a positive divergence, so they need not be listed. If only one
+    symbol follows it, all longer contexts have a divergence of 0.
     """
     parent, symbols, steps_left, *older = positions
-    at = np.arange(len(symbols))
+    at, usual = np.arange(len(symbols)), np.broadcast_to(np.nan, len(symbols))
     for step, oldest in enumerate(older):
-        context = extended(parent, oldest[at])
-        kinds = pd.factorize(context)[0]
+        kinds, names = pd.factorize(extended(parent, oldest[at]))
         totals = np.bincount(kinds)
-        enough = np.flatnonzero(totals[kinds] >= min_count)
-        at, context, parent, kinds = at[enough], context[enough], parent[enough], kinds[enough]
-
-        pairs, one = _pairs(context, symbols[at])
-        n = np.bincount(pairs)
-        repeats = np.bincount(kinds[one[n > 1]], minlength=len(totals))[kinds] > 0
-        one = one[repeats[one]]
-        one = one[np.argsort(kinds[one])]
-        columns = [context[one], parent[one], symbols[at[one]], n[pairs[one]], totals[kinds[one]]]
-        yield pa.record_batch(columns, _COUNTS)
-
-        going_on = repeats & (steps_left[at] > step) & (oldest[at] != END_SYMBOL)
-        at, parent = at[going_on], context[going_on]
+        enough = np.flatnonzero((totals >= settings.min_count)[kinds])
+        at, parent, usual, kinds = at[enough], parent[enough], usual[enough], kinds[enough]
+
+        pairs, one = _pairs(names[kinds], symbols[at])
+        n, kind = np.bincount(pairs), kinds[one]
+        repeats = np.bincount(kind[n > 1], minlength=len(totals)) > 0
+        listed = repeats[kind]
+        one, place = one[listed], (np.cumsum(repeats) - 1)[kind[listed]]
+        counts = names[kind[listed]], parent[one], symbols[at[one]], n[listed]
+        yield _Level(*counts, usual[one], place, totals[repeats])
+
+        if max(settings.min_divergence, settings.min_evidence) > 0:
+            listed &= n < totals[kind]
+        going_on = listed[pairs] & (steps_left[at] > step) & (oldest[at] != END_SYMBOL)
+        at, pairs, kinds = at[going_on], pairs[going_on], kinds[going_on]
+        parent, usual = names[kinds], (n[pairs] - 1) / (totals[kinds] - 1)
+
+
+def _pruned(levels: list[_Level], settings: TreeSettings) -> Batches:
+    """The followers of the retained contexts, deepest first, and then all of the first level."""
+    suffixes = np.empty(0, np.int64)
+    while levels:
+        level = levels.pop()
+        untested = np.zeros_like(level.totals), np.ones(len(level.totals), bool)
+        prior, diverges = _test_level(level, settings) if levels else untested
+        is_suffix = pd.Index(level.context).isin(suffixes)
+        kept = np.flatnonzero(diverges[level.kind] | is_suffix)
+        kept = kept[dealing_order(level.kind[kept])]
+        context, suffixes, symbol, n, _, kind = (column[kept] for column in level[:-1])
+        outcome = level.totals[kind], prior[kind], is_suffix[kept].astype(np.int64)
+        yield pa.record_batch([context, suffixes, symbol, n, *outcome], _BRANCHES)
+
+
+def _test_level(level: _Level, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's best prior weight as in `_divergences`, and whether it diverges enough."""
+    again, totals = np.flatnonzero(level.n > 1), level.totals
+    n, kind = level.n[again], level.kind[again]
+    lift = (n - 1) / level.usual[again]
+    best, priors = np.full(len(totals), -np.inf), np.zeros_like(totals)
+    for prior in _PRIOR_WEIGHTS:
+        sums = np.bincount(kind, n * np.log(1 + lift / prior), len(totals))
+        divergence = np.round(sums / totals + np.log(prior / (totals - 1 + prior)), 9)
+        priors[divergence >= best] = prior
+        best = np.maximum(best, divergence)
+    return priors, best >= np.maximum(settings.min_divergence, settings.min_evidence / totals)
 
 
 def _pairs(contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,20 +351,23 @@ def _divergences(counts: DataFrame, followers: DataFrame) -> DataFrame:
         "context AS parent", "symbol", "(n - 1) / (total - 1) AS usual"
     )
     trials = ", ".join(
-        f"struct(round(sum(n * ln(1 + (n - 1) / usual / {prior})) / total"
-        f" + ln({prior} / (total - 1 + {prior})), 9) AS divergence, {prior}L AS prior)"
+        f"struct(rint(1e9 * (sum(n * ln(1 + (n - 1) / usual / {prior})) / total"
+        f" + ln({prior} / (total - 1 + {prior})))) / 1e9 AS divergence, {prior}L AS prior)"
         for prior in _PRIOR_WEIGHTS
     )
     compared = join_skewed(counts.where("n > 1"), parents, ["parent", "symbol"])
-    best = aggregate(compared, ["context", "parent", "total"], best=f"greatest({trials})")
-    return best.select("context", "parent", "total", "best.*")
+    keys = ["context", "parent", "total", "is_suffix"]
+    return aggregate(compared, keys, best=f"greatest({trials})").select(*keys, "best.*")
 
 
-def _retained(tested: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The contexts that diverge enough, and all their suffixes."""
+def _retained(tested: DataFrame, parents: dict[int, int], settings: TreeSettings) -> DataFrame:
+    """The contexts that diverge enough, and all their suffixes, which lie in the trunk."""
     needed = f"greatest({settings.min_divergence}D, {settings.min_evidence}D / total)"
-    levels = [tested.where(f"divergence >= {needed}")]
-    for _ in range(1, settings.max_depth):
-        parents = levels[-1].selectExpr("parent AS context").distinct()
-        levels.append(tested.join(parents, "context", "semi"))
-    return reduce(DataFrame.unionByName, levels).select("context", "total", "prior").distinct()
+    passes, suffixes = f"is_suffix = 1 OR divergence >= {needed}", {0}
+    for (context,) in tested.where(passes).select("parent").distinct().collect():
+        while context not in suffixes:
+            suffixes.add(context)
+            context = parents[context]
+    listed = small_frame(tested.sparkSession, zip(suffixes), "suffix bigint")
+    marked = tested.join(F.broadcast(listed), F.expr("context = suffix"), "left")
+    return marked.where(f"{passes} OR suffix IS NOT NULL").select("context", "total", "prior")

@@ -14,25 +14,29 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gatelag.llm.blocks import Batches, offsets_of
+from gatelag.llm.blocks import Batches, blocks, offsets_of
 from gatelag.llm.buckets import (
-    PIECES,
     bucket_count,
-    deal,
+    bucket_of,
+    deal_keys,
     dealing_order,
+    keys_of,
     pack,
     stash_in_waves,
     unpack,
-    unpack_each,
 )
 from gatelag.llm.shuffles import broadcast_model, stash
-from gatelag.llm.suffix_tree import SuffixTree, descend, extended, symbol_blocks
+from gatelag.llm.suffix_tree import SuffixTree, column_blocks, descend, extended, symbol_blocks
 from gatelag.operators.frames import aggregate, with_columns
 
 # The counts of at most this many followers, and of as many contexts, are broadcast.
 BROADCAST_COUNTS = 300_000
 # With more contexts than cells, the sieve lets more needless questions through.
 _MOST_SIEVE_CELLS = 1 << 22
+# Tasks lay out so many cells at a time, and the stretches are fetched one after the other.
+_STRETCH_CELLS = 1 << 19
+# A context's number is its total, followed by so many bits for its prior.
+_PRIOR_BITS = 16
 
 Summary = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 # Positions in a block, with a key or a number for each.
@@ -50,8 +54,17 @@ class _Sieve:
         cells = np.zeros(min(_MOST_SIEVE_CELLS, 1 << contexts.count().bit_length()), np.int64)
         placed = with_columns(contexts, cell=f"shiftright(context, 6) & {len(cells) - 1}")
         found = aggregate(placed, ["cell"], bits="bit_or(shiftleft(1L, int(context & 63)))")
-        cell, bits = (column.to_numpy() for column in found.toArrow().columns)
-        cells[cell] = bits
+        width = min(_STRETCH_CELLS, len(cells))
+
+        def lay_out(filled: pa.Table) -> pa.Table:
+            stretch = np.zeros(width, np.int64)
+            stretch[filled["cell"].to_numpy() % width] = filled["bits"].to_numpy()
+            return pa.table({"stretch": filled["stretch"][:1], "bits": [stretch.tobytes()]})
+
+        cut = with_columns(found, stretch=f"int(cell DIV {width})")
+        dealt = cut.repartitionById(len(cells) // width, "stretch").groupBy("stretch")
+        for at, bits in dealt.applyInArrow(lay_out, "stretch int, bits binary").toLocalIterator():
+            cells[at * width : (at + 1) * width] = np.frombuffer(bits, np.int64)
         return cls(cells)
 
     def find(self, contexts: np.ndarray) -> np.ndarray:
@@ -65,7 +78,8 @@ class _Numbers:
     def __init__(self, keys: np.ndarray, numbers: np.ndarray) -> None:
         places, distinct = pd.factorize(keys)
         self.keys = pd.Index(distinct)
-        self.numbers = np.bincount(places, numbers, len(distinct) + 1).astype(np.int64)
+        self.numbers = np.zeros(len(distinct) + 1, np.int64)
+        np.add.at(self.numbers, places, numbers)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         return self.numbers[self.keys.get_indexer(keys)]
@@ -86,59 +100,62 @@ def map_probabilities(
     """
     spark, depth = texts.sparkSession, tree.max_depth
     texts = stash(with_columns(texts, block="monotonically_increasing_id()"), "scored-symbols")
-    size = aggregate(texts, size="coalesce(sum(size), 0)").first()[0]
-    buckets = bucket_count(spark, size + tree.followers.count())
-    shared = broadcast_model(spark, (_Sieve.of(tree.contexts), _commonest(tree, broadcast_counts)))
+    size, entries = (
+        aggregate(rows, size="coalesce(sum(size), 0)").first()[0]
+        for rows in (texts, tree.followers)
+    )
+    buckets = bucket_count(spark, size // 4 + entries)
+    cells = spark.sparkContext.broadcast(_Sieve.of(tree.contexts).cells)
+    commonest = broadcast_model(spark, _commonest(tree, broadcast_counts))
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        numbers = _Numbers(*unpack(held["piece"], 2))
-        found = [pack([numbers.of(keys)]) for (keys,) in unpack_each(asked["piece"], 1)]
-        return asked.drop_columns("piece").append_column("piece", pa.array(found, pa.binary()))
+        numbers = _Numbers(keys_of(held)[0], *unpack(held["piece"], 1))
+        keys, bounds = keys_of(asked)
+        found = [pack([part]) for part in np.split(numbers.of(keys), bounds)[1:-1]]
+        return asked.drop_columns("keys").append_column("piece", pa.array(found, pa.binary()))
 
     def look_up(wave: int, waves: int) -> DataFrame:
-        def deal_due(*columns: np.ndarray) -> pa.RecordBatch:
-            bucket = columns[0] % buckets
-            due = bucket % waves == wave
-            return deal(bucket[due], [column[due] for column in columns])
+        def due(keys: np.ndarray) -> np.ndarray:
+            return np.flatnonzero((np.arange(buckets) % waves == wave)[bucket_of(keys, buckets)])
 
         def deal_contexts(batches: Batches) -> Batches:
-            for context, total, prior in _columns(batches):
-                yield deal_due(np.append(context, ~context), np.append(total, prior))
+            for context, total, prior in column_blocks(batches):
+                at = due(context)
+                yield deal_keys(context[at], buckets, total[at] << _PRIOR_BITS | prior[at])
 
         def deal_followers(batches: Batches) -> Batches:
-            sieve, _ = shared.value
-            for context, symbol, n in _columns(batches):
-                needed = (context == 0) | (sieve.find(context) >= 0)
-                yield deal_due(_follower_keys(context[needed], symbol[needed]), n[needed])
+            for block in blocks(batches, "piece"):
+                context, symbol, n = unpack(block["piece"], 3)
+                at = due(keys := _follower_keys(context, symbol))
+                at = at[(context[at] == 0) | (_Sieve(cells.value).find(context[at]) >= 0)]
+                yield deal_keys(keys[at], buckets, n[at])
 
         def ask(batches: Batches) -> Batches:
-            sieve, commonest = shared.value
             for batch in batches:
                 for block, symbols in zip(batch["block"], symbol_blocks([batch]), strict=True):
-                    lists = _questions(symbols, depth, sieve)
-                    due = (keys[keys % buckets % waves == wave] for _, keys in lists)
-                    keys = np.concatenate([pd.unique(keys) for keys in due])
-                    pieces = deal_due(keys[commonest.of(keys) == 0])
+                    lists = _questions(symbols, depth, _Sieve(cells.value))
+                    keys = np.concatenate([pd.unique(keys[due(keys)]) for _, keys in lists])
+                    pieces = deal_keys(keys[commonest.value.of(keys) == 0], buckets)
                     yield pieces.append_column("block", pa.repeat(block, len(pieces)))
 
-        of_block = f"{PIECES}, block bigint"
-        held = tree.contexts.mapInArrow(deal_contexts, PIECES)
-        held = held.unionByName(tree.followers.mapInArrow(deal_followers, PIECES))
-        met = texts.mapInArrow(ask, of_block).groupBy("bucket").cogroup(held.groupBy("bucket"))
-        return met.applyInArrow(answer, of_block)
+        dealt = "bucket bigint, keys binary"
+        held = tree.contexts.mapInArrow(deal_contexts, f"{dealt}, piece binary")
+        held = held.unionByName(tree.followers.mapInArrow(deal_followers, held.schema))
+        asked = texts.mapInArrow(ask, f"{dealt}, block bigint")
+        met = asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
+        return met.applyInArrow(answer, "bucket bigint, block bigint, piece binary")
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        sieve, commonest = shared.value
         (symbols,) = symbol_blocks(block.to_batches())
         (answered,) = unpack(answers.sort_by("bucket")["piece"], 1)
 
         def numbers_of(keys: np.ndarray) -> np.ndarray:
-            numbers = commonest.of(keys)
+            numbers = commonest.value.of(keys)
             asked = np.flatnonzero(numbers == 0)
-            numbers[asked[dealing_order(keys[asked] % buckets)]] = answered
+            numbers[asked[dealing_order(bucket_of(keys[asked], buckets))]] = answered
             return numbers
 
-        found = _answered(_questions(symbols, depth, sieve), numbers_of)
+        found = _answered(_questions(symbols, depth, _Sieve(cells.value)), numbers_of)
         _, counts = next(found)
         chances = (counts + 1) / root_weight
         for (at, total), (_, prior), (_, n) in batched(found, 3):
@@ -163,25 +180,29 @@ def highest_counts(counts: DataFrame, limit: int) -> pa.Table:
 def _questions(symbols: np.ndarray, depth: int, sieve: _Sieve) -> Lists:
     """The keys that a block needs, one list at a time, as together they are many times its size.
 
-    Those of the symbols' counts come first, and then for each length total, prior and follower.
+    Those of the symbols' counts come first, and then for each length context and follower.
     """
     yield np.arange(len(symbols)), _follower_keys(np.zeros_like(symbols), symbols)
     for at, context, _ in descend(symbols, depth, sieve.find):
         yield at, context
-        yield at, ~context
         yield at, _follower_keys(context, symbols[at])
 
 
 def _answered(questions: Lists, numbers_of: Callable[[np.ndarray], np.ndarray]) -> Lists:
-    """The lists with numbers for keys. `numbers_of` gets each list's distinct keys, end to end."""
+    """The lists with numbers for keys, where one of contexts becomes totals and then priors.
+
+    `numbers_of` gets each list's distinct keys, end to end.
+    """
     waiting, keys = [], []
     for at, asked in questions:
-        places, distinct = pd.factorize(asked, size_hint=1 << 16)
+        places, distinct = pd.factorize(asked)
         waiting.append((at, places.astype(np.min_scalar_type(len(distinct)))))
         keys.append(distinct)
     bounds, keys = offsets_of(list(map(len, keys)))[1:-1], np.concatenate(keys)
-    for (at, places), numbers in zip(waiting, np.split(numbers_of(keys), bounds), strict=True):
-        yield at, numbers[places]
+    answers = zip(waiting, np.split(numbers_of(keys), bounds), strict=True)
+    for turn, ((at, places), numbers) in enumerate(answers):
+        for part in np.divmod(numbers, 1 << _PRIOR_BITS) if turn % 2 else [numbers]:
+            yield at, part[places]
 
 
 def _follower_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -189,20 +210,8 @@ def _follower_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 
 def _commonest(tree: SuffixTree, limit: int) -> _Numbers:
-    context, symbol, n = map(np.asarray, highest_counts(tree.followers, limit).columns)
+    context, symbol, n = map(np.asarray, highest_counts(tree.repeated, limit).columns)
     by_total = tree.contexts.withColumnRenamed("total", "n")
     name, total, prior = map(np.asarray, highest_counts(by_total, limit).columns)
-    keys = np.concatenate([_follower_keys(context, symbol), name, ~name])
-    return _Numbers(keys, np.concatenate([n, total, prior]))
-
-
-def _columns(batches: Batches, rows: int = 1 << 20) -> Iterator[list[np.ndarray]]:
-    """The columns of about so many rows at a time, which makes for fewer and larger pieces."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield [column.to_numpy() for column in pa.concat_batches(held).columns]
-            held = []
-    if held:
-        yield [column.to_numpy() for column in pa.concat_batches(held).columns]
+    keys = np.append(_follower_keys(context, symbol), name)
+    return _Numbers(keys, np.append(n, total << _PRIOR_BITS | prior))

@@ -174,3 +174,22 @@ def test_a_block_never_holds_all_its_keys_at_once():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert all_keys > 12 * symbols.nbytes and peak < 2 * all_keys
+
+
+def test_branches_are_pruned_before_they_are_stored(spark):
+    training = [*map(sentence, range(300)), *["one two three four five"] * 9]
+    rows = documents(spark, list(enumerate(training)))
+    model = LanguageModel.fit(rows, TreeSettings(hot_share=1))
+    stored = model.tree.repeated.select("context").distinct()
+    assert stored.join(model.tree.contexts, "context", "anti").count() <= model.word_count + 1
+    texts = [sentence(-1), training[-1]]
+    assert scores_of(spark, model, texts) == pytest.approx(plain_scores(training, texts), rel=1e-9)
+
+
+def test_the_sieve_is_fetched_in_stretches(spark, monkeypatch):
+    contexts = spark.range(1_100_000).selectExpr("xxhash64(id) AS context")
+    names = contexts.toArrow()["context"].to_numpy()
+    for whole in ("toArrow", "collect"):
+        monkeypatch.setattr(type(contexts), whole, None)
+    sieve = tree_scoring._Sieve.of(contexts)
+    assert not sieve.find(names).any() and sieve.find(~names).mean() < -0.98
