@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatelag.operators import encoding, explanation
+from gatelag.operators import encoding, explanation, tree_growing
 from gatelag.operators import forest as forests
 from gatelag.operators.classifiers import DelayModel, TrainingSet, logistic_coefficients
 from gatelag.operators.encoding import VECTOR
@@ -335,3 +335,23 @@ def test_the_browsing_list_skips_absent_columns(forest, table, split):
     scored = dashboard_table(forest, split.test(table)).drop("airline", "prob_class_2")
     shown = browsing_list(scored)
     assert {"airline", "prob_class_2"}.isdisjoint(shown.columns) and "origin" in shown.columns
+
+
+@pytest.mark.parametrize(("weight", "passes"), [(0.75, 1), (0.1, 7)])
+def test_children_inherit_their_tallies_unless_that_would_round(monkeypatch, weight, passes):
+    random, tally, whole = np.random.default_rng(0), tree_growing._Grower._tally, []
+
+    def noting(grower, rows, at, *keys):
+        whole.append(isinstance(at, slice))
+        return tally(grower, rows, at, *keys)
+
+    monkeypatch.setattr(tree_growing._Grower, "_tally", noting)
+    bins, hot = random.integers(4, size=(900, 2)), random.integers(2, 6, size=(1, 900))
+    label, draws = random.integers(3, size=900), np.ones(900)
+    cuts = np.tile([0.5, 1.5, 2.5, np.inf], (2, 1))
+    grower = tree_growing._Grower(tree_growing.TreeLimits(6, 5, 2, 4), cuts, 6, 3)
+    rows = tree_growing._Rows(bins, hot, label, weight * draws, draws)
+    levels = list(grower.levels(rows, random))
+    assert (len(levels), sum(whole)) == (7, passes)
+    for (*_, gain, parents), (*_, children) in zip(levels, levels[1:], strict=False):
+        np.testing.assert_allclose(children[::2] + children[1::2], parents[gain > 0])
