@@ -355,3 +355,15 @@ def test_children_inherit_their_tallies_unless_that_would_round(monkeypatch, wei
     assert (len(levels), sum(whole)) == (7, passes)
     for (*_, gain, parents), (*_, children) in zip(levels, levels[1:], strict=False):
         np.testing.assert_allclose(children[::2] + children[1::2], parents[gain > 0])
+
+
+def test_loading_a_forest_does_not_pack_it_again(spark, forest, split, tmp_path, monkeypatch):
+    save_model(spark, SavedModel(forest, split), str(tmp_path))
+    monkeypatch.delattr(forests, "pack_trees")
+    loaded = load_model(spark, str(tmp_path)).model
+    assert loaded.classifier.trees.value == forest.classifier.trees.value
+
+
+def test_a_forest_that_was_saved_as_nodes_alone_still_loads(spark, forest, tmp_path):
+    forest.classifier.table.write.parquet(location := str(tmp_path / "nodes"))
+    assert SMALL_FOREST.load(spark, location).trees.value == forest.classifier.trees.value
