@@ -367,3 +367,11 @@ def test_loading_a_forest_does_not_pack_it_again(spark, forest, split, tmp_path,
 def test_a_forest_that_was_saved_as_nodes_alone_still_loads(spark, forest, tmp_path):
     forest.classifier.table.write.parquet(location := str(tmp_path / "nodes"))
     assert SMALL_FOREST.load(spark, location).trees.value == forest.classifier.trees.value
+
+
+def test_nodes_are_shuffled_in_bundles_however_they_are_spread(forest, capsys):
+    grown = forest.classifier
+    forests.pack_trees(grown.table, grown.cuts).explain()
+    _, below_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "MapInArrow" in below_shuffle
+    assert Forest.of(grown.table.repartition(7, "node")).trees.value == grown.trees.value
