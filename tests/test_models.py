@@ -21,6 +21,8 @@ from gatelag.plans import experiments
 from gatelag.queries import learning
 from gatelag.schema import PROBABILITY_COLUMNS, TARGET
 from gatelag.sources.models import SavedModel, load_model, save_model
+from gatelag.streaming.connectors import Sink
+from gatelag.streaming.models import start_forecast
 from tests import by_hand, made_up
 from tests.comparing import assert_same
 
@@ -375,3 +377,16 @@ def test_nodes_are_shuffled_in_bundles_however_they_are_spread(forest, capsys):
     _, below_shuffle = capsys.readouterr().out.split("Exchange")
     assert "MapInArrow" in below_shuffle
     assert Forest.of(grown.table.repartition(7, "node")).trees.value == grown.trees.value
+
+
+def test_a_stream_pins_the_packed_trees_without_their_nodes(spark, forest, split, tmp_path):
+    source, model, *outputs = (str(tmp_path / name) for name in ("in", "model", "out", "progress"))
+    schedule = spark.createDataFrame(pa.Table.from_pylist([made_up.flight(at) for at in range(9)]))
+    schedule.write.parquet(source)
+    save_model(spark, SavedModel(forest, split), model)
+    arriving, sink = spark.readStream.schema(schedule.schema).parquet(source), Sink(*outputs)
+    start_forecast(arriving, sink, model).awaitTermination()
+    pinned = load_model(spark, sink.pinned("model")).model
+    assert pinned.classifier.table.isEmpty()
+    assert_same(forecast(pinned, schedule), forecast(forest, schedule))
+    assert_same(spark.read.parquet(sink.target), forecast(forest, schedule))
