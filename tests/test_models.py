@@ -18,6 +18,8 @@ from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.predictions import browsing_list, dashboard_table, forecast
 from gatelag.operators.sampling import fit_split, with_donors
 from gatelag.plans import experiments
+from gatelag.plans import train as training_job
+from gatelag.plans.layout import Layout
 from gatelag.queries import learning
 from gatelag.schema import PROBABILITY_COLUMNS, TARGET
 from gatelag.sources.models import SavedModel, load_model, save_model
@@ -390,3 +392,22 @@ def test_a_stream_pins_the_packed_trees_without_their_nodes(spark, forest, split
     assert pinned.classifier.table.isEmpty()
     assert_same(forecast(pinned, schedule), forecast(forest, schedule))
     assert_same(spark.read.parquet(sink.target), forecast(forest, schedule))
+
+
+def test_importances_are_exported_while_the_forest_is_judged(spark, table, tmp_path, monkeypatch):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def together(step):
+        def run(*given):
+            meeting.wait()
+            return step(*given)
+
+        return run
+
+    steps = (training_job, "export_impurity_importance"), (training_job.metrics, "evaluate")
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, together(getattr(owner, name)))
+    layout, models = Layout(str(tmp_path)), [ForestSettings(trees=2)]
+    table.write.parquet(source := layout.table("model_ready"))
+    assert training_job.run_training(spark, source, layout, models).count() == 1
+    assert spark.read.csv(layout.export("impurity_importance")).count() > len(FEATURES)
