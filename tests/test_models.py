@@ -411,3 +411,17 @@ def test_importances_are_exported_while_the_forest_is_judged(spark, table, tmp_p
     table.write.parquet(source := layout.table("model_ready"))
     assert training_job.run_training(spark, source, layout, models).count() == 1
     assert spark.read.csv(layout.export("impurity_importance")).count() > len(FEATURES)
+
+
+def test_the_route_experiment_fits_its_preprocessing_once(table, split, forest, monkeypatch):
+    fit, fitted = encoding.Encoder.fit, []
+
+    def noting(rows):
+        fitted.append(rows)
+        return fit(rows)
+
+    monkeypatch.setattr(encoding.Encoder, "fit", noting)
+    base, _ = experiments.try_route_feature(table, SMALL_FOREST).collect()
+    expected = by_hand.scores(forest.score_labelled(split.test(table)).toPandas())
+    assert len(fitted) == 1 and base.encoded_features == len(forest.encoder.terms)
+    assert base.f1_macro == pytest.approx(expected["f1_macro"])
