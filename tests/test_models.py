@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gatelag.operators import encoding, explanation, tree_growing
 from gatelag.operators import forest as forests
@@ -425,3 +426,17 @@ def test_the_route_experiment_fits_its_preprocessing_once(table, split, forest,
     expected = by_hand.scores(forest.score_labelled(split.test(table)).toPandas())
     assert len(fitted) == 1 and base.encoded_features == len(forest.encoder.terms)
     assert base.f1_macro == pytest.approx(expected["f1_macro"])
+
+
+def test_a_logistic_fit_encodes_each_row_once(spark, training):
+    settings, seen = LogisticSettings(max_iterations=2), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def counted(weights: pa.Array) -> pa.Array:
+        seen.add(len(weights))
+        return weights
+
+    examples = training.examples(settings)
+    rows = examples.rows.withColumn("weight", counted("weight"))
+    settings.fit(replace(examples, rows=rows))
+    assert seen.value == training.row_count and not rows.is_cached
