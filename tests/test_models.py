@@ -18,7 +18,7 @@ from gatelag.operators.forest import Forest, ForestSettings
 from gatelag.operators.logistic import LogisticSettings
 from gatelag.operators.predictions import browsing_list, dashboard_table, forecast
 from gatelag.operators.sampling import fit_split, with_donors
-from gatelag.plans import experiments
+from gatelag.plans import experiments, stages
 from gatelag.plans import train as training_job
 from gatelag.plans.layout import Layout
 from gatelag.queries import learning
@@ -440,3 +440,13 @@ def test_a_logistic_fit_encodes_each_row_once(spark, training):
     rows = examples.rows.withColumn("weight", counted("weight"))
     settings.fit(replace(examples, rows=rows))
     assert seen.value == training.row_count and not rows.is_cached
+
+
+def test_predicting_and_explaining_run_side_by_side(spark, tmp_path, monkeypatch):
+    layout, meeting = Layout(str(tmp_path)), threading.Barrier(2, timeout=60)
+    for location in (layout.table("model_ready"), layout.model(ForestSettings.key)):
+        spark.range(1).write.parquet(location)
+    for job in ("run_dashboard_predictions", "run_explanation"):
+        monkeypatch.setattr(stages, job, lambda *_, **__: meeting.wait())
+    worked = stages.run_stages(spark, "unused", layout, ["explain", "predict"])
+    assert worked == ["predict", "explain"]
