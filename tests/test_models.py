@@ -1,5 +1,6 @@
 """The classifiers on made-up flights, against plain NumPy and against MLlib's own scoring."""
 
+import pickle
 import threading
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gatelag.operators import encoding, explanation, tree_growing
+from gatelag.operators import classifiers, encoding, explanation, tree_growing
 from gatelag.operators import forest as forests
 from gatelag.operators.classifiers import DelayModel, TrainingSet, logistic_coefficients
 from gatelag.operators.encoding import VECTOR
@@ -382,6 +383,53 @@ def test_nodes_are_shuffled_in_bundles_however_they_are_spread(forest, capsys):
     assert Forest.of(grown.table.repartition(7, "node")).trees.value == grown.trees.value
 
 
+@pytest.mark.parametrize("depth", [0, 30])
+def test_a_new_forest_is_packed_without_taking_its_trees_apart(training, monkeypatch, depth):
+    with monkeypatch.context() as patch:
+        patch.delattr(forests, "pack_trees")
+        patch.delattr(forests, "write_table")
+        grown = training.fit(ForestSettings(trees=5, max_depth=depth)).classifier
+    assert Forest.of(grown.table).trees.value == grown.trees.value
+    assert len(grown.nodes) == sum(size for size, *_ in grown.trees.value[1])
+
+
+def test_a_loaded_forest_is_sent_out_compressed(spark, forest, split, tmp_path, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def noting(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    save_model(spark, SavedModel(forest, split), str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    loaded = load_model(spark, str(tmp_path)).model.classifier
+    _, trees = loaded.trees.value
+    assert trees == [tree[1:] for tree in sorted(loaded.packed.collect())]
+    assert 0 < sum(sent) < 0.75 * len(pickle.dumps(trees))
+
+
+def test_the_sample_is_drawn_while_the_preprocessing_is_fitted(
+    spark, table, training, tmp_path, monkeypatch
+):
+    meeting, bounded = threading.Barrier(2, timeout=30), ForestSettings(trees=2, max_rows=300)
+    expected = training.fit(bounded).classifier.nodes
+
+    def together(step):
+        def run(*given):
+            meeting.wait()
+            return step(*given)
+
+        return run
+
+    for owner, name in (classifiers, "sample_classes"), (encoding.Encoder, "fit"):
+        monkeypatch.setattr(owner, name, together(getattr(owner, name)))
+    layout = Layout(str(tmp_path))
+    table.write.parquet(source := layout.table("model_ready"))
+    training_job.run_training(spark, source, layout, [bounded])
+    saved = load_model(spark, layout.model(bounded.key)).model
+    assert saved.classifier.nodes == expected
+
+
 def test_a_stream_pins_the_packed_trees_without_their_nodes(spark, forest, split, tmp_path):
     source, model, *outputs = (str(tmp_path / name) for name in ("in", "model", "out", "progress"))
     schedule = spark.createDataFrame(pa.Table.from_pylist([made_up.flight(at) for at in range(9)]))
